@@ -1,4 +1,4 @@
-"""Lookups and tiers."""
+"""Labels, lookups and tiers."""
 
 from __future__ import annotations
 
@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import ColumnLike, as_column
 from plumbline.functions.text import trim_white_space
 
+BINARY_LABELS = (0, 1)
+
+
+def has_label(label: str, classes: Sequence[Any] = BINARY_LABELS) -> Column:
+    """Whether the label is one of the classes; null for a missing label."""
+    return F.col(label).isin(*classes)
+
 
 def map_values(value: ColumnLike, mapping: Mapping[Any, Any], default: Any = None) -> Column:
     """Look a value up exactly; null and unlisted values give ``default``."""

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.categories import code_by_initial
+from plumbline.functions.categories import code_by_initial, has_label
 from plumbline.functions.columns import quoted
 from plumbline.functions.numbers import parse_decimal
 from plumbline.operators.distributions import percentiles, ranked_values
@@ -17,7 +17,6 @@ from plumbline.operators.profiling import Ranges, outside, present_values, value
 from plumbline.runtime import materialize, side_by_side, small_frame
 from plumbline.sources.tables import require_columns
 
-BINARY_LABELS = (0, 1)
 UNKNOWN_CODE = -1
 
 
@@ -33,11 +32,6 @@ def null_out_of_range(df: DataFrame, ranges: Ranges) -> DataFrame:
     return df.withColumns({name: F.when(~outside(name, ranges), F.col(name)) for name in ranges})
 
 
-def has_label(label: str, classes: Sequence[Any] = BINARY_LABELS) -> Column:
-    """Whether the label is one of the classes; null for a missing label."""
-    return F.col(label).isin(*classes)
-
-
 def keep_first(df: DataFrame, keys: Sequence[str], order: str, count_as: str | None = None) -> DataFrame:
     """The row with the lowest unique ``order`` per key, optionally with the number of rows seen.
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.arrays import probability_of
+from plumbline.functions.arrays import most_likely, probability_of
 from plumbline.functions.columns import ColumnLike, as_column, quoted
 from plumbline.functions.numbers import ratio
 from plumbline.functions.windows import difference
@@ -34,6 +34,17 @@ def as_outcomes(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scored.selectExpr(*map(quoted, keys), "score", "bigint(label) AS positives", "1L - label AS negatives")
 
 
+def as_predictions(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """A scored table with the ``predicted`` label and the ``probabilities`` of 0 and 1."""
+    score = F.col("score")
+    return scored.withColumns({"predicted": (score >= threshold).cast("int"), "probabilities": F.array(1 - score, score)})
+
+
+def with_prediction(df: DataFrame, classes: Sequence[str | int]) -> DataFrame:
+    """Add the class ``predicted`` by the ``probabilities`` and its probability, the ``confidence``."""
+    return df.withColumns({"predicted": most_likely("probabilities", classes), "confidence": F.array_max("probabilities")})
+
+
 def threshold_metrics(scored: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Confusion counts, accuracy, precision, recall and F1 at a threshold, and the log loss."""
     counts = as_outcomes(scored, keys).groupBy(*keys).agg(*_threshold_aggregates(threshold))
@@ -98,6 +109,12 @@ def rank_models(metrics: DataFrame, keys: Sequence[str], best_first: Column, mod
     return metrics.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(best_first, model)))
 
 
+def best_by_auc(metrics: DataFrame, models: Sequence[str]) -> str:
+    """Of the named models, the one with the highest ``auc``; the earliest on ties or if undefined."""
+    aucs = dict(metrics.where(F.col("model").isin(*models)).select("model", "auc").collect())
+    return max(models, key=lambda model: aucs.get(model) or 0.0)
+
+
 def confusion_matrix(
     predictions: DataFrame, keys: Sequence[str], classes: Sequence[str | int], groups: DataFrame | None = None
 ) -> DataFrame:

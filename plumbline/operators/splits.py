@@ -12,9 +12,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.categories import BINARY_LABELS, has_label
 from plumbline.functions.columns import ColumnLike, as_column
 from plumbline.functions.numbers import ceil_share, floor_share, seeded_hash
-from plumbline.operators.cleaning import BINARY_LABELS, has_label
 from plumbline.operators.ordering import with_position
 
 SEED = 42

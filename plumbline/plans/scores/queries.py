@@ -7,9 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.categories import or_unknown
+from plumbline.functions.categories import has_label, or_unknown
 from plumbline.operators import decisions, evaluation
-from plumbline.operators.cleaning import has_label
 from plumbline.operators.decisions import CHURN_COSTS, FAILURE_COSTS, FINE_GRID, PERCENT_GRID, READMISSION_COSTS
 from plumbline.runtime import broadcast_if_small
 from plumbline.sources.schemas import SCORED_CASES

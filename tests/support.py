@@ -47,7 +47,8 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_table(actual: DataFrame, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order; numbers may differ within the tolerance."""
-    assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)]
+    schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert actual.schema.simpleString() == schema.simpleString(), f"{actual.schema} != {schema}"
     assert_same_rows(_tuples(actual.toArrow()), _tuples(expected), tolerance)
 
 
