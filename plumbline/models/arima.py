@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_STEPS = 100
-RELATIVE_TOLERANCE = 1e-7
+RELATIVE_TOLERANCE = 1e-5
 
 
 class _Factor(NamedTuple):
@@ -79,7 +79,7 @@ class Arima:
             curvature = slopes @ slopes.T + damping * loss * np.eye(len(coefficients))
             trial = coefficients - np.linalg.solve(curvature, slopes @ shocks)
             trial_factors = self._factors(trial)
-            allowed = not self.stable or all(np.all(np.abs(np.roots(f.polynomial)) < 1) for f in trial_factors)
+            allowed = not self.stable or all(_is_stable(factor.polynomial.tolist()) for factor in trial_factors)
             trial_shocks = _shocks(trial_factors, changes) if allowed else shocks
             gain = loss - trial_shocks @ trial_shocks
             if gain > 0:
@@ -92,6 +92,16 @@ class Arima:
         return factors, shocks
 
 
+def _is_stable(polynomial: list[float]) -> bool:
+    """The Schur-Cohn test that all roots lie outside the unit circle."""
+    while len(polynomial) > 1:
+        reflection = polynomial[-1] / polynomial[0]
+        if not abs(reflection) < 1:
+            return False
+        polynomial = [a - reflection * b for a, b in zip(polynomial[:-1], reversed(polynomial))]
+    return True
+
+
 def _shocks(factors: list[_Factor], changes: np.ndarray) -> np.ndarray:
     for factor in factors:
         apply = _multiply if factor.is_autoregressive else _divide

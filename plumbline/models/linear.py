@@ -19,10 +19,12 @@ from plumbline.functions.categories import map_values
 from plumbline.functions.columns import ColumnLike, constant_array
 from plumbline.models.classes import ClassCounts
 from plumbline.models.network import Network
-from plumbline.runtime import small_frame
+from plumbline.runtime import materialize, small_frame
 
 MAX_ITERATIONS = 1_000
-TOLERANCE = 1e-8
+TOLERANCE = 1e-10
+# Each pass is a Spark job, so a small table is not worth many tasks.
+FEWEST_ROWS_PER_TASK = 5_000
 # The bias of a class without training rows; its probability underflows to 0.
 IMPOSSIBLE = -1e9
 
@@ -98,6 +100,8 @@ def _fit_balanced(train: DataFrame, counts: ClassCounts, c: float, family: str)
         counts.weight().alias("weight"),
         (array_to_vector(F.col("features")) if is_array else F.col("features")).alias("features"),
     )
+    rows = materialize(rows)
+    width = len(rows.first().features)
     # MLlib averages the losses, and the balanced weights add up to the number of rows.
     estimator = LogisticRegression(
         family=family,
@@ -107,4 +111,18 @@ def _fit_balanced(train: DataFrame, counts: ClassCounts, c: float, family: str)
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    return estimator.fit(rows)
+    rows = rows.union(_variance_ballast(rows.sparkSession, width, counts.total))
+    return estimator.fit(rows.coalesce(max(2, counts.total // FEWEST_ROWS_PER_TASK)))
+
+
+def _variance_ballast(spark: SparkSession, width: int, rows: int) -> DataFrame:
+    """Two rows that add 1 to the variance of every feature, and 1e-9 to the gradient.
+
+    MLlib's solver always works on features divided by their deviation, even when the penalty is
+    not standardised. For rare terms or nearly idle units that stretches the penalty, and takes
+    hundreds of passes. With even variances it reaches the same optimum in a few dozen.
+    """
+    far = rows * 1e9
+    ballast = [(0, rows / (2 * far**2), [side] * width) for side in (far, -far)]
+    arrays = small_frame(spark, ballast, "label int, weight double, features array<double>").coalesce(1)
+    return arrays.withColumn("features", array_to_vector(F.col("features")))

@@ -1,0 +1,29 @@
+"""Additive outliers in one daily series."""
+
+from __future__ import annotations
+
+import numpy as np
+
+# The median absolute deviation times this estimates a normal distribution's standard deviation.
+MAD_TO_DEVIATION = 1.4826
+
+
+def without_spikes(values: np.ndarray, period: int = 7, deviations: float = 4.0, share: float = 0.25) -> np.ndarray:
+    """Replace isolated spikes, such as a day posted twice, by what is usual around them.
+
+    Least squares would chase them, and a forecast would start from one that happens to come last.
+    A spike is off by more than ``deviations`` robust deviations and by more than a ``share`` of
+    the usual value. That value follows a running median, so a lasting change of level is kept.
+    """
+    phase = np.arange(len(values)) % period
+    around_level = values - _running_median(values, period)
+    season = np.array([np.median(around_level[start::period]) for start in range(period)])[phase]
+    usual = _running_median(values - season, period) + season
+    distance = np.abs(values - usual)
+    limit = np.maximum(deviations * MAD_TO_DEVIATION * np.median(distance), share * np.abs(usual))
+    return np.where(distance > limit, usual, values)
+
+
+def _running_median(values: np.ndarray, size: int) -> np.ndarray:
+    medians = np.median(np.lib.stride_tricks.sliding_window_view(values, size), axis=1)
+    return np.pad(medians, (size // 2, (size - 1) // 2), "edge")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,9 @@ class Schedule:
     The shards are averaged, and the losses recorded, every ``epochs_per_average`` epochs. With
     ``anneal`` the learning rate falls linearly towards 0. ``layer_rates`` multiplies it per
     layer, where 0 freezes the layer. ``focal_gamma`` turns the cross-entropy into the focal loss
-    (Lin et al., 2017). ``augment`` varies each mini-batch of inputs at random.
+    (Lin et al., 2017). ``augment`` varies each mini-batch of inputs at random. With
+    ``stop_on_plateau`` training ends, with the best weights so far, once the training loss no
+    longer falls; the remaining epochs then repeat the last losses.
     """
 
     epochs: int
@@ -48,6 +51,7 @@ class Schedule:
     focal_gamma: float = 0.0
     layer_rates: Sequence[float] | None = None
     augment: Callable[[np.ndarray, np.random.Generator], np.ndarray] | None = None
+    stop_on_plateau: bool = False
     seed: int = 42
 
 
@@ -67,36 +71,58 @@ def train_network(
     Rows have unique ``ids``, an array of ``features`` that is divided by ``divisor``, a ``label``
     that numbers the class from 0, and optionally a ``weight``.
     """
+    packed, count = _shards(rows, ids, start.sizes[0], divisor)
+    parameters = trial = np.concatenate([part.ravel() for layer in start.layers for part in layer])
+    stops = [*range(0, schedule.epochs, schedule.epochs_per_average), schedule.epochs]
+    history: list[_Measures] = []
+    with cached(packed) as shards:
+        # A visit measures the weights it is given before it trains, so the last one only measures.
+        for epoch, until in pairwise([*stops, schedule.epochs]):
+            visit = partial(_visit, trial, start.sizes, schedule, range(epoch, until))
+            totals, update = np.split(sum_parts(shards.mapInArrow(visit, PART_SCHEMA), count), [6])
+            measures = _Measures.of(totals)
+            if not np.isfinite(measures.train_loss):
+                raise ValueError("Training diverged: scale the features or lower the learning rate.")
+            if schedule.stop_on_plateau and history and measures.train_loss >= history[-1].train_loss:
+                break
+            if epoch:
+                history.append(measures)
+            parameters, trial = trial, trial + update / measures.n_train
+    recorded = [(epoch, *measures) for epoch, measures in zip_longest(stops[1:], history, fillvalue=history[-1])]
+    network = Network(_layers(parameters, start.sizes))
+    return TrainedNetwork(network, small_frame(rows.sparkSession, recorded, HISTORY_SCHEMA))
+
+
+class _Measures(NamedTuple):
+    n_train: int
+    n_validation: int
+    train_loss: float
+    validation_loss: float | None
+    train_accuracy: float
+    validation_accuracy: float | None
+
+    @classmethod
+    def of(cls, totals: np.ndarray) -> _Measures:
+        counts, losses, hits = totals.reshape(2, 3).T.tolist()
+        means = (total / count if count else None for sums in (losses, hits) for total, count in zip(sums, counts))
+        return cls(*map(int, counts), *means)
+
+
+def _shards(rows: DataFrame, ids: Sequence[str], width: int, divisor: float) -> tuple[DataFrame, int]:
+    """One row per shard, the training shards numbered first, and how many there are."""
+    weight = "weight" if "weight" in rows.columns else "1D AS weight"
     used = rows.where("split IN ('train', 'validation')").selectExpr(
-        *ids, "split = 'train' AS is_train", "features", "label", "weight" if "weight" in rows.columns else "1D AS weight"
+        *ids, "split = 'train' AS is_train", "features", "label", weight
     )
     counts = dict(used.groupBy("is_train").count().collect())
     if not counts.get(True):
         raise ValueError("There are no training rows.")
-    n_train, n_watched = (shard_count(counts.get(is_train, 0), start.sizes[0]) for is_train in (True, False))
+    n_train, n_watched = (shard_count(counts.get(is_train, 0), width) for is_train in (True, False))
     draw = F.xxhash64(*ids)
     shard = F.when(F.col("is_train"), F.pmod(draw, n_train)).otherwise(n_train + F.pmod(draw, n_watched))
-    packed = (
-        used.withColumn("shard", shard.cast("int"))
-        .repartitionById(max(n_train, n_watched), "shard")
-        .groupBy("shard")
-        .applyInArrow(lambda group: _pack(group, ids, divisor), _SHARD_SCHEMA)
-    )
-
-    parameters = np.concatenate([part.ravel() for layer in start.layers for part in layer])
-    stops = [*range(0, schedule.epochs, schedule.epochs_per_average), schedule.epochs, schedule.epochs]
-    history = []
-    with cached(packed) as shards:
-        # A visit measures the weights it is given before it trains, so the last one only measures.
-        for epoch, until in pairwise(stops):
-            visit = partial(_visit, parameters, start.sizes, schedule, range(epoch, until))
-            totals = sum_parts(shards.mapInArrow(visit, PART_SCHEMA), n_train + n_watched)
-            if epoch:
-                history.append(_history_row(epoch, totals[:6].reshape(2, 3)))
-            parameters = parameters + totals[6:] / counts[True]
-            if not np.isfinite(parameters).all():
-                raise ValueError("Training diverged: scale the features or lower the learning rate.")
-    return TrainedNetwork(Network(_layers(parameters, start.sizes)), small_frame(rows.sparkSession, history, HISTORY_SCHEMA))
+    dealt = used.withColumn("shard", shard.cast("int")).repartitionById(max(n_train, n_watched), "shard")
+    packed = dealt.groupBy("shard").applyInArrow(lambda group: _pack(group, ids, divisor), _SHARD_SCHEMA)
+    return packed, n_train + n_watched
 
 
 def _pack(group: pa.Table, ids: Sequence[str], divisor: float) -> pa.Table:
@@ -112,12 +138,6 @@ def _pack(group: pa.Table, ids: Sequence[str], divisor: float) -> pa.Table:
     )
 
 
-def _history_row(epoch: int, totals: np.ndarray) -> tuple:
-    (n_train, *train), (n_watched, *watched) = totals.tolist()
-    means = [(a / n_train, b / n_watched if n_watched else None) for a, b in zip(train, watched)]
-    return epoch, int(n_train), int(n_watched), *means[0], *means[1]
-
-
 def _visit(
     parameters: np.ndarray, sizes: Sequence[int], schedule: Schedule, epochs: range, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

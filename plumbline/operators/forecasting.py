@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import ColumnLike, quoted
+from plumbline.models.outliers import without_spikes
 from plumbline.operators.evaluation import forecast_errors, rank_models
 from plumbline.operators.groups import join_groups
 from plumbline.operators.per_series import with_fit
@@ -33,7 +34,7 @@ def holdout_fits(packed: DataFrame, models: Mapping[str, Forecaster], holdout: i
 
     One row per series and ``model``, with ``n_train``, ``status``, ``parameters`` and the arrays
     ``actuals`` and ``forecasts``. The status is 'ok', 'too_short' or 'failed'; a failing fit
-    never stops the job.
+    never stops the job. Isolated spikes are damped in what the models see, but not in ``actuals``.
     """
     split = packed.selectExpr("*", f"bigint(greatest(size(values) - {holdout}, 0)) AS n_train").select(
         "*", F.expr(f"slice(values, int(n_train) + 1, {holdout}) AS actuals"), F.explode(F.lit(list(models))).alias("model")
@@ -105,7 +106,7 @@ def _fit(series: DataFrame, models: Mapping[str, Forecaster], history: ColumnLik
             return "failed", None, None
         try:
             with np.errstate(all="ignore"):
-                parameters, forecasts = models[model].forecast(values, horizon)
+                parameters, forecasts = models[model].forecast(without_spikes(values), horizon)
         except (ArithmeticError, ValueError):
             return "failed", None, None
         if not np.isfinite(forecasts).all():

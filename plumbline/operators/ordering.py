@@ -89,12 +89,31 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     return _join_carried(sliced, carried, keys).select(*df.columns, previous.alias("previous"))
 
 
+def with_earlier_max(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], value: str) -> DataFrame:
+    """Add ``earlier_max``: the largest ``value`` in the group's preceding rows, else null."""
+    sliced = _sliced(df, keys, order)
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    carried = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.max(value).alias("_largest"))
+        .select(*keys, "_slice", F.max("_largest").over(_before(across)).alias("_carried"))
+        .where("_carried IS NOT NULL")
+    )
+    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    earlier_max = F.greatest("_carried", F.max(value).over(_before(within)))
+    return _join_carried(sliced, carried, keys).select(*df.columns, earlier_max.alias("earlier_max"))
+
+
 def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
     return materialize(df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
 
 
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _sum_before(column: str, across: WindowSpec) -> Column:
-    return F.zeroifnull(F.sum(column).over(across.rowsBetween(Window.unboundedPreceding, -1)))
+    return F.zeroifnull(F.sum(column).over(_before(across)))
 
 
 def _join_carried(sliced: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:

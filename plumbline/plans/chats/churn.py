@@ -31,8 +31,8 @@ from plumbline.runtime import materialize, side_by_side
 from plumbline.sources.outputs import Outputs
 
 NOT_FEATURES = ("customer_id", "span_days", LABEL)
-SEQUENCE_LAYER_SIZES = (SEQUENCE_LENGTH * 5, 32, 16, 2)
-SEQUENCE_SCHEDULE = Schedule(epochs=120, epochs_per_average=10, learning_rate=0.03, weight_decay=3e-3, anneal=True)
+SEQUENCE_LAYER_SIZES = (SEQUENCE_LENGTH * 5, 32, 2)
+SEQUENCE_SCHEDULE = Schedule(epochs=60, epochs_per_average=10, learning_rate=0.05, weight_decay=0.02, anneal=True)
 
 
 def churn_boosted_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

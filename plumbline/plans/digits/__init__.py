@@ -1,0 +1,15 @@
+"""Images of digits: recognition and transfer to text."""
+
+from plumbline.plans.digits.recognition import (
+    digit_image_checks,
+    digit_image_prepare,
+    digit_recognition_job,
+    digit_to_text_transfer_job,
+)
+
+__all__ = [
+    "digit_image_checks",
+    "digit_image_prepare",
+    "digit_recognition_job",
+    "digit_to_text_transfer_job",
+]

@@ -41,7 +41,7 @@ def shift_randomly(images: np.ndarray, random: np.random.Generator) -> np.ndarra
     return crops[np.arange(len(images)), down, right].reshape(images.shape)
 
 
-SCHEDULE = Schedule(epochs=60, epochs_per_average=6, learning_rate=0.1, batch_size=32, anneal=True, augment=shift_randomly)
+SCHEDULE = Schedule(epochs=60, epochs_per_average=6, learning_rate=0.15, anneal=True, augment=shift_randomly)
 
 
 def digit_image_prepare(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -27,7 +27,9 @@ from plumbline.runtime import materialize, side_by_side
 from plumbline.sources.outputs import Outputs
 
 LAYER_SIZES = (len(FEATURES), 32, 16, 2)
-SCHEDULE = Schedule(epochs=500, epochs_per_average=50, learning_rate=0.005, batch_size=64, weight_decay=1e-3)
+SCHEDULE = Schedule(
+    epochs=500, epochs_per_average=50, learning_rate=0.02, batch_size=256, weight_decay=0.01, stop_on_plateau=True
+)
 
 
 @dataclass(frozen=True)

@@ -1,0 +1,49 @@
+"""Social posts: text features, search and moderation."""
+
+from plumbline.plans.posts.corpus import (
+    encode_posts,
+    post_char_grid,
+    post_class_balance,
+    post_clean_text,
+    post_csv_round_trip,
+    post_engagement_box,
+    post_missing_values,
+    post_svd_embeddings,
+    post_tfidf_weights,
+    post_top_categories,
+)
+from plumbline.plans.posts.moderation import (
+    post_moderation_job,
+    post_similarity_flag,
+    post_similarity_flag_approx,
+    post_synthetic_minority,
+    post_text_classifier,
+)
+from plumbline.plans.posts.search import (
+    post_keyword_search,
+    post_neighbours_approx,
+    post_search_job,
+    post_semantic_search,
+)
+
+__all__ = [
+    "encode_posts",
+    "post_char_grid",
+    "post_class_balance",
+    "post_clean_text",
+    "post_csv_round_trip",
+    "post_engagement_box",
+    "post_keyword_search",
+    "post_missing_values",
+    "post_moderation_job",
+    "post_neighbours_approx",
+    "post_search_job",
+    "post_semantic_search",
+    "post_similarity_flag",
+    "post_similarity_flag_approx",
+    "post_svd_embeddings",
+    "post_synthetic_minority",
+    "post_text_classifier",
+    "post_tfidf_weights",
+    "post_top_categories",
+]

@@ -1,0 +1,28 @@
+"""Chest scans: scoring, transfer learning and triage."""
+
+from plumbline.plans.scans.screening import scan_fine_tune_comparison, scan_screening_job
+from plumbline.plans.scans.supplied import (
+    scan_balanced_resample,
+    scan_batch_score,
+    scan_classification_report,
+    scan_confusion_matrix,
+    scan_hidden_features,
+    scan_recall_by_site,
+    scan_subgroup_crosstab,
+    scan_triage_miss_risk,
+    scan_triage_report,
+)
+
+__all__ = [
+    "scan_balanced_resample",
+    "scan_batch_score",
+    "scan_classification_report",
+    "scan_confusion_matrix",
+    "scan_fine_tune_comparison",
+    "scan_hidden_features",
+    "scan_recall_by_site",
+    "scan_screening_job",
+    "scan_subgroup_crosstab",
+    "scan_triage_miss_risk",
+    "scan_triage_report",
+]

@@ -6,9 +6,8 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plumbline.functions.categories import or_unknown
+from plumbline.functions.categories import map_values, or_unknown
 from plumbline.models.classes import ClassCounts
 from plumbline.models.linear import fit_softmax
 from plumbline.models.network import Network, read_networks
@@ -90,7 +89,8 @@ def scan_fine_tune_comparison(spark: SparkSession, source: str, output: str | No
     scans = read_table(spark, source, XRAY_SCANS).select("scan_id", "label", usable_pixels().alias("features"))
     rows = _split(scans.where("features IS NOT NULL"))
     train = rows.where("split = 'train'")
-    weighted = train.withColumn("weight", ClassCounts.of(train, classes=CONDITIONS).weight())
+    numbered = map_values("label", {name: number for number, name in enumerate(CONDITIONS)})
+    weighted = train.withColumns({"weight": ClassCounts.of(train, classes=CONDITIONS).weight(), "label": numbered})
 
     frozen = [0.0] * len(backbone.layers)
     strategies = {

@@ -66,13 +66,13 @@ def scan_batch_score(spark: SparkSession, source: str, output: str | None = None
 def scan_hidden_features(spark: SparkSession, source: str) -> DataFrame:
     """The last hidden layer of each network as an embedding of every usable scan."""
     scans = read_table(spark, source, XRAY_SCANS).select("scan_id", "pixels")
-    embedded = _per_network(scans, scan_networks(spark, source), Network.hidden, "hidden")
+    embedded = _per_network(scans, supplied_networks(spark, source), Network.hidden, "hidden")
     return embedded.where("hidden IS NOT NULL").select("network", "scan_id", "hidden")
 
 
 def scan_confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Actual against predicted conditions for each network."""
-    networks = scan_networks(spark, source)
+    networks = supplied_networks(spark, source)
     judged = _judged(_predictions(spark, source, networks))
     return confusion_matrix(judged, ["network"], CONDITIONS, _names(spark, networks))
 
@@ -111,12 +111,12 @@ def scan_triage_report(
 
 def scan_triage_miss_risk(spark: SparkSession, source: str) -> DataFrame:
     """How much disease each triage tier would call normal, for each network."""
-    networks = scan_networks(spark, source)
+    networks = supplied_networks(spark, source)
     labelled = _predictions(spark, source, networks).where(has_label("label", CONDITIONS))
     return miss_risk(triage(labelled, POLICY), ["network"], HEALTHY, _names(spark, networks))
 
 
-def scan_networks(spark: SparkSession, source: str) -> dict[str, Network]:
+def supplied_networks(spark: SparkSession, source: str) -> dict[str, Network]:
     """The supplied networks by name; raises unless each maps a scan to the five conditions."""
     networks = read_networks(read_table(spark, source, NETWORK_WEIGHTS))
     if not networks:
@@ -129,7 +129,7 @@ def scan_networks(spark: SparkSession, source: str) -> dict[str, Network]:
 
 def first_network(spark: SparkSession, source: str) -> Network:
     """The supplied network whose name comes first."""
-    return next(iter(scan_networks(spark, source).values()))
+    return next(iter(supplied_networks(spark, source).values()))
 
 
 def usable_pixels() -> Column:
@@ -157,7 +157,7 @@ def _per_network(
 
 def _predictions(spark: SparkSession, source: str, networks: Mapping[str, Network] | None = None) -> DataFrame:
     scans = read_table(spark, source, XRAY_SCANS)
-    scored = _per_network(scans, networks or scan_networks(spark, source), Network.probabilities, "probabilities")
+    scored = _per_network(scans, networks or supplied_networks(spark, source), Network.probabilities, "probabilities")
     return with_prediction(scored, CONDITIONS)
 
 

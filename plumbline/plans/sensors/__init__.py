@@ -1,0 +1,29 @@
+"""Readings of a pump fleet: cleaning, features and failure alarms."""
+
+from plumbline.plans.sensors.failures import (
+    sensor_best_single_rule,
+    sensor_failure_job,
+    sensor_feature_importance,
+    sensor_rule_vs_model,
+    sensor_training_set,
+)
+from plumbline.plans.sensors.readings import (
+    sensor_audit_report,
+    sensor_clean_hourly,
+    sensor_cleaning_report,
+    sensor_profile_approx,
+    sensor_window_features,
+)
+
+__all__ = [
+    "sensor_audit_report",
+    "sensor_best_single_rule",
+    "sensor_clean_hourly",
+    "sensor_cleaning_report",
+    "sensor_failure_job",
+    "sensor_feature_importance",
+    "sensor_profile_approx",
+    "sensor_rule_vs_model",
+    "sensor_training_set",
+    "sensor_window_features",
+]

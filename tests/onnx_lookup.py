@@ -1,0 +1,35 @@
+"""The smallest possible text encoder in ONNX format: a table with one vector per token."""
+
+from __future__ import annotations
+
+import numpy as np
+
+FLOAT, INT64 = 1, 7
+
+
+def lookup_model(vectors: np.ndarray) -> bytes:
+    """A model that maps ``input_ids`` to rows of ``vectors``. The numbers are ONNX's protobuf fields."""
+    rows, columns = vectors.shape
+    table = _message((1, rows), (1, columns), (2, FLOAT), (8, b"table"), (9, vectors.astype("<f4").tobytes()))
+    gather = _message((1, b"table"), (1, b"input_ids"), (2, b"token_vectors"), (4, b"Gather"))
+    ends = ((11, _tensor(b"input_ids", INT64)), (12, _tensor(b"token_vectors", FLOAT)))
+    graph = _message((1, gather), (2, b"lookup"), (5, table), *ends)
+    return _message((1, 8), (7, graph), (8, _message((2, 13))))
+
+
+def _tensor(name: bytes, element_type: int) -> bytes:
+    return _message((1, name), (2, _message((1, _message((1, element_type))))))
+
+
+def _message(*fields: tuple[int, int | bytes]) -> bytes:
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += _varint(number << 3) + _varint(value)
+        else:
+            encoded += _varint(number << 3 | 2) + _varint(len(value)) + value
+    return encoded
+
+
+def _varint(value: int) -> bytes:
+    return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + _varint(value >> 7)
