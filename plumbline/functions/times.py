@@ -13,6 +13,7 @@ from plumbline.functions.columns import ColumnLike, as_column
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 # English month abbreviations in calendar order.
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -35,13 +36,13 @@ DATE_FORMS = {
 
 
 def epoch_micros(time: ColumnLike) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a zoneless time."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH), time)
+    """Microseconds from 1970-01-01 00:00 to a zoneless time; ``timestampdiff`` would apply a zone."""
+    return F.call_function("div", as_column(time) - F.expr(EPOCH), F.expr(MICROSECOND))
 
 
 def from_epoch_micros(micros: ColumnLike) -> Column:
     """The inverse of :func:`epoch_micros`."""
-    return F.expr(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * as_column(micros)
+    return F.expr(EPOCH) + F.expr(MICROSECOND) * as_column(micros)
 
 
 def date_form(text: ColumnLike) -> Column:

@@ -29,7 +29,14 @@ class LatentSpace:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, text: str, *, terms: int = 5_000, dimensions: int = 128, passes: int = 4, seed: int = 42
+        cls,
+        documents: DataFrame,
+        text: str,
+        *,
+        terms: int = 5_000,
+        dimensions: int = 128,
+        passes: int = 4,
+        seed: int = 42,
     ) -> LatentSpace:
         """Find the leading right singular vectors by randomised subspace iteration (Halko et al., 2011).
 

@@ -23,6 +23,8 @@ from plumbline.runtime import materialize, small_frame
 
 MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-10
+# Hidden units are nearly collinear, so the last digits of a head on them would cost most of the passes.
+HEAD_TOLERANCE = 1e-4
 # Each pass is a Spark job, so a small table is not worth many tasks.
 FEWEST_ROWS_PER_TASK = 5_000
 # The bias of a class without training rows; its probability underflows to 0.
@@ -46,7 +48,8 @@ class LinearModel:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as one row."""
         row = (list(self.coefficients), self.intercept, self.iterations, self.converged)
-        return small_frame(spark, [row], "coefficients array<double>, intercept double, iterations int, converged boolean")
+        schema = "coefficients array<double>, intercept double, iterations int, converged boolean"
+        return small_frame(spark, [row], schema)
 
     def predict(self, values: ColumnLike, positions: ColumnLike | None = None) -> Column:
         """The linear function of a feature array; ``positions`` says which features a sparse one holds."""
@@ -59,19 +62,19 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.predict(values, positions)))
 
 
-def fit_logistic(train: DataFrame, c: float = 1.0) -> LinearModel:
+def fit_logistic(train: DataFrame, c: float = 1.0, tolerance: float = TOLERANCE) -> LinearModel:
     """Logistic regression of a 0 or 1 ``label`` on ``features``, with balanced class weights.
 
     Minimises half the squared coefficients plus ``c`` times the weighted sum of the losses. The
     intercept is not penalised and the features are not rescaled. Raises if a class is absent.
     """
     counts = ClassCounts.of(train).require_all()
-    model = _fit_balanced(train, counts, c, "binomial")
+    model = _fit_balanced(train, counts, "binomial", c, tolerance)
     iterations = model.summary.totalIterations
     return LinearModel(model.coefficients.toArray().tolist(), model.intercept, iterations, iterations < MAX_ITERATIONS)
 
 
-def fit_softmax(train: DataFrame, classes: Sequence[Any], c: float = 1.0) -> Network:
+def fit_softmax(train: DataFrame, classes: Sequence[Any], c: float = 1.0, tolerance: float = TOLERANCE) -> Network:
     """Like :func:`fit_logistic` for several classes, as a network of one layer.
 
     A class without training rows is never predicted.
@@ -79,7 +82,7 @@ def fit_softmax(train: DataFrame, classes: Sequence[Any], c: float = 1.0) -> Net
     counts = ClassCounts.of(train, classes=classes)
     if len(counts.rows) < 2:
         raise ValueError("The training rows must hold at least two classes.")
-    model = _fit_balanced(train, counts, c, "multinomial")
+    model = _fit_balanced(train, counts, "multinomial", c, tolerance)
     seen = [classes.index(name) for name in counts.rows]
     weights, biases = np.zeros((model.numFeatures, len(classes))), np.full(len(classes), IMPOSSIBLE)
     weights[:, seen], biases[seen] = model.coefficientMatrix.toArray().T, model.interceptVector.toArray()
@@ -93,7 +96,9 @@ def fit_ridge(train: DataFrame, penalty: float) -> LinearModel:
     return LinearModel(model.coefficients.toArray().tolist(), model.intercept)
 
 
-def _fit_balanced(train: DataFrame, counts: ClassCounts, c: float, family: str) -> LogisticRegressionModel:
+def _fit_balanced(
+    train: DataFrame, counts: ClassCounts, family: str, c: float, tolerance: float
+) -> LogisticRegressionModel:
     is_array = isinstance(train.schema["features"].dataType, ArrayType)
     rows = train.select(
         map_values("label", {name: number for number, name in enumerate(counts.rows)}).alias("label"),
@@ -101,7 +106,8 @@ def _fit_balanced(train: DataFrame, counts: ClassCounts, c: float, family: str)
         (array_to_vector(F.col("features")) if is_array else F.col("features")).alias("features"),
     )
     rows = materialize(rows)
-    width = len(rows.first().features)
+    if family == "binomial":
+        rows = rows.union(_variance_ballast(rows.sparkSession, len(rows.first().features), counts.total))
     # MLlib averages the losses, and the balanced weights add up to the number of rows.
     estimator = LogisticRegression(
         family=family,
@@ -109,9 +115,8 @@ def _fit_balanced(train: DataFrame, counts: ClassCounts, c: float, family: str)
         regParam=1 / (c * counts.total),
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
+        tol=tolerance,
     )
-    rows = rows.union(_variance_ballast(rows.sparkSession, width, counts.total))
     return estimator.fit(rows.coalesce(max(2, counts.total // FEWEST_ROWS_PER_TASK)))
 
 
@@ -121,6 +126,7 @@ def _variance_ballast(spark: SparkSession, width: int, rows: int) -> DataFrame:
     MLlib's solver always works on features divided by their deviation, even when the penalty is
     not standardised. For rare terms or nearly idle units that stretches the penalty, and takes
     hundreds of passes. With even variances it reaches the same optimum in a few dozen.
+    Only the binomial loss stays finite on rows this far out.
     """
     far = rows * 1e9
     ballast = [(0, rows / (2 * far**2), [side] * width) for side in (far, -far)]

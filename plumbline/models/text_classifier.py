@@ -39,7 +39,8 @@ class TextClassifier:
 
     def save(self, outputs: Outputs) -> None:
         """Write the tables ``vocabulary`` and ``coefficients``."""
-        outputs.write(vocabulary=self.vocabulary.to_frame(outputs.spark), coefficients=self.model.to_frame(outputs.spark))
+        spark = outputs.spark
+        outputs.write(vocabulary=self.vocabulary.to_frame(spark), coefficients=self.model.to_frame(spark))
 
     def score(self, documents: DataFrame, text: str) -> DataFrame:
         """Add ``score``, the chance of label 1. Nothing is shuffled, so a stream works too."""

@@ -41,11 +41,14 @@ class Vocabulary:
             .selectExpr("size(_distinct) AS _firsts", "concat(_distinct, _terms) AS _listed")
             .selectExpr("_firsts", "posexplode_outer(_listed) AS (_place, term)")
             .groupBy("term")
-            .agg(F.expr("count_if(_place < _firsts) AS documents"), F.expr("count_if(_place >= _firsts) AS occurrences"))
+            .agg(
+                F.expr("count_if(_place < _firsts) AS documents"), F.expr("count_if(_place >= _firsts) AS occurrences")
+            )
         )
         top = counted.orderBy(F.col("term") != "", F.desc("occurrences"), "term").limit(size + 1).toArrow()
         held = top["documents"].to_pylist()
-        return cls(top["term"].to_pylist()[1:], [math.log((1 + held[0]) / (1 + n)) + 1 for n in held[1:]], pairs, sublinear)
+        idf = [math.log((1 + held[0]) / (1 + holders)) + 1 for holders in held[1:]]
+        return cls(top["term"].to_pylist()[1:], idf, pairs, sublinear)
 
     @classmethod
     def from_frame(cls, saved: DataFrame) -> Vocabulary:
@@ -79,12 +82,14 @@ class Vocabulary:
         """:meth:`weigh` as one row per document and term: ``term_no``, ``term``, ``n`` and ``weight``."""
         entries = "inline(arrays_zip(term_nos, counts, weights)) AS (term_no, n, weight)"
         rows = self.weigh(documents, text).select(*documents.drop(text).columns, F.expr(entries))
-        return rows.withColumns({"n": F.expr("bigint(n)"), "term": F.get(constant_array(self.terms, "string"), "term_no")})
+        term = F.get(constant_array(self.terms, "string"), "term_no")
+        return rows.withColumns({"n": F.expr("bigint(n)"), "term": term})
 
     def sparse_vector(self) -> Column:
         """The columns of :meth:`weigh` as an MLlib vector. JSON is the one way to build it in the JVM."""
         parts = f"named_struct('type', 0, 'size', {max(len(self.terms), 1)}, 'indices', term_nos, 'values', weights)"
-        return F.from_json(F.expr(f"to_json(named_struct('v', {parts}))"), StructType([StructField("v", VectorUDT())]))["v"]
+        as_json = F.expr(f"to_json(named_struct('v', {parts}))")
+        return F.from_json(as_json, StructType([StructField("v", VectorUDT())]))["v"]
 
     def _counter(self, spark: SparkSession) -> CountVectorizerModel:
         # CountVectorizerModel.from_vocabulary hands the terms to the JVM one call at a time.

@@ -148,8 +148,10 @@ def _visit(
         features = np.frombuffer(shard["features"], np.float32).reshape(len(labels), -1)
         measures = np.zeros((2, 3))
         measures[0 if shard["is_train"] else 1] = _measure(_layers(start, sizes), features, labels)
-        random = np.random.default_rng([schedule.seed, shard["shard"], epochs.start])
-        end = _descend(start, sizes, schedule, epochs, random, features, labels, weights) if shard["is_train"] else start
+        end = start
+        if shard["is_train"]:
+            random = np.random.default_rng([schedule.seed, shard["shard"], epochs.start])
+            end = _descend(start, sizes, schedule, epochs, random, features, labels, weights)
         yield as_part(shard["shard"], np.append(measures, len(labels) * (end - start)))
 
 
@@ -185,7 +187,9 @@ def _descend(
 
 
 def _backpropagate(
-    layers: Sequence[Layer], slopes: Sequence[Layer], inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, gamma: float
+    layers: Sequence[Layer], slopes: Sequence[
+        Layer
+    ], inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, gamma: float
 ) -> None:
     """Write the gradient of the batch's mean weighted loss into ``slopes``."""
     *values, error = _forward(layers, inputs)

@@ -12,6 +12,7 @@ from plumbline.functions.columns import quoted
 from plumbline.models.autoregression import dickey_fuller, dickey_fuller_p_value, partial_autocorrelation
 from plumbline.operators.per_series import pack_series, with_fit
 from plumbline.operators.series import WHOLE_SERIES, over_series
+from plumbline.runtime import deal_by
 
 # A series whose values span no more than this is flat, and has no statistics.
 FLAT_SPAN = 1e-6
@@ -31,7 +32,8 @@ def with_differenced_variant(series: DataFrame, keys: Sequence[str], date: str,
     """Each series twice, told apart by ``variant``: 'raw', and 'diff' for its day-on-day changes."""
     column = quoted(value)
     return (
-        series.selectExpr("*", f"{column} - lag({column}) {over_series(keys, date)} AS _change")
+        deal_by(series, keys)
+        .selectExpr("*", f"{column} - lag({column}) {over_series(keys, date)} AS _change")
         .select(*keys, date, F.expr(f"stack(2, 'raw', {column}, 'diff', _change) AS (variant, {column})"))
         .where(f"{column} IS NOT NULL")
     )
@@ -127,7 +129,8 @@ def seasonal_decomposition(series: DataFrame, keys: Sequence[str], date: str, va
     )
     same_phase = f"OVER (PARTITION BY {', '.join([*map(quoted, keys), f'_from_start % {period}'])})"
     return (
-        series.selectExpr(
+        deal_by(series, keys)
+        .selectExpr(
             *map(quoted, (*keys, date, value)),
             f"row_number() {over_series(keys, date)} - 1 AS _from_start",
             f"count(*) {everything} - row_number() {over_series(keys, date)} AS _from_end",

@@ -27,6 +27,7 @@ _F1 = "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0) AS f1"
 _PRECISION = "coalesce(try_divide(tp, tp + fp), 0) AS precision"
 _RECALL = "coalesce(try_divide(tp, tp + fn), 0) AS recall"
 _ACCURACY = "coalesce(try_divide(tp + tn, tp + fp + fn + tn), 0) AS accuracy"
+_RATES = (_ACCURACY, _PRECISION, _RECALL, _F1)
 
 
 def as_outcomes(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,18 +38,20 @@ def as_outcomes(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 def as_predictions(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """A scored table with the ``predicted`` label and the ``probabilities`` of 0 and 1."""
     score = F.col("score")
-    return scored.withColumns({"predicted": (score >= threshold).cast("int"), "probabilities": F.array(1 - score, score)})
+    predicted = (score >= threshold).cast("int")
+    return scored.withColumns({"predicted": predicted, "probabilities": F.array(1 - score, score)})
 
 
 def with_prediction(df: DataFrame, classes: Sequence[str | int]) -> DataFrame:
     """Add the class ``predicted`` by the ``probabilities`` and its probability, the ``confidence``."""
-    return df.withColumns({"predicted": most_likely("probabilities", classes), "confidence": F.array_max("probabilities")})
+    predicted = most_likely("probabilities", classes)
+    return df.withColumns({"predicted": predicted, "confidence": F.array_max("probabilities")})
 
 
 def threshold_metrics(scored: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Confusion counts, accuracy, precision, recall and F1 at a threshold, and the log loss."""
     counts = as_outcomes(scored, keys).groupBy(*keys).agg(*_threshold_aggregates(threshold))
-    return counts.selectExpr(*map(quoted, keys), "tp", "fp", "fn", "tn", _ACCURACY, _PRECISION, _RECALL, _F1, "log_loss")
+    return counts.selectExpr(*map(quoted, keys), "tp", "fp", "fn", "tn", *_RATES, "log_loss")
 
 
 def with_silent_baseline(scored: DataFrame, column: str = "predictor") -> DataFrame:
@@ -96,7 +99,7 @@ def ranking_metrics(points: DataFrame, keys: Sequence[str], threshold: float = D
         F.expr("try_divide(sum(positives * (tp / (tp + fp))), sum(positives)) AS average_precision"),
         *_threshold_aggregates(threshold),
     )
-    return summed.selectExpr("*", "tp + fp + fn + tn AS n", "tp + fn AS n_positive", _ACCURACY, _PRECISION, _RECALL, _F1)
+    return summed.selectExpr("*", "tp + fp + fn + tn AS n", "tp + fn AS n_positive", *_RATES)
 
 
 def score_report(scored: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

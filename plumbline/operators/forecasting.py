@@ -36,8 +36,10 @@ def holdout_fits(packed: DataFrame, models: Mapping[str, Forecaster], holdout: i
     ``actuals`` and ``forecasts``. The status is 'ok', 'too_short' or 'failed'; a failing fit
     never stops the job. Isolated spikes are damped in what the models see, but not in ``actuals``.
     """
-    split = packed.selectExpr("*", f"bigint(greatest(size(values) - {holdout}, 0)) AS n_train").select(
-        "*", F.expr(f"slice(values, int(n_train) + 1, {holdout}) AS actuals"), F.explode(F.lit(list(models))).alias("model")
+    split = (
+        packed.withColumn("n_train", F.expr(f"bigint(greatest(size(values) - {holdout}, 0))"))
+        .withColumn("actuals", F.expr(f"slice(values, int(n_train) + 1, {holdout})"))
+        .withColumn("model", F.explode(F.lit(list(models))))
     )
     return _fit(split, models, F.expr("slice(values, 1, int(n_train))"), holdout).drop("values")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +21,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(renames), condition, how).drop(*renames.values())
 
 
+def stack_tables(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Several tables as one, led by a column ``name`` that tells them apart; absent columns are null."""
+    named = (table.select(F.lit(value).alias(name), "*") for value, table in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], count: int, rank: str = "rank"
 ) -> DataFrame:

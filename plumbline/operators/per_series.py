@@ -10,19 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.functions.columns import ColumnLike
-from plumbline.runtime import task_slots
+from plumbline.runtime import deal_by
 
 
 def pack_series(series: DataFrame, keys: Sequence[str], date: str, value: str) -> DataFrame:
     """One row per gap-free series: its ``values`` in date order and its ``last_date``.
 
     A series has one value per calendar day, so a row takes 3 kB per year of history whatever
-    the volume of the raw data. The fits are costly for their size, so the rows are dealt to all
-    task slots rather than coalesced by bytes.
+    the volume of the raw data.
     """
     in_order = F.sort_array(F.collect_list(F.struct(date, value)))[value]
-    packed = series.groupBy(*keys).agg(in_order.alias("values"), F.max(date).alias("last_date"))
-    return packed.repartition(task_slots(series.sparkSession), F.xxhash64(*keys))
+    return deal_by(series, keys).groupBy(*keys).agg(in_order.alias("values"), F.max(date).alias("last_date"))
 
 
 def with_fit(df: DataFrame, fit: Callable[..., tuple], schema: str, *inputs: ColumnLike) -> DataFrame:

@@ -21,9 +21,10 @@ def head_and_tail(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:
         number = F.row_number().over(Window.orderBy(*ordering)).cast("bigint")
         return df.orderBy(*ordering).limit(count).select(F.lit(name).alias("preview"), number.alias("position"), "*")
 
+    head = first_rows("head", [F.asc_nulls_last(name) for name in order])
     tail = first_rows("tail", [F.desc_nulls_first(name) for name in order])
     from_start = df.agg(F.count("*")).scalar() + 1 - F.col("position")
-    return first_rows("head", [F.asc_nulls_last(name) for name in order]).unionByName(tail.withColumn("position", from_start))
+    return head.unionByName(tail.withColumn("position", from_start))
 
 
 def repeatable_sample(df: DataFrame, row_id: str, count: int, seed: int = SEED) -> DataFrame:

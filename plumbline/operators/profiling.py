@@ -11,7 +11,7 @@ from plumbline.functions.categories import or_unknown
 from plumbline.functions.columns import ColumnLike, as_column
 from plumbline.functions.numbers import finite, round_quotient
 from plumbline.operators.distributions import quartiles, ranked_values
-from plumbline.operators.groups import top_per_group, with_empty_cells
+from plumbline.operators.groups import stack_tables, top_per_group, with_empty_cells
 from plumbline.operators.ordering import with_previous
 from plumbline.runtime import small_frame
 from plumbline.sources.tables import require_columns
@@ -169,22 +169,20 @@ def audit_table(df: DataFrame, ranges: Ranges, categories: Sequence[str], label:
     as_text = df.select(*(F.col(name).cast("string") for name in (*categories, label)))
     counts = value_counts(as_text, [*categories, label]).where("value IS NOT NULL")
     spellings = counts.where(F.col("column_name") != label)
+    distinct = cardinalities(spellings).toDF("column_name", "n")
     labelled = F.sum("n").over(Window.partitionBy("column_name"))
     findings = {
         "rows": df.agg(F.count("*").alias("n")),
         "duplicates": duplicate_count(df),
         "missing": missing_profile(df).selectExpr("column_name", "n_missing AS n", "pct_missing AS pct"),
         "out_of_range": range_violations(df, ranges),
-        "distinct": with_empty_cells(cardinalities(spellings).toDF("column_name", "n"), [], {"column_name": categories}),
+        "distinct": with_empty_cells(distinct, [], {"column_name": categories}),
         "category": spellings,
         "class": counts.where(F.col("column_name") == label)
         .withColumn("labelled", labelled)
         .withColumn("pct", round_quotient(F.col("n") * 100, "labelled", 1)),
     }
-    report, *others = (table.withColumn("finding", F.lit(name)) for name, table in findings.items())
-    for table in others:
-        report = report.unionByName(table, allowMissingColumns=True)
-    return report.selectExpr(
+    return stack_tables("finding", findings).selectExpr(
         "finding", "coalesce(column_name, '') AS column_name", "coalesce(value, '') AS item", "n", "pct"
     )
 

@@ -6,20 +6,22 @@ Hits have ``(id, match_id, rank, similarity)``: the query, the document, and how
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.columns import constant_array
 from plumbline.functions.text import lower_case
 from plumbline.models.tfidf import Vocabulary
-from plumbline.operators.groups import top_per_group
+from plumbline.operators.groups import stack_tables, top_per_group
 from plumbline.runtime import broadcast_if_small
 
 HITS_PER_QUERY = 5
 
 
-def keyword_search(queries: DataFrame, corpus: DataFrame, count: int = HITS_PER_QUERY, terms: int = 10_000) -> DataFrame:
+def keyword_search(
+    queries: DataFrame, corpus: DataFrame, count: int = HITS_PER_QUERY, terms: int = 10_000
+) -> DataFrame:
     """Each query's best documents by the cosine of TF-IDF weights; both tables are ``(id, text)``.
 
     The queries count as documents when the vocabulary is fitted. Only documents that share a
@@ -31,10 +33,11 @@ def keyword_search(queries: DataFrame, corpus: DataFrame, count: int = HITS_PER_
     vocabulary = Vocabulary.fit(texts, "text", terms, pairs=True, sublinear=False)
 
     wanted = broadcast_if_small(vocabulary.term_rows(queries, "text").selectExpr("id", "term_no", "weight AS wanted"))
-    shared = vocabulary.term_rows(corpus, "text").join(wanted, "term_no").selectExpr("id", "match_id", "weight * wanted AS part")
-    lowest_ids = corpus.select("match_id").orderBy("match_id").limit(count).agg(F.collect_list("match_id")).scalar()
-    fillers = queries.select("id", lowest_ids.alias("lowest")).selectExpr("id", "explode(lowest) AS match_id", "0D AS part")
-    scored = shared.unionByName(fillers).groupBy("id", "match_id").agg(F.sum("part").alias("similarity"))
+    shared = vocabulary.term_rows(corpus, "text").join(wanted, "term_no")
+    lowest_ids = [row.match_id for row in corpus.select("match_id").orderBy("match_id").take(count)]
+    fillers = queries.select("id", F.explode(constant_array(lowest_ids, "bigint")), F.lit(0.0))
+    parts = shared.selectExpr("id", "match_id", "weight * wanted AS part").union(fillers)
+    scored = parts.groupBy("id", "match_id").agg(F.sum("part").alias("similarity"))
     best_first = [F.rint(F.col("similarity") * 1e9).desc(), "match_id"]
     return top_per_group(scored, ["id"], best_first, count).select("id", "match_id", "rank", "similarity")
 
@@ -45,8 +48,7 @@ def compare_methods(hits: Mapping[str, DataFrame]) -> DataFrame:
     Adds ``method``, its ``mean_similarity`` for the query, and ``in_both``, whether another
     method found the same document.
     """
-    together = reduce(DataFrame.unionByName, (table.withColumn("method", F.lit(name)) for name, table in hits.items()))
-    return together.selectExpr(
+    return stack_tables("method", hits).selectExpr(
         "*",
         "avg(similarity) OVER (PARTITION BY id, method) AS mean_similarity",
         "count(*) OVER (PARTITION BY id, match_id) > 1 AS in_both",

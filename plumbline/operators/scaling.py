@@ -30,13 +30,13 @@ class Standardizer:
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> Standardizer:
         """Take the statistics of all columns in one pass."""
-        names = list(map(quoted, columns))
-        means, deviations = train.selectExpr(
-            f"array({', '.join(f'avg({name})' for name in names)})",
-            f"array({', '.join(f'stddev_pop({name})' for name in names)})",
-        ).collect()[0]
-        usable = [value if value and value >= SMALLEST_DEVIATION else 1.0 for value in deviations]
-        return cls(list(columns), [mean or 0.0 for mean in means], usable)
+        values = ", ".join(f"double({quoted(name)})" for name in columns)
+        cells = train.selectExpr(f"posexplode(array({values})) AS (place, value)")
+        per_column = cells.groupBy("place").agg(F.avg("value"), F.stddev_pop("value"))
+        means, deviations = [0.0] * len(columns), [1.0] * len(columns)
+        for place, mean, deviation in per_column.dropna().collect():
+            means[place], deviations[place] = mean, deviation if deviation >= SMALLEST_DEVIATION else 1.0
+        return cls(list(columns), means, deviations)
 
     @classmethod
     def from_frame(cls, statistics: DataFrame) -> Standardizer:

@@ -16,6 +16,7 @@ from plumbline.functions.columns import quoted
 from plumbline.functions.numbers import finite
 from plumbline.operators.groups import join_groups
 from plumbline.operators.profiling import interval_profile
+from plumbline.runtime import deal_by
 
 # A gap is generated in runs of this many rows, so a stray date cannot build one huge array.
 GAP_RUN = 10_000
@@ -69,7 +70,8 @@ def fill_grid(
             choices.append(after)
         filled.append(f"coalesce({', '.join(choices)}) AS {column}")
     return (
-        points.selectExpr("*", *neighbours)
+        deal_by(points, keys)
+        .selectExpr("*", *neighbours)
         .selectExpr("*", f"explode(sequence({at}, _gap_end, {GAP_RUN})) AS _run")
         .selectExpr("*", f"explode(sequence(_run, least(_run + {GAP_RUN - 1}, _gap_end))) AS _step")
         .selectExpr(*map(quoted, keys), f"_step AS {at}", *filled, f"_step > {at} AS is_gap")
@@ -85,7 +87,9 @@ def daily_totals(postings: DataFrame, keys: Sequence[str], time: str, value: str
     return (
         postings.where(F.col(time).isNotNull())
         .groupBy(*keys, F.col(time).cast("date").alias(time))
-        .agg(F.sum(amount).alias(value), F.count("*").alias("n_postings"), F.count_if(amount.isNull()).alias("n_missing"))
+        .agg(
+            F.sum(amount).alias(value), F.count("*").alias("n_postings"), F.count_if(amount.isNull()).alias("n_missing")
+        )
     )
 
 

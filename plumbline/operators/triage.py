@@ -30,7 +30,9 @@ def triage(predictions: DataFrame, policy: TriagePolicy) -> DataFrame:
     """
     confidence = F.col("confidence")
     by_confidence = (
-        F.when(confidence >= policy.auto_from, "auto").when(confidence >= policy.review_from, "review").otherwise("rescan")
+        F.when(confidence >= policy.auto_from, "auto")
+        .when(confidence >= policy.review_from, "review")
+        .otherwise("rescan")
     )
     tier = F.when(F.col("predicted").isin(*policy.always_review), "review").otherwise(by_confidence)
     return predictions.withColumns({"tier": tier, "overridden": tier != by_confidence})

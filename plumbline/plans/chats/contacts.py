@@ -107,7 +107,7 @@ def customer_features(contacts: DataFrame) -> DataFrame:
     """One row of churn features per customer, from a table or a stream of usable contacts."""
     # A stream cannot count distinct values, but it can keep the few channel names it has seen.
     channels = "bigint(size(collect_set(channel)))" if contacts.isStreaming else "count(DISTINCT channel)"
-    span_days = "timestampdiff(SECOND, min(ts), max(ts)) div 86400"
+    span_days = "(max(ts) - min(ts)) div INTERVAL '1' DAY"
     return contacts.groupBy("customer_id").agg(
         F.count("*").alias("n_interactions"),
         F.expr(f"{channels} AS n_channels"),

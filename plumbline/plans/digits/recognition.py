@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.arrays import is_valid_image, one_hot
 from plumbline.functions.categories import BINARY_LABELS, has_label
-from plumbline.models.linear import fit_logistic
+from plumbline.models.linear import HEAD_TOLERANCE, fit_logistic
 from plumbline.models.network import Network
 from plumbline.models.training import Schedule, TrainedNetwork, train_network
 from plumbline.operators.evaluation import (
@@ -36,7 +36,8 @@ LARGEST_SHIFT = 2
 def shift_randomly(images: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move each image by a few pixels, which teaches a dense network that position does not matter."""
     margin = ((0, 0), (LARGEST_SHIFT, LARGEST_SHIFT), (LARGEST_SHIFT, LARGEST_SHIFT))
-    crops = np.lib.stride_tricks.sliding_window_view(np.pad(images.reshape(-1, SIDE, SIDE), margin), (SIDE, SIDE), (1, 2))
+    padded = np.pad(images.reshape(-1, SIDE, SIDE), margin)
+    crops = np.lib.stride_tricks.sliding_window_view(padded, (SIDE, SIDE), (1, 2))
     down, right = random.integers(0, 2 * LARGEST_SHIFT + 1, (2, len(images)))
     return crops[np.arange(len(images)), down, right].reshape(images.shape)
 
@@ -48,7 +49,7 @@ def digit_image_prepare(spark: SparkSession, source: str, output: str | None = N
     """The usable images scaled to the range 0 to 1, with one-hot labels. Side report: ``image_checks``."""
     if output:
         Outputs(spark, output).write(image_checks=digit_image_checks(spark, source))
-    return _usable(spread(read_table(spark, source, DIGIT_IMAGES), "image_id")).select(
+    return _usable(spark, source).select(
         "image_id",
         "subset_name",
         F.expr(f"transform(pixels, pixel -> float(pixel / {BRIGHTEST})) AS scaled"),
@@ -70,7 +71,7 @@ def digit_recognition_job(spark: SparkSession, source: str, output: str | None =
     Writes ``image_checks``, ``class_balance``, ``history``, ``network``, ``test_report``,
     ``confusion_matrix`` and the returned ``predictions``.
     """
-    outputs, images = Outputs(spark, output), _usable(read_table(spark, source, DIGIT_IMAGES))
+    outputs, images = Outputs(spark, output), materialize(_usable(spark, source))
     trained = _train(images)
     tested = images.where("subset_name = 'test'").select(
         "image_id", "label", trained.network.probabilities("pixels", BRIGHTEST).alias("probabilities")
@@ -99,12 +100,12 @@ def digit_to_text_transfer_job(spark: SparkSession, source: str, output: str | N
     labelled = post_clean_text(spark, source).where(has_label("label"))
     trained, posts = side_by_side(
         spark,
-        lambda: _train(_usable(read_table(spark, source, DIGIT_IMAGES))),
+        lambda: _train(materialize(_usable(spark, source))),
         lambda: stratified_split(materialize(labelled), "post_id", "label"),
     )
     columns = ["post_id", "label", "split"]
     embedded = materialize(with_char_grid(posts).select(*columns, trained.network.hidden("grid").alias("features")))
-    head = fit_logistic(embedded.where("split = 'train'"))
+    head = fit_logistic(embedded.where("split = 'train'"), tolerance=HEAD_TOLERANCE)
     scored = as_predictions(materialize(embedded.select(*columns, head.probability("features").alias("score"))))
     tested = scored.where("split = 'test'")
     return outputs.write(
@@ -115,7 +116,8 @@ def digit_to_text_transfer_job(spark: SparkSession, source: str, output: str | N
     )["predictions"]
 
 
-def _usable(images: DataFrame) -> DataFrame:
+def _usable(spark: SparkSession, source: str) -> DataFrame:
+    images = spread(read_table(spark, source, DIGIT_IMAGES), "image_id")
     usable = images.where(is_valid_image("pixels", SIDE * SIDE, BRIGHTEST))
     return usable.withColumn("label", F.when(has_label("label", DIGITS), F.col("label")))
 

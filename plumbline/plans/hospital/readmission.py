@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.models.classes import ClassCounts
-from plumbline.models.linear import LinearModel, fit_logistic
+from plumbline.models.linear import HEAD_TOLERANCE, LinearModel, fit_logistic
 from plumbline.models.network import Network
 from plumbline.models.training import Schedule, TrainedNetwork, train_network
 from plumbline.operators.decisions import PERCENT_GRID, READMISSION_COSTS, cheapest_threshold, cost_curve
 from plumbline.operators.evaluation import best_by_auc, score_report
+from plumbline.operators.groups import stack_tables
 from plumbline.operators.rebalancing import oversample_positives
 from plumbline.operators.scaling import Standardizer
 from plumbline.plans.hospital.records import (
@@ -47,7 +48,8 @@ class Cohort:
         scaler, _ = side_by_side(
             clean.sparkSession, lambda: Standardizer.fit(train, FEATURES), lambda: ClassCounts.of(train).require_all()
         )
-        return cls(materialize(records.select("record_id", "split", "label", scaler.features().alias("features"))), scaler)
+        scaled = records.select("record_id", "split", "label", scaler.features().alias("features"))
+        return cls(materialize(scaled), scaler)
 
     def network(self, *, oversampled: bool = False) -> TrainedNetwork:
         """Train the network, optionally on training rows enlarged by copies of the readmitted."""
@@ -61,7 +63,8 @@ class Cohort:
     def hidden_head(self, network: Network) -> tuple[DataFrame, LinearModel]:
         """The rows with the network's last ``hidden`` layer, and a logistic head fitted on it."""
         embedded = materialize(self.rows.withColumn("hidden", network.hidden("features")))
-        return embedded, fit_logistic(embedded.where("split = 'train'").selectExpr("label", "hidden AS features"))
+        train = embedded.where("split = 'train'").selectExpr("label", "hidden AS features")
+        return embedded, fit_logistic(train, tolerance=HEAD_TOLERANCE)
 
 
 def readmission_logistic_fit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -75,8 +78,8 @@ def readmission_logistic_fit(spark: SparkSession, source: str, output: str | Non
     model = fit_logistic(records)
     if output:
         Outputs(spark, output).write(model=model.to_frame(spark), scaler=scaler.to_frame(spark))
-    weight = ClassCounts.of(records).weight()
-    return records.select("record_id", "label", weight.alias("weight"), model.probability("features").alias("probability"))
+    weight = ClassCounts.of(records).weight().alias("weight")
+    return records.select("record_id", "label", weight, model.probability("features").alias("probability"))
 
 
 def readmission_network_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -84,7 +87,8 @@ def readmission_network_history(spark: SparkSession, source: str, output: str |
     cohort = Cohort.of(clean_records(spark, source).rows)
     trained = cohort.network()
     if output:
-        Outputs(spark, output).write(network=trained.network.to_frame(spark, "plain"), scaler=cohort.scaler.to_frame(spark))
+        weights = trained.network.to_frame(spark, "plain")
+        Outputs(spark, output).write(network=weights, scaler=cohort.scaler.to_frame(spark))
     return trained.history.select("epoch", "n_train", "n_validation", "train_loss", "validation_loss")
 
 
@@ -139,7 +143,7 @@ def readmission_risk_job(spark: SparkSession, source: str, output: str | None =
         test_metrics=lambda: score_report(tested, ["model"]),
         cost_curve=cost_curve(tested, ["model"], READMISSION_COSTS, PERCENT_GRID),
         networks=plain.network.to_frame(spark, "plain").union(balanced.network.to_frame(spark, "balanced")),
-        loss_history=plain.history.selectExpr("'plain' AS model", "*").union(balanced.history.selectExpr("'balanced'", "*")),
+        loss_history=stack_tables("model", {"plain": plain.history, "balanced": balanced.history}),
     )
     model = best_by_auc(written["test_metrics"], ["balanced", "plain"])
     threshold = cheapest_threshold(written["cost_curve"].where(F.col("model") == model))

@@ -69,7 +69,8 @@ def hospital_stratified_split(spark: SparkSession, source: str, *, seed: int = S
 
 def hospital_oversample_minority(spark: SparkSession, source: str) -> DataFrame:
     """The clean records with enough whole copies of the readmitted ones to about level the classes."""
-    return oversample_positives(clean_records(spark, source).rows, LABEL).select("record_id", "copy_no", *FEATURES, LABEL)
+    enlarged = oversample_positives(clean_records(spark, source).rows, LABEL)
+    return enlarged.select("record_id", "copy_no", *FEATURES, LABEL)
 
 
 def clean_records(spark: SparkSession, source: str) -> CleanedTable:

@@ -41,7 +41,12 @@ def post_neighbours_approx(
 
 
 def post_search_job(
-    spark: SparkSession, source: str, output: str | None = None, *, queries: str | None = None, count: int = HITS_PER_QUERY
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    queries: str | None = None,
+    count: int = HITS_PER_QUERY,
 ) -> DataFrame:
     """Answer a table of queries by keywords and by meaning, side by side.
 
@@ -51,9 +56,12 @@ def post_search_job(
     asked, corpus = read_table(spark, queries or source, SEARCH_QUERIES), materialize(post_clean_text(spark, source))
     vectors = read_vectors(spark, source).join(corpus.selectExpr("post_id AS id"), "id", "left_semi")
     keyword, semantic = side_by_side(
-        spark, lambda: _by_keywords(asked, corpus, count), lambda: _by_meaning(asked, vectors, Search(count, minimum=0.0))
+        spark, lambda: _by_keywords(asked, corpus, count), lambda: _by_meaning(
+            asked, vectors, Search(count, minimum=0.0)
+        )
     )
-    hits = compare_methods({"keyword": keyword, "semantic": semantic}).withColumnsRenamed({"id": "query_id", "match_id": "post_id"})
+    hits = compare_methods({"keyword": keyword, "semantic": semantic})
+    hits = hits.withColumnsRenamed({"id": "query_id", "match_id": "post_id"})
     columns = ("query_id", "method", "rank", "post_id", "clean_text", "similarity", "mean_similarity", "in_both")
     return Outputs(spark, output).keep("hits", hits.join(corpus, "post_id").select(*columns))
 
@@ -64,5 +72,5 @@ def _by_keywords(queries: DataFrame, corpus: DataFrame, count: int) -> DataFrame
 
 
 def _by_meaning(queries: DataFrame, vectors: DataFrame, search: Search) -> DataFrame:
-    probes = queries.where(is_valid_vector("embedding", VECTOR_SIZE)).selectExpr("query_id AS id", "embedding AS vector")
+    probes = queries.selectExpr("query_id AS id", "embedding AS vector").where(is_valid_vector("vector", VECTOR_SIZE))
     return nearest(probes, vectors, search, smaller="probes")

@@ -13,6 +13,7 @@ from plumbline.operators.distributions import histogram, moments
 from plumbline.operators.groups import join_groups
 from plumbline.operators.ordering import with_position, with_previous
 from plumbline.operators.profiling import breaches
+from plumbline.runtime import deal_by
 from plumbline.sources.schemas import STOCK_PRICES
 from plumbline.sources.tables import read_table, require_rows
 
@@ -45,7 +46,8 @@ def price_integrity_checks(spark: SparkSession, source: str) -> DataFrame:
         F.expr("count(trade_date) - count(DISTINCT trade_date) AS repeated_dates"),
     )
     dated = bars.where("trade_date IS NOT NULL").select("ticker", "bar_id", "trade_date")
-    late = with_previous(dated, TICKER, ["bar_id"], "trade_date").where("trade_date < previous").groupBy("ticker").count()
+    as_arrived = with_previous(dated, TICKER, ["bar_id"], "trade_date")
+    late = as_arrived.where("trade_date < previous").groupBy("ticker").count()
     faults = " + ".join([*rules, "missing_dates", "repeated_dates"])
     return join_groups(counted, late, TICKER, "left").selectExpr(
         *counted.columns, "coalesce(count, 0) AS late_bars", f"{faults} = 0 AS passed"
@@ -72,7 +74,8 @@ def price_return_moments(spark: SparkSession, source: str) -> DataFrame:
 def price_return_histogram(spark: SparkSession, source: str, *, bins: int = 60) -> DataFrame:
     """A histogram of each ticker's daily returns in percent."""
     percent = _daily_returns(spark, source).selectExpr("ticker", "100 * daily_return AS percent")
-    return histogram(percent, TICKER, "percent", bins, min_range=1e-9).select("ticker", "bin", "bin_start", "bin_end", "n")
+    binned = histogram(percent, TICKER, "percent", bins, min_range=1e-9)
+    return binned.select("ticker", "bin", "bin_start", "bin_end", "n")
 
 
 def validated_bars(spark: SparkSession, source: str) -> DataFrame:
@@ -91,7 +94,7 @@ def validated_bars(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     series = by_date()
-    checked = per_date.withColumns(
+    checked = deal_by(per_date, TICKER).withColumns(
         {
             "sound": F.bool_and("sound").over(whole(series)),
             "position": F.row_number().over(series),
@@ -120,4 +123,4 @@ def _daily_returns(spark: SparkSession, source: str) -> DataFrame:
     """The first usable close per ticker and date, and its change from the previous one."""
     usable = read_table(spark, source, STOCK_PRICES).where(F.isnotnull("trade_date") & (finite("close_price") > 0))
     closes = keep_first(usable, ["ticker", "trade_date"], "bar_id").select("ticker", "trade_date", "close_price")
-    return closes.withColumn("daily_return", relative_change("close_price", by_date()))
+    return deal_by(closes, TICKER).withColumn("daily_return", relative_change("close_price", by_date()))

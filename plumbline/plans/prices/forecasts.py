@@ -37,7 +37,8 @@ def price_baseline_gate(spark: SparkSession, source: str, *, days: int = 5) -> D
     """Back-test a weighted average of recent closes on each valid ticker's last fifth, and rule on it."""
     targets = (
         validated_bars(spark, source)
-        .withColumns({"actual": F.col("close_price"), "forecast": weighted_average_forecast("close_price", by_date(), days)})
+        .withColumnRenamed("close_price", "actual")
+        .withColumn("forecast", weighted_average_forecast("actual", by_date(), days))
         .where((F.col("position") - 1 > floor_share("n_bars", TRAIN_SHARE)) & F.isnotnull("forecast"))
     )
     return backtest_metrics(targets, TICKER, "trade_date").withColumn("decision", deployment_decision("mape"))
@@ -64,7 +65,9 @@ def price_forecast_job(spark: SparkSession, source: str, output: str | None = No
     ``model``, ``losses``, ``metrics`` and the returned ``forecasts``.
     """
     outputs = Outputs(spark, output)
-    forecasts, _ = side_by_side(spark, lambda: _forecast(spark, source, outputs), lambda: _describe(spark, source, outputs))
+    forecasts, _ = side_by_side(
+        spark, lambda: _forecast(spark, source, outputs), lambda: _describe(spark, source, outputs)
+    )
     return forecasts
 
 
@@ -75,7 +78,8 @@ def _describe(spark: SparkSession, source: str, outputs: Outputs) -> None:
         return_moments=lambda: price_return_moments(spark, source),
     )["integrity"]
     unusable = checks.where(f"NOT passed OR n_bars <= {HISTORY_BARS}")
-    outputs.write(set_aside=unusable.selectExpr("ticker", "n_bars", "IF(passed, 'too_short', 'failed_checks') AS reason"))
+    reason = "IF(passed, 'too_short', 'failed_checks') AS reason"
+    outputs.write(set_aside=unusable.selectExpr("ticker", "n_bars", reason))
 
 
 def _forecast(spark: SparkSession, source: str, outputs: Outputs) -> DataFrame:
@@ -116,14 +120,13 @@ def _fit_change_model(rows: DataFrame) -> tuple[LinearModel, DataFrame]:
     if not train.isEmpty():
         fitted = side_by_side(spark, *(partial(fit_ridge, train, penalty) for penalty in RIDGE_PENALTIES))
         candidates |= {f"ridge_{penalty:g}": model for penalty, model in zip(RIDGE_PENALTIES, fitted)}
-    errors = rows.where("split != 'test'").select(
-        "split", *(F.pow(F.col("label") - model.predict("features"), 2).alias(f"e{n}") for n, model in enumerate(candidates.values()))
-    )
-    means = {split: losses for split, *losses in errors.groupBy("split").avg().collect()}
-    train_losses, validation_losses = (means.get(split, [None] * len(candidates)) for split in ("train", "validation"))
-    best = min(zip(candidates, validation_losses), key=lambda pair: pair[1] or 0.0)[0]
-    report = [(*entry, entry[0] == best) for entry in zip(candidates, train_losses, validation_losses)]
-    return candidates[best], small_frame(spark, report, "model string, train_loss double, validation_loss double, chosen boolean")
+    squared_errors = (F.avg((F.col("label") - model.predict("features")) ** 2) for model in candidates.values())
+    measured = rows.where("split != 'test'").groupBy("split").agg(F.array(*squared_errors))
+    losses = dict.fromkeys(("train", "validation"), [None] * len(candidates)) | dict(measured.collect())
+    report = list(zip(candidates, losses["train"], losses["validation"]))
+    best, *_ = min(report, key=lambda entry: entry[-1] or 0.0)
+    table = small_frame(spark, report, "model string, train_loss double, validation_loss double")
+    return candidates[best], table.withColumn("chosen", F.col("model") == best)
 
 
 def _sequences(spark: SparkSession, source: str) -> DataFrame:
@@ -136,7 +139,8 @@ def _sequences(spark: SparkSession, source: str) -> DataFrame:
         }
     )
     scaled = F.array(*(min_max_scale(name, f"{name}_bounds", *ends) for name, ends in CHANNEL_RANGES.items()))
-    split = split_by_position(F.col("position") - HISTORY_BARS, F.col("n_bars") - HISTORY_BARS, TRAIN_SHARE, VALIDATION_SHARE)
+    sequence_no, n_sequences = F.col("position") - HISTORY_BARS, F.col("n_bars") - HISTORY_BARS
+    split = split_by_position(sequence_no, n_sequences, TRAIN_SHARE, VALIDATION_SHARE)
     return (
         bars.withColumns({f"{name}_bounds": min_max_bounds(name, "sets_bounds", series) for name in CHANNEL_RANGES})
         .withColumn("scaled", scaled)
@@ -150,4 +154,5 @@ def _scaling_bounds(sequences: DataFrame) -> DataFrame:
     one_per_ticker = sequences.where("position = n_bars").select(
         "ticker", *(F.col(f"{name}_bounds").alias(name) for name in CHANNEL_RANGES)
     )
-    return one_per_ticker.unpivot("ticker", list(CHANNEL_RANGES), "channel", "bounds").select("ticker", "channel", "bounds.*")
+    per_channel = one_per_ticker.unpivot("ticker", list(CHANNEL_RANGES), "channel", "bounds")
+    return per_channel.select("ticker", "channel", "bounds.*")

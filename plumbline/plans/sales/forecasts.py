@@ -41,7 +41,9 @@ MODELS = {
 }
 
 
-def order_revenue_backtest(spark: SparkSession, source: str, *, days: int = 5, holdout: int = HOLDOUT_DAYS) -> DataFrame:
+def order_revenue_backtest(
+    spark: SparkSession, source: str, *, days: int = 5, holdout: int = HOLDOUT_DAYS
+) -> DataFrame:
     """Per order priority, how well a weighted average of recent days forecasts daily revenue."""
     orders = read_table(spark, source, ORDERS).toDF("priority", "day", "revenue").where("priority IS NOT NULL")
     series = Window.partitionBy("priority").orderBy("day")

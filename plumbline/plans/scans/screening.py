@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.categories import map_values, or_unknown
 from plumbline.models.classes import ClassCounts
-from plumbline.models.linear import fit_softmax
+from plumbline.models.linear import HEAD_TOLERANCE, fit_softmax
 from plumbline.models.network import Network, read_networks
 from plumbline.models.training import Schedule, train_network
 from plumbline.operators.evaluation import classification_report, confusion_matrix, recall_by_class, with_prediction
@@ -44,10 +44,11 @@ def scan_screening_job(spark: SparkSession, source: str, output: str | None = No
     ``unlabelled_predictions``, ``triage_report`` and ``miss_risk``.
     """
     outputs, scans = Outputs(spark, output), read_table(spark, source, XRAY_SCANS)
-    hidden = first_network(spark, source).hidden("pixels", BRIGHTEST)
-    rows = _split(scans.where(usable_pixels().isNotNull()).select("scan_id", "hospital", "label", hidden.alias("features")))
+    hidden = first_network(spark, source).hidden("pixels", BRIGHTEST).alias("features")
+    rows = _split(scans.where(usable_pixels().isNotNull()).select("scan_id", "hospital", "label", hidden))
+    train = rows.where("split = 'train'")
     outputs.write(
-        head=lambda: fit_softmax(rows.where("split = 'train'"), CONDITIONS).to_frame(spark, "head"),
+        head=lambda: fit_softmax(train, CONDITIONS, tolerance=HEAD_TOLERANCE).to_frame(spark, "head"),
         image_checks=lambda: image_checks(scans, "scan_id", PIXELS),
         subgroups=lambda: scan_subgroup_crosstab(spark, source),
     )
@@ -104,7 +105,8 @@ def scan_fine_tune_comparison(spark: SparkSession, source: str, output: str | No
     )
     networks = {name: trained.network for name, trained in zip(strategies, side_by_side(spark, *fits))}
     if output:
-        Outputs(spark, output).write(**{f"networks/{name}": net.to_frame(spark, name) for name, net in networks.items()})
+        units = (network.to_frame(spark, name) for name, network in networks.items())
+        Outputs(spark, output).write(networks=reduce(DataFrame.union, units))
 
     scored = rows.where("split = 'test'").withColumns(
         {name: network.probabilities("features", BRIGHTEST) for name, network in networks.items()}

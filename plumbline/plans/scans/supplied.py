@@ -37,7 +37,9 @@ def scan_subgroup_crosstab(spark: SparkSession, source: str) -> DataFrame:
     return subgroup_crosstab(scans, ["hospital", "image_quality"], "label", CONDITIONS)
 
 
-def scan_balanced_resample(spark: SparkSession, source: str, output: str | None = None, *, seed: int = SEED) -> DataFrame:
+def scan_balanced_resample(
+    spark: SparkSession, source: str, output: str | None = None, *, seed: int = SEED
+) -> DataFrame:
     """How often each labelled scan is drawn by a sample that evens out the conditions.
 
     Side report: ``resampled``, the scans repeated as often as they are drawn.

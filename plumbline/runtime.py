@@ -11,7 +11,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,7 +69,17 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
 
 def task_slots(spark: SparkSession) -> int:
     """How many partitions keep the whole cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    planned = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(spark.sparkContext.defaultParallelism, int(planned or spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def deal_by(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Shuffle by ``keys`` into all task slots, ahead of work that is costly for its size in bytes.
+
+    A window or aggregate on the same keys reuses this shuffle. Left to itself, adaptive execution
+    would merge the partitions by size and leave most cores idle.
+    """
+    return df.repartition(task_slots(df.sparkSession), *keys) if keys else df
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

@@ -55,7 +55,8 @@ class PostModerationStream(StreamJob):
             vectors = read_vectors(self.spark, self.tables).where(F.col("id").between(lowest, highest))
             staged = moderate(scored.drop("text"), "post_id", vectors, self.model.read("known_harmful"))
             decided = self.decisions.append(staged.withColumnRenamed("score", "probability"), batch_id)
-            self.review_queue.append(decided.where("stage != 'cleared'").join(scored.drop("score"), "post_id"), batch_id)
+            flagged = decided.where("stage != 'cleared'").join(scored.select("post_id", "text"), "post_id")
+            self.review_queue.append(flagged, batch_id)
 
     def _fit_once(self) -> None:
         # The known vectors are written last, so they mark a complete model.

@@ -67,6 +67,18 @@ def auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float(np.mean((margins > 0) + 0.5 * (margins == 0)))
 
 
+def balanced_logistic_optimum(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The fitted probabilities of a class-balanced, L2-penalised logistic model, by Newton's method."""
+    design = np.column_stack([features, np.ones(len(labels))])
+    penalty = np.append(np.ones(features.shape[1]), 0)
+    weights, fitted = len(labels) / (2 * np.bincount(labels))[labels], np.zeros(len(penalty))
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-design @ fitted))
+        curvature = (design.T * weights * chances * (1 - chances)) @ design + np.diag(penalty)
+        fitted -= np.linalg.solve(curvature, design.T @ (weights * (chances - labels)) + penalty * fitted)
+    return chances
+
+
 def physical_plan(df: DataFrame) -> str:
     """The text of the physical plan."""
     return df._jdf.queryExecution().executedPlan().toString()
