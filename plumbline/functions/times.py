@@ -5,10 +5,13 @@ Nothing here depends on the session's time zone.
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import ColumnLike, as_column
+from plumbline.functions.columns import ColumnLike, as_column, quoted
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -18,21 +21,17 @@ MICROSECOND = "INTERVAL '0.000001' SECOND"
 # English month abbreviations in calendar order.
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-_YEAR = "(?<year>(?!0000)[0-9]{4})"
-_MONTH = "(?<month>[0-9]{2})"
-_MONTH_NAME = f"(?<month>(?i:{'|'.join(MONTHS)}))"
-_DAY = "(?<day>[0-9]{2})"
-_CLOCK = "(?<clock>(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?)"
-
-# The accepted ways to write a time. With the year last, slashes mean that the day comes first
-# and dashes that the month does. No text fits two forms.
+# The accepted ways to write a date, each followed by a space and HH:mm or HH:mm:ss. With the year
+# last, slashes mean that the day comes first and dashes that the month does.
 DATE_FORMS = {
-    "iso": rf"\A{_YEAR}-{_MONTH}-{_DAY}(?:[ T]{_CLOCK})?\z",
-    "day_first": rf"\A{_DAY}/{_MONTH}/{_YEAR} {_CLOCK}\z",
-    "month_first": rf"\A{_MONTH}-{_DAY}-{_YEAR} {_CLOCK}\z",
-    "year_slash": rf"\A{_YEAR}/{_MONTH}/{_DAY} {_CLOCK}\z",
-    "month_name": rf"\A{_DAY}-{_MONTH_NAME}-{_YEAR} {_CLOCK}\z",
+    "iso": "yyyy-MM-dd",
+    "day_first": "dd/MM/yyyy",
+    "month_first": "MM-dd-yyyy",
+    "year_slash": "yyyy/MM/dd",
+    "month_name": "dd-MMM-yyyy",
 }
+_FIELD_PATTERNS = {"yyyy": "(?!0000)[0-9]{4}", "MMM": f"(?i:{'|'.join(MONTHS)})", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
+_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
 
 
 def epoch_micros(time: ColumnLike) -> Column:
@@ -45,23 +44,32 @@ def from_epoch_micros(micros: ColumnLike) -> Column:
     return F.expr(EPOCH) + F.expr(MICROSECOND) * as_column(micros)
 
 
-def date_form(text: ColumnLike) -> Column:
-    """The name of the form in :data:`DATE_FORMS` that a trimmed text has; null for none."""
-    text = as_column(text)
-    return F.coalesce(*(F.when(text.rlike(pattern), name) for name, pattern in DATE_FORMS.items()))
+def date_form(text: str) -> Column:
+    """The name of the form in :data:`DATE_FORMS` that a trimmed text column has; null for none.
+
+    An 'iso' date may also have a T before the time, or stand alone for midnight.
+    """
+    branches = []
+    for name, layout in DATE_FORMS.items():
+        date = re.sub("y+|M+|d+", lambda field: _FIELD_PATTERNS[field[0]], layout)
+        clock = f"(?:[ T]{_CLOCK})?" if name == "iso" else f" {_CLOCK}"
+        branches.append(rf"WHEN {quoted(text)} RLIKE r'\A{date}{clock}\z' THEN '{name}'")
+    return F.expr(f"CASE {' '.join(branches)} END")
+
 
+def parse_time(text: str, form: str) -> Column:
+    """The zoneless time that a trimmed text of a known form names; null for an impossible date.
 
-def parse_time(text: ColumnLike, form: ColumnLike) -> Column:
-    """The zoneless time that a trimmed text of a known form names; null for an impossible date."""
-    form = as_column(form)
-    as_iso = (F.when(form == name, _iso_text(text, pattern)) for name, pattern in DATE_FORMS.items())
-    return F.coalesce(*as_iso).try_cast("timestamp_ntz")
+    The fields are moved into ISO order and cast, because ``try_to_timestamp`` would read them in
+    the session's zone.
+    """
+    branches = (f"WHEN '{name}' THEN {_iso_text(quoted(text), layout)}" for name, layout in DATE_FORMS.items())
+    return F.expr(f"try_cast(CASE {quoted(form)} {' '.join(branches)} END AS timestamp_ntz)")
 
 
-def _iso_text(text: ColumnLike, pattern: str) -> Column:
-    reordered = F.regexp_replace(text, pattern, "${year}-${month}-${day} ${clock}")
-    if _MONTH_NAME not in pattern:
-        return reordered
-    letters = "".join(MONTHS)
-    month = F.translate(F.substring(reordered, 6, 3), letters.upper(), letters)
-    return F.overlay(reordered, F.find_in_set(month, F.lit(",".join(MONTHS))).cast("string"), 6, 3)
+def _iso_text(text: str, layout: str) -> str:
+    year, month, day = (f"substr({text}, {layout.index(letter) + 1}, {layout.count(letter)})" for letter in "yMd")
+    if "MMM" in layout:
+        lowered = f"translate({month}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+        month = f"string(find_in_set({lowered}, '{','.join(MONTHS)}'))"
+    return f"concat({year}, '-', {month}, '-', {day}, substr({text}, {len(layout) + 1}))"

@@ -22,13 +22,15 @@ from plumbline.models.network import Network
 from plumbline.runtime import materialize, small_frame
 
 MAX_ITERATIONS = 1_000
-TOLERANCE = 1e-10
+TOLERANCE = 1e-12
 # Hidden units are nearly collinear, so the last digits of a head on them would cost most of the passes.
 HEAD_TOLERANCE = 1e-4
 # Each pass is a Spark job, so a small table is not worth many tasks.
 FEWEST_ROWS_PER_TASK = 5_000
 # The bias of a class without training rows; its probability underflows to 0.
 IMPOSSIBLE = -1e9
+# The typical second derivative of the logistic loss at a good fit.
+LOSS_CURVATURE = 0.025
 
 
 @dataclass(frozen=True)
@@ -107,7 +109,7 @@ def _fit_balanced(
     )
     rows = materialize(rows)
     if family == "binomial":
-        rows = rows.union(_variance_ballast(rows.sparkSession, len(rows.first().features), counts.total))
+        rows = rows.union(_variance_ballast(rows.sparkSession, len(rows.first().features), c))
     # MLlib averages the losses, and the balanced weights add up to the number of rows.
     estimator = LogisticRegression(
         family=family,
@@ -120,15 +122,16 @@ def _fit_balanced(
     return estimator.fit(rows.coalesce(max(2, counts.total // FEWEST_ROWS_PER_TASK)))
 
 
-def _variance_ballast(spark: SparkSession, width: int, rows: int) -> DataFrame:
-    """Two rows that add 1 to the variance of every feature, and 1e-9 to the gradient.
+def _variance_ballast(spark: SparkSession, width: int, c: float) -> DataFrame:
+    """Two rows that put a floor under every feature's variance, yet weigh too little to move the fit.
 
     MLlib's solver always works on features divided by their deviation, even when the penalty is
-    not standardised. For rare terms or nearly idle units that stretches the penalty, and takes
-    hundreds of passes. With even variances it reaches the same optimum in a few dozen.
-    Only the binomial loss stays finite on rows this far out.
+    not standardised. For rare terms or nearly idle units that blows the penalty up, and the fit
+    takes hundreds of passes. With the penalty counted into the variances it reaches the same
+    optimum in a few dozen. Only the binomial loss stays finite on rows this far out.
     """
-    far = rows * 1e9
-    ballast = [(0, rows / (2 * far**2), [side] * width) for side in (far, -far)]
+    far = 1e12
+    weight = 1 / (c * LOSS_CURVATURE) / (2 * far**2)
+    ballast = [(0, weight, [side] * width) for side in (far, -far)]
     arrays = small_frame(spark, ballast, "label int, weight double, features array<double>").coalesce(1)
     return arrays.withColumn("features", array_to_vector(F.col("features")))

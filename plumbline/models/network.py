@@ -63,6 +63,20 @@ class Network:
 
         return _array_function(predict, self.sizes[0], inputs)
 
+    def saliency(self, inputs: ColumnLike, divisor: float = 1.0) -> Column:
+        """How much each input speaks for the predicted class: its value times the gradient of that score."""
+
+        def explain(rows: np.ndarray) -> np.ndarray:
+            values = [rows / divisor]
+            for layer in self.layers[:-1]:
+                values.append(np.maximum(_apply(layer, values[-1]), 0))
+            slopes = self.layers[-1][0].T[_apply(self.layers[-1], values[-1]).argmax(axis=1)]
+            for (weights, _), outputs in zip(self.layers[-2::-1], values[:0:-1]):
+                slopes = (slopes * (outputs > 0)) @ weights.T
+            return slopes * values[0]
+
+        return _array_function(explain, self.sizes[0], inputs)
+
     def _last_hidden(self, rows: np.ndarray) -> np.ndarray:
         for layer in self.layers[:-1]:
             rows = np.maximum(_apply(layer, rows), 0)

@@ -13,6 +13,7 @@ from plumbline.functions.columns import ColumnLike, as_column, constant_array, q
 from plumbline.functions.numbers import round_quotient, wide
 from plumbline.operators.distributions import percentiles
 from plumbline.operators.evaluation import DEFAULT_THRESHOLD, as_outcomes
+from plumbline.operators.features import feature_array
 from plumbline.operators.groups import join_groups, top_per_group, with_empty_cells
 from plumbline.operators.ordering import with_running_sums
 from plumbline.operators.series import WHOLE_SERIES, over_series
@@ -171,12 +172,11 @@ def best_single_rules(
 
     Ties go to the lowest percentile, and for ``is_best`` to the earliest feature.
     """
-    values = ", ".join(f"double({quoted(name)})" for name in features)
     counts = (
-        rows.selectExpr(f"{quoted(label)} AS label", f"posexplode(array({values})) AS (feature_no, value)")
+        rows.select(label, F.posexplode(feature_array(features)).alias("feature_no", "value"))
         .where("value IS NOT NULL")
         .groupBy("feature_no", "value")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("positives"))
+        .agg(F.count("*").alias("n"), F.sum(label).alias("positives"))
     )
     ranked = with_running_sums(counts, ["feature_no"], ["value"], {"upto": "n"})
     one_per_feature_and_percentile = F.broadcast(

@@ -8,14 +8,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.arrays import total
 from plumbline.functions.columns import quoted
 from plumbline.models.autoregression import dickey_fuller, dickey_fuller_p_value, partial_autocorrelation
-from plumbline.operators.per_series import pack_series, with_fit
+from plumbline.operators.per_series import with_fit
 from plumbline.operators.series import WHOLE_SERIES, over_series
 from plumbline.runtime import deal_by
 
-# A series whose values span no more than this is flat, and has no statistics.
-FLAT_SPAN = 1e-6
+# A flat series has no statistics.
+VARIES = "array_max(values) - array_min(values) > 1e-6"
 # The two-sided 95% point of the normal distribution.
 Z_95 = 1.959964
 SHORTEST_TESTABLE = 30
@@ -28,42 +29,37 @@ CRITICAL_VALUES = {
 }
 
 
-def with_differenced_variant(series: DataFrame, keys: Sequence[str], date: str, value: str) -> DataFrame:
-    """Each series twice, told apart by ``variant``: 'raw', and 'diff' for its day-on-day changes."""
-    column = quoted(value)
-    return (
-        deal_by(series, keys)
-        .selectExpr("*", f"{column} - lag({column}) {over_series(keys, date)} AS _change")
-        .select(*keys, date, F.expr(f"stack(2, 'raw', {column}, 'diff', _change) AS (variant, {column})"))
-        .where(f"{column} IS NOT NULL")
-    )
+def with_differenced_variant(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each packed series twice, told apart by ``variant``: 'raw', and 'diff' for its changes."""
+    changes = "zip_with(slice(values, 2, size(values)), slice(values, 1, size(values) - 1), (a, b) -> a - b)"
+    return packed.select(*keys, F.expr(f"stack(2, 'raw', values, 'diff', {changes}) AS (variant, values)"))
 
 
-def autocorrelation(series: DataFrame, keys: Sequence[str], date: str, value: str, max_lag: int = 40) -> DataFrame:
-    """``acf`` and ``pacf`` with their 95% bands, per series and ``lag`` up to half its length.
+def autocorrelation(packed: DataFrame, keys: Sequence[str], max_lag: int = 40) -> DataFrame:
+    """``acf`` and ``pacf`` with their 95% bands, per packed series and ``lag`` up to half its length.
 
     The band of ``acf`` is Bartlett's, which widens with the correlation at smaller lags.
     """
-    names, column = list(map(quoted, keys)), quoted(value)
-    centred = series.selectExpr("*", f"{column} - avg({column}) {over_series(keys, date, WHOLE_SERIES)} AS _d0")
-    lags = range(1, max_lag + 1)
-    lagged = centred.selectExpr("*", *(f"lag(_d0, {lag}) {over_series(keys, date)} AS _d{lag}" for lag in lags))
-    correlations = ", ".join(f"try_divide(sum(_d0 * _d{lag}), sum(_d0 * _d0))" for lag in lags)
+    varying = packed.where(VARIES).select(
+        *keys, "values", F.size("values").alias("_n"), (total("values") / F.size("values")).alias("_mean")
+    )
+    products = (
+        varying.selectExpr("*", f"explode(sequence(0, int(least({max_lag}, _n div 2)))) AS lag")
+        .selectExpr("*", "explode(sequence(lag, _n - 1)) AS _at")
+        .groupBy(*keys, "_n", "lag")
+        .agg(F.expr("sum((values[_at] - _mean) * (values[_at - lag] - _mean)) AS product"))
+    )
     per_series = (
-        lagged.groupBy(*keys)
-        .agg(
-            F.count("*").alias("_n"),
-            F.expr(f"max({column}) - min({column}) AS _span"),
-            F.expr(f"slice(array({correlations}), 1, int(count(*) div 2)) AS _acf"),
-        )
-        .where(F.col("_span") > FLAT_SPAN)
+        products.groupBy(*keys, "_n")
+        .agg(F.expr("sort_array(collect_list(struct(lag, product))).product AS _sums"))
+        .withColumn("_acf", F.expr("transform(slice(_sums, 2, size(_sums)), product -> product / _sums[0])"))
     )
-    earlier_squares = "aggregate(slice(_acf, 1, pos), 0D, (total, r) -> total + r * r)"
+    earlier_squares = "aggregate(slice(_acf, 1, pos), 0D, (so_far, r) -> so_far + r * r)"
     return (
         with_fit(per_series, lambda acf: (partial_autocorrelation(acf),), "_pacf array<double>", "_acf")
         .selectExpr("*", "posexplode(_acf) AS (pos, acf)")
         .selectExpr(
-            *names,
+            *map(quoted, keys),
             "pos + 1 AS lag",
             "acf",
             "_pacf[pos] AS pacf",
@@ -73,8 +69,8 @@ def autocorrelation(series: DataFrame, keys: Sequence[str], date: str, value: st
     )
 
 
-def stationarity_test(series: DataFrame, keys: Sequence[str], date: str, value: str) -> DataFrame:
-    """The augmented Dickey-Fuller test, with a constant, of every series long enough to test.
+def stationarity_test(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The augmented Dickey-Fuller test, with a constant, of every packed series long enough to test.
 
     All results are null where the regression is singular or perfect, as on a straight line.
     """
@@ -83,9 +79,7 @@ def stationarity_test(series: DataFrame, keys: Sequence[str], date: str, value:
         result = dickey_fuller(values)
         return (*result, dickey_fuller_p_value(result[1])) if result else (None, None, None)
 
-    testable = pack_series(series, keys, date, value).where(
-        f"size(values) >= {SHORTEST_TESTABLE} AND array_max(values) - array_min(values) > {FLAT_SPAN}"
-    )
+    testable = packed.where(f"size(values) >= {SHORTEST_TESTABLE} AND {VARIES}")
     critical = {
         level: " + ".join(f"{term}D / pow(n_obs, {power})" for power, term in enumerate(polynomial))
         for level, polynomial in CRITICAL_VALUES.items()

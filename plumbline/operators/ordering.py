@@ -118,4 +118,6 @@ def _sum_before(column: str, across: WindowSpec) -> Column:
 
 def _join_carried(sliced: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Only a slice's first and last group can reach into another slice: two rows per slice at most.
-    return join_groups(sliced, F.broadcast(carried), [*keys, "_slice"], "left")
+    joined = join_groups(sliced, F.broadcast(carried), [*keys, "_slice"], "left")
+    # Hashing would put several full slices into one task.
+    return joined.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")

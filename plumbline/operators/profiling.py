@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.categories import or_unknown
@@ -13,7 +13,7 @@ from plumbline.functions.numbers import finite, round_quotient
 from plumbline.operators.distributions import quartiles, ranked_values
 from plumbline.operators.groups import stack_tables, top_per_group, with_empty_cells
 from plumbline.operators.ordering import with_previous
-from plumbline.runtime import small_frame
+from plumbline.runtime import materialize, small_frame
 from plumbline.sources.tables import require_columns
 
 Ranges = Mapping[str, tuple[float, float]]
@@ -127,19 +127,24 @@ def class_balance(df: DataFrame, labels: Sequence[str]) -> DataFrame:
 
     The weight gives every class the same total: labelled rows / (classes * rows of the class).
     """
-    column = "OVER (PARTITION BY column_name)"
+    counts = value_counts(df, labels)
+    labelled = "FILTER (WHERE value IS NOT NULL)"
+    one_row_per_column = counts.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"),
+        F.expr(f"try_divide(max(n) {labelled}, min(n) {labelled}) AS imbalance_ratio"),
+        F.expr(f"avg(n) {labelled} AS mean_class_size"),
+    )
     return (
-        value_counts(df, labels)
-        .withColumn("labelled", F.expr("IF(value IS NULL, NULL, n)"))
+        counts.join(F.broadcast(one_row_per_column), "column_name")
+        .where("value IS NOT NULL")
         .selectExpr(
             "column_name AS label_column",
             "value AS class_value",
             "n",
-            f"n / sum(n) {column} AS share",
-            f"max(labelled) {column} / min(labelled) {column} AS imbalance_ratio",
-            f"sum(labelled) {column} / (count(labelled) {column} * n) AS class_weight",
+            "n / n_rows AS share",
+            "imbalance_ratio",
+            "mean_class_size / n AS class_weight",
         )
-        .where("class_value IS NOT NULL")
     )
 
 
@@ -151,13 +156,13 @@ def subgroup_crosstab(df: DataFrame, dimensions: Sequence[str], label: str, clas
         .groupBy("dimension", or_unknown("subgroup").alias("subgroup"), label)
         .agg(F.count("*").alias("n"))
     )
-
-    def rows_per(*columns: str) -> Column:
-        return F.sum("n").over(Window.partitionBy("dimension", *columns))
-
-    return with_empty_cells(counts, ["dimension", "subgroup"], {label: classes}).withColumns(
-        {"share": F.col("n") / rows_per("subgroup"), "overall_share": rows_per(label) / rows_per()}
+    cells = materialize(with_empty_cells(counts, ["dimension", "subgroup"], {label: classes}))
+    one_row_per_dimension_and_class = cells.groupBy("dimension", label).agg(
+        F.expr("sum(n) / sum(sum(n)) OVER (PARTITION BY dimension) AS overall_share")
     )
+    share = F.expr("n / sum(n) OVER (PARTITION BY dimension, subgroup) AS share")
+    joined = cells.join(F.broadcast(one_row_per_dimension_and_class), ["dimension", label])
+    return joined.select(*cells.columns, share, "overall_share")
 
 
 def audit_table(df: DataFrame, ranges: Ranges, categories: Sequence[str], label: str) -> DataFrame:
@@ -167,10 +172,12 @@ def audit_table(df: DataFrame, ranges: Ranges, categories: Sequence[str], label:
     'class'. ``column_name`` and ``item`` are empty where a finding has no use for them.
     """
     as_text = df.select(*(F.col(name).cast("string") for name in (*categories, label)))
-    counts = value_counts(as_text, [*categories, label]).where("value IS NOT NULL")
+    counts = materialize(value_counts(as_text, [*categories, label]).where("value IS NOT NULL"))
     spellings = counts.where(F.col("column_name") != label)
     distinct = cardinalities(spellings).toDF("column_name", "n")
-    labelled = F.sum("n").over(Window.partitionBy("column_name"))
+    classes = counts.where(F.col("column_name") == label)
+    labelled = classes.groupBy("column_name").agg(F.sum("n").alias("labelled"))
+    class_pct = round_quotient(F.col("n") * 100, "labelled", 1)
     findings = {
         "rows": df.agg(F.count("*").alias("n")),
         "duplicates": duplicate_count(df),
@@ -178,9 +185,7 @@ def audit_table(df: DataFrame, ranges: Ranges, categories: Sequence[str], label:
         "out_of_range": range_violations(df, ranges),
         "distinct": with_empty_cells(distinct, [], {"column_name": categories}),
         "category": spellings,
-        "class": counts.where(F.col("column_name") == label)
-        .withColumn("labelled", labelled)
-        .withColumn("pct", round_quotient(F.col("n") * 100, "labelled", 1)),
+        "class": classes.join(F.broadcast(labelled), "column_name").withColumn("pct", class_pct),
     }
     return stack_tables("finding", findings).selectExpr(
         "finding", "coalesce(column_name, '') AS column_name", "coalesce(value, '') AS item", "n", "pct"

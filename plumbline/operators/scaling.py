@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import ColumnLike, as_column, quoted
 from plumbline.functions.windows import whole
+from plumbline.operators.features import feature_array
 from plumbline.runtime import small_frame
 
 SMALLEST_DEVIATION = 1e-9
@@ -30,8 +31,7 @@ class Standardizer:
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> Standardizer:
         """Take the statistics of all columns in one pass."""
-        values = ", ".join(f"double({quoted(name)})" for name in columns)
-        cells = train.selectExpr(f"posexplode(array({values})) AS (place, value)")
+        cells = train.select(F.posexplode(feature_array(columns)).alias("place", "value"))
         per_column = cells.groupBy("place").agg(F.avg("value"), F.stddev_pop("value"))
         means, deviations = [0.0] * len(columns), [1.0] * len(columns)
         for place, mean, deviation in per_column.dropna().collect():

@@ -18,6 +18,7 @@ from plumbline.operators.evaluation import (
     ranking_metrics,
     score_report,
 )
+from plumbline.operators.features import feature_array, numeric_columns
 from plumbline.operators.splits import ordered_split
 from plumbline.plans.chats.contacts import (
     LABEL,
@@ -30,7 +31,7 @@ from plumbline.plans.chats.contacts import (
 from plumbline.runtime import materialize, side_by_side
 from plumbline.sources.outputs import Outputs
 
-NOT_FEATURES = ("customer_id", "span_days", LABEL)
+NOT_FEATURES = ("span_days", LABEL)
 SEQUENCE_LAYER_SIZES = (SEQUENCE_LENGTH * 5, 32, 2)
 SEQUENCE_SCHEDULE = Schedule(epochs=60, epochs_per_average=10, learning_rate=0.05, weight_decay=0.02, anneal=True)
 
@@ -108,9 +109,9 @@ def churn_outreach_job(spark: SparkSession, source: str, output: str | None = No
 
 def _score_by_trees(contacts: DataFrame) -> tuple[DataFrame, TreeEnsemble]:
     described = customer_features(contacts)
-    names = [name for name in described.columns if name not in NOT_FEATURES]
-    features = f"array({', '.join(f'coalesce(double({name}), 0)' for name in names)}) AS features"
-    customers = _split(described.selectExpr("customer_id", f"{LABEL} AS label", features))
+    names = numeric_columns(described, exclude=NOT_FEATURES)
+    packed = described.fillna(0, names).select("customer_id", LABEL, feature_array(names))
+    customers = _split(packed.toDF("customer_id", "label", "features"))
     trees = fit_boosted_trees(customers.where("split = 'train'"), ["customer_id"], names)
     return trees.score(customers), trees
 

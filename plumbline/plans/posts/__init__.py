@@ -21,6 +21,7 @@ from plumbline.plans.posts.moderation import (
 )
 from plumbline.plans.posts.search import (
     post_keyword_search,
+    post_latent_search,
     post_neighbours_approx,
     post_search_job,
     post_semantic_search,
@@ -34,6 +35,7 @@ __all__ = [
     "post_csv_round_trip",
     "post_engagement_box",
     "post_keyword_search",
+    "post_latent_search",
     "post_missing_values",
     "post_moderation_job",
     "post_neighbours_approx",

@@ -15,23 +15,29 @@ from plumbline.models.text_classifier import fit_vocabulary
 from plumbline.operators.distributions import box_statistics
 from plumbline.operators.profiling import class_balance, missing_profile, top_categories
 from plumbline.runtime import spread
+from plumbline.sources.files import write_csv
 from plumbline.sources.outputs import Outputs
 from plumbline.sources.schemas import POST_VECTORS, SOCIAL_POSTS
-from plumbline.sources.tables import read_csv_table, read_table, require_rows
+from plumbline.sources.tables import read_table, require_rows
 
 LABEL_COLUMNS = ("hate_speech", "spam", "label")
 VECTOR_SIZE = 64
 GRID_CELLS = 28 * 28
 
 
+def load_posts(spark: SparkSession, source: str) -> DataFrame:
+    """The posts from Parquet or CSV; raises for a missing path, no rows, or no text or label column."""
+    return require_rows(read_table(spark, source, SOCIAL_POSTS), "the posts")
+
+
 def post_csv_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Export the posts as headed CSV, under ``posts`` in the output folder, and load them again.
+    """Export the posts as headed CSV, under ``posts.csv`` in the output folder, and load them again.
 
     Every value survives, except that an empty string comes back as null.
     """
-    outputs = Outputs(spark, output)
-    outputs.write_csv(posts=require_rows(read_table(spark, source, SOCIAL_POSTS), "the posts"))
-    return read_csv_table(spark, outputs.path("posts"), SOCIAL_POSTS)
+    export = Outputs(spark, output).path("posts.csv")
+    write_csv(load_posts(spark, source), export)
+    return load_posts(spark, export)
 
 
 def post_missing_values(spark: SparkSession, source: str) -> DataFrame:

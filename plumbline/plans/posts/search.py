@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.arrays import is_valid_vector
+from plumbline.functions.text import clean_text
+from plumbline.models.latent_space import LatentSpace
 from plumbline.operators.moderation import SIMILARITY_THRESHOLD
 from plumbline.operators.retrieval import HITS_PER_QUERY, compare_methods, keyword_search
 from plumbline.operators.similarity import Search, nearest, nearest_by_hashing
-from plumbline.plans.posts.corpus import VECTOR_SIZE, post_clean_text, read_vectors
+from plumbline.plans.posts.corpus import VECTOR_SIZE, load_posts, post_clean_text, read_vectors
 from plumbline.runtime import materialize, side_by_side
 from plumbline.sources.outputs import Outputs
-from plumbline.sources.schemas import SEARCH_QUERIES, SOCIAL_POSTS
-from plumbline.sources.tables import read_table, require_rows
+from plumbline.sources.schemas import SEARCH_QUERIES
+from plumbline.sources.tables import read_table
 
 _HIT_COLUMNS = ("id AS query_id", "rank", "match_id AS post_id", "similarity")
 
@@ -31,6 +33,21 @@ def post_semantic_search(
     return hits.selectExpr(*_HIT_COLUMNS)
 
 
+def post_latent_search(
+    spark: SparkSession, source: str, *, count: int = HITS_PER_QUERY, minimum: float = SIMILARITY_THRESHOLD
+) -> DataFrame:
+    """Like :func:`post_semantic_search` without an encoder, in a space learnt from the posts themselves."""
+    corpus = materialize(post_clean_text(spark, source).selectExpr("post_id AS id", "clean_text"))
+    queries = read_table(spark, source, SEARCH_QUERIES).select("query_id", clean_text("query_text")).toDF(
+        *corpus.columns
+    )
+    space = LatentSpace.fit(corpus, "clean_text")
+    probes, targets = (
+        space.embed(texts, "clean_text").selectExpr("id", "embedding AS vector") for texts in (queries, corpus)
+    )
+    return nearest(probes, targets, Search(count, minimum), smaller="probes").selectExpr(*_HIT_COLUMNS)
+
+
 def post_neighbours_approx(
     spark: SparkSession, source: str, *, count: int = HITS_PER_QUERY, minimum: float = SIMILARITY_THRESHOLD
 ) -> DataFrame:
@@ -52,7 +69,7 @@ def post_search_job(
 
     ``queries`` is that table's path if it does not lie beside the posts. Writes the returned ``hits``.
     """
-    require_rows(read_table(spark, source, SOCIAL_POSTS), "the posts")
+    load_posts(spark, source)
     asked, corpus = read_table(spark, queries or source, SEARCH_QUERIES), materialize(post_clean_text(spark, source))
     vectors = read_vectors(spark, source).join(corpus.selectExpr("post_id AS id"), "id", "left_semi")
     keyword, semantic = side_by_side(

@@ -2,6 +2,7 @@
 
 from plumbline.plans.prices.bars import (
     load_ticker,
+    price_autocorrelation,
     price_indicators,
     price_integrity_checks,
     price_return_histogram,
@@ -11,6 +12,7 @@ from plumbline.plans.prices.forecasts import price_baseline_gate, price_forecast
 
 __all__ = [
     "load_ticker",
+    "price_autocorrelation",
     "price_baseline_gate",
     "price_forecast_job",
     "price_indicators",

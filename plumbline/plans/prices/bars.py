@@ -9,9 +9,11 @@ from plumbline.functions.columns import all_of
 from plumbline.functions.numbers import finite
 from plumbline.functions.windows import annualised_volatility, rebased, relative_change, rolling, whole
 from plumbline.operators.cleaning import keep_first
+from plumbline.operators.diagnostics import autocorrelation
 from plumbline.operators.distributions import histogram, moments
 from plumbline.operators.groups import join_groups
 from plumbline.operators.ordering import with_position, with_previous
+from plumbline.operators.per_series import pack_series
 from plumbline.operators.profiling import breaches
 from plumbline.runtime import deal_by
 from plumbline.sources.schemas import STOCK_PRICES
@@ -78,6 +80,12 @@ def price_return_histogram(spark: SparkSession, source: str, *, bins: int = 60)
     return binned.select("ticker", "bin", "bin_start", "bin_end", "n")
 
 
+def price_autocorrelation(spark: SparkSession, source: str, *, max_lag: int = 120) -> DataFrame:
+    """How long each ticker's closes remember their past, which guides the length of model inputs."""
+    closes = pack_series(_daily_returns(spark, source), TICKER, "trade_date", "close_price")
+    return autocorrelation(closes, TICKER, max_lag)
+
+
 def validated_bars(spark: SparkSession, source: str) -> DataFrame:
     """The bars of tickers that pass the integrity checks, with ``position`` among their ``n_bars``.
 

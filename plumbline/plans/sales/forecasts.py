@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.windows import weighted_average_forecast, whole
 from plumbline.models.arima import Arima
 from plumbline.models.trend_season import TrendSeason
-from plumbline.operators.diagnostics import seasonal_decomposition
+from plumbline.operators.diagnostics import autocorrelation, seasonal_decomposition, stationarity_test
 from plumbline.operators.evaluation import forecast_errors
 from plumbline.operators.forecasting import (
     HOLDOUT_DAYS,
@@ -19,15 +19,15 @@ from plumbline.operators.forecasting import (
     holdout_forecasts,
     outlook,
 )
-from plumbline.operators.per_series import pack_series
 from plumbline.operators.series import clean_daily_series
 from plumbline.plans.sales.series import (
     DATE,
     STORE,
-    autocorrelation_of,
+    VARIANT,
+    packed_sales,
     sales_clean_series,
     sales_fill_report,
-    stationarity_of,
+    sales_variants,
 )
 from plumbline.runtime import materialize
 from plumbline.sources.outputs import Outputs
@@ -78,7 +78,7 @@ def sales_trend_season_forecast(spark: SparkSession, source: str, output: str |
 
 def sales_outlook(spark: SparkSession, source: str, *, horizon: int = OUTLOOK_DAYS) -> DataFrame:
     """The coming days of every store, by the model that won its hold-out comparison."""
-    packed = materialize(pack_series(sales_clean_series(spark, source), STORE, DATE, "sales"))
+    packed = materialize(packed_sales(sales_clean_series(spark, source)))
     return outlook(packed, compare_models(holdout_fits(packed, MODELS), STORE), STORE, DATE, MODELS, horizon)
 
 
@@ -91,13 +91,13 @@ def sales_forecast_job(
     ``forecasts`` and the returned ``model_comparison``.
     """
     series = materialize(sales_clean_series(spark, source))
-    fits = materialize(holdout_fits(pack_series(series, STORE, DATE, "sales"), MODELS, holdout))
-    outputs = Outputs(spark, output)
-    return outputs.write(
+    packed = materialize(packed_sales(series))
+    fits = materialize(holdout_fits(packed, MODELS, holdout))
+    return Outputs(spark, output).write(
         fill_report=lambda: sales_fill_report(spark, source),
-        stationarity=lambda: stationarity_of(series),
+        stationarity=lambda: stationarity_test(sales_variants(packed), VARIANT),
         decomposition=lambda: seasonal_decomposition(series, STORE, DATE, "sales"),
-        autocorrelation=lambda: autocorrelation_of(series),
+        autocorrelation=lambda: autocorrelation(sales_variants(packed), VARIANT),
         fits=_fit_report(fits),
         forecasts=holdout_forecasts(fits, STORE, DATE),
         model_comparison=compare_models(fits, STORE),
@@ -105,7 +105,7 @@ def sales_forecast_job(
 
 
 def _holdout_of(model: str, spark: SparkSession, source: str, output: str | None) -> DataFrame:
-    packed = pack_series(sales_clean_series(spark, source), STORE, DATE, "sales")
+    packed = packed_sales(sales_clean_series(spark, source))
     fits = holdout_fits(packed, {model: MODELS[model]})
     if output:
         fits = materialize(fits)

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from plumbline.functions.windows import difference, rolling
 from plumbline.operators import diagnostics
 from plumbline.operators.cleaning import assert_no_nulls
+from plumbline.operators.per_series import pack_series
 from plumbline.operators.series import clean_daily_series, fill_report, series_profile, year_over_year
 from plumbline.sources.outputs import Outputs
 from plumbline.sources.schemas import DAILY_SALES
 from plumbline.sources.tables import read_series_csv, read_table
 
 STORE = ["store_id"]
+VARIANT = [*STORE, "variant"]
 DATE = "sale_date"
 
 
@@ -63,12 +65,12 @@ def sales_year_over_year(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_autocorrelation(spark: SparkSession, source: str) -> DataFrame:
     """Autocorrelation and partial autocorrelation of raw and differenced sales, to lag 40."""
-    return autocorrelation_of(sales_clean_series(spark, source))
+    return diagnostics.autocorrelation(sales_variants(packed_sales(sales_clean_series(spark, source))), VARIANT)
 
 
 def sales_stationarity_test(spark: SparkSession, source: str) -> DataFrame:
     """Whether each store's sales, raw and differenced, are stationary by the Dickey-Fuller test."""
-    return stationarity_of(sales_clean_series(spark, source))
+    return diagnostics.stationarity_test(sales_variants(packed_sales(sales_clean_series(spark, source))), VARIANT)
 
 
 def sales_seasonal_decompose(spark: SparkSession, source: str, *, period: int = 7) -> DataFrame:
@@ -76,13 +78,11 @@ def sales_seasonal_decompose(spark: SparkSession, source: str, *, period: int =
     return diagnostics.seasonal_decomposition(sales_clean_series(spark, source), STORE, DATE, "sales", period)
 
 
-def autocorrelation_of(series: DataFrame) -> DataFrame:
-    """:func:`sales_autocorrelation` of series that are already clean."""
-    variants = diagnostics.with_differenced_variant(series, STORE, DATE, "sales")
-    return diagnostics.autocorrelation(variants, [*STORE, "variant"], DATE, "sales")
+def packed_sales(series: DataFrame) -> DataFrame:
+    """Clean series as one row per store."""
+    return pack_series(series, STORE, DATE, "sales")
 
 
-def stationarity_of(series: DataFrame) -> DataFrame:
-    """:func:`sales_stationarity_test` of series that are already clean."""
-    variants = diagnostics.with_differenced_variant(series, STORE, DATE, "sales")
-    return diagnostics.stationarity_test(variants, [*STORE, "variant"], DATE, "sales")
+def sales_variants(packed: DataFrame) -> DataFrame:
+    """Packed series both raw and differenced."""
+    return diagnostics.with_differenced_variant(packed, STORE)

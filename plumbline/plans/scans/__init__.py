@@ -8,6 +8,7 @@ from plumbline.plans.scans.supplied import (
     scan_confusion_matrix,
     scan_hidden_features,
     scan_recall_by_site,
+    scan_saliency_maps,
     scan_subgroup_crosstab,
     scan_triage_miss_risk,
     scan_triage_report,
@@ -21,6 +22,7 @@ __all__ = [
     "scan_fine_tune_comparison",
     "scan_hidden_features",
     "scan_recall_by_site",
+    "scan_saliency_maps",
     "scan_screening_job",
     "scan_subgroup_crosstab",
     "scan_triage_miss_risk",

@@ -1,4 +1,4 @@
-"""Chest scans: subgroup checks, and scoring, judging and triaging with supplied networks."""
+"""Chest scans: subgroup checks, and scoring, evaluating and triaging with supplied networks."""
 
 from __future__ import annotations
 
@@ -91,6 +91,35 @@ def scan_recall_by_site(spark: SparkSession, source: str) -> DataFrame:
     return recall_by_class(judged, ["network", "hospital"]).withColumn("network_rank", F.row_number().over(best_first))
 
 
+def scan_saliency_maps(spark: SparkSession, source: str) -> DataFrame:
+    """Where the first network looks, per condition, when it is right and when it is wrong.
+
+    ``saliency`` is the mean evidence that the pixel at ``(pixel_row, pixel_column)`` gives for the
+    predicted condition; evidence against it counts as none.
+    """
+    network, scans = first_network(spark, source), read_table(spark, source, XRAY_SCANS)
+    usable = scans.where(has_label("label", CONDITIONS) & usable_pixels().isNotNull()).dropDuplicates(["scan_id"])
+    explained = usable.select(
+        "label",
+        network.probabilities("pixels", BRIGHTEST).alias("probabilities"),
+        network.saliency("pixels", BRIGHTEST).alias("evidence"),
+    )
+    return (
+        with_prediction(explained, CONDITIONS)
+        .selectExpr("label", "predicted = label AS is_correct", "posexplode(evidence) AS (pixel, evidence)")
+        .groupBy("label", "is_correct", "pixel")
+        .agg(F.count("*").alias("n_scans"), F.expr("avg(greatest(evidence, 0)) AS saliency"))
+        .selectExpr(
+            "label",
+            "is_correct",
+            f"int(pixel div {SIDE}) AS pixel_row",
+            f"pixel % {SIDE} AS pixel_column",
+            "n_scans",
+            "saliency",
+        )
+    )
+
+
 def scan_triage_report(
     spark: SparkSession,
     source: str,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # RFC 4180: a quote inside a field is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {
@@ -13,13 +14,14 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# What Spark leaves in the folder of a table: data files, markers and checksums.
+SPARK_FILES = "{part-,_,.}*"
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,6 +36,18 @@ def require_path(spark: SparkSession, path: str, what: str = "input") -> str:
     return path
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table an earlier run left at ``path``, and nothing else.
+
+    Raises :class:`FileExistsError` if the path is a file, or a folder with other content.
+    """
+    file_system, target = _resolve(df.sparkSession, path)
+    entries, own = (len(file_system.globStatus(target.suffix(f"/{names}"))) for names in ("*", SPARK_FILES))
+    if entries > own or file_system.isFile(target):
+        raise FileExistsError(f"{path} holds something other than an earlier output, and is not replaced.")
+    return df.write.mode("overwrite")
+
+
 def read_csv(spark: SparkSession, path: str, *, multiline: bool = False, infer_types: bool = False) -> DataFrame:
     """Read a headed CSV file or folder; empty fields are null.
 
@@ -50,4 +64,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Every field is quoted, so any text survives. Null and the empty string are written alike.
     """
-    df.write.mode("overwrite").options(**CSV_DIALECT, quoteAll=True, emptyValue="").csv(path)
+    replacing(df, path).options(**CSV_DIALECT, quoteAll=True, emptyValue="").csv(path)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

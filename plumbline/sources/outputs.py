@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.runtime import fresh_folder, side_by_side
-from plumbline.sources.files import require_path, write_csv
+from plumbline.sources.files import replacing, require_path, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ class Outputs:
     def keep(self, name: str, report: Report) -> DataFrame:
         """Write a table as Parquet and return the written copy, for later steps to build on."""
         df = report if isinstance(report, DataFrame) else report()
-        df.write.mode("overwrite").parquet(self.path(name))
+        replacing(df, self.path(name)).parquet(self.path(name))
         log.info("Wrote %s", self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 

@@ -23,15 +23,11 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """
     path = _locate(spark, source.rstrip("/"), table)
     if path.endswith(".csv"):
-        return read_csv_table(spark, path, table)
+        # Only text can hold a quoted line break, so files without it stay splittable.
+        return conform(read_csv(spark, path, multiline="string" in table.columns.values()), table)
     return conform(spark.read.parquet(path), table)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read headed CSV with a table's types. Only tables with text may have quoted line breaks."""
-    return conform(read_csv(spark, path, multiline="string" in table.columns.values()), table)
-
-
 def conform(df: DataFrame, table: Table) -> DataFrame:
     """Select and type a table's columns, whatever their case and order in the input.
 

@@ -190,3 +190,6 @@ def test_the_price_job_learns_a_planted_cycle(spark, tmp_path):
     forecasts = prices.price_forecast_job(spark, write_table(tmp_path, STOCK_PRICES, bars)).toPandas()
     assert len(forecasts) == 56 and set(forecasts.decision) == {"deploy"}
     assert np.allclose(forecasts.forecast, forecasts.actual, atol=0.1)
+
+    lags, acf = np.transpose(rows_of(prices.price_autocorrelation(spark, str(tmp_path)), "lag", "acf"))
+    assert len(lags) == 120 and np.allclose(acf, np.cos(lags * 0.7) * (1 - lags / 300), atol=0.02)

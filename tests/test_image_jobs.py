@@ -91,3 +91,12 @@ def test_a_network_for_other_images_is_refused(spark, tmp_path):
     write_table(tmp_path, XRAY_SCANS, [])
     with pytest.raises(ValueError, match=r"Network tiny has the sizes \[2, 1\]"):
         scans.scan_batch_score(spark, write_table(tmp_path, NETWORK_WEIGHTS, [("tiny", 1, 0, 0.0, [1.0, 1.0])]))
+
+
+def test_saliency_maps_cover_every_pixel_of_right_and_wrong_scans(spark, awkward_tables):
+    maps = scans.scan_saliency_maps(spark, awkward_tables).toPandas().groupby(["label", "is_correct"])
+    cells = scans.scan_confusion_matrix(spark, awkward_tables).where("network = 'A' AND n > 0").toPandas()
+    assert maps.n_scans.max().to_dict() == cells.n.groupby(
+        [cells.actual, cells.actual == cells.predicted]
+    ).sum().to_dict()
+    assert maps.size().eq(256).all() and maps.saliency.min().ge(0).all() and maps.saliency.max().gt(0).all()

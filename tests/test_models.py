@@ -122,3 +122,17 @@ def test_a_network_survives_its_table_and_a_broken_table_is_refused(spark):
         read_networks(units.where("NOT (layer_no = 1 AND unit_no = 3)"))
     with pytest.raises(ValueError, match="missing or repeated at layer 1"):
         read_networks(units.where("NOT (layer_no = 1 AND unit_no = 1)"))
+
+
+def test_saliency_is_the_input_times_the_gradient_of_the_winning_score(spark):
+    network = Network.untrained([3, 8, 5, 2], seed=2)
+
+    def scores(points):
+        for weights, biases in network.layers[:-1]:
+            points = np.maximum(points @ weights + biases, 0)
+        return points @ network.layers[-1][0]
+
+    winners = (np.arange(600), scores(POINTS).argmax(axis=1))
+    expected = [(scores(POINTS * (1 + nudge)) - scores(POINTS))[winners] / 1e-7 for nudge in np.eye(3) * 1e-7]
+    found = sorted(examples(spark, POINTS, CROSSED).select("id", network.saliency("features")).collect())
+    assert np.allclose([evidence for _, evidence in found], np.transpose(expected), atol=1e-5)

@@ -83,7 +83,7 @@ def test_a_standard_reader_parses_the_export_and_a_rerun_replaces_it(spark, awkw
     for _ in range(2):
         post_csv_round_trip(spark, awkward_tables, str(tmp_path))
     exported = []
-    for path in tmp_path.glob("posts/*.csv"):
+    for path in tmp_path.glob("posts.csv/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             exported += [(int(row["post_id"]), row["text"]) for row in csv.DictReader(file)]
     posts = pq.read_table(f"{awkward_tables}/social_posts.parquet").to_pylist()
@@ -104,6 +104,15 @@ def test_a_rerun_replaces_only_the_tables_it_writes(spark, tmp_path):
         outputs.read("third")
 
 
+def test_other_peoples_files_are_never_replaced(spark, tmp_path):
+    (tmp_path / "folder").mkdir()
+    kept = [csv_file(tmp_path / "folder", "mine", "notes.txt"), csv_file(tmp_path, "mine", "file")]
+    for name in ("folder", "file"):
+        with pytest.raises(FileExistsError):
+            Outputs(spark, str(tmp_path)).keep(name, spark.range(1))
+    assert [Path(path).read_text() for path in kept] == ["mine", "mine"]
+
+
 @pytest.fixture
 def command_line(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)

@@ -13,7 +13,7 @@ from plumbline.models.text_classifier import TextClassifier
 from plumbline.plans import posts
 from plumbline.runtime import small_frame
 from plumbline.sources.outputs import Outputs
-from plumbline.sources.schemas import SOCIAL_POSTS
+from plumbline.sources.schemas import SEARCH_QUERIES, SOCIAL_POSTS
 from tests.onnx_lookup import lookup_model
 from tests.support import assert_same_rows, auc, balanced_logistic_optimum, rows_of, write_table
 
@@ -100,3 +100,10 @@ def test_moderation_catches_harmful_posts_in_two_exact_stages(spark, tables, tmp
 def test_jobs_refuse_an_empty_corpus(spark, tmp_path, job):
     with pytest.raises(ValueError, match="no rows in the posts"):
         job(spark, write_table(tmp_path, SOCIAL_POSTS, []))
+
+
+def test_a_query_is_found_in_the_space_of_the_posts(spark, tmp_path):
+    corpus = ["ka lo mi", "nu po", "qu ra", "Po nu!"]
+    write_table(tmp_path, SOCIAL_POSTS, [(number, text, *[None] * 6) for number, text in enumerate(corpus)])
+    source = write_table(tmp_path, SEARCH_QUERIES, [(7, "NU, PO", None), (8, "unknown", None), (9, None, None)])
+    assert_same_rows(rows_of(posts.post_latent_search(spark, source)), [(7, 1, 1, 1.0), (7, 2, 3, 1.0)])
