@@ -51,6 +51,11 @@ class Network:
         ]
         return small_frame(spark, units, NETWORK_WEIGHTS.ddl)
 
+    def standardising(self, means: np.ndarray, deviations: np.ndarray) -> Network:
+        """For a network trained on standardised inputs: the one that does the same from plain inputs."""
+        (weights, biases), *others = self.layers
+        return Network([(weights / deviations[:, None], biases - (means / deviations) @ weights), *others])
+
     def hidden(self, inputs: ColumnLike, divisor: float = 1.0) -> Column:
         """The last hidden layer for an array column divided by ``divisor``; null for null."""
         return _array_function(lambda rows: self._last_hidden(rows / divisor), self.sizes[0], inputs)

@@ -137,19 +137,29 @@ def clean_table(raw: DataFrame, rules: CleaningRules) -> CleanedTable:
     """
     require_columns(raw, [rules.label, *rules.ranges, *rules.medians, *rules.modes, *rules.initials])
     distinct = materialize(coerce_numbers(raw.distinct(), rules.numeric_text))
-    plausible = null_out_of_range(distinct, rules.ranges).withColumns(
-        {name: F.col(name).cast("double") for name in rules.medians}
-    )
+    plausible = null_out_of_range(distinct, rules.ranges)
     medians, modes = side_by_side(
         raw.sparkSession, lambda: fit_medians(plausible, rules.medians), lambda: fit_modes(plausible, rules.modes)
     )
     fills = medians | modes
-    labelled = plausible.where(has_label(rules.label))
+    labelled = distinct.where(has_label(rules.label))
     unfilled = [name for name in (*rules.medians, *rules.modes) if name not in fills]
     if unfilled and not labelled.isEmpty():
         raise ValueError(f"Nulls would remain: no value to fill from in {', '.join(unfilled)}")
-    coded = fill_missing(labelled, fills).withColumns(
+    checked = assert_no_nulls(repair_values(labelled, rules, fills), raw.drop(rules.label).columns)
+    return CleanedTable(checked, fills, rules, raw, distinct)
+
+
+def repair_values(parsed: DataFrame, rules: CleaningRules, fills: Mapping[str, Any]) -> DataFrame:
+    """The row-by-row steps of :func:`clean_table`, for rows that went through :func:`coerce_numbers`."""
+    widened = parsed.withColumns({name: F.col(name).cast("double") for name in rules.medians})
+    filled = fill_missing(null_out_of_range(widened, rules.ranges), fills)
+    return filled.withColumns(
         {name: code_by_initial(name, codes, UNKNOWN_CODE) for name, codes in rules.initials.items()}
     )
-    checked = assert_no_nulls(coded, [name for name in raw.columns if name != rules.label])
-    return CleanedTable(checked, fills, rules, raw, distinct)
+
+
+def logged_fills(log: DataFrame) -> dict[str, Any]:
+    """The medians and modes that a cleaning log records, to repair later rows with."""
+    readers = {"fill_median": float, "fill_mode": str}
+    return {row.column_name: readers[row.step](row.fill_value) for row in log.collect() if row.step in readers}

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import ColumnLike, constant_array
+from plumbline.functions.columns import ColumnLike, constant_array, quoted
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,7 +17,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     if not keys:
         raise ValueError("Joining groups needs at least one key.")
     renames = {key: f"_key_{number}" for number, key in enumerate(keys)}
-    condition = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in renames.items()]
+    condition = F.expr(" AND ".join(f"{quoted(key)} <=> {renamed}" for key, renamed in renames.items()))
     return rows.join(groups.withColumnsRenamed(renames), condition, how).drop(*renames.values())
 
 
@@ -53,13 +53,13 @@ def with_empty_cells(
     """
     types = dict(counts.dtypes)
     measures = [name for name in types if name not in (*keys, *cells)]
-    entries = counts.dropna(subset=list(cells)).select(
-        *keys, F.struct(F.struct(*cells), F.struct(*measures)).alias("_entry")
-    )
+    cell, counted = (f"struct({', '.join(map(quoted, names))})" for names in (cells, measures))
+    entries = counts.dropna(subset=list(cells)).selectExpr(*map(quoted, keys), f"struct({cell}, {counted}) AS _entry")
     if groups is not None:
         entries = entries.unionByName(groups.select(*keys), allowMissingColumns=True)
-    grid = entries.groupBy(*keys).agg(F.map_from_entries(F.collect_list("_entry")).alias("_counted"))
+    grid = entries.groupBy(*keys).agg(F.expr("map_from_entries(collect_list(_entry)) AS _counted"))
     for name, values in cells.items():
         grid = grid.withColumn(name, F.explode(constant_array(values, types[name])))
-    grid = grid.withColumn("_cell", F.try_element_at("_counted", F.struct(*cells)))
-    return grid.select(*keys, *cells, *(F.zeroifnull(F.col("_cell")[name]).alias(name) for name in measures))
+    zero_if_absent = (f"coalesce(_cell.{name}, 0) AS {name}" for name in map(quoted, measures))
+    looked_up = grid.selectExpr("*", f"try_element_at(_counted, {cell}) AS _cell")
+    return looked_up.selectExpr(*map(quoted, (*keys, *cells)), *zero_if_absent)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ def with_fit(df: DataFrame, fit: Callable[..., tuple], schema: str, *inputs: Col
     fields = StructType.fromDDL(schema)
 
     def fit_batch(*columns: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([fit(*row) for row in zip(*columns)], columns=fields.names, dtype=object)
+        # Overflow in one series shows in that series' result, not in the executor's log.
+        with np.errstate(all="ignore"):
+            return pd.DataFrame([fit(*row) for row in zip(*columns)], columns=fields.names, dtype=object)
 
     # Marked non-deterministic only so that the optimiser never evaluates a fit twice.
     fitted = F.pandas_udf(fit_batch, fields).asNondeterministic()(*inputs)

@@ -31,12 +31,7 @@ class Standardizer:
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> Standardizer:
         """Take the statistics of all columns in one pass."""
-        cells = train.select(F.posexplode(feature_array(columns)).alias("place", "value"))
-        per_column = cells.groupBy("place").agg(F.avg("value"), F.stddev_pop("value"))
-        means, deviations = [0.0] * len(columns), [1.0] * len(columns)
-        for place, mean, deviation in per_column.dropna().collect():
-            means[place], deviations[place] = mean, deviation if deviation >= SMALLEST_DEVIATION else 1.0
-        return cls(list(columns), means, deviations)
+        return cls(list(columns), *element_statistics(train, feature_array(columns), len(columns)))
 
     @classmethod
     def from_frame(cls, statistics: DataFrame) -> Standardizer:
@@ -58,6 +53,16 @@ class Standardizer:
         return F.expr(f"array({', '.join(scaled)})")
 
 
+def element_statistics(train: DataFrame, values: ColumnLike, size: int) -> tuple[list[float], list[float]]:
+    """The mean and population deviation of each element of an array column; a constant's deviation is 1."""
+    cells = train.select(F.posexplode(values).alias("place", "value"))
+    per_element = cells.groupBy("place").agg(F.avg("value"), F.stddev_pop("value"))
+    means, deviations = [0.0] * size, [1.0] * size
+    for place, mean, deviation in per_element.dropna().collect():
+        means[place], deviations[place] = mean, deviation if deviation >= SMALLEST_DEVIATION else 1.0
+    return means, deviations
+
+
 def min_max_bounds(value: ColumnLike, is_train: ColumnLike, series: WindowSpec) -> Column:
     """The ``low`` end and ``span`` of a series' training values; the span of equal values is 1."""
     fitted = F.when(as_column(is_train), as_column(value).cast("double"))

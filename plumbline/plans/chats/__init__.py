@@ -1,6 +1,6 @@
 """Support contacts: time repair, customer features and churn."""
 
-from plumbline.plans.chats.churn import churn_boosted_model, churn_outreach_job, churn_sequence_model
+from plumbline.plans.chats.churn import churn_boosted_model, churn_outreach_job, churn_sequence_model, score_customers
 from plumbline.plans.chats.contacts import (
     chat_customer_features,
     chat_feature_correlations,
@@ -22,4 +22,5 @@ __all__ = [
     "churn_boosted_model",
     "churn_outreach_job",
     "churn_sequence_model",
+    "score_customers",
 ]

@@ -65,8 +65,8 @@ def churn_outreach_job(spark: SparkSession, source: str, output: str | None = No
     the boosted model's, whose features can be explained to the people who make the calls.
 
     Writes ``unparsed_times``, ``test_scores``, ``test_metrics``, ``curves``, ``cost_curve``,
-    ``feature_importance``, ``loss_history``, ``risk_list``, ``risk_summary`` and the returned
-    ``customers``.
+    ``feature_importance``, ``loss_history``, ``boosted_trees``, ``risk_list``, ``risk_summary``
+    and the returned ``customers``.
     """
     outputs, contacts = Outputs(spark, output), materialize(read_contacts(spark, source))
     (boosted, trees), (sequence, trained), _ = side_by_side(
@@ -75,7 +75,8 @@ def churn_outreach_job(spark: SparkSession, source: str, output: str | None = No
         lambda: _score_by_sequence(contacts),
         lambda: outputs.write(unparsed_times=chat_unparsed_times(spark, source)),
     )
-    boosted = materialize(boosted.withColumn("model", F.lit("boosted")))
+    named = boosted.withColumn("model", F.lit("boosted"))
+    boosted, _ = side_by_side(spark, lambda: materialize(named), lambda: trees.save(outputs, "boosted_trees"))
     both = boosted.unionByName(sequence.withColumn("model", F.lit("sequence")))
     tested = outputs.keep("test_scores", both.where("split = 'test'"))
     points = operating_points(tested, ["model"])
@@ -107,11 +108,30 @@ def churn_outreach_job(spark: SparkSession, source: str, output: str | None = No
     )["customers"]
 
 
-def _score_by_trees(contacts: DataFrame) -> tuple[DataFrame, TreeEnsemble]:
+def score_customers(spark: SparkSession, source: str, *, model: str) -> DataFrame:
+    """Churn risk, tier and contact flag from later logs, with the output folder of the outreach job."""
+    saved = Outputs(spark, model)
+    customers, names = _tree_inputs(read_contacts(spark, source))
+    threshold = saved.read("customers").select("threshold").first().threshold
+    scored = TreeEnsemble.load(saved, "boosted_trees", names).score(customers)
+    return scored.select(
+        "customer_id",
+        F.col("score").alias("probability"),
+        (F.col("score") >= threshold).alias("contact"),
+        decisions.risk_tier("score").alias("tier"),
+    )
+
+
+def _tree_inputs(contacts: DataFrame) -> tuple[DataFrame, list[str]]:
     described = customer_features(contacts)
     names = numeric_columns(described, exclude=NOT_FEATURES)
     packed = described.fillna(0, names).select("customer_id", LABEL, feature_array(names))
-    customers = _split(packed.toDF("customer_id", "label", "features"))
+    return packed.toDF("customer_id", "label", "features"), names
+
+
+def _score_by_trees(contacts: DataFrame) -> tuple[DataFrame, TreeEnsemble]:
+    described, names = _tree_inputs(contacts)
+    customers = _split(described)
     trees = fit_boosted_trees(customers.where("split = 'train'"), ["customer_id"], names)
     return trees.score(customers), trees
 

@@ -5,6 +5,7 @@ from plumbline.plans.hospital.readmission import (
     readmission_logistic_fit,
     readmission_network_history,
     readmission_risk_job,
+    score_admissions,
 )
 from plumbline.plans.hospital.records import (
     hospital_audit_report,
@@ -26,4 +27,5 @@ __all__ = [
     "readmission_logistic_fit",
     "readmission_network_history",
     "readmission_risk_job",
+    "score_admissions",
 ]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from plumbline.models.classes import ClassCounts
 from plumbline.models.linear import HEAD_TOLERANCE, LinearModel, fit_logistic
-from plumbline.models.network import Network
+from plumbline.models.network import Network, read_networks
 from plumbline.models.training import Schedule, TrainedNetwork, train_network
+from plumbline.operators.cleaning import logged_fills, repair_values
 from plumbline.operators.decisions import PERCENT_GRID, READMISSION_COSTS, cheapest_threshold, cost_curve
 from plumbline.operators.evaluation import best_by_auc, score_report
 from plumbline.operators.groups import stack_tables
@@ -19,9 +20,11 @@ from plumbline.operators.scaling import Standardizer
 from plumbline.plans.hospital.records import (
     FEATURES,
     LABEL,
+    RULES,
     clean_records,
     hospital_audit_report,
     missing_before_and_after,
+    parsed_records,
     split_records,
 )
 from plumbline.runtime import materialize, side_by_side
@@ -155,3 +158,14 @@ def readmission_risk_job(spark: SparkSession, source: str, output: str | None =
         (F.col(model) >= threshold).alias("follow_up"),
     )
     return outputs.keep("risks", risks)
+
+
+def score_admissions(spark: SparkSession, source: str, *, model: str) -> DataFrame:
+    """Risks and follow-up flags for later records, labelled or not, from the output folder of the risk job."""
+    saved = Outputs(spark, model)
+    chosen = saved.read("risks").select("model", "threshold").first()
+    records = repair_values(parsed_records(spark, source).distinct(), RULES, logged_fills(saved.read("cleaning_log")))
+    features = Standardizer.from_frame(saved.read("scaler")).features()
+    probability = read_networks(saved.read("networks"))[chosen.model].probabilities(features)[1]
+    scored = records.select("record_id", probability.alias("probability"))
+    return scored.withColumn("follow_up", F.col("probability") >= chosen.threshold)

@@ -31,12 +31,12 @@ RULES = CleaningRules(
 
 def hospital_audit_report(spark: SparkSession, source: str) -> DataFrame:
     """Missing values, duplicates, range breaches, category spellings and class balance of the raw records."""
-    return audit_table(_parsed(spark, source), RULES.ranges, CATEGORIES, LABEL)
+    return audit_table(parsed_records(spark, source), RULES.ranges, CATEGORIES, LABEL)
 
 
 def hospital_numeric_summary(spark: SparkSession, source: str) -> DataFrame:
     """Summary statistics of the raw numeric columns, with the first values that break each range."""
-    records = _parsed(spark, source)
+    records = parsed_records(spark, source)
     summary = describe(records, [*MEASURES, LABEL])
     offenders = range_offenders(records, RULES.ranges, "record_id")
     return summary.join(offenders, "column_name", "left").selectExpr(
@@ -90,5 +90,6 @@ def missing_before_and_after(cleaned: CleanedTable) -> DataFrame:
     return before.selectExpr("column_name", "n_missing AS missing_before").join(after, "column_name")
 
 
-def _parsed(spark: SparkSession, source: str) -> DataFrame:
+def parsed_records(spark: SparkSession, source: str) -> DataFrame:
+    """The raw records with ``bmi`` read as a number, and NaN as null."""
     return coerce_numbers(read_table(spark, source, HOSPITAL_RECORDS), RULES.numeric_text)

@@ -18,6 +18,7 @@ from plumbline.plans.posts.moderation import (
     post_similarity_flag_approx,
     post_synthetic_minority,
     post_text_classifier,
+    score_posts,
 )
 from plumbline.plans.posts.search import (
     post_keyword_search,
@@ -48,4 +49,5 @@ __all__ = [
     "post_text_classifier",
     "post_tfidf_weights",
     "post_top_categories",
+    "score_posts",
 ]

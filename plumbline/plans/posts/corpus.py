@@ -113,7 +113,7 @@ def with_char_grid(posts: DataFrame) -> DataFrame:
     )
 
 
-def read_vectors(spark: SparkSession, source: str) -> DataFrame:
-    """The usable post vectors as ``(id, vector)``, each post once."""
-    usable = read_table(spark, source, POST_VECTORS).where(is_valid_vector("embedding", VECTOR_SIZE))
-    return usable.toDF("id", "vector").dropDuplicates(["id"])
+def read_vectors(spark: SparkSession, source: str, *, keep_repeats: bool = False) -> DataFrame:
+    """The usable post vectors as ``(id, vector)``; each post once, unless that shuffle can be spared."""
+    usable = read_table(spark, source, POST_VECTORS).toDF("id", "vector").where(is_valid_vector("vector", VECTOR_SIZE))
+    return usable if keep_repeats else usable.dropDuplicates(["id"])

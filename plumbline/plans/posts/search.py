@@ -11,7 +11,7 @@ from plumbline.operators.moderation import SIMILARITY_THRESHOLD
 from plumbline.operators.retrieval import HITS_PER_QUERY, compare_methods, keyword_search
 from plumbline.operators.similarity import Search, nearest, nearest_by_hashing
 from plumbline.plans.posts.corpus import VECTOR_SIZE, load_posts, post_clean_text, read_vectors
-from plumbline.runtime import materialize, side_by_side
+from plumbline.runtime import broadcast_if_small, materialize, side_by_side
 from plumbline.sources.outputs import Outputs
 from plumbline.sources.schemas import SEARCH_QUERIES
 from plumbline.sources.tables import read_table
@@ -29,8 +29,8 @@ def post_semantic_search(
     spark: SparkSession, source: str, *, count: int = HITS_PER_QUERY, minimum: float = SIMILARITY_THRESHOLD
 ) -> DataFrame:
     """The posts closest in meaning to each query, as far as their cosine reaches ``minimum``."""
-    hits = _by_meaning(read_table(spark, source, SEARCH_QUERIES), read_vectors(spark, source), Search(count, minimum))
-    return hits.selectExpr(*_HIT_COLUMNS)
+    queries, vectors = read_table(spark, source, SEARCH_QUERIES), read_vectors(spark, source, keep_repeats=True)
+    return _by_meaning(queries, vectors, Search(count, minimum)).selectExpr(*_HIT_COLUMNS)
 
 
 def post_latent_search(
@@ -78,7 +78,7 @@ def post_search_job(
         )
     )
     hits = compare_methods({"keyword": keyword, "semantic": semantic})
-    hits = hits.withColumnsRenamed({"id": "query_id", "match_id": "post_id"})
+    hits = broadcast_if_small(hits.withColumnsRenamed({"id": "query_id", "match_id": "post_id"}))
     columns = ("query_id", "method", "rank", "post_id", "clean_text", "similarity", "mean_similarity", "in_both")
     return Outputs(spark, output).keep("hits", hits.join(corpus, "post_id").select(*columns))
 

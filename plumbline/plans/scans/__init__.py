@@ -1,6 +1,7 @@
 """Chest scans: scoring, transfer learning and triage."""
 
-from plumbline.plans.scans.screening import scan_fine_tune_comparison, scan_screening_job
+from plumbline.plans.scans.adaptation import scan_fine_tune_comparison
+from plumbline.plans.scans.screening import scan_screening_job
 from plumbline.plans.scans.supplied import (
     scan_balanced_resample,
     scan_batch_score,

@@ -1,17 +1,12 @@
-"""Chest scans: adapting a supplied network to the local scans, and screening with the result."""
+"""Chest scans: screening with a locally trained head on a frozen network."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.functions.categories import map_values, or_unknown
-from plumbline.models.classes import ClassCounts
+from plumbline.functions.categories import or_unknown
 from plumbline.models.linear import HEAD_TOLERANCE, fit_softmax
 from plumbline.models.network import Network, read_networks
-from plumbline.models.training import Schedule, train_network
 from plumbline.operators.evaluation import classification_report, confusion_matrix, recall_by_class, with_prediction
 from plumbline.operators.images import BRIGHTEST, image_checks
 from plumbline.operators.splits import stratified_split
@@ -31,10 +26,6 @@ from plumbline.sources.outputs import Outputs
 from plumbline.sources.schemas import XRAY_SCANS
 from plumbline.sources.tables import read_table
 
-ADAPTATION = Schedule(epochs=60, epochs_per_average=10, learning_rate=0.02, batch_size=32, anneal=True, focal_gamma=2.0)
-# An unfrozen backbone layer learns more slowly than the head, so that it does not forget.
-BACKBONE_RATE = 0.1
-
 
 def scan_screening_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """From raw scans to five-class predictions by a head on a frozen network, triaged in three tiers.
@@ -45,7 +36,7 @@ def scan_screening_job(spark: SparkSession, source: str, output: str | None = No
     """
     outputs, scans = Outputs(spark, output), read_table(spark, source, XRAY_SCANS)
     hidden = first_network(spark, source).hidden("pixels", BRIGHTEST).alias("features")
-    rows = _split(scans.where(usable_pixels().isNotNull()).select("scan_id", "hospital", "label", hidden))
+    rows = split_scans(scans.where(usable_pixels().isNotNull()).select("scan_id", "hospital", "label", hidden))
     train = rows.where("split = 'train'")
     outputs.write(
         head=lambda: fit_softmax(train, CONDITIONS, tolerance=HEAD_TOLERANCE).to_frame(spark, "head"),
@@ -77,53 +68,6 @@ def load_head(saved: Outputs) -> Network:
     return read_networks(saved.read("head"))["head"]
 
 
-def scan_fine_tune_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Test recall per condition of three ways to adapt the first network, and which is the safest.
-
-    'frozen' trains only the output layer, 'fine_tuned' also the layer below it at a lower rate,
-    and 'scratch' the same structure from random weights. All use the same split and a
-    class-balanced focal loss. The safest has the highest ``critical_recall``, that of the
-    contagious condition it misses most; then the highest ``macro_recall``; then the fewest
-    retrained layers. Side report: ``networks``.
-    """
-    backbone = first_network(spark, source)
-    scans = read_table(spark, source, XRAY_SCANS).select("scan_id", "label", usable_pixels().alias("features"))
-    rows = _split(scans.where("features IS NOT NULL"))
-    train = rows.where("split = 'train'")
-    numbered = map_values("label", {name: number for number, name in enumerate(CONDITIONS)})
-    weighted = train.withColumns({"weight": ClassCounts.of(train, classes=CONDITIONS).weight(), "label": numbered})
-
-    frozen = [0.0] * len(backbone.layers)
-    strategies = {
-        "frozen": (backbone, [*frozen, 1.0][-len(frozen) :]),
-        "fine_tuned": (backbone, [*frozen, BACKBONE_RATE, 1.0][-len(frozen) :]),
-        "scratch": (Network.untrained(backbone.sizes, ADAPTATION.seed), None),
-    }
-    fits = (
-        partial(train_network, weighted, ["scan_id"], start, replace(ADAPTATION, layer_rates=rates), BRIGHTEST)
-        for start, rates in strategies.values()
-    )
-    networks = {name: trained.network for name, trained in zip(strategies, side_by_side(spark, *fits))}
-    if output:
-        units = (network.to_frame(spark, name) for name, network in networks.items())
-        Outputs(spark, output).write(networks=reduce(DataFrame.union, units))
-
-    scored = rows.where("split = 'test'").withColumns(
-        {name: network.probabilities("features", BRIGHTEST) for name, network in networks.items()}
-    )
-    predictions = with_prediction(scored.unpivot("label", list(networks), "strategy", "probabilities"), CONDITIONS)
-    critical = ", ".join(f"'{name}'" for name in POLICY.always_review)
-    safest_first = f"ORDER BY critical_recall DESC, macro_recall DESC, find_in_set(strategy, '{','.join(strategies)}')"
-    return (
-        recall_by_class(predictions, ["strategy"])
-        .selectExpr(
-            *("strategy", "label", "support", "n_correct", "recall"),
-            "round(avg(recall) OVER (PARTITION BY strategy), 12) AS macro_recall",
-            f"min(IF(label IN ({critical}), recall, NULL)) OVER (PARTITION BY strategy) AS critical_recall",
-        )
-        .selectExpr("*", f"rank() OVER ({safest_first}) = 1 AS is_safest")
-    )
-
-
-def _split(scans: DataFrame) -> DataFrame:
+def split_scans(scans: DataFrame) -> DataFrame:
+    """Each scan once, with a fifth of every condition held out for the test."""
     return stratified_split(materialize(scans.dropDuplicates(["scan_id"])), "scan_id", "label", CONDITIONS)

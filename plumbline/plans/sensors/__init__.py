@@ -1,6 +1,7 @@
 """Readings of a pump fleet: cleaning, features and failure alarms."""
 
 from plumbline.plans.sensors.failures import (
+    score_readings,
     sensor_best_single_rule,
     sensor_failure_job,
     sensor_feature_importance,
@@ -16,6 +17,7 @@ from plumbline.plans.sensors.readings import (
 )
 
 __all__ = [
+    "score_readings",
     "sensor_audit_report",
     "sensor_best_single_rule",
     "sensor_clean_hourly",

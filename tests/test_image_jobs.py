@@ -67,6 +67,7 @@ def test_fine_tuning_changes_only_the_unfrozen_layers_and_one_strategy_is_safest
     safest = recalls[recalls.is_safest]
     assert len(recalls) == 15 and safest.strategy.nunique() == 1
     assert set(safest.critical_recall) == {recalls.critical_recall.max()} and safest.macro_recall.min() >= 0.7
+    assert recalls.macro_recall.min() >= 0.5
     supplied = pd.read_parquet(f"{tables}/network_weights.parquet")
     first = supplied[supplied.network == supplied.network.min()].drop(columns="network")
     units = pd.read_parquet(tmp_path / "networks").merge(first, on=["layer_no", "unit_no"])

@@ -66,6 +66,9 @@ def test_the_readmission_job_follows_up_at_the_cheapest_threshold(spark, tables,
     sizes = pd.read_parquet(tmp_path / "loss_history").groupby("model").n_train.first()
     assert sizes["balanced"] > sizes["plain"] == risks.split.eq("train").sum()
 
+    rescored = hospital.score_admissions(spark, tables, model=str(tmp_path)).toPandas()
+    assert len(rescored) > len(risks) == len(risks.merge(rescored))
+
 
 def test_the_sequence_model_is_tested_on_later_customers(spark, tables, tmp_path):
     scored = chats.churn_sequence_model(spark, tables, str(tmp_path)).toPandas().sort_values("customer_id")
@@ -88,6 +91,7 @@ def test_the_outreach_job_ranks_tiers_and_contacts(spark, tables, tmp_path):
     riskiest = customers.assign(order=-customers.probability.round(4)).sort_values(["order", "customer_id"])
     assert riskiest["rank"][:25].tolist() == list(range(1, 26)) and customers["rank"].count() == 25
     assert pd.read_parquet(tmp_path / "risk_summary").n_contact[0] == customers.contact.sum()
+    assert len(customers.merge(chats.score_customers(spark, tables, model=str(tmp_path)).toPandas())) == len(customers)
 
 
 def test_the_failure_job_alerts_at_the_cheapest_threshold(spark, tables, tmp_path):
@@ -95,6 +99,7 @@ def test_the_failure_job_alerts_at_the_cheapest_threshold(spark, tables, tmp_pat
     assert auc(alerts.label, alerts.probability) >= 0.85
     assert set(alerts.threshold) == {cheapest(PERCENT_THRESHOLDS, alerts.label, alerts.probability, 10_000, 500)}
     assert alerts.alert.equals(alerts.probability >= alerts.threshold)
+    assert len(alerts.merge(sensors.score_readings(spark, tables, model=str(tmp_path)).toPandas())) == len(alerts)
 
     importance = pd.read_parquet(tmp_path / "feature_importance").sort_values("rank")
     assert len(importance) == 15 and importance.importance.sum() > 0.5

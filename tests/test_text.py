@@ -9,7 +9,6 @@ from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from plumbline.models.latent_space import LatentSpace
 from plumbline.models.sentence_encoder import SentenceEncoder
-from plumbline.models.text_classifier import TextClassifier
 from plumbline.plans import posts
 from plumbline.runtime import small_frame
 from plumbline.sources.outputs import Outputs
@@ -32,9 +31,7 @@ def test_the_classifier_is_the_exact_optimum_and_survives_saving(spark, small_ta
     # The optimum lies in the span of the rows, so the problem can be solved in those few coordinates.
     reduced = np.linalg.qr(features.T, mode="r").T
     assert np.allclose(train.probability, balanced_logistic_optimum(reduced, train.label.to_numpy()), atol=1e-6)
-    reloaded = TextClassifier.load(Outputs(spark, str(tmp_path)))
-    rescored = reloaded.score(posts.post_clean_text(spark, small_tables), "clean_text")
-    assert rows_of(rescored, "post_id", "score") == rows_of(scored, "post_id", "probability")
+    assert rows_of(posts.score_posts(spark, small_tables, model=str(tmp_path))) == rows_of(scored)
 
 
 def test_embeddings_capture_the_leading_singular_values(spark, tables, tmp_path):
