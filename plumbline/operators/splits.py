@@ -1,6 +1,6 @@
 """Train, validation and test splits with exact sizes.
 
-The splits over a whole table rank only the ids to find where to cut. The cut then becomes a
+The splits over a whole table look only at the ids to find where to cut. The cut then becomes a
 plain comparison, so the wide rows are never shuffled.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plumbline.functions.categories import BINARY_LABELS, has_label
@@ -18,6 +18,8 @@ from plumbline.functions.numbers import ceil_share, floor_share, seeded_hash
 from plumbline.operators.ordering import with_position
 
 SEED = 42
+# A class of a trillion rows has 15 million in each of these 65,536 buckets.
+BUCKET_BITS = 16
 
 
 def split_by_position(position: ColumnLike, size: ColumnLike, train: float = 0.8, validation: float = 0.0) -> Column:
@@ -70,19 +72,39 @@ def stratified_split(
     the classes are 'new'. The choice depends only on the seed and the unique ids.
     """
     draw = seeded_hash(seed, row_id)
-    drawn = df.where(has_label(label, classes)).select(label, draw.alias("draw"), row_id)
-    n_test = ceil_share("group_size", test)
-    two_cuts_per_class = (
-        with_position(drawn, [label], ["draw", row_id])
-        .withColumn("n_test", n_test)
-        .where(F.col("position").isin(n_test, n_test + ceil_share(F.col("group_size") - n_test, validation)))
-        .collect()
-    )
+    drawn = df.where(has_label(label, classes)).select(label, draw, row_id).toDF("label", "draw", "id")
     split = F.when(~has_label(label, classes).eqNullSafe(True), "new")
     class_rows = F.when(F.lit(False), F.lit(0).cast("bigint"))
-    for cut in sorted(two_cuts_per_class, key=lambda row: row.position):
-        in_class = F.col(label) == cut[label]
-        before_cut = (draw < cut.draw) | ((draw == cut.draw) & (F.col(row_id) <= cut[row_id]))
-        split = split.when(in_class & before_cut, "test" if cut.position == cut.n_test else "validation")
-        class_rows = class_rows.when(in_class, cut.group_size)
+    for cut in sorted(_cuts(drawn, test, validation), key=lambda cut: cut.split != "test"):
+        in_class = F.col(label) == cut.label
+        up_to_cut = (draw < cut.draw) | ((draw == cut.draw) & (F.col(row_id) <= cut.id))
+        split = split.when(in_class & up_to_cut, cut.split)
+        class_rows = class_rows.when(in_class, cut.class_rows)
     return df.withColumns({"split": split.otherwise("train"), "class_rows": class_rows})
+
+
+def _cuts(drawn: DataFrame, test: float, validation: float) -> list[Row]:
+    """Each class's last 'test' and last 'validation' row in the order of the draws.
+
+    Draws are uniform, so counting them by their leading bits shows which small bucket holds a
+    cut, and only that bucket is sorted.
+    """
+    bucketed = drawn.withColumn("bucket", F.shiftright("draw", 64 - BUCKET_BITS))
+    sizes = bucketed.groupBy("label", "bucket").agg(F.count("*").alias("n"))
+    n_test = ceil_share("class_rows", test)
+    two_buckets_per_class = (
+        sizes.selectExpr(
+            "*",
+            "sum(n) OVER (PARTITION BY label ORDER BY bucket) - n AS earlier",
+            "sum(n) OVER (PARTITION BY label) AS class_rows",
+        )
+        .withColumns({"test": n_test, "validation": n_test + ceil_share(F.col("class_rows") - n_test, validation)})
+        .unpivot([*sizes.columns, "earlier", "class_rows"], ["test", "validation"], "split", "position")
+        .where("position - earlier BETWEEN 1 AND n")
+    )
+    return (
+        bucketed.join(F.broadcast(two_buckets_per_class), ["label", "bucket"])
+        .selectExpr("*", "row_number() OVER (PARTITION BY label, split ORDER BY draw, id) AS place")
+        .where("earlier + place = position")
+        .collect()
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.models.classes import ClassCounts
 from plumbline.models.network import Network
 from plumbline.models.training import Schedule, TrainedNetwork, train_network
-from plumbline.models.trees import TreeEnsemble, fit_boosted_trees
+from plumbline.models.trees import BOOSTING_STAGES, TreeEnsemble, fit_boosted_trees
 from plumbline.operators import decisions
 from plumbline.operators.evaluation import (
     DEFAULT_THRESHOLD,
@@ -19,6 +19,7 @@ from plumbline.operators.evaluation import (
     score_report,
 )
 from plumbline.operators.features import feature_array, numeric_columns
+from plumbline.operators.groups import stack_tables
 from plumbline.operators.splits import ordered_split
 from plumbline.plans.chats.contacts import (
     LABEL,
@@ -36,12 +37,14 @@ SEQUENCE_LAYER_SIZES = (SEQUENCE_LENGTH * 5, 32, 2)
 SEQUENCE_SCHEDULE = Schedule(epochs=60, epochs_per_average=10, learning_rate=0.05, weight_decay=0.02, anneal=True)
 
 
-def churn_boosted_model(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def churn_boosted_model(
+    spark: SparkSession, source: str, output: str | None = None, *, stages: int = BOOSTING_STAGES
+) -> DataFrame:
     """The labelled customers scored by boosted trees on their aggregated features.
 
     Side reports: ``feature_importance`` and ``test_metrics``.
     """
-    scored, trees = _score_by_trees(read_contacts(spark, source))
+    scored, trees = _score_by_trees(read_contacts(spark, source), stages)
     if output:
         Outputs(spark, output).write(feature_importance=trees.importances(spark), test_metrics=_test_metrics(scored))
     return _predictions(scored)
@@ -75,9 +78,8 @@ def churn_outreach_job(spark: SparkSession, source: str, output: str | None = No
         lambda: _score_by_sequence(contacts),
         lambda: outputs.write(unparsed_times=chat_unparsed_times(spark, source)),
     )
-    named = boosted.withColumn("model", F.lit("boosted"))
-    boosted, _ = side_by_side(spark, lambda: materialize(named), lambda: trees.save(outputs, "boosted_trees"))
-    both = boosted.unionByName(sequence.withColumn("model", F.lit("sequence")))
+    customers, _ = side_by_side(spark, lambda: materialize(boosted), lambda: trees.save(outputs, "boosted_trees"))
+    both = stack_tables("model", {"boosted": customers, "sequence": sequence})
     tested = outputs.keep("test_scores", both.where("split = 'test'"))
     points = operating_points(tested, ["model"])
     written = outputs.write(
@@ -89,23 +91,7 @@ def churn_outreach_job(spark: SparkSession, source: str, output: str | None = No
     )
     best_model = best_by_auc(written["test_metrics"], ["boosted", "sequence"])
     threshold = decisions.cheapest_threshold(written["cost_curve"].where(F.col("model") == best_model))
-    decided = boosted.withColumns({"threshold": F.lit(threshold), "contact": F.col("score") >= threshold})
-    riskiest = decisions.risk_list(decided, ["model"], "customer_id")
-    customers = decided.join(F.broadcast(riskiest.select("customer_id", "rank")), "customer_id", "left").select(
-        "customer_id",
-        "split",
-        F.col("score").alias("probability"),
-        F.lit(best_model).alias("best_model"),
-        "threshold",
-        "contact",
-        decisions.risk_tier("score").alias("tier"),
-        "rank",
-    )
-    return outputs.write(
-        risk_list=riskiest.select("rank", "customer_id", "probability", "tier", "contact"),
-        risk_summary=decisions.risk_summary(decided, ["model"], "customer_id"),
-        customers=customers,
-    )["customers"]
+    return _write_outreach(outputs, customers, best_model, threshold)
 
 
 def score_customers(spark: SparkSession, source: str, *, model: str) -> DataFrame:
@@ -122,6 +108,20 @@ def score_customers(spark: SparkSession, source: str, *, model: str) -> DataFram
     )
 
 
+def _write_outreach(outputs: Outputs, customers: DataFrame, best_model: str, threshold: float) -> DataFrame:
+    decided = customers.withColumns(
+        {"best_model": F.lit(best_model), "threshold": F.lit(threshold), "contact": F.col("score") >= threshold}
+    )
+    riskiest = decisions.risk_list(decided, [], "customer_id")
+    ranked = decided.join(F.broadcast(riskiest.select("customer_id", "rank")), "customer_id", "left")
+    columns = ("customer_id", "split", "score AS probability", "best_model", "threshold", "contact", "tier", "rank")
+    return outputs.write(
+        risk_list=riskiest.select("rank", "customer_id", "probability", "tier", "contact"),
+        risk_summary=decisions.risk_summary(decided, ["best_model"], "customer_id"),
+        customers=ranked.withColumn("tier", decisions.risk_tier("score")).selectExpr(*columns),
+    )["customers"]
+
+
 def _tree_inputs(contacts: DataFrame) -> tuple[DataFrame, list[str]]:
     described = customer_features(contacts)
     names = numeric_columns(described, exclude=NOT_FEATURES)
@@ -129,10 +129,10 @@ def _tree_inputs(contacts: DataFrame) -> tuple[DataFrame, list[str]]:
     return packed.toDF("customer_id", "label", "features"), names
 
 
-def _score_by_trees(contacts: DataFrame) -> tuple[DataFrame, TreeEnsemble]:
+def _score_by_trees(contacts: DataFrame, stages: int = BOOSTING_STAGES) -> tuple[DataFrame, TreeEnsemble]:
     described, names = _tree_inputs(contacts)
     customers = _split(described)
-    trees = fit_boosted_trees(customers.where("split = 'train'"), ["customer_id"], names)
+    trees = fit_boosted_trees(customers.where("split = 'train'"), ["customer_id"], names, stages=stages)
     return trees.score(customers), trees
 
 

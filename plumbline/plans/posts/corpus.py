@@ -62,9 +62,7 @@ def post_engagement_box(spark: SparkSession, source: str) -> DataFrame:
 
 def post_clean_text(spark: SparkSession, source: str) -> DataFrame:
     """The posts in lower case without links or punctuation; those with nothing left are dropped."""
-    posts = spread(read_table(spark, source, SOCIAL_POSTS), "post_id")
-    cleaned = posts.select("post_id", evaluated_once(clean_text("text")).alias("clean_text"), "label")
-    return cleaned.where("clean_text != ''")
+    return clean_posts(read_table(spark, source, SOCIAL_POSTS))
 
 
 def post_tfidf_weights(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -102,6 +100,12 @@ def encode_posts(spark: SparkSession, source: str, *, encoder: str) -> DataFrame
     return post_clean_text(spark, source).select("post_id", embedding.alias("embedding"))
 
 
+def clean_posts(posts: DataFrame) -> DataFrame:
+    """:func:`post_clean_text` of posts that have just been read."""
+    cleaned = evaluated_once(clean_text("text")).alias("clean_text")
+    return spread(posts, "post_id").select("post_id", cleaned, "label").where("clean_text != ''")
+
+
 def with_char_grid(posts: DataFrame) -> DataFrame:
     """Add ``grid``, the frequencies of a-z and space repeated to fill an image, and ``n_symbols``."""
     frequencies = F.expr("transform(_counts, n -> float(n / greatest(n_symbols, 1)))")

@@ -10,7 +10,7 @@ from plumbline.models.latent_space import LatentSpace
 from plumbline.operators.moderation import SIMILARITY_THRESHOLD
 from plumbline.operators.retrieval import HITS_PER_QUERY, compare_methods, keyword_search
 from plumbline.operators.similarity import Search, nearest, nearest_by_hashing
-from plumbline.plans.posts.corpus import VECTOR_SIZE, load_posts, post_clean_text, read_vectors
+from plumbline.plans.posts.corpus import VECTOR_SIZE, clean_posts, load_posts, post_clean_text, read_vectors
 from plumbline.runtime import broadcast_if_small, materialize, side_by_side
 from plumbline.sources.outputs import Outputs
 from plumbline.sources.schemas import SEARCH_QUERIES
@@ -37,14 +37,11 @@ def post_latent_search(
     spark: SparkSession, source: str, *, count: int = HITS_PER_QUERY, minimum: float = SIMILARITY_THRESHOLD
 ) -> DataFrame:
     """Like :func:`post_semantic_search` without an encoder, in a space learnt from the posts themselves."""
-    corpus = materialize(post_clean_text(spark, source).selectExpr("post_id AS id", "clean_text"))
-    queries = read_table(spark, source, SEARCH_QUERIES).select("query_id", clean_text("query_text")).toDF(
-        *corpus.columns
-    )
+    corpus = materialize(post_clean_text(spark, source))
+    queries = read_table(spark, source, SEARCH_QUERIES).select("query_id", clean_text("query_text").alias("clean_text"))
     space = LatentSpace.fit(corpus, "clean_text")
-    probes, targets = (
-        space.embed(texts, "clean_text").selectExpr("id", "embedding AS vector") for texts in (queries, corpus)
-    )
+    probes = space.embed(queries, "clean_text").selectExpr("query_id AS id", "embedding AS vector")
+    targets = space.embed(corpus, "clean_text").selectExpr("post_id AS id", "embedding AS vector")
     return nearest(probes, targets, Search(count, minimum), smaller="probes").selectExpr(*_HIT_COLUMNS)
 
 
@@ -69,13 +66,13 @@ def post_search_job(
 
     ``queries`` is that table's path if it does not lie beside the posts. Writes the returned ``hits``.
     """
-    load_posts(spark, source)
-    asked, corpus = read_table(spark, queries or source, SEARCH_QUERIES), materialize(post_clean_text(spark, source))
+    corpus = materialize(clean_posts(load_posts(spark, source)))
+    asked = read_table(spark, queries or source, SEARCH_QUERIES)
     vectors = read_vectors(spark, source).join(corpus.selectExpr("post_id AS id"), "id", "left_semi")
     keyword, semantic = side_by_side(
-        spark, lambda: _by_keywords(asked, corpus, count), lambda: _by_meaning(
-            asked, vectors, Search(count, minimum=0.0)
-        )
+        spark,
+        lambda: _by_keywords(asked, corpus, count),
+        lambda: _by_meaning(asked, vectors, Search(count, minimum=0.0)),
     )
     hits = compare_methods({"keyword": keyword, "semantic": semantic})
     hits = broadcast_if_small(hits.withColumnsRenamed({"id": "query_id", "match_id": "post_id"}))

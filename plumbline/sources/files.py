@@ -36,15 +36,18 @@ def require_path(spark: SparkSession, path: str, what: str = "input") -> str:
     return path
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces the table an earlier run left at ``path``, and nothing else.
-
-    Raises :class:`FileExistsError` if the path is a file, or a folder with other content.
-    """
-    file_system, target = _resolve(df.sparkSession, path)
-    entries, own = (len(file_system.globStatus(target.suffix(f"/{names}"))) for names in ("*", SPARK_FILES))
+def require_replaceable(spark: SparkSession, path: str, own_names: str = SPARK_FILES) -> str:
+    """The path itself; raises :class:`FileExistsError` unless it is free or holds only ``own_names``."""
+    file_system, target = _resolve(spark, path)
+    entries, own = (len(file_system.globStatus(target.suffix(f"/{names}"))) for names in ("*", own_names))
     if entries > own or file_system.isFile(target):
         raise FileExistsError(f"{path} holds something other than an earlier output, and is not replaced.")
+    return path
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table an earlier run left at ``path``, and nothing else."""
+    require_replaceable(df.sparkSession, path)
     return df.write.mode("overwrite")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,8 @@ import pytest
 from plumbline.models.network import read_networks
 from plumbline.plans import chats, hospital, sensors
 from plumbline.plans.hospital.records import FEATURES
-from tests.support import auc, balanced_logistic_optimum
+from plumbline.sources.schemas import CHAT_LOGS, SENSOR_READINGS
+from tests.support import auc, balanced_logistic_optimum, rows_of, write_table
 
 PERCENT_THRESHOLDS = np.arange(5, 96) / 100
 
@@ -34,6 +37,13 @@ def test_the_logistic_baseline_is_the_exact_optimum(spark, small_tables, tmp_pat
     assert missing.missing_before.any() and not missing.missing_after.any()
 
 
+def test_the_cleaning_log_accounts_for_every_dropped_record(spark, awkward_tables):
+    log = hospital.hospital_cleaning_log(spark, awkward_tables).toPandas()
+    kept = hospital.hospital_clean_table(spark, awkward_tables).count()
+    dropped = log[log.step.str.startswith("drop")].n_affected.sum()
+    assert kept + dropped == len(pd.read_parquet(f"{awkward_tables}/hospital_records.parquet"))
+
+
 def test_the_network_learns_and_is_kept(spark, small_tables, tmp_path):
     history = hospital.readmission_network_history(spark, small_tables, str(tmp_path)).toPandas()
     split = hospital.hospital_stratified_split(spark, small_tables).toPandas()
@@ -78,6 +88,32 @@ def test_the_sequence_model_is_tested_on_later_customers(spark, tables, tmp_path
     assert set(pd.read_parquet(tmp_path / "loss_history").n_train) == {train}
 
 
+def test_boosting_finds_a_planted_cause_of_churn_among_missing_values(spark, tmp_path):
+    # Made-up contacts: exactly the customers who mention cancelling leave.
+    contacts = [
+        (n, f"c{n:02}", "2024-01-01", "cancellation" if n % 3 else None, None, None, None, None, "s", int(n % 3 > 0))
+        for n in range(50)
+    ]
+    source = write_table(tmp_path, CHAT_LOGS, [*contacts, (99, "unlabelled", "2024-01-01", *[None] * 5, "s", 7)])
+    scored = chats.churn_boosted_model(spark, source, str(tmp_path / "out"), stages=5).toPandas()
+    assert scored.split.value_counts().to_dict() == {"train": 40, "test": 10} and scored.predicted.equals(scored.label)
+    assert pd.read_parquet(tmp_path / "out/feature_importance").set_index("rank").feature[1] == "n_cancellations"
+
+
+def test_the_forest_finds_the_channel_that_signals_failure_and_beats_a_rule_on_a_drop(spark, tmp_path):
+    random, readings = np.random.default_rng(0), []
+    for hour in range(600):
+        failing = int(random.random() < 0.1)
+        values = random.normal([0, 0, -9 * failing, 0]).tolist()
+        readings.append((hour, 1, datetime(2023, 1, 1) + timedelta(hours=hour), *values, failing))
+    odd = [(1000, 1, None, *[0.0] * 4, 1), (1001, *readings[0][1:3], *[None] * 5), (1002, 2, *readings[0][2:])]
+    source = write_table(tmp_path, SENSOR_READINGS, readings + odd)
+    ranking = rows_of(sensors.sensor_feature_importance(spark, source))
+    assert len(ranking) == 15 and ranking[0][:2] == (1, "sensor_02")
+    verdict = sensors.sensor_rule_vs_model(spark, source).first()
+    assert (verdict.n_test, verdict.winner) == (120, "model") and verdict.model_cost < verdict.rule_cost
+
+
 def test_the_outreach_job_ranks_tiers_and_contacts(spark, tables, tmp_path):
     customers = chats.churn_outreach_job(spark, tables, str(tmp_path)).toPandas()
     scores = dict(tuple(pd.read_parquet(tmp_path / "test_scores").groupby("model")))

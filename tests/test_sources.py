@@ -141,3 +141,20 @@ def test_the_command_line_runs_a_stream_of_csv_files(command_line, spark, tmp_pa
 def test_the_help_lists_every_command():
     usage = cli.build_parser().format_help()
     assert all(name in usage for name in [*cli.QUERIES, *cli.STREAMS])
+
+
+@pytest.mark.parametrize(
+    ("name", "reports"),
+    [
+        ("sales_clean_series", {"fill_report": 8}),
+        ("price_training_sequences", {"scaling_bounds": 12}),
+        ("sensor_clean_hourly", {"cleaning_report": 7}),
+        ("sensor_training_set", {"scaler": 40, "failure_rates": 2}),
+        ("chat_repair_timestamps", {"unparsed_times": 15}),
+        ("chat_preview_rows", {"sampled_times": 8}),
+        ("chat_last_sequences", {"codes": 9}),
+    ],
+)
+def test_side_reports_are_written_on_request(spark, awkward_tables, tmp_path, name, reports):
+    cli.QUERIES[name](spark, awkward_tables, str(tmp_path))
+    assert {path.name: pq.read_table(path).num_rows for path in tmp_path.iterdir()} == reports

@@ -93,6 +93,13 @@ def test_moderation_catches_harmful_posts_in_two_exact_stages(spark, tables, tmp
     assert workload.recall["both"] == pytest.approx(test[test.label == 1].stage.ne("cleared").mean())
 
 
+def test_the_approximate_second_stage_copes_with_broken_vectors(spark, awkward_tables):
+    decisions = posts.post_moderation_job(spark, awkward_tables, approximate=True).toPandas()
+    assert decisions.post_id.is_unique and decisions.stage.isna().equals(decisions.split == "train")
+    assert decisions.split.eq("new").equals(~decisions.label.isin([0, 1]))
+    assert decisions[decisions.stage == "similarity"].probability.max() < 0.5
+
+
 @pytest.mark.parametrize("job", [posts.post_moderation_job, posts.post_search_job])
 def test_jobs_refuse_an_empty_corpus(spark, tmp_path, job):
     with pytest.raises(ValueError, match="no rows in the posts"):
