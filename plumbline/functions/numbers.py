@@ -57,14 +57,13 @@ def round_quotient(numerator: ColumnLike, denominator: ColumnLike, decimals: int
 
 def floor_share(count: ColumnLike, share: float) -> Column:
     """``floor(share * count)`` with the share taken as the decimal it is written as."""
-    exact = Fraction(str(share))
-    return floor_quotient(wide(count) * exact.numerator, F.lit(exact.denominator))
+    return _floor_times(as_column(count), Fraction(str(share)))
 
 
 def ceil_share(count: ColumnLike, share: float) -> Column:
     """``ceil(share * count)`` with the share taken as the decimal it is written as."""
-    exact = Fraction(str(share))
-    return floor_quotient(wide(count) * exact.numerator + (exact.denominator - 1), F.lit(exact.denominator))
+    count = as_column(count)
+    return count - _floor_times(count, 1 - Fraction(str(share)))
 
 
 def seeded_hash(seed: int, *values: ColumnLike) -> Column:
@@ -75,3 +74,9 @@ def seeded_hash(seed: int, *values: ColumnLike) -> Column:
 def seeded_uniform(seed: int, *values: ColumnLike) -> Column:
     """:func:`seeded_hash` as a double from 0 up to, but not including, 1."""
     return F.shiftrightunsigned(seeded_hash(seed, *values), 11) / float(2**53)
+
+
+def _floor_times(count: Column, share: Fraction) -> Column:
+    """Dividing first keeps the product within a bigint, which is much faster than a wide decimal."""
+    divisor = F.lit(share.denominator).cast("bigint")
+    return floor_quotient(count, divisor) * share.numerator + floor_quotient(count % divisor * share.numerator, divisor)
