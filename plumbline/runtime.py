@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_ROW_LIMIT = 200_000
+PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="plumbline-"))
     return context.getCheckpointDir()
@@ -68,9 +69,11 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many partitions keep the whole cluster busy."""
-    planned = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(spark.sparkContext.defaultParallelism, int(planned or spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many partitions keep every core busy; at least as many as the session asks for."""
+    asked = [int(value) for name in PARTITION_SETTINGS if (value := spark.conf.get(name, None))]
+    # A cluster that is still starting executors understates its cores, so Spark's default stays in force.
+    usual = 1 if _is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, usual, *asked)
 
 
 def deal_by(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -103,3 +106,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

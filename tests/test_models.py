@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline.models import shards
+from plumbline.models import shards, training
 from plumbline.models.linear import LinearModel, fit_logistic, fit_softmax
 from plumbline.models.network import Network, read_networks
 from plumbline.models.training import Schedule, train_network
@@ -89,6 +89,21 @@ def test_a_network_learns_what_no_line_can_and_ignores_layout_and_validation_row
     assert np.array_equal(flat(trained.network), flat(again.network))
 
 
+def test_losing_the_cached_shards_does_not_change_the_network(spark, monkeypatch):
+    def lose_blocks_then_sum(parts, count):
+        context = spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs().keys():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+            lost.append(rdd_id)
+        return shards.sum_parts(parts, count)
+
+    rows, lost = examples(spark, POINTS, CROSSED), []
+    start, schedule = Network.untrained([3, 4, 2], seed=1), Schedule(3, 1, learning_rate=0.1)
+    undisturbed = train_network(rows, ["id"], start, schedule).network
+    monkeypatch.setattr(training, "sum_parts", lose_blocks_then_sum)
+    assert np.array_equal(flat(train_network(rows, ["id"], start, schedule).network), flat(undisturbed)) and lost
+
+
 def test_frozen_layers_stay_and_a_plateau_repeats_the_last_losses(spark):
     rows, start = examples(spark, POINTS, CROSSED), Network.untrained([3, 4, 2], seed=1)
     schedule = Schedule(2, 2, learning_rate=0.1, layer_rates=[0, 1])
