@@ -7,12 +7,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.arrays import folded_characters, list_column, offsets_of, row_slices, run_offsets
 from plumbline.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from plumbline.llm.sampling import balanced_sample
+from plumbline.llm.tasks import share
 from plumbline.runtime import task_slots
 
 UNDETERMINED = "und"
@@ -63,7 +64,7 @@ class LanguageModel:
         Null, a text without a letter, and any text under a model that had nothing to learn from give
         ``und`` with score 0. Of equally likely languages the first in alphabetical order wins.
         """
-        shared = SparkSession.active().sparkContext.broadcast(self)
+        shared = share(self)
 
         @F.arrow_udf("struct<lang: string, score: double>")
         def predict(texts: pa.Array) -> pa.Array:

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.llm.tasks import share
+
 BITS = 64
 MAX_SUPPORTED_DISTANCE = 4
 # Bucket sizes are estimated from a histogram per partition with at most 2 to the power of this cells.
@@ -162,7 +164,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError(f"max_distance must be from 0 to {MAX_SUPPORTED_DISTANCE}.")
     values = fingerprints.select("fingerprint")
     planner = ProbePlanner.fit(values, max_distance)
-    shared = values.sparkSession.sparkContext.broadcast(planner)
+    shared = share(planner)
     probes = values.mapInArrow(
         lambda batches: (found for batch in batches for found in shared.value.probes(batch["fingerprint"].to_numpy())),
         "mask long, bucket long, a long",

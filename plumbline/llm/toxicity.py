@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.arrays import dense_ranks, list_column, offsets_of, row_slices, whole, word_hashes
 from plumbline.llm.sampling import balanced_sample
+from plumbline.llm.tasks import share
 from plumbline.runtime import materialize
 
 OVERALL = "toxic"
@@ -120,7 +121,7 @@ class ClassifierChain:
 
     def probabilities(self, text: Column) -> Column:
         """An array with the probability of each category, in order. Null is a text without words."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
+        shared = share(self)
 
         @F.arrow_udf("array<double>")
         def predict(texts: pa.Array) -> pa.Array:

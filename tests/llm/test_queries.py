@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 import zlib
 from hashlib import sha256
 from random import Random
@@ -13,8 +15,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from plumbline.llm import queries
+from plumbline.llm.ftrl import Ftrl
 from plumbline.llm.secret_scan import pattern_spans
 from plumbline.llm.tables import BENCHMARK, DOCUMENTS
+from plumbline.llm.tasks import share
 from plumbline.llm.tokens import default_tokenizer
 from plumbline.sources.outputs import Outputs
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -128,3 +132,9 @@ def test_the_stages_pass_odd_rows_and_extra_columns_on(spark, tmp_path, rows):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert outputs.keep(name, stage(spark, docs, source)).dtypes == docs.dtypes
     assert corpus_pipeline.STAGES[-1][1](spark, docs, source).count() == len(rows)
+
+
+def test_a_shared_model_loads_where_the_package_is_not_installed(spark, tmp_path):
+    shared = share(Ftrl(epochs=7))
+    program = "import pickle, sys; assert pickle.load(open(sys.argv[1], 'rb')).epochs == 7"
+    subprocess.run([sys.executable, "-I", "-c", program, shared._path], cwd=tmp_path, check=True)
