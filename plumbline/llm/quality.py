@@ -23,8 +23,11 @@ MIN_PROBABILITY = 0.5
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 # Letters with at most a leading capital, and the punctuation that prose puts within and around words.
-PROSE_WORD = r"""^[\p{Ps}\p{Pi}"'¿¡]?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*[\p{Pe}\p{Pf}"']?[.,;:!?]?[\p{Pe}\p{Pf}"']?$"""
-SHORT_WORD_LENGTH = 3
+PROSE_WORD = r"""[\p{Ps}\p{Pi}"'¿¡]?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*[\p{Pe}\p{Pf}"']?[.,;:!?]?[\p{Pe}\p{Pf}"']?"""
+# Looks ahead for a word of at most three characters, as most function words are.
+SHORT = "(?![^ ]{4})"
+# Enough for any place in an array.
+PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -65,25 +68,25 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
     split = docs.select("doc_id", text.alias("text"), evaluated_once(parts).alias("parts")).select("*", "parts.*")
-    derived = F.struct(
-        F.filter("words", lambda word: word.rlike(PROSE_WORD)).alias("prose"),
-        _sorted_windows(F.col("words")).alias("windows"),
-    )
+    spaced = F.concat(F.lit(" "), F.array_join("words", " "))
+    derived = F.struct(spaced.alias("spaced"), _sorted_window_keys(F.col("words")).alias("keys"))
     counts = {
         "n_words": F.size("words"),
-        "word_chars": F.length(F.array_join("words", "")),
+        "word_chars": F.length("derived.spaced") - F.greatest(F.size("words"), F.lit(1)),
         "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_in_repeated_windows(F.col("derived.windows")),
+        "n_repeat_words": _words_in_repeated_windows(F.col("windows")),
         "n_lines": F.size("lines"),
-        "n_prose_words": F.size("derived.prose"),
-        "n_short_words": F.size(F.filter("derived.prose", lambda word: F.length(word) <= SHORT_WORD_LENGTH)),
+        "n_prose_words": F.regexp_count("derived.spaced", F.lit(f" {PROSE_WORD}(?![^ ])")),
+        "n_short_words": F.regexp_count("derived.spaced", F.lit(f" {SHORT}{PROSE_WORD}(?![^ ])")),
         "n_letters": F.length(F.regexp_replace("text", r"[^\p{L}\p{M}]+", "")),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_stops": F.regexp_count("text", F.lit(r"[.!?]+")),
     }
-    return split.withColumn("derived", evaluated_once(derived)).select(
-        "doc_id", *(count.cast("long").alias(name) for name, count in counts.items())
+    return (
+        split.withColumn("derived", evaluated_once(derived))
+        .withColumn("windows", evaluated_once(_suspect_windows(F.col("words"), F.col("derived.keys"))))
+        .select("doc_id", *(count.cast("long").alias(name) for name, count in counts.items()))
     )
 
 
@@ -106,16 +109,29 @@ def assess_quality(
     return voted.withColumns({"kept": ~F.col("base_failed") & (p_good >= min_probability), "p_good": p_good}), model
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three-word window with its place, sorted so that equal windows are neighbours."""
+def _sorted_window_keys(words: Column) -> Column:
+    """Each three-word window as one number, its hash above its place, since numbers sort far faster than text."""
     starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
 
-    def window(first: Column, place: Column) -> Column:
-        phrase = F.concat_ws(" ", first, words[place + 1], words[place + 2])
-        # Leading with the hash makes nearly every comparison one of numbers; the phrase keeps it exact.
-        return F.struct(F.xxhash64(phrase).alias("hash"), phrase.alias("phrase"), place.alias("place"))
+    def key(first: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(first, words[place + 1], words[place + 2]), PLACE_BITS).bitwiseOR(place)
+
+    return F.sort_array(F.transform(starts, key))
+
+
+def _suspect_windows(words: Column, keys: Column) -> Column:
+    """Text and place of the windows that share their hash with another, sorted so that equal ones are neighbours."""
+
+    def shares_hash(key: Column, rank: Column) -> Column:
+        before, after = (F.shiftright(key.bitwiseXOR(F.get(keys, rank + step)), PLACE_BITS) == 0 for step in (-1, 1))
+        return before | after
+
+    def window(key: Column) -> Column:
+        place = key.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
+        phrase = F.concat_ws(" ", words[place], words[place + 1], words[place + 2])
+        return F.struct(phrase.alias("phrase"), place.alias("place"))
 
-    return F.sort_array(F.transform(starts, window))
+    return F.sort_array(F.transform(F.filter(keys, shares_hash), window))
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:
