@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,9 +27,12 @@ AVERAGE_FRAMES = (20, 60)
 VOLATILITY_FRAMES = (20, 30, 60)
 
 
-def load_ticker(spark: SparkSession, source: str, *, ticker: str) -> DataFrame:
-    """One ticker's bars as delivered, numbered in date order; raises if it has none."""
-    bars = read_table(spark, source, STOCK_PRICES).where(F.col("ticker") == ticker)
+def load_ticker(spark: SparkSession, source: str, *, ticker: str, multiline: bool = False) -> DataFrame:
+    """One ticker's bars as delivered, numbered in date order; raises if it has none.
+
+    ``multiline`` is for CSV with line breaks inside its fields, which cannot be split over tasks.
+    """
+    bars = read_table(spark, source, replace(STOCK_PRICES, free_text=multiline)).where(F.col("ticker") == ticker)
     numbered = with_position(bars, [], [F.asc_nulls_last("trade_date"), "bar_id"])
     prices = (f"nanvl({name}, NULL) AS {name}" for name in PRICES)
     return require_rows(numbered, f"{source} for the ticker {ticker!r}").selectExpr(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,25 +13,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_TEXT_BYTES = 32 << 20
+MAX_STEPS_AT_ONCE = 16
 PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: the cluster's ``spark.checkpoint.dir``.
 
-    Only a local session, which has a single machine, falls back to a temporary folder.
+    Only a local session may leave it unset, and then works in its warehouse folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not _is_local(spark):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="plumbline-"))
-    return context.getCheckpointDir()
+    return folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/plumbline"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -50,22 +47,25 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for an iterative fit; lost blocks are recomputed."""
-    df.persist()
+    """Keep ``df`` on the executors until the outermost such block ends; lost blocks are recomputed."""
+    outermost = not df.is_cached
     try:
-        yield df
+        yield df.persist() if outermost else df
     finally:
-        df.unpersist()
+        if outermost:
+            df.unpersist()
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute a narrow lookup table once and mark it for broadcast if its row count allows.
+    """Compute a narrow lookup table once and mark it for broadcast if its rows and its text are few enough.
 
     A larger table is returned unmarked and takes a shuffle join, whose hot keys adaptive
     execution splits.
     """
     table = materialize(df)
-    return F.broadcast(table) if table.count() <= row_limit else table
+    texts = (table[field.name] for field in table.schema if isinstance(field.dataType, StringType | BinaryType))
+    rows, *text_bytes = table.agg(F.count("*"), *(F.zeroifnull(F.sum(F.octet_length(text))) for text in texts)).first()
+    return F.broadcast(table) if rows <= row_limit and sum(text_bytes) <= BROADCAST_TEXT_BYTES else table
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -103,7 +103,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_STEPS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 

@@ -45,6 +45,12 @@ def require_replaceable(spark: SparkSession, path: str, own_names: str = SPARK_F
     return path
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made earlier in this run."""
+    file_system, target = _resolve(spark, path)
+    file_system.delete(target, True)
+
+
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces the table an earlier run left at ``path``, and nothing else."""
     require_replaceable(df.sparkSession, path)

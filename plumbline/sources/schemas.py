@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 POSITION_IN_FILE = "monotonically_increasing_id()"
@@ -14,13 +14,15 @@ class Table:
 
     ``columns`` maps names to SQL types. ``aliases`` gives the other name a column often has in
     exported files. ``defaults`` holds SQL for columns that a file may lack, such as the key of
-    a file with a single series; every other column is required.
+    a file with a single series; every other column is required. Only a table with ``free_text``
+    may have line breaks inside CSV fields, at the price that each such file is read by one task.
     """
 
     name: str
     columns: Mapping[str, str]
     aliases: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
+    free_text: bool = False
 
     @property
     def ddl(self) -> str:
@@ -28,6 +30,19 @@ class Table:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
 
+def sensor_readings(channels: Sequence[str]) -> Table:
+    """The readings of a fleet with these channels."""
+    keys = {"reading_id": "bigint", "machine_id": "bigint", "ts": "timestamp_ntz"}
+    return Table(
+        "sensor_readings",
+        keys | dict.fromkeys(channels, "double") | {"machine_status": "int"},
+        aliases={"ts": "timestamp"},
+        defaults={"reading_id": POSITION_IN_FILE, "machine_id": "0"},
+    )
+
+
+# Batch jobs take every column with this prefix as a channel. Streams must declare theirs; these by default.
+CHANNEL_PREFIX = "sensor"
 CHANNELS = ("sensor_00", "sensor_01", "sensor_02", "sensor_03")
 
 DAILY_SALES = Table(
@@ -39,18 +54,7 @@ DAILY_SALES = Table(
 
 ORDERS = Table("orders", {"o_orderpriority": "string", "o_orderdate": "timestamp_ntz", "o_totalprice": "double"})
 
-SENSOR_READINGS = Table(
-    "sensor_readings",
-    {
-        "reading_id": "bigint",
-        "machine_id": "bigint",
-        "ts": "timestamp_ntz",
-        **dict.fromkeys(CHANNELS, "double"),
-        "machine_status": "int",
-    },
-    aliases={"ts": "timestamp"},
-    defaults={"reading_id": POSITION_IN_FILE, "machine_id": "0"},
-)
+SENSOR_READINGS = sensor_readings(CHANNELS)
 
 HOSPITAL_RECORDS = Table(
     "hospital_records",
@@ -71,6 +75,7 @@ HOSPITAL_RECORDS = Table(
     aliases={"length_of_stay_days": "length_of_stay"},
     # Derived from the content, so that a repeated row is still recognised as one.
     defaults={"record_id": "xxhash64(to_json(struct(*)))"},
+    free_text=True,
 )
 
 STOCK_PRICES = Table(
@@ -111,6 +116,7 @@ CHAT_LOGS = Table(
     },
     aliases={"ts_text": "timestamp"},
     defaults={"log_id": POSITION_IN_FILE},
+    free_text=True,
 )
 
 SOCIAL_POSTS = Table(
@@ -130,6 +136,7 @@ SOCIAL_POSTS = Table(
         "post_id": POSITION_IN_FILE,
         **dict.fromkeys(("hate_speech", "spam", "platform", "lang", "engagement"), "NULL"),
     },
+    free_text=True,
 )
 
 POST_VECTORS = Table("post_vectors", {"post_id": "bigint", "embedding": "array<float>"})
@@ -138,8 +145,11 @@ SEARCH_QUERIES = Table(
     "search_queries",
     {"query_id": "bigint", "query_text": "string", "embedding": "array<float>"},
     defaults={"query_id": POSITION_IN_FILE, "embedding": "NULL"},
+    free_text=True,
 )
 
+ENCODER_TOKENS = Table("encoder_tokens", {"token_id": "bigint", "piece": "string", "vector": "array<float>"})
+
 DIGIT_IMAGES = Table(
     "digit_images", {"image_id": "bigint", "subset_name": "string", "pixels": "array<smallint>", "label": "int"}
 )
@@ -157,7 +167,15 @@ XRAY_SCANS = Table(
 
 NETWORK_WEIGHTS = Table(
     "network_weights",
-    {"network": "string", "layer_no": "int", "unit_no": "int", "bias": "double", "weights": "array<double>"},
+    {
+        "network": "string",
+        "layer_no": "int",
+        "unit_no": "int",
+        "bias": "double",
+        "weights": "array<double>",
+        "activation": "string",
+    },
+    defaults={"activation": "NULL"},
 )
 
 SCORED_CASES = Table(

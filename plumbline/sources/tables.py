@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from plumbline.functions.columns import quoted
 from plumbline.sources.files import exists, read_csv, require_path
@@ -21,17 +23,31 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     ``source`` is the table's own path, ending in ``.parquet`` or ``.csv``, or a folder that
     holds ``<table name>.parquet`` or ``<table name>.csv``.
     """
+    return conform(read_as_delivered(spark, source, table), table)
+
+
+def read_as_delivered(spark: SparkSession, source: str, table: Table, *, infer_types: bool = False) -> DataFrame:
+    """All columns of a table's files under their own names; those of CSV are text unless types are inferred."""
     path = _locate(spark, source.rstrip("/"), table)
     if path.endswith(".csv"):
-        # Only text can hold a quoted line break, so files without it stay splittable.
-        return conform(read_csv(spark, path, multiline="string" in table.columns.values()), table)
-    return conform(spark.read.parquet(path), table)
+        return read_csv(spark, path, multiline=table.free_text, infer_types=infer_types)
+    return spark.read.parquet(path)
+
+
+def read_with_further_numbers(spark: SparkSession, source: str, table: Table) -> DataFrame:
+    """Like :func:`read_table`, followed by every numeric column that the table does not declare, as doubles."""
+    delivered, declared = read_as_delivered(spark, source, table), {*table.columns, *table.aliases.values()}
+    further = [name for name in delivered.columns if name.lower() not in declared]
+    types = read_as_delivered(spark, source, table, infer_types=True).schema if further else {}
+    numbers = {name: "double" for name in further if isinstance(types[name].dataType, NumericType)}
+    return conform(delivered, replace(table, columns={**table.columns, **numbers}))
 
 
 def conform(df: DataFrame, table: Table) -> DataFrame:
     """Select and type a table's columns, whatever their case and order in the input.
 
-    A value that cannot be converted becomes null; missing required columns are an error.
+    A value that cannot be converted, such as a fraction where a whole number is wanted, becomes
+    null. Missing required columns are an error.
     """
     present = {name.lower(): (name, kind) for name, kind in df.dtypes}
     selected, missing = [], []
@@ -97,4 +113,6 @@ def _converted(name: str, found: str, wanted: str) -> str:
         # Tools that have no integer null export whole numbers as "3.0".
         whole = f"regexp_replace({column}, '[.]0*$', '')"
         return f"coalesce(try_cast({column} AS {wanted}), try_cast({whole} AS {wanted}))"
+    if found.startswith(("double", "float", "decimal")) and wanted in ("int", "bigint"):
+        return f"IF(try_cast({column} AS {wanted}) = {column}, try_cast({column} AS {wanted}), NULL)"
     return f"try_cast({column} AS {wanted})"

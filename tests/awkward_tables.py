@@ -203,7 +203,7 @@ def _weights(draw):
         for layer, (inputs, units) in enumerate(pairwise((256, 32, 16, 5)), 1):
             for unit in range(units):
                 weights = [draw.gauss(0, 2.5 / inputs**0.5) for _ in range(inputs)]
-                yield network, layer, unit, -0.4 * sum(weights), weights
+                yield network, layer, unit, -0.4 * sum(weights), weights, None
 
 
 def _cases(draw):

@@ -6,6 +6,7 @@ import csv
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +16,7 @@ from plumbline.plans.prices import load_ticker
 from plumbline.plans.sales import profile_sales_csv
 from plumbline.sources.files import read_csv
 from plumbline.sources.outputs import Outputs
-from plumbline.sources.schemas import HOSPITAL_RECORDS, SENSOR_READINGS, SOCIAL_POSTS
+from plumbline.sources.schemas import HOSPITAL_RECORDS, SENSOR_READINGS, SOCIAL_POSTS, STOCK_PRICES
 from plumbline.sources.tables import pick_value_column, read_table
 from tests.support import rows_of, write_table
 
@@ -45,6 +46,19 @@ def test_records_without_ids_keep_their_repeats_recognisable(spark, tmp_path):
     assert rows_of(records.groupBy("record_id").count(), "count") == [(1,), (2,)]
 
 
+def test_a_fractional_label_is_no_label(spark, tmp_path):
+    labels = [0.0, 0.5, 1.0, 1.7, float("nan"), 1e30]
+    pq.write_table(pa.table({"post_id": range(6), "text": ["x"] * 6, "label": labels}), tmp_path / "posts.parquet")
+    posts = read_table(spark, str(tmp_path / "posts.parquet"), SOCIAL_POSTS)
+    assert [label for _, label in rows_of(posts, "post_id", "label")] == [0, None, 1, None, None, None]
+
+
+def test_a_large_price_file_is_read_by_several_tasks(spark, tmp_path):
+    content = "date,ticker,open,high,low,close,volume\n" + "2022-01-03,ABC,1.25,1.25,1.25,1.25,100\n" * 300_000
+    bars = read_table(spark, csv_file(tmp_path, content), STOCK_PRICES)
+    assert bars.rdd.getNumPartitions() > 1 and bars.where("volume = 100").select("bar_id").distinct().count() == 300_000
+
+
 def test_types_can_be_inferred(spark, tmp_path):
     found = read_csv(spark, csv_file(tmp_path, "day,n,x\n2024-01-02,1,0.5\n"), infer_types=True)
     assert found.dtypes == [("day", "date"), ("n", "int"), ("x", "double")]
@@ -155,6 +169,6 @@ def test_the_help_lists_every_command():
         ("chat_last_sequences", {"codes": 9}),
     ],
 )
-def test_side_reports_are_written_on_request(spark, awkward_tables, tmp_path, name, reports):
+def test_side_reports_go_to_the_given_folder(spark, awkward_tables, tmp_path, name, reports):
     cli.QUERIES[name](spark, awkward_tables, str(tmp_path))
     assert {path.name: pq.read_table(path).num_rows for path in tmp_path.iterdir()} == reports
