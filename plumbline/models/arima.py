@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -33,6 +34,16 @@ class Arima:
     period: int = 7
     stable: bool = True
 
+    @classmethod
+    def of(cls, orders: str, *, stable: bool = True) -> Arima:
+        """The model that is written ``(p,d,q)``, or ``(p,d,q)(P,D,Q)period``."""
+        three = r"\((\d+),(\d+),(\d+)\)"
+        match = re.fullmatch(rf"{three}(?:{three}([1-9]\d*))?", orders.replace(" ", ""))
+        if not match:
+            raise ValueError(f"{orders!r} is not written like (2,1,2) or (1,1,1)(1,1,1)7.")
+        numbers = tuple(map(int, match.groups("0")))
+        return cls(numbers[:3], numbers[3:6], numbers[6], stable)
+
     def forecast(self, history: np.ndarray, horizon: int) -> tuple[dict[str, float], np.ndarray]:
         """Fit the history; return the parameters by name and the next ``horizon`` values."""
         strides = [1] * self.order[1] + [self.period] * self.seasonal[1]

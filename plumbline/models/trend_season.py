@@ -9,9 +9,9 @@ import numpy as np
 DAYS_PER_YEAR = 365.25
 # Prior deviations on a series scaled to at most 1 over a history scaled to length 1.
 LINE_SCALE = 5.0
-WAVE_SCALE = 10.0
-# Less than a year of history cannot tell a yearly wave from the trend, so it is held near zero.
-UNSEEN_WAVE_SCALE = 0.003
+WEEKLY_SCALE = 10.0
+# Within its first year a yearly wave can mimic the trend. Under this prior the two do not cancel at great heights.
+YEARLY_SCALE = 0.05
 REWEIGHTINGS = 30
 
 
@@ -42,8 +42,8 @@ class TrendSeason:
             [
                 [LINE_SCALE, LINE_SCALE / (size - 1)],
                 np.full(len(knots), self.change_scale / (size - 1)),
-                np.full(len(weekly), WAVE_SCALE),
-                np.full(len(yearly), WAVE_SCALE if size >= DAYS_PER_YEAR else UNSEEN_WAVE_SCALE),
+                np.full(len(weekly), WEEKLY_SCALE),
+                np.full(len(yearly), YEARLY_SCALE),
             ]
         )
         is_change = np.array([name.startswith("slope_change") for name in terms])

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import ColumnLike, quoted
-from plumbline.models.outliers import without_spikes
 from plumbline.operators.evaluation import forecast_errors, rank_models
 from plumbline.operators.groups import join_groups
 from plumbline.operators.per_series import with_fit
@@ -34,7 +33,7 @@ def holdout_fits(packed: DataFrame, models: Mapping[str, Forecaster], holdout: i
 
     One row per series and ``model``, with ``n_train``, ``status``, ``parameters`` and the arrays
     ``actuals`` and ``forecasts``. The status is 'ok', 'too_short' or 'failed'; a failing fit
-    never stops the job. Isolated spikes are damped in what the models see, but not in ``actuals``.
+    never stops the job.
     """
     split = (
         packed.withColumn("n_train", F.expr(f"bigint(greatest(size(values) - {holdout}, 0))"))
@@ -60,14 +59,18 @@ def holdout_forecasts(fits: DataFrame, keys: Sequence[str], date: str) -> DataFr
     )
 
 
-def compare_models(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hold-out errors to 2 decimals, and each fitted model's ``rank`` by MAPE within its series."""
-    errors = (
+def holdout_errors(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The unrounded ``mae``, ``rmse`` and ``mape`` of every series and model on the held-out days."""
+    return (
         fits.selectExpr("*", "posexplode(actuals) AS (pos, actual)")
         .groupBy(*keys, "model", "n_train", "status")
         .agg(*forecast_errors("actual", F.expr("forecasts[pos]"), mape_above=MAPE_ABOVE))
-        .withColumns({name: F.bround(name, 2) for name in ("mae", "rmse", "mape")})
     )
+
+
+def compare_models(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hold-out errors to 2 decimals, and each fitted model's ``rank`` by MAPE within its series."""
+    errors = holdout_errors(fits, keys).withColumns({name: F.bround(name, 2) for name in ("mae", "rmse", "mape")})
     ranked = rank_models(errors, keys, F.expr("struct(status != 'ok', mape IS NULL, mape)"), "model")
     return ranked.withColumn("rank", F.expr("IF(status = 'ok', rank, NULL)"))
 
@@ -107,7 +110,7 @@ def _fit(series: DataFrame, models: Mapping[str, Forecaster], history: ColumnLik
         if model is None:
             return "failed", None, None
         try:
-            parameters, forecasts = models[model].forecast(without_spikes(values), horizon)
+            parameters, forecasts = models[model].forecast(values, horizon)
         except (ArithmeticError, ValueError):
             return "failed", None, None
         if not np.isfinite(forecasts).all():

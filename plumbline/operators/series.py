@@ -18,8 +18,8 @@ from plumbline.operators.groups import join_groups
 from plumbline.operators.profiling import interval_profile
 from plumbline.runtime import deal_by
 
-# A gap is generated in runs of this many rows, so a stray date cannot build one huge array.
-GAP_RUN = 10_000
+# A grid is generated in blocks of this many steps, so a stray date cannot build one huge array.
+BLOCK_STEPS = 10_000
 WHOLE_SERIES = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
@@ -38,6 +38,7 @@ def fill_grid(
     forward: Sequence[str] = (),
     backward: Sequence[str] = (),
     until: str | None = None,
+    overlap: int | None = None,
 ) -> DataFrame:
     """Add the missing steps of every series, marked by ``is_gap``, and fill missing values.
 
@@ -47,7 +48,10 @@ def fill_grid(
     one at the ends. Columns under ``forward`` take the last known value, and under ``backward``
     the next. Any other column is null in the added rows.
 
-    Each row generates the gap that follows it, so there is one sort and no join to a calendar.
+    Each row generates the gap that follows it, so there is one sort and no join to a calendar. The
+    result stays partitioned by key, unless ``overlap`` is given. Then the blocks of a series are
+    dealt to different tasks before their rows are made, and are numbered in ``_block``. Each also
+    repeats the last ``overlap`` steps of the block before, for windows to reach back into.
     """
     at, along = quoted(step), over_series(keys, step)
     so_far = over_series(keys, step, "ROWS UNBOUNDED PRECEDING")
@@ -69,15 +73,25 @@ def fill_grid(
             neighbours.append(f"lead({column}) IGNORE NULLS {along} AS {after}")
             choices.append(after)
         filled.append(f"coalesce({', '.join(choices)}) AS {column}")
-    return (
+    lead_in, blocks = overlap or 0, [] if overlap is None else ["_block"]
+    runs = (
         deal_by(points, keys)
         .selectExpr("*", *neighbours)
-        .selectExpr("*", f"explode(sequence({at}, _gap_end, {GAP_RUN})) AS _run")
-        .selectExpr("*", f"explode(sequence(_run, least(_run + {GAP_RUN - 1}, _gap_end))) AS _step")
-        .selectExpr(*map(quoted, keys), f"_step AS {at}", *filled, f"_step > {at} AS is_gap")
+        .selectExpr("*", f"explode(sequence({block_of(at)}, {block_of(f'_gap_end + {lead_in}')})) AS _block")
+    )
+    first, last = f"_block * {BLOCK_STEPS} - {lead_in}", f"(_block + 1) * {BLOCK_STEPS} - 1"
+    return (
+        (deal_by(runs, [*keys, *blocks]) if blocks else runs)
+        .selectExpr("*", f"explode(sequence(greatest({at}, {first}), least(_gap_end, {last}))) AS _step")
+        .selectExpr(*map(quoted, keys), *blocks, f"_step AS {at}", *filled, f"_step > {at} AS is_gap")
     )
 
 
+def block_of(step: str) -> str:
+    """SQL for the block that a step belongs to."""
+    return f"floor(({step}) / {BLOCK_STEPS})"
+
+
 def daily_totals(postings: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Per key and day: the sum of the finite values, null without any, and the row counts.
 
@@ -93,18 +107,22 @@ def daily_totals(postings: DataFrame, keys: Sequence[str], time: str, value: str
     )
 
 
-def clean_daily_series(postings: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def clean_daily_series(
+    postings: DataFrame, keys: Sequence[str], time: str, value: str, *, in_blocks: bool = False
+) -> DataFrame:
     """One row per key and calendar day, with missing days interpolated and marked ``is_filled``.
 
-    A key without any finite value has nothing to fill from and gives no rows.
+    A key without any finite value has nothing to fill from and gives no rows. ``in_blocks`` spreads a
+    long series over several tasks; leave it off where the next step needs each series whole.
     """
     totals = daily_totals(postings, keys, time, value).select(
         *keys, F.unix_date(time).alias("_day"), value, F.isnull(value).alias("_unknown")
     )
+    day = F.date_from_unix_date(F.col("_day").cast("int"))
     return (
-        fill_grid(totals, keys, "_day", interpolate=[value])
+        fill_grid(totals, keys, "_day", interpolate=[value], overlap=0 if in_blocks else None)
         .where(F.col(value).isNotNull())
-        .select(*keys, F.date_from_unix_date("_day").alias(time), value, F.expr("is_gap OR _unknown AS is_filled"))
+        .select(*keys, day.alias(time), value, F.expr("is_gap OR _unknown AS is_filled"))
     )
 
 

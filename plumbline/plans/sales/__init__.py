@@ -5,6 +5,7 @@ from plumbline.plans.sales.forecasts import (
     sales_arima_forecast,
     sales_forecast_job,
     sales_outlook,
+    sales_safety_stock_job,
     sales_sarima_forecast,
     sales_trend_season_forecast,
 )
@@ -29,6 +30,7 @@ __all__ = [
     "sales_forecast_job",
     "sales_outlook",
     "sales_rolling_stats",
+    "sales_safety_stock_job",
     "sales_sarima_forecast",
     "sales_seasonal_decompose",
     "sales_stationarity_test",

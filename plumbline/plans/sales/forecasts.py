@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plumbline.functions.arrays import total
 from plumbline.functions.windows import weighted_average_forecast, whole
 from plumbline.models.arima import Arima
 from plumbline.models.trend_season import TrendSeason
 from plumbline.operators.diagnostics import autocorrelation, seasonal_decomposition, stationarity_test
-from plumbline.operators.evaluation import forecast_errors
+from plumbline.operators.evaluation import forecast_errors, rank_models
 from plumbline.operators.forecasting import (
     HOLDOUT_DAYS,
     MAPE_ABOVE,
     OUTLOOK_DAYS,
+    Forecaster,
     compare_models,
+    holdout_errors,
     holdout_fits,
     holdout_forecasts,
     outlook,
@@ -24,8 +29,8 @@ from plumbline.plans.sales.series import (
     DATE,
     STORE,
     VARIANT,
+    daily_series,
     packed_sales,
-    sales_clean_series,
     sales_fill_report,
     sales_variants,
 )
@@ -34,11 +39,9 @@ from plumbline.sources.outputs import Outputs
 from plumbline.sources.schemas import ORDERS
 from plumbline.sources.tables import read_table
 
-MODELS = {
-    "arima": Arima(order=(2, 1, 2)),
-    "sarima": Arima(order=(1, 1, 1), seasonal=(1, 1, 1), period=7, stable=False),
-    "trend_season": TrendSeason(),
-}
+ARIMA_ORDERS = "(2,1,2)"
+SEASONAL_ORDERS = "(1,1,1)(1,1,1)7"
+STOCK_MODELS = (f"sarima={SEASONAL_ORDERS}", "airline=(0,1,1)(0,1,1)7", "last_week=(0,0,0)(0,1,0)7")
 
 
 def order_revenue_backtest(
@@ -61,38 +64,55 @@ def order_revenue_backtest(
     )
 
 
-def sales_arima_forecast(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Each store's last 60 days as forecast by ARIMA(2,1,2). Side report: ``fits``."""
-    return _holdout_of("arima", spark, source, output)
+def sales_arima_forecast(
+    spark: SparkSession, source: str, output: str | None = None, *, orders: str = ARIMA_ORDERS
+) -> DataFrame:
+    """Each store's last 60 days as forecast by ARIMA. Side report: ``fits``."""
+    return _holdout_of("arima", Arima.of(orders), spark, source, output)
 
 
-def sales_sarima_forecast(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Each store's last 60 days as forecast by weekly seasonal ARIMA. Side report: ``fits``."""
-    return _holdout_of("sarima", spark, source, output)
+def sales_sarima_forecast(
+    spark: SparkSession, source: str, output: str | None = None, *, orders: str = SEASONAL_ORDERS
+) -> DataFrame:
+    """Each store's last 60 days as forecast by seasonal ARIMA. Side report: ``fits``."""
+    return _holdout_of("sarima", Arima.of(orders, stable=False), spark, source, output)
 
 
 def sales_trend_season_forecast(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Each store's last 60 days as forecast by a bending trend with waves. Side report: ``fits``."""
-    return _holdout_of("trend_season", spark, source, output)
+    return _holdout_of("trend_season", TrendSeason(), spark, source, output)
 
 
-def sales_outlook(spark: SparkSession, source: str, *, horizon: int = OUTLOOK_DAYS) -> DataFrame:
+def sales_outlook(
+    spark: SparkSession,
+    source: str,
+    *,
+    horizon: int = OUTLOOK_DAYS,
+    arima: str = ARIMA_ORDERS,
+    sarima: str = SEASONAL_ORDERS,
+) -> DataFrame:
     """The coming days of every store, by the model that won its hold-out comparison."""
-    packed = materialize(packed_sales(sales_clean_series(spark, source)))
-    return outlook(packed, compare_models(holdout_fits(packed, MODELS), STORE), STORE, DATE, MODELS, horizon)
+    packed, models = materialize(packed_sales(daily_series(spark, source))), _rivals(arima, sarima)
+    return outlook(packed, compare_models(holdout_fits(packed, models), STORE), STORE, DATE, models, horizon)
 
 
 def sales_forecast_job(
-    spark: SparkSession, source: str, output: str | None = None, *, holdout: int = HOLDOUT_DAYS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    holdout: int = HOLDOUT_DAYS,
+    arima: str = ARIMA_ORDERS,
+    sarima: str = SEASONAL_ORDERS,
 ) -> DataFrame:
     """From raw postings to a ranked hold-out comparison of three forecasting models per store.
 
     Writes ``fill_report``, ``stationarity``, ``decomposition``, ``autocorrelation``, ``fits``,
     ``forecasts`` and the returned ``model_comparison``.
     """
-    series = materialize(sales_clean_series(spark, source))
+    series = materialize(daily_series(spark, source))
     packed = materialize(packed_sales(series))
-    fits = materialize(holdout_fits(packed, MODELS, holdout))
+    fits = materialize(holdout_fits(packed, _rivals(arima, sarima), holdout))
     return Outputs(spark, output).write(
         fill_report=lambda: sales_fill_report(spark, source),
         stationarity=lambda: stationarity_test(sales_variants(packed), VARIANT),
@@ -104,12 +124,36 @@ def sales_forecast_job(
     )["model_comparison"]
 
 
-def _holdout_of(model: str, spark: SparkSession, source: str, output: str | None) -> DataFrame:
-    packed = packed_sales(sales_clean_series(spark, source))
-    fits = holdout_fits(packed, {model: MODELS[model]})
-    if output:
-        fits = materialize(fits)
-        Outputs(spark, output).write(fits=_fit_report(fits))
+def sales_safety_stock_job(
+    spark: SparkSession, source: str, output: str | None = None, *, models: Sequence[str] = STOCK_MODELS
+) -> DataFrame:
+    """Size each store's safety stock from the hold-out error of the ARIMA models listed as ``name=orders``.
+
+    The stock is the mean held-out sales times the model's percentage error. The model with the least
+    error ``is_chosen``, the first by name on a tie. Stores too short to fit give no rows.
+
+    Writes ``fits``, ``forecasts`` and the returned ``safety_stock``.
+    """
+    named = {name: Arima.of(orders) for name, _, orders in (model.partition("=") for model in models)}
+    fits = materialize(holdout_fits(packed_sales(daily_series(spark, source)), named))
+    fitted = fits.where("status != 'too_short'").withColumn("mean_sales", total("actuals") / F.size("actuals"))
+    ranked = rank_models(holdout_errors(fitted, [*STORE, "mean_sales"]), STORE, F.asc_nulls_last("mape"), "model")
+    stock = ranked.selectExpr(
+        *(*STORE, "model", "mape", "mean_sales"),
+        "mean_sales * mape / 100 AS safety_stock",
+        "rank = 1 AND mape IS NOT NULL AS is_chosen",
+    )
+    reports = {"fits": _fit_report(fits), "forecasts": holdout_forecasts(fits, STORE, DATE)}
+    return Outputs(spark, output).write(**reports, safety_stock=stock)["safety_stock"]
+
+
+def _rivals(arima: str, sarima: str) -> dict[str, Forecaster]:
+    return {"arima": Arima.of(arima), "sarima": Arima.of(sarima, stable=False), "trend_season": TrendSeason()}
+
+
+def _holdout_of(name: str, model: Forecaster, spark: SparkSession, source: str, output: str | None) -> DataFrame:
+    fits = materialize(holdout_fits(packed_sales(daily_series(spark, source)), {name: model}))
+    Outputs(spark, output).write(fits=_fit_report(fits))
     return holdout_forecasts(fits, STORE, DATE).drop("model")
 
 

@@ -34,10 +34,8 @@ def sales_clean_series(spark: SparkSession, source: str, output: str | None = No
 
     Side report: ``fill_report``.
     """
-    series = clean_daily_series(read_table(spark, source, DAILY_SALES), STORE, DATE, "amount")
-    if output:
-        Outputs(spark, output).write(fill_report=sales_fill_report(spark, source))
-    return assert_no_nulls(series.withColumnRenamed("amount", "sales"), ["sales"])
+    Outputs(spark, output).write(fill_report=sales_fill_report(spark, source))
+    return daily_series(spark, source, in_blocks=True)
 
 
 def sales_fill_report(spark: SparkSession, source: str) -> DataFrame:
@@ -48,7 +46,7 @@ def sales_fill_report(spark: SparkSession, source: str) -> DataFrame:
 def sales_rolling_stats(spark: SparkSession, source: str, *, days: int = 30) -> DataFrame:
     """The centred moving mean and deviation of each store's sales, and their day-on-day change."""
     series = Window.partitionBy(*STORE).orderBy(DATE)
-    return sales_clean_series(spark, source).select(
+    return daily_series(spark, source).select(
         *STORE,
         DATE,
         "sales",
@@ -60,22 +58,28 @@ def sales_rolling_stats(spark: SparkSession, source: str, *, days: int = 30) ->
 
 def sales_year_over_year(spark: SparkSession, source: str) -> DataFrame:
     """Each store's first two calendar years side by side."""
-    return year_over_year(sales_clean_series(spark, source), STORE, DATE, "sales")
+    return year_over_year(daily_series(spark, source), STORE, DATE, "sales")
 
 
 def sales_autocorrelation(spark: SparkSession, source: str) -> DataFrame:
     """Autocorrelation and partial autocorrelation of raw and differenced sales, to lag 40."""
-    return diagnostics.autocorrelation(sales_variants(packed_sales(sales_clean_series(spark, source))), VARIANT)
+    return diagnostics.autocorrelation(sales_variants(packed_sales(daily_series(spark, source))), VARIANT)
 
 
 def sales_stationarity_test(spark: SparkSession, source: str) -> DataFrame:
     """Whether each store's sales, raw and differenced, are stationary by the Dickey-Fuller test."""
-    return diagnostics.stationarity_test(sales_variants(packed_sales(sales_clean_series(spark, source))), VARIANT)
+    return diagnostics.stationarity_test(sales_variants(packed_sales(daily_series(spark, source))), VARIANT)
 
 
 def sales_seasonal_decompose(spark: SparkSession, source: str, *, period: int = 7) -> DataFrame:
     """Each store's sales as trend, weekly pattern and residual."""
-    return diagnostics.seasonal_decomposition(sales_clean_series(spark, source), STORE, DATE, "sales", period)
+    return diagnostics.seasonal_decomposition(daily_series(spark, source), STORE, DATE, "sales", period)
+
+
+def daily_series(spark: SparkSession, source: str, *, in_blocks: bool = False) -> DataFrame:
+    """The rows of :func:`sales_clean_series`, for other steps to build on."""
+    series = clean_daily_series(read_table(spark, source, DAILY_SALES), STORE, DATE, "amount", in_blocks=in_blocks)
+    return assert_no_nulls(series.withColumnRenamed("amount", "sales"), ["sales"])
 
 
 def packed_sales(series: DataFrame) -> DataFrame:

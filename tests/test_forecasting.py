@@ -11,7 +11,6 @@ import pytest
 
 from plumbline.models.arima import Arima
 from plumbline.models.autoregression import dickey_fuller_p_value
-from plumbline.models.outliers import without_spikes
 from plumbline.models.trend_season import TrendSeason
 from plumbline.plans import prices, sales
 from plumbline.sources.schemas import DAILY_SALES, STOCK_PRICES
@@ -124,11 +123,28 @@ def test_the_trend_bends_and_the_waves_continue():
     assert parameters["weekly_sin1"] == pytest.approx(30, abs=1)
 
 
-def test_spikes_are_damped_but_a_new_level_and_a_closed_weekday_are_not():
-    usual = np.tile([100.0] * 6 + [0.0], 20) + np.repeat([0, 200], 70)
-    spiked = usual.copy()
-    spiked[[30, -1]] += 400
-    assert np.allclose(without_spikes(spiked), usual)
+def forecasts_of(query, spark, folder, series):
+    rows = [(store, START + timedelta(day), x) for store, values in series.items() for day, x in enumerate(values)]
+    return query(spark, write_table(folder, DAILY_SALES, rows)).toPandas().sort_values("horizon")
+
+
+def test_a_new_weekly_peak_is_carried_forward(spark, tmp_path):
+    series = np.random.default_rng(0).normal(100, 3, 480)
+    series[280::7] += 200
+    days = forecasts_of(sales.sales_sarima_forecast, spark, tmp_path, {1: series})
+    assert np.allclose(days.forecast, days.actual, atol=25) and days.forecast.max() > 280
+
+
+def test_a_level_shift_in_the_last_training_days_is_carried_forward(spark, tmp_path):
+    series = np.random.default_rng(0).normal(100, 3, 260)
+    series[197:] += 200
+    assert np.allclose(forecasts_of(sales.sales_arima_forecast, spark, tmp_path, {1: series}).forecast, 300, atol=25)
+
+
+def test_the_day_that_completes_a_year_of_history_changes_little(spark, tmp_path):
+    series = 200 + 40 * np.sin(2 * np.pi * np.arange(426) / 365.25) + np.random.default_rng(0).normal(0, 5, 426)
+    days = forecasts_of(sales.sales_trend_season_forecast, spark, tmp_path, {365: series[1:], 366: series})
+    assert np.allclose(*(days.forecast[days.store_id == store] for store in (365, 366)), rtol=0.01)
 
 
 def test_one_bad_store_does_not_stop_the_job(spark, stores, tmp_path):
