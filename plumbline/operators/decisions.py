@@ -54,14 +54,16 @@ PERCENT_GRID = Grid(start=5, stride=1, scale=100, steps=91)
 # 300 points from 0.01 to 0.99
 FINE_GRID = Grid(start=299, stride=98, scale=29_900, steps=300)
 
-# A fleet of 100,000 sensors that report hourly.
-FLEET_READINGS_PER_DAY = 100_000 * 24
+# The machines of a fleet report hourly.
+FLEET_SIZE, READINGS_PER_DAY = 100_000, 24
 
 RISK_EDGES = (0.0, 0.33, 0.66, 1.0)
 RISK_TIERS = ("Low", "Medium", "High")
 RISK_LIST_LENGTH = 25
 
 RULE_PERCENTILES = range(50, 100, 2)
+# Keeps values that equal a rule's threshold but for rounding on the alarm side.
+RULE_SLACK = 1e-9
 
 
 def threshold_sweep(scored: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
@@ -123,8 +125,13 @@ def cheapest_threshold(curve: DataFrame) -> float:
     return best.threshold if best else DEFAULT_THRESHOLD
 
 
+def per_fleet_day(amount: ColumnLike, readings: ColumnLike, fleet_size: int) -> Column:
+    """What an amount met in so many readings comes to in a day of the whole fleet, to a whole number."""
+    return round_quotient(wide(amount) * (fleet_size * READINGS_PER_DAY), readings)
+
+
 def fleet_cost_curve(
-    scored: DataFrame, keys: Sequence[str], costs: Costs = FAILURE_COSTS, per_day: int = FLEET_READINGS_PER_DAY
+    scored: DataFrame, keys: Sequence[str], costs: Costs = FAILURE_COSTS, fleet_size: int = FLEET_SIZE
 ) -> DataFrame:
     """Misses, false alarms and cost per day at each percent threshold, projected onto a fleet."""
     return (
@@ -133,9 +140,9 @@ def fleet_cost_curve(
         .select(
             *keys,
             (F.col("step") + PERCENT_GRID.start).alias("threshold_pct"),
-            round_quotient(wide("fn") * per_day, "n").alias("daily_fn"),
-            round_quotient(wide("fp") * per_day, "n").alias("daily_fp"),
-            round_quotient(wide(costs.of()) * per_day, "n").alias("daily_cost"),
+            per_fleet_day("fn", "n", fleet_size).alias("daily_fn"),
+            per_fleet_day("fp", "n", fleet_size).alias("daily_fp"),
+            per_fleet_day(costs.of(), "n", fleet_size).alias("daily_cost"),
             F.zeroifnull(round_quotient("f1_top", "f1_bottom", 4)).alias("f1"),
         )
     )
@@ -182,8 +189,7 @@ def best_single_rules(
     one_per_feature_and_percentile = F.broadcast(
         percentiles(ranked, ["feature_no"], percents).withColumnRenamed("value", "threshold")
     )
-    # The 1e-9 keeps values that equal the threshold but for rounding on the alarm side.
-    alarm = "value >= threshold - 1e-9"
+    alarm = f"value >= threshold - {RULE_SLACK}"
     candidates = (
         join_groups(ranked, one_per_feature_and_percentile, ["feature_no"])
         .groupBy("feature_no", "percentile", "threshold")

@@ -1,5 +1,6 @@
 """Readings of a pump fleet: cleaning, features and failure alarms."""
 
+from plumbline.plans.sensors.early_warning import sensor_early_warning_job
 from plumbline.plans.sensors.failures import (
     score_readings,
     sensor_best_single_rule,
@@ -22,6 +23,7 @@ __all__ = [
     "sensor_best_single_rule",
     "sensor_clean_hourly",
     "sensor_cleaning_report",
+    "sensor_early_warning_job",
     "sensor_failure_job",
     "sensor_feature_importance",
     "sensor_profile_approx",

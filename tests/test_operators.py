@@ -100,9 +100,20 @@ def test_features_do_not_change_at_block_edges(spark):
     layout, frames = telemetry.Layout("key", "ts", "id", ["x"], "label"), telemetry.FeatureWindows(2, 4, (1, 5))
     rows = [(0, datetime(2023, 1, 1) + timedelta(minutes=step), float(step**2 % 17)) for step in range(40)]
     table = small_frame(spark, rows, "key int, ts timestamp_ntz, x double")
-    whole = telemetry.with_window_features(table, layout, frames).select("ts", F.array(frames.names(["x"])))
-    blocked = telemetry.reading_features(table, layout, frames, block=5)
-    assert_same_rows(rows_of(blocked, "ts", "features"), map(tuple, whole.collect()))
+    whole, blocked = (telemetry.reading_features(table, layout, frames, block) for block in (1000, 5))
+    assert_same_rows(rows_of(blocked, "ts", "features"), rows_of(whole, "ts", "features"))
+
+
+def test_a_machine_with_a_reading_from_1970_is_spread_over_tasks_and_keeps_its_features(spark):
+    layout, frames = telemetry.Layout("key", "ts", "id", ["x"], "label"), telemetry.FeatureWindows()
+    hours = [0, *range(464_592, 464_692)]
+    rows = [(1, datetime(1970, 1, 1) + timedelta(hours=hour), hour, float(hour), 0) for hour in hours]
+    table = small_frame(spark, rows, "key int, ts timestamp_ntz, id int, x double, label int")
+    hourly = telemetry.hourly_features(table, layout, frames).withColumn("task", F.spark_partition_id())
+    right = "x = position - 1 AND x_lag_24h = greatest(x - 24, 0) AND 2 * x_rmean_24h = x + greatest(x - 23, 0)"
+    per_task = hourly.groupBy("task").agg(F.count("*").alias("n"), F.expr(f"every({right}) AS ok"))
+    sizes, checks = zip(*rows_of(per_task, "n", "ok"))
+    assert sum(sizes) == 464_692 and max(sizes) < sum(sizes) / 2 and all(checks)
 
 
 RULES = cleaning.CleaningRules("label", ranges={"x": (0, 10)}, medians=["x"], modes=["kind"])
