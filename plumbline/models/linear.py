@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -19,18 +20,17 @@ from plumbline.functions.categories import map_values
 from plumbline.functions.columns import ColumnLike, constant_array
 from plumbline.models.classes import ClassCounts
 from plumbline.models.network import Network
+from plumbline.models.shards import as_array_column, as_matrix
 from plumbline.runtime import materialize, small_frame
 
 MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-12
-# Hidden units are nearly collinear, so the last digits of a head on them would cost most of the passes.
-HEAD_TOLERANCE = 1e-4
+# A direction with less variance than this, or than this share of the largest, counts as constant.
+SMALLEST_VARIANCE, SMALLEST_VARIANCE_SHARE = 1e-14, 1e-6
 # Each pass is a Spark job, so a small table is not worth many tasks.
-FEWEST_ROWS_PER_TASK = 5_000
+FEWEST_ROWS_PER_TASK = 20_000
 # The bias of a class without training rows; its probability underflows to 0.
 IMPOSSIBLE = -1e9
-# The typical second derivative of the logistic loss at a good fit.
-LOSS_CURVATURE = 0.025
 
 
 @dataclass(frozen=True)
@@ -64,52 +64,67 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.predict(values, positions)))
 
 
-def fit_logistic(train: DataFrame, c: float = 1.0, tolerance: float = TOLERANCE) -> LinearModel:
+def fit_logistic(train: DataFrame, c: float = 1.0, counts: ClassCounts | None = None) -> LinearModel:
     """Logistic regression of a 0 or 1 ``label`` on ``features``, with balanced class weights.
 
     Minimises half the squared coefficients plus ``c`` times the weighted sum of the losses. The
     intercept is not penalised and the features are not rescaled. Raises if a class is absent.
+    Passing the ``counts`` of the classes saves a pass over the rows.
+    """
+    counts = (counts or ClassCounts.of(train)).require_all()
+    (coefficients,), (intercept,), iterations = _fit_balanced(train, counts, "binomial", c)
+    return LinearModel(coefficients.tolist(), float(intercept), iterations, iterations < MAX_ITERATIONS)
+
+
+def fit_head(train: DataFrame) -> LinearModel:
+    """Like :func:`fit_logistic` for an array of hidden units.
+
+    These are nearly collinear, so they are decorrelated first, and the fit converges in a few dozen passes.
     """
     counts = ClassCounts.of(train).require_all()
-    model = _fit_balanced(train, counts, "binomial", c, tolerance)
-    iterations = model.summary.totalIterations
-    return LinearModel(model.coefficients.toArray().tolist(), model.intercept, iterations, iterations < MAX_ITERATIONS)
+    whitening, whitened = _whitened(train)
+    model = fit_logistic(whitened, counts=counts)
+    return replace(model, coefficients=(whitening @ model.coefficients).tolist())
 
 
-def fit_softmax(train: DataFrame, classes: Sequence[Any], c: float = 1.0, tolerance: float = TOLERANCE) -> Network:
-    """Like :func:`fit_logistic` for several classes, as a network of one layer.
+def fit_softmax(train: DataFrame, classes: Sequence[Any]) -> Network:
+    """Like :func:`fit_head` for several classes, as a network of one layer; raises unless it converges.
 
     A class without training rows is never predicted.
     """
     counts = ClassCounts.of(train, classes=classes)
     if len(counts.rows) < 2:
         raise ValueError("The training rows must hold at least two classes.")
-    model = _fit_balanced(train, counts, "multinomial", c, tolerance)
+    whitening, whitened = _whitened(train)
+    coefficients, intercepts, iterations = _fit_balanced(whitened, counts, "multinomial", 1.0)
+    if iterations >= MAX_ITERATIONS:
+        raise ValueError(f"The head did not converge in {MAX_ITERATIONS} iterations.")
     seen = [classes.index(name) for name in counts.rows]
-    weights, biases = np.zeros((model.numFeatures, len(classes))), np.full(len(classes), IMPOSSIBLE)
-    weights[:, seen], biases[seen] = model.coefficientMatrix.toArray().T, model.interceptVector.toArray()
+    weights, biases = np.zeros((len(whitening), len(classes))), np.full(len(classes), IMPOSSIBLE)
+    weights[:, seen], biases[seen] = whitening @ coefficients.T, intercepts
     return Network([(weights, biases)])
 
 
-def fit_ridge(train: DataFrame, penalty: float) -> LinearModel:
-    """Ridge regression of ``label`` on an array of ``features``, from one pass over the rows."""
-    estimator = LinearRegression(regParam=penalty, solver="normal")
-    model = estimator.fit(train.select("label", array_to_vector(F.col("features")).alias("features")))
-    return LinearModel(model.coefficients.toArray().tolist(), model.intercept)
+def fit_ridges(train: DataFrame, penalties: Sequence[float]) -> list[LinearModel]:
+    """Ridge regressions of ``label`` on an array of ``features``, for all penalties from one pass over the rows.
+
+    Each minimises the mean squared error plus the penalty times the squared standardised coefficients.
+    """
+    means, covariance = _moments(train.select(F.array_append("features", F.col("label"))))
+    gram, moment = covariance[:-1, :-1], covariance[:-1, -1]
+    variances = np.where(gram.diagonal() > SMALLEST_VARIANCE, gram.diagonal(), 1)
+    solutions = (np.linalg.solve(gram + penalty * np.diag(variances), moment) for penalty in penalties)
+    return [LinearModel(weights.tolist(), float(means[-1] - means[:-1] @ weights)) for weights in solutions]
 
 
-def _fit_balanced(
-    train: DataFrame, counts: ClassCounts, family: str, c: float, tolerance: float
-) -> LogisticRegressionModel:
+def _fit_balanced(train: DataFrame, counts: ClassCounts, family: str, c: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """The coefficients and intercepts by class, and the number of iterations taken."""
     is_array = isinstance(train.schema["features"].dataType, ArrayType)
     rows = train.select(
         map_values("label", {name: number for number, name in enumerate(counts.rows)}).alias("label"),
         counts.weight().alias("weight"),
         (array_to_vector(F.col("features")) if is_array else F.col("features")).alias("features"),
     )
-    rows = materialize(rows)
-    if family == "binomial":
-        rows = rows.union(_variance_ballast(rows.sparkSession, len(rows.first().features), c))
     # MLlib averages the losses, and the balanced weights add up to the number of rows.
     estimator = LogisticRegression(
         family=family,
@@ -117,21 +132,35 @@ def _fit_balanced(
         regParam=1 / (c * counts.total),
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=tolerance,
+        tol=TOLERANCE,
     )
-    return estimator.fit(rows.coalesce(max(2, counts.total // FEWEST_ROWS_PER_TASK)))
+    model = estimator.fit(materialize(rows).coalesce(1 + counts.total // FEWEST_ROWS_PER_TASK))
+    return model.coefficientMatrix.toArray(), model.interceptVector.toArray(), model.summary.totalIterations
 
 
-def _variance_ballast(spark: SparkSession, width: int, c: float) -> DataFrame:
-    """Two rows that put a floor under every feature's variance, yet weigh too little to move the fit.
+def _whitened(train: DataFrame) -> tuple[np.ndarray, DataFrame]:
+    """A matrix that decorrelates the features and drops constant directions, and the rows multiplied by it."""
+    variances, axes = np.linalg.eigh(_moments(train.select("features"))[1])
+    varying = variances > max(SMALLEST_VARIANCE, SMALLEST_VARIANCE_SHARE * variances[-1])
+    whitening = axes * varying / np.sqrt(np.where(varying, variances, 1))
 
-    MLlib's solver always works on features divided by their deviation, even when the penalty is
-    not standardised. For rare terms or nearly idle units that blows the penalty up, and the fit
-    takes hundreds of passes. With the penalty counted into the variances it reaches the same
-    optimum in a few dozen. Only the binomial loss stays finite on rows this far out.
-    """
-    far = 1e12
-    weight = 1 / (c * LOSS_CURVATURE) / (2 * far**2)
-    ballast = [(0, weight, [side] * width) for side in (far, -far)]
-    arrays = small_frame(spark, ballast, "label int, weight double, features array<double>").coalesce(1)
-    return arrays.withColumn("features", array_to_vector(F.col("features")))
+    @F.arrow_udf("array<double>")
+    def whiten(features: pa.Array) -> pa.Array:
+        return as_array_column(as_matrix(features) @ whitening)
+
+    return whitening, train.select("label", whiten("features").alias("features"))
+
+
+def _moments(arrays: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The means and the covariance matrix of a table's one array column. Only summed products are collected."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with_ones = (np.column_stack([as_matrix(batch[0]), np.ones(len(batch))]) for batch in batches)
+        sums = np.ravel(sum(rows.T @ rows for rows in with_ones)).astype(float)
+        yield pa.record_batch({"cell": np.arange(len(sums)), "total": sums})
+
+    cells = arrays.toDF("values").mapInArrow(products, "cell long, total double").groupBy("cell").sum("total")
+    totals = cells.toArrow().sort_by("cell")[1].to_numpy()
+    averages = totals.reshape(math.isqrt(len(totals)), -1) / totals[-1]
+    means = averages[-1, :-1]
+    return means, averages[:-1, :-1] - np.outer(means, means)

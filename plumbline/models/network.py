@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +21,29 @@ Layer = tuple[np.ndarray, np.ndarray]
 # Networks are sent to every task, so a table of them must not be larger than this (160 MB).
 MOST_WEIGHTS = 20_000_000
 
+RELU, SIGMOID = "relu", "sigmoid"
+ACTIVATIONS = {RELU: lambda sums: np.maximum(sums, 0), SIGMOID: lambda sums: (1 + np.tanh(sums / 2)) / 2}
+# The derivative of each activation, in terms of its output.
+SLOPES = {RELU: lambda outputs: outputs > 0, SIGMOID: lambda outputs: outputs * (1 - outputs)}
+
 
 @dataclass(frozen=True, eq=False)
 class Network:
-    """Layers of ``(weights, biases)`` with ReLU between them and a softmax on top.
+    """Layers of ``(weights, biases)`` with one of the ``activations`` between each two, and a softmax on top.
 
     A weight matrix has one row per input and one column per unit.
     """
 
     layers: Sequence[Layer]
+    activations: Sequence[str] = ()
 
     @classmethod
     def untrained(cls, sizes: Sequence[int], seed: int) -> Network:
-        """Random weights for the given input and layer sizes (He et al., 2015)."""
+        """A sigmoid network with random weights, and biases that centre what each layer hands on."""
         random = np.random.default_rng(seed)
-        return cls([(random.normal(0, (2 / m) ** 0.5, (m, n)), np.zeros(n)) for m, n in pairwise(sizes)])
+        first, *later = (random.normal(0, (2 / m) ** 0.5, (m, n)) for m, n in pairwise(sizes))
+        layers = [(first, np.zeros(sizes[1])), *((2 * weights, -weights.sum(axis=0)) for weights in later)]
+        return cls(layers, [SIGMOID] * len(later))
 
     @property
     def sizes(self) -> list[int]:
@@ -45,8 +53,8 @@ class Network:
     def to_frame(self, spark: SparkSession, name: str) -> DataFrame:
         """One row per unit, in the layout that :func:`read_networks` reads."""
         units = [
-            (name, layer_no, unit_no, float(bias), weights[:, unit_no].tolist())
-            for layer_no, (weights, biases) in enumerate(self.layers, 1)
+            (name, layer_no, unit_no, float(bias), weights[:, unit_no].tolist(), activation)
+            for layer_no, ((weights, biases), activation) in enumerate(zip_longest(self.layers, self.activations), 1)
             for unit_no, bias in enumerate(biases)
         ]
         return small_frame(spark, units, NETWORK_WEIGHTS.ddl)
@@ -54,38 +62,39 @@ class Network:
     def standardising(self, means: np.ndarray, deviations: np.ndarray) -> Network:
         """For a network trained on standardised inputs: the one that does the same from plain inputs."""
         (weights, biases), *others = self.layers
-        return Network([(weights / deviations[:, None], biases - (means / deviations) @ weights), *others])
+        first = weights / deviations[:, None], biases - (means / deviations) @ weights
+        return Network([first, *others], self.activations)
 
     def hidden(self, inputs: ColumnLike, divisor: float = 1.0) -> Column:
         """The last hidden layer for an array column divided by ``divisor``; null for null."""
-        return _array_function(lambda rows: self._last_hidden(rows / divisor), self.sizes[0], inputs)
+        return _array_function(lambda rows: self._values(rows / divisor)[-2], self.sizes[0], inputs)
+
+    def scores(self, inputs: ColumnLike, divisor: float = 1.0) -> Column:
+        """The output layer before the softmax, for an array column divided by ``divisor``; null for null."""
+        return _array_function(lambda rows: self._values(rows / divisor)[-1], self.sizes[0], inputs)
 
     def probabilities(self, inputs: ColumnLike, divisor: float = 1.0) -> Column:
         """The class probabilities for an array column divided by ``divisor``; null for null."""
-
-        def predict(rows: np.ndarray) -> np.ndarray:
-            return softmax(_apply(self.layers[-1], self._last_hidden(rows / divisor)))
-
-        return _array_function(predict, self.sizes[0], inputs)
+        return _array_function(lambda rows: softmax(self._values(rows / divisor)[-1]), self.sizes[0], inputs)
 
     def saliency(self, inputs: ColumnLike, divisor: float = 1.0) -> Column:
         """How much each input speaks for the predicted class: its value times the gradient of that score."""
 
         def explain(rows: np.ndarray) -> np.ndarray:
-            values = [rows / divisor]
-            for layer in self.layers[:-1]:
-                values.append(np.maximum(_apply(layer, values[-1]), 0))
-            slopes = self.layers[-1][0].T[_apply(self.layers[-1], values[-1]).argmax(axis=1)]
-            for (weights, _), outputs in zip(self.layers[-2::-1], values[:0:-1]):
-                slopes = (slopes * (outputs > 0)) @ weights.T
+            *values, scores = self._values(rows / divisor)
+            slopes = self.layers[-1][0].T[scores.argmax(axis=1)]
+            for (weights, _), activation, outputs in reversed(list(zip(self.layers, self.activations, values[1:]))):
+                slopes = (slopes * SLOPES[activation](outputs)) @ weights.T
             return slopes * values[0]
 
         return _array_function(explain, self.sizes[0], inputs)
 
-    def _last_hidden(self, rows: np.ndarray) -> np.ndarray:
-        for layer in self.layers[:-1]:
-            rows = np.maximum(_apply(layer, rows), 0)
-        return rows
+    def _values(self, rows: np.ndarray) -> list[np.ndarray]:
+        """The inputs, every hidden layer and the scores."""
+        values = [rows]
+        for layer, activation in zip(self.layers[:-1], self.activations, strict=True):
+            values.append(ACTIVATIONS[activation](_apply(layer, values[-1])))
+        return [*values, _apply(self.layers[-1], values[-1])]
 
 
 def read_networks(units: DataFrame) -> dict[str, Network]:
@@ -105,6 +114,7 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 def _assemble(name: str, rows: list[Row]) -> Network:
     layers: list[Layer] = []
+    activations = []
     for layer_no, grouped in groupby(rows, lambda unit: unit.layer_no):
         units = list(grouped)
         inputs = len(layers[-1][1]) if layers else len(units[0].weights)
@@ -113,7 +123,8 @@ def _assemble(name: str, rows: list[Row]) -> Network:
         if any(len(unit.weights) != inputs for unit in units):
             raise ValueError(f"Network {name}: every unit of layer {layer_no} needs {inputs} weights.")
         layers.append((np.array([unit.weights for unit in units]).T, np.array([unit.bias for unit in units])))
-    return Network(layers)
+        activations.append(units[0].activation or RELU)
+    return Network(layers, activations[:-1])
 
 
 def _apply(layer: Layer, rows: np.ndarray) -> np.ndarray:

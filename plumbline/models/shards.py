@@ -1,4 +1,4 @@
-"""Laying rows out for iterative fits, and adding up what the tasks computed from them."""
+"""Laying rows out for iterative fits, and moving arrays between Arrow and NumPy."""
 
 from __future__ import annotations
 
@@ -10,19 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VALUES_PER_SHARD = 8_000_000
-# A small table is still split, as long as every shard keeps enough rows to learn from.
-USUAL_SHARDS = 8
-FEWEST_ROWS_PER_SHARD = 64
-# The most partial results that are ever added up in one place.
-FAN_IN = 16
-
-PART_SCHEMA = "part int, numbers binary"
+VALUES_PER_SHARD = 1_000_000
 
 
 def shard_count(rows: int, width: int) -> int:
     """How many shards hold ``rows`` of ``width`` values. It does not depend on the cluster."""
-    return max(1, min(USUAL_SHARDS, rows // FEWEST_ROWS_PER_SHARD), math.ceil(rows * width / VALUES_PER_SHARD))
+    return max(1, math.ceil(rows * width / VALUES_PER_SHARD))
 
 
 def sharded(df: DataFrame, ids: Sequence[str], shards: int) -> DataFrame:
@@ -30,24 +23,6 @@ def sharded(df: DataFrame, ids: Sequence[str], shards: int) -> DataFrame:
     return df.repartitionById(shards, F.pmod(F.xxhash64(*ids), shards).cast("int")).sortWithinPartitions(*ids)
 
 
-def as_part(part: int, numbers: np.ndarray) -> pa.RecordBatch:
-    """One task's partial result as a row of :data:`PART_SCHEMA`."""
-    packed = np.asarray(numbers, np.float64).tobytes()
-    return pa.record_batch({"part": pa.array([part], pa.int32()), "numbers": [packed]})
-
-
-def sum_parts(parts: DataFrame, count: int) -> np.ndarray:
-    """Add up the partial results numbered 0 to ``count - 1`` in a tree of Spark tasks."""
-
-    def add(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_part(group["part"][0].as_py() // FAN_IN, _total(group))])
-
-    while count > FAN_IN:
-        parts = parts.groupBy(F.expr(f"part div {FAN_IN}")).applyInArrow(add, PART_SCHEMA)
-        count = math.ceil(count / FAN_IN)
-    return _total(parts.toArrow())
-
-
 def as_matrix(rows: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """The non-null rows of a column of equally long arrays."""
     if isinstance(rows, pa.ChunkedArray):
@@ -62,8 +37,3 @@ def as_array_column(matrix: np.ndarray, present: pa.BooleanArray | None = None)
     mask = np.ones(len(matrix), bool) if present is None else present.to_numpy(zero_copy_only=False)
     offsets = np.append(0, np.cumsum(mask) * matrix.shape[1]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~mask))
-
-
-def _total(parts: pa.Table) -> np.ndarray:
-    # A fixed order of addition keeps the last digits the same from run to run.
-    return sum(np.frombuffer(numbers.as_buffer()) for numbers in parts.sort_by("part")["numbers"])

@@ -1,221 +1,117 @@
-"""Data-parallel training of a dense network by local SGD (Zinkevich et al., 2010; Stich, 2019).
+"""Training a dense network with MLlib's multilayer perceptron.
 
-The rows are dealt into cached shards of bounded size. Every task runs mini-batch descent on its
-own shard for a few epochs, and the shards' weights are then averaged. Only weights and summed
-losses leave the executors, and a lost shard is rebuilt with the same rows in the same order.
+Every step uses the gradient summed over all training rows, so the number of partitions changes
+nothing but the order in which that sum is rounded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise, zip_longest
-from typing import NamedTuple
+from itertools import groupby, pairwise
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.models.network import Layer, Network, softmax
-from plumbline.models.shards import PART_SCHEMA, as_matrix, as_part, shard_count, sum_parts
-from plumbline.runtime import cached, small_frame
+from plumbline.functions.arrays import argmax
+from plumbline.models.network import SIGMOID, Network
+from plumbline.models.shards import shard_count
+from plumbline.operators.ordering import with_position
+from plumbline.runtime import materialize
 
-HISTORY_SCHEMA = (
-    "epoch int, n_train bigint, n_validation bigint, train_loss double, validation_loss double,"
-    " train_accuracy double, validation_accuracy double"
-)
-_SHARD_SCHEMA = "shard int, is_train boolean, features binary, labels binary, weights binary"
+SEED = 42
+BLOCK_SIZES = range(128, 15, -1)
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How to train.
-
-    The shards are averaged, and the losses recorded, every ``epochs_per_average`` epochs. With
-    ``anneal`` the learning rate falls linearly towards 0. ``layer_rates`` multiplies it per
-    layer, where 0 freezes the layer. ``focal_gamma`` turns the cross-entropy into the focal loss
-    (Lin et al., 2017). ``augment`` varies each mini-batch of inputs at random. With
-    ``stop_on_plateau`` training ends, with the best weights so far, once the training loss no
-    longer falls; the remaining epochs then repeat the last losses.
+    """At most ``epochs`` steps, with the weights noted every ``report_every`` of them.
+
+    The steps are those of L-BFGS, or with a ``step_size`` of plain gradient descent. The perceptron has no
+    weight penalty, so noisy labels need the latter: it learns the broad pattern long before the noise.
     """
 
     epochs: int
-    epochs_per_average: int
-    learning_rate: float
-    batch_size: int = 64
-    momentum: float = 0.9
-    weight_decay: float = 0.0
-    anneal: bool = False
-    focal_gamma: float = 0.0
-    layer_rates: Sequence[float] | None = None
-    augment: Callable[[np.ndarray, np.random.Generator], np.ndarray] | None = None
-    stop_on_plateau: bool = False
-    seed: int = 42
+    report_every: int
+    step_size: float | None = None
+    tolerance: float = 1e-6
 
 
 @dataclass(frozen=True)
 class TrainedNetwork:
-    """The final network, and its cross-entropy and accuracy after each averaging."""
-
-    network: Network
-    history: DataFrame
-
-
-def train_network(
-    rows: DataFrame, ids: Sequence[str], start: Network, schedule: Schedule, divisor: float = 1.0
-) -> TrainedNetwork:
+    """The network as it was at each reported epoch, and the rows to measure it on."""
+
+    by_epoch: Mapping[int, Network]
+    rows: DataFrame
+
+    @property
+    def network(self) -> Network:
+        """The final network."""
+        return self.by_epoch[max(self.by_epoch)]
+
+    @property
+    def history(self) -> DataFrame:
+        """Size, cross-entropy and accuracy of both splits per reported epoch; after convergence they repeat."""
+        epochs = {net: list(own) for net, own in groupby(self.by_epoch, self.by_epoch.get)}
+        stages = (F.struct(F.lit(own), net.probabilities("features")) for net, own in epochs.items())
+        scored = self.rows.select("split", "label", F.inline(F.array(*stages)).alias("epochs", "p"))
+        measures = {"loss": -F.log(F.get("p", "label") + 1e-9), "accuracy": (argmax("p") == F.col("label")).cast("int")}
+        splits = {name: F.col("split") == name for name in ("train", "validation")}
+        totals = scored.groupBy("epochs").agg(
+            *(F.count_if(rows).alias(f"n_{split}") for split, rows in splits.items()),
+            *(
+                F.avg(F.when(rows, value)).alias(f"{split}_{name}")
+                for name, value in measures.items()
+                for split, rows in splits.items()
+            ),
+        )
+        return totals.select(F.explode("epochs").alias("epoch"), *totals.columns[1:]).orderBy("epoch")
+
+
+def train_network(rows: DataFrame, ids: Sequence[str], start: Network, schedule: Schedule) -> TrainedNetwork:
     """Train ``start`` on the rows whose ``split`` is 'train', and watch those under 'validation'.
 
-    Rows have unique ``ids``, an array of ``features`` that is divided by ``divisor``, a ``label``
-    that numbers the class from 0, and optionally a ``weight``.
+    Rows have unique ``ids``, an array of ``features`` and a ``label`` that numbers the class from 0.
     """
-    packed, count = _shards(rows, ids, start.sizes[0], divisor)
-    parameters = trial = np.concatenate([part.ravel() for layer in start.layers for part in layer])
-    stops = [*range(0, schedule.epochs, schedule.epochs_per_average), schedule.epochs]
-    history: list[_Measures] = []
-    with cached(packed) as shards:
-        # A visit measures the weights it is given before it trains, so the last one only measures.
-        for epoch, until in pairwise([*stops, schedule.epochs]):
-            visit = partial(_visit, trial, start.sizes, schedule, range(epoch, until))
-            totals, update = np.split(sum_parts(shards.mapInArrow(visit, PART_SCHEMA), count), [6])
-            measures = _Measures.of(totals)
-            if not np.isfinite(measures.train_loss):
-                raise ValueError("Training diverged: scale the features or lower the learning rate.")
-            if schedule.stop_on_plateau and history and measures.train_loss >= history[-1].train_loss:
-                break
-            if epoch:
-                history.append(measures)
-            parameters, trial = trial, trial + update / measures.n_train
-    recorded = [(epoch, *measures) for epoch, measures in zip_longest(stops[1:], history, fillvalue=history[-1])]
-    network = Network(_layers(parameters, start.sizes))
-    return TrainedNetwork(network, small_frame(rows.sparkSession, recorded, HISTORY_SCHEMA))
-
-
-class _Measures(NamedTuple):
-    n_train: int
-    n_validation: int
-    train_loss: float
-    validation_loss: float | None
-    train_accuracy: float
-    validation_accuracy: float | None
-
-    @classmethod
-    def of(cls, totals: np.ndarray) -> _Measures:
-        counts, losses, hits = totals.reshape(2, 3).T.tolist()
-        means = (total / count if count else None for sums in (losses, hits) for total, count in zip(sums, counts))
-        return cls(*map(int, counts), *means)
-
-
-def _shards(rows: DataFrame, ids: Sequence[str], width: int, divisor: float) -> tuple[DataFrame, int]:
-    """One row per shard, the training shards numbered first, and how many there are."""
-    weight = "weight" if "weight" in rows.columns else "1D AS weight"
-    used = rows.where("split IN ('train', 'validation')").selectExpr(
-        *ids, "split = 'train' AS is_train", "features", "label", weight
-    )
-    counts = dict(used.groupBy("is_train").count().collect())
-    if not counts.get(True):
+    if set(start.activations) - {SIGMOID}:
+        raise ValueError("Only sigmoid layers can be trained.")
+    blocks, block_size = _in_blocks(rows.where("split = 'train'").select(*ids, "label", "features"), ids, start.sizes)
+    estimator = MultilayerPerceptronClassifier(layers=start.sizes, blockSize=block_size, tol=schedule.tolerance)
+    if schedule.step_size:
+        estimator.setSolver("gd").setStepSize(schedule.step_size)
+    network, by_epoch, converged = start, {}, False
+    for done, epoch in pairwise([*range(0, schedule.epochs, schedule.report_every), schedule.epochs]):
+        if not converged:
+            weights = np.concatenate([part.ravel() for layer in network.layers for part in layer])
+            model = estimator.setMaxIter(epoch - done).setInitialWeights(Vectors.dense(weights)).fit(blocks)
+            network = _unflattened(model.weights.toArray(), start)
+            converged = model.summary().totalIterations < epoch - done
+        by_epoch[epoch] = network
+    return TrainedNetwork(by_epoch, rows.where("split IN ('train', 'validation')"))
+
+
+def _in_blocks(train: DataFrame, ids: Sequence[str], sizes: Sequence[int]) -> tuple[DataFrame, int]:
+    """The rows in partitions that hold whole blocks, and the size of a block.
+
+    MLlib averages over blocks of rows, so the rows of a short block at the end of a partition would count
+    for more. Dealing out whole blocks leaves one short block at most, and the size makes that one nearly full.
+    """
+    numbered = with_position(train, [], ids)
+    count = numbered.count()
+    if not count:
         raise ValueError("There are no training rows.")
-    n_train, n_watched = (shard_count(counts.get(is_train, 0), width) for is_train in (True, False))
-    draw = F.xxhash64(*ids)
-    shard = F.when(F.col("is_train"), F.pmod(draw, n_train)).otherwise(n_train + F.pmod(draw, n_watched))
-    dealt = used.withColumn("shard", shard.cast("int")).repartitionById(max(n_train, n_watched), "shard")
-    packed = dealt.groupBy("shard").applyInArrow(lambda group: _pack(group, ids, divisor), _SHARD_SCHEMA)
-    return packed, n_train + n_watched
-
-
-def _pack(group: pa.Table, ids: Sequence[str], divisor: float) -> pa.Table:
-    rows = group.sort_by([(name, "ascending") for name in ids])
-    return pa.table(
-        {
-            "shard": rows["shard"][:1],
-            "is_train": rows["is_train"][:1],
-            "features": [(as_matrix(rows["features"], np.float32) / divisor).tobytes()],
-            "labels": [rows["label"].to_numpy().astype(np.int32).tobytes()],
-            "weights": [rows["weight"].to_numpy().astype(np.float32).tobytes()],
-        }
-    )
-
-
-def _visit(
-    parameters: np.ndarray, sizes: Sequence[int], schedule: Schedule, epochs: range, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Per shard: rows, loss and hits as train or validation totals, then its rows times its update."""
-    start = parameters.astype(np.float32)
-    for shard in (shard for batch in batches for shard in batch.to_pylist()):
-        labels, weights = np.frombuffer(shard["labels"], np.int32), np.frombuffer(shard["weights"], np.float32)
-        features = np.frombuffer(shard["features"], np.float32).reshape(len(labels), -1)
-        measures = np.zeros((2, 3))
-        measures[0 if shard["is_train"] else 1] = _measure(_layers(start, sizes), features, labels)
-        end = start
-        if shard["is_train"]:
-            random = np.random.default_rng([schedule.seed, shard["shard"], epochs.start])
-            end = _descend(start, sizes, schedule, epochs, random, features, labels, weights)
-        yield as_part(shard["shard"], np.append(measures, len(labels) * (end - start)))
-
-
-def _measure(layers: Sequence[Layer], features: np.ndarray, labels: np.ndarray, block: int = 8192) -> tuple:
-    chances = np.concatenate([_forward(layers, features[at : at + block])[-1] for at in range(0, len(labels), block)])
-    loss = -np.log(chances[np.arange(len(labels)), labels].astype(np.float64) + 1e-9).sum()
-    return len(labels), loss, np.count_nonzero(chances.argmax(axis=1) == labels)
-
-
-def _descend(
-    start: np.ndarray,
-    sizes: Sequence[int],
-    schedule: Schedule,
-    epochs: range,
-    random: np.random.Generator,
-    features: np.ndarray,
-    labels: np.ndarray,
-    weights: np.ndarray,
-) -> np.ndarray:
-    parameters, velocity, gradient = start.copy(), np.zeros_like(start), np.zeros_like(start)
-    layers, slopes = _layers(parameters, sizes), _layers(gradient, sizes)
-    layer_rates = np.array(schedule.layer_rates or [1] * len(layers), np.float32)
-    rates = np.repeat(layer_rates, [(m + 1) * n for m, n in pairwise(sizes)]) * schedule.learning_rate
-    for epoch in epochs:
-        step = rates * (1 - epoch / schedule.epochs) if schedule.anneal else rates
-        for batch in np.array_split(random.permutation(len(labels)), -(-len(labels) // schedule.batch_size)):
-            inputs = schedule.augment(features[batch], random) if schedule.augment else features[batch]
-            _backpropagate(layers, slopes, inputs, labels[batch], weights[batch], schedule.focal_gamma)
-            velocity *= schedule.momentum
-            velocity += gradient + schedule.weight_decay * parameters
-            parameters -= step * velocity
-    return parameters
-
-
-def _backpropagate(
-    layers: Sequence[Layer], slopes: Sequence[
-        Layer
-    ], inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, gamma: float
-) -> None:
-    """Write the gradient of the batch's mean weighted loss into ``slopes``."""
-    *values, error = _forward(layers, inputs)
-    truth = (np.arange(len(labels)), labels)
-    if gamma:
-        chance = np.clip(error[truth], 1e-7, 1 - 1e-7)
-        weights = weights * (1 - chance) ** (gamma - 1) * (1 - chance - gamma * chance * np.log(chance))
-    error[truth] -= 1
-    error *= weights[:, None] / len(labels)
-    for depth in reversed(range(len(layers))):
-        np.matmul(values[depth].T, error, out=slopes[depth][0])
-        error.sum(axis=0, out=slopes[depth][1])
-        if depth:
-            error = (error @ layers[depth][0].T) * (values[depth] > 0)
-
-
-def _forward(layers: Sequence[Layer], inputs: np.ndarray) -> list[np.ndarray]:
-    """The inputs, every hidden layer and the class probabilities."""
-    values = [inputs]
-    for weights, biases in layers[:-1]:
-        values.append(np.maximum(values[-1] @ weights + biases, 0))
-    return [*values, softmax(values[-1] @ layers[-1][0] + layers[-1][1])]
-
-
-def _layers(parameters: np.ndarray, sizes: Sequence[int]) -> list[Layer]:
-    """The layers as views into one flat vector."""
-    ends = np.cumsum([(m + 1) * n for m, n in pairwise(sizes)])
-    blocks = [block.reshape(-1, n) for block, n in zip(np.split(parameters, ends[:-1]), sizes[1:])]
-    return [(block[:-1], block[-1]) for block in blocks]
+    size = min(BLOCK_SIZES, key=lambda size: -count % size / size)
+    shards = shard_count(count, sum(sizes))
+    dealt = numbered.repartitionById(shards, F.expr(f"int((position - 1) div {size} % {shards})"))
+    vectors = dealt.sortWithinPartitions("position").select("label", array_to_vector(dealt.features).alias("features"))
+    return materialize(vectors), size
+
+
+def _unflattened(weights: np.ndarray, like: Network) -> Network:
+    ends = np.cumsum([(inputs + 1) * units for inputs, units in pairwise(like.sizes)])
+    blocks = [block.reshape(-1, units) for block, units in zip(np.split(weights, ends[:-1]), like.sizes[1:])]
+    return Network([(block[:-1], block[-1]) for block in blocks], like.activations)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.arrays import is_valid_image
+from plumbline.models.shards import as_array_column, as_matrix
 
 BRIGHTEST = 255
+IMAGES_PER_STEP = 256
 
 
 def image_checks(images: DataFrame, row_id: str, size: int) -> DataFrame:
@@ -20,3 +26,36 @@ def image_checks(images: DataFrame, row_id: str, size: int) -> DataFrame:
         .otherwise("out_of_range")
     )
     return images.groupBy(verdict.alias("verdict")).agg(F.count_distinct(row_id).alias("n_images"))
+
+
+def upright(pixels: str, side: int) -> Column:
+    """Square images scaled to 0..1, with their ink centred and its slant taken out.
+
+    A dense network has no notion of position, so this spares it learning each shape in every place.
+    """
+
+    @F.arrow_udf("array<double>")
+    def straighten(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            for start in range(0, len(rows), IMAGES_PER_STEP):
+                images = as_matrix(rows[start : start + IMAGES_PER_STEP]) / BRIGHTEST
+                yield as_array_column(_straightened(images, side))
+
+    return straighten(pixels)
+
+
+def _straightened(images: np.ndarray, side: int) -> np.ndarray:
+    down, right = np.indices((side, side)).reshape(2, -1) - (side - 1) / 2
+    ink = images / np.maximum(images.sum(axis=1, keepdims=True), 1e-12)
+
+    def mean(values: np.ndarray) -> np.ndarray:
+        return (ink * values).sum(axis=1, keepdims=True)
+
+    below = down - mean(down)
+    slant = mean(below * right) / np.maximum(mean(below**2), 1)
+    # Where each pixel is read from in the image with a blank border, between its four neighbours.
+    y, x = (np.clip(at + (side + 1) / 2, 0, side + 1) for at in (down + mean(down), right + mean(right) + slant * down))
+    padded, rows = np.pad(images.reshape(-1, side, side), ((0, 0), (1, 2), (1, 2))), np.arange(len(images))[:, None]
+    top, left = y.astype(int), x.astype(int)
+    corners = ((top + dy, left + dx) for dy in (0, 1) for dx in (0, 1))
+    return sum(padded[rows, row, column] * (1 - abs(y - row)) * (1 - abs(x - column)) for row, column in corners)

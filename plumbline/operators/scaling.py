@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import ColumnLike, as_column, quoted
+from plumbline.functions.columns import ColumnLike, as_column, constant_array, quoted
 from plumbline.functions.windows import whole
 from plumbline.operators.features import feature_array
 from plumbline.runtime import small_frame
@@ -63,6 +63,12 @@ def element_statistics(train: DataFrame, values: ColumnLike, size: int) -> tuple
     return means, deviations
 
 
+def standardised_elements(values: ColumnLike, means: Sequence[float], deviations: Sequence[float]) -> Column:
+    """An array column scaled by its :func:`element_statistics`."""
+    centres, spreads = constant_array(means, "double"), constant_array(deviations, "double")
+    return F.transform(values, lambda value, at: (value - F.get(centres, at)) / F.get(spreads, at))
+
+
 def min_max_bounds(value: ColumnLike, is_train: ColumnLike, series: WindowSpec) -> Column:
     """The ``low`` end and ``span`` of a series' training values; the span of equal values is 1."""
     fitted = F.when(as_column(is_train), as_column(value).cast("double"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.models.classes import ClassCounts
 from plumbline.models.network import Network
-from plumbline.models.training import Schedule, TrainedNetwork, train_network
+from plumbline.models.training import SEED, Schedule, TrainedNetwork, train_network
 from plumbline.models.trees import BOOSTING_STAGES, TreeEnsemble, fit_boosted_trees
 from plumbline.operators import decisions
 from plumbline.operators.evaluation import (
@@ -20,6 +20,7 @@ from plumbline.operators.evaluation import (
 )
 from plumbline.operators.features import feature_array, numeric_columns
 from plumbline.operators.groups import stack_tables
+from plumbline.operators.scaling import element_statistics, standardised_elements
 from plumbline.operators.splits import ordered_split
 from plumbline.plans.chats.contacts import (
     LABEL,
@@ -34,7 +35,7 @@ from plumbline.sources.outputs import Outputs
 
 NOT_FEATURES = ("span_days", LABEL)
 SEQUENCE_LAYER_SIZES = (SEQUENCE_LENGTH * 5, 32, 2)
-SEQUENCE_SCHEDULE = Schedule(epochs=60, epochs_per_average=10, learning_rate=0.05, weight_decay=0.02, anneal=True)
+SEQUENCE_SCHEDULE = Schedule(epochs=60, report_every=10, step_size=0.5)
 
 
 def churn_boosted_model(
@@ -45,8 +46,7 @@ def churn_boosted_model(
     Side reports: ``feature_importance`` and ``test_metrics``.
     """
     scored, trees = _score_by_trees(read_contacts(spark, source), stages)
-    if output:
-        Outputs(spark, output).write(feature_importance=trees.importances(spark), test_metrics=_test_metrics(scored))
+    Outputs(spark, output).write(feature_importance=trees.importances(spark), test_metrics=_test_metrics(scored))
     return _predictions(scored)
 
 
@@ -56,12 +56,18 @@ def churn_sequence_model(spark: SparkSession, source: str, output: str | None =
     Side reports: ``loss_history`` and ``test_metrics``.
     """
     scored, trained = _score_by_sequence(materialize(read_contacts(spark, source)))
-    if output:
-        Outputs(spark, output).write(loss_history=trained.history, test_metrics=_test_metrics(scored))
+    Outputs(spark, output).write(loss_history=trained.history, test_metrics=_test_metrics(scored))
     return _predictions(scored)
 
 
-def churn_outreach_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def churn_outreach_job(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    miss_cost: int = decisions.CHURN_COSTS.miss,
+    false_alarm_cost: int = decisions.CHURN_COSTS.false_alarm,
+) -> DataFrame:
     """From raw support logs to every customer's churn risk, tier and contact flag.
 
     The model with the higher test AUC sets the cheapest threshold. The probabilities are always
@@ -81,11 +87,11 @@ def churn_outreach_job(spark: SparkSession, source: str, output: str | None = No
     customers, _ = side_by_side(spark, lambda: materialize(boosted), lambda: trees.save(outputs, "boosted_trees"))
     both = stack_tables("model", {"boosted": customers, "sequence": sequence})
     tested = outputs.keep("test_scores", both.where("split = 'test'"))
-    points = operating_points(tested, ["model"])
+    points, costs = operating_points(tested, ["model"]), decisions.Costs(miss_cost, false_alarm_cost)
     written = outputs.write(
         test_metrics=ranking_metrics(points, ["model"]),
         curves=curves(points, ["model"]),
-        cost_curve=decisions.cost_curve(tested, ["model"], decisions.CHURN_COSTS, decisions.FINE_GRID),
+        cost_curve=decisions.cost_curve(tested, ["model"], costs, decisions.FINE_GRID),
         feature_importance=trees.importances(spark),
         loss_history=trained.history,
     )
@@ -138,11 +144,12 @@ def _score_by_trees(contacts: DataFrame, stages: int = BOOSTING_STAGES) -> tuple
 
 def _score_by_sequence(contacts: DataFrame) -> tuple[DataFrame, TrainedNetwork]:
     sequences, _ = contact_sequences(contacts)
-    # Centred on 0, and clipped so that one absurd logged value cannot derail the descent.
-    features = "transform(flatten(contacts), x -> 2 * least(greatest(x, 0), 1) - 1) AS features"
-    customers = _split(sequences.selectExpr("customer_id", "label", features))
-    ClassCounts.of(customers.where("split = 'train'")).require_all()
-    start = Network.untrained(SEQUENCE_LAYER_SIZES, SEQUENCE_SCHEDULE.seed)
+    customers = _split(sequences.selectExpr("customer_id", "label", "flatten(contacts) AS features"))
+    train = customers.where("split = 'train'")
+    ClassCounts.of(train).require_all()
+    statistics = element_statistics(train, "features", SEQUENCE_LAYER_SIZES[0])
+    customers = customers.withColumn("features", standardised_elements("features", *statistics))
+    start = Network.untrained(SEQUENCE_LAYER_SIZES, SEED)
     trained = train_network(customers, ["customer_id"], start, SEQUENCE_SCHEDULE)
     return customers.withColumn("score", trained.network.probabilities("features")[1]).drop("features"), trained
 

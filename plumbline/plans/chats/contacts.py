@@ -43,8 +43,7 @@ def chat_repair_timestamps(spark: SparkSession, source: str, output: str | None
 
     Side report: ``unparsed_times``.
     """
-    if output:
-        Outputs(spark, output).write(unparsed_times=chat_unparsed_times(spark, source))
+    Outputs(spark, output).write(unparsed_times=chat_unparsed_times(spark, source))
     repaired = _timed_log(spark, source).where("ts IS NOT NULL")
     return repaired.select("log_id", "customer_id", "session_id", "ts", "date_form")
 
@@ -59,10 +58,9 @@ def chat_preview_rows(spark: SparkSession, source: str, output: str | None = Non
 
     Side report: ``sampled_times``, eight raw time texts that are the same on every run.
     """
-    if output:
-        typed = read_table(spark, source, CHAT_LOGS).select("log_id", "ts_text")
-        Outputs(spark, output).write(sampled_times=repeatable_sample(typed, "log_id", 8))
-    repaired = materialize(chat_repair_timestamps(spark, source).select("log_id", "customer_id", "ts"))
+    typed = read_table(spark, source, CHAT_LOGS).select("log_id", "ts_text")
+    Outputs(spark, output).write(sampled_times=repeatable_sample(typed, "log_id", 8))
+    repaired = materialize(_timed_log(spark, source).where("ts IS NOT NULL").select("log_id", "customer_id", "ts"))
     return head_and_tail(repaired, LOG_ORDER, count)
 
 
@@ -88,8 +86,7 @@ def chat_feature_histograms(spark: SparkSession, source: str, *, bins: int = 25)
 def chat_last_sequences(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Each customer's last ten contacts as a numeric sequence. Side report: ``codes``."""
     sequences, codes = contact_sequences(materialize(read_contacts(spark, source)))
-    if output:
-        Outputs(spark, output).write(codes=codes)
+    Outputs(spark, output).write(codes=codes)
     return sequences
 
 
@@ -104,25 +101,49 @@ def is_usable_contact() -> Column:
 
 
 def customer_features(contacts: DataFrame) -> DataFrame:
-    """One row of churn features per customer, from a table or a stream of usable contacts."""
-    # A stream cannot count distinct values, but it can keep the few channel names it has seen.
-    channels = "bigint(size(collect_set(channel)))" if contacts.isStreaming else "count(DISTINCT channel)"
-    span_days = "(max(ts) - min(ts)) div INTERVAL '1' DAY"
-    return contacts.groupBy("customer_id").agg(
-        F.count("*").alias("n_interactions"),
-        F.expr(f"{channels} AS n_channels"),
+    """One row of churn features per customer, from usable contacts."""
+    return features_from_tallies(channel_tallies(contacts))
+
+
+def channel_tallies(contacts: DataFrame) -> DataFrame:
+    """Sums and extremes per customer and channel, from a table or a stream. Each is a state of fixed size."""
+    first_label = f"min(struct(ts, log_id, {LABEL})) FILTER (WHERE {LABEL} IS NOT NULL) AS first_label"
+    return contacts.groupBy("customer_id", "channel").agg(
+        F.count("*").alias("n"),
         F.expr("count_if(intent = 'escalation') AS n_escalations"),
         F.expr("count_if(intent = 'cancellation') AS n_cancellations"),
-        F.expr("count_if(sentiment = 'negative') / count(*) AS pct_negative"),
-        F.avg("resolved").alias("pct_resolved"),
-        F.avg("response_time_min").alias("avg_response_time"),
+        F.expr("count_if(sentiment = 'negative') AS n_negative"),
+        F.expr("count_if(sentiment = 'positive') AS n_positive"),
+        F.count("resolved").alias("n_outcomes"),
+        F.sum("resolved").alias("n_resolved"),
+        F.count("response_time_min").alias("n_responses"),
+        F.sum("response_time_min").alias("total_response_time"),
         F.max("response_time_min").alias("max_response_time"),
-        F.avg(map_values("sentiment", {"negative": -1, "positive": 1}, 0)).alias("avg_sentiment_score"),
-        F.expr(f"{span_days} AS span_days"),
-        F.expr("count_if(intent = 'escalation') / count(*) AS escalation_rate"),
-        F.expr(f"count(*) / ({span_days} + 1) AS interactions_per_day"),
-        _first_label().alias(LABEL),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.expr(first_label),
+    )
+
+
+def features_from_tallies(tallies: DataFrame) -> DataFrame:
+    """The features of each customer from all of that customer's :func:`channel_tallies`."""
+    span_days = "(max(last_ts) - min(first_ts)) div INTERVAL '1' DAY"
+    features = (
+        "sum(n) AS n_interactions",
+        "count(channel) AS n_channels",
+        "sum(n_escalations) AS n_escalations",
+        "sum(n_cancellations) AS n_cancellations",
+        "sum(n_negative) / sum(n) AS pct_negative",
+        "try_divide(sum(n_resolved), sum(n_outcomes)) AS pct_resolved",
+        "try_divide(sum(total_response_time), sum(n_responses)) AS avg_response_time",
+        "max(max_response_time) AS max_response_time",
+        "sum(n_positive - n_negative) / sum(n) AS avg_sentiment_score",
+        f"{span_days} AS span_days",
+        "sum(n_escalations) / sum(n) AS escalation_rate",
+        f"sum(n) / ({span_days} + 1) AS interactions_per_day",
+        f"min(first_label).{LABEL} AS {LABEL}",
     )
+    return tallies.groupBy("customer_id").agg(*map(F.expr, features))
 
 
 def contact_sequences(contacts: DataFrame, codes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

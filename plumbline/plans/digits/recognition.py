@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.arrays import is_valid_image, one_hot
 from plumbline.functions.categories import BINARY_LABELS, has_label
-from plumbline.models.linear import HEAD_TOLERANCE, fit_logistic
+from plumbline.models.linear import fit_head
 from plumbline.models.network import Network
-from plumbline.models.training import Schedule, TrainedNetwork, train_network
+from plumbline.models.training import SEED, Schedule, TrainedNetwork, train_network
 from plumbline.operators.evaluation import (
     as_predictions,
     classification_report,
@@ -18,7 +17,7 @@ from plumbline.operators.evaluation import (
     score_report,
     with_prediction,
 )
-from plumbline.operators.images import BRIGHTEST, image_checks
+from plumbline.operators.images import BRIGHTEST, image_checks, upright
 from plumbline.operators.profiling import class_balance
 from plumbline.operators.splits import ordered_split, stratified_split
 from plumbline.plans.posts.corpus import post_clean_text, with_char_grid
@@ -30,25 +29,12 @@ from plumbline.sources.tables import read_table
 SIDE = 28
 DIGITS = tuple(range(10))
 LAYER_SIZES = (SIDE * SIDE, 128, len(DIGITS))
-LARGEST_SHIFT = 2
-
-
-def shift_randomly(images: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Move each image by a few pixels, which teaches a dense network that position does not matter."""
-    margin = ((0, 0), (LARGEST_SHIFT, LARGEST_SHIFT), (LARGEST_SHIFT, LARGEST_SHIFT))
-    padded = np.pad(images.reshape(-1, SIDE, SIDE), margin)
-    crops = np.lib.stride_tricks.sliding_window_view(padded, (SIDE, SIDE), (1, 2))
-    down, right = random.integers(0, 2 * LARGEST_SHIFT + 1, (2, len(images)))
-    return crops[np.arange(len(images)), down, right].reshape(images.shape)
-
-
-SCHEDULE = Schedule(epochs=60, epochs_per_average=6, learning_rate=0.15, anneal=True, augment=shift_randomly)
+SCHEDULE = Schedule(epochs=45, report_every=15)
 
 
 def digit_image_prepare(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The usable images scaled to the range 0 to 1, with one-hot labels. Side report: ``image_checks``."""
-    if output:
-        Outputs(spark, output).write(image_checks=digit_image_checks(spark, source))
+    Outputs(spark, output).write(image_checks=digit_image_checks(spark, source))
     return _usable(spark, source).select(
         "image_id",
         "subset_name",
@@ -68,13 +54,15 @@ def digit_image_checks(spark: SparkSession, source: str) -> DataFrame:
 def digit_recognition_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """From raw pixel arrays to a trained digit classifier and its predictions on the test images.
 
+    The network sees each image centred and without its slant.
+
     Writes ``image_checks``, ``class_balance``, ``history``, ``network``, ``test_report``,
     ``confusion_matrix`` and the returned ``predictions``.
     """
-    outputs, images = Outputs(spark, output), materialize(_usable(spark, source))
+    outputs, images = Outputs(spark, output), _usable(spark, source)
     trained = _train(images)
     tested = images.where("subset_name = 'test'").select(
-        "image_id", "label", trained.network.probabilities("pixels", BRIGHTEST).alias("probabilities")
+        "image_id", "label", trained.network.probabilities(upright("pixels", SIDE)).alias("probabilities")
     )
     predictions = outputs.keep("predictions", with_prediction(tested, DIGITS))
     labelled = predictions.where("label IS NOT NULL")
@@ -94,24 +82,25 @@ def digit_to_text_transfer_job(spark: SparkSession, source: str, output: str | N
 
     Strokes say little about words, so this measures how poorly the features transfer.
 
-    Writes ``test_report``, ``test_metrics``, ``confusion_matrix`` and the returned ``predictions``.
+    Writes ``head``, ``test_report``, ``test_metrics``, ``confusion_matrix`` and the returned ``predictions``.
     """
     outputs = Outputs(spark, output)
     labelled = post_clean_text(spark, source).where(has_label("label"))
     trained, posts = side_by_side(
         spark,
-        lambda: _train(materialize(_usable(spark, source))),
+        lambda: _train(_usable(spark, source)),
         lambda: stratified_split(materialize(labelled), "post_id", "label"),
     )
     columns = ["post_id", "label", "split"]
     embedded = materialize(with_char_grid(posts).select(*columns, trained.network.hidden("grid").alias("features")))
-    head = fit_logistic(embedded.where("split = 'train'"), tolerance=HEAD_TOLERANCE)
+    head = fit_head(embedded.where("split = 'train'"))
     scored = as_predictions(materialize(embedded.select(*columns, head.probability("features").alias("score"))))
     tested = scored.where("split = 'test'")
     return outputs.write(
         test_report=lambda: classification_report(tested, ["split"], BINARY_LABELS),
         test_metrics=lambda: score_report(tested, ["split"]),
         confusion_matrix=lambda: confusion_matrix(tested, ["split"], BINARY_LABELS),
+        head=head.to_frame(spark),
         predictions=scored.selectExpr(*columns, "score AS probability", "predicted"),
     )["predictions"]
 
@@ -123,6 +112,7 @@ def _usable(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _train(images: DataFrame) -> TrainedNetwork:
-    delivered = images.where("subset_name = 'train'").withColumnRenamed("pixels", "features")
-    rows = ordered_split(delivered, "image_id", "label", DIGITS, train=0.9, rest="validation")
-    return train_network(rows, ["image_id"], Network.untrained(LAYER_SIZES, SCHEDULE.seed), SCHEDULE, BRIGHTEST)
+    features = upright("pixels", SIDE).alias("features")
+    delivered = images.where("subset_name = 'train'").select("image_id", "label", features)
+    rows = ordered_split(materialize(delivered), "image_id", "label", DIGITS, train=0.9, rest="validation")
+    return train_network(rows, ["image_id"], Network.untrained(LAYER_SIZES, SEED), SCHEDULE)

@@ -1,5 +1,6 @@
 """Hospital admissions: cleaning and the risk of readmission."""
 
+from plumbline.plans.hospital.monitoring import readmission_monitoring_job
 from plumbline.plans.hospital.readmission import (
     readmission_hidden_head,
     readmission_logistic_fit,
@@ -25,6 +26,7 @@ __all__ = [
     "hospital_stratified_split",
     "readmission_hidden_head",
     "readmission_logistic_fit",
+    "readmission_monitoring_job",
     "readmission_network_history",
     "readmission_risk_job",
     "score_admissions",

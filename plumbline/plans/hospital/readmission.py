@@ -2,38 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.models.classes import ClassCounts
-from plumbline.models.linear import HEAD_TOLERANCE, LinearModel, fit_logistic
+from plumbline.models.linear import LinearModel, fit_head, fit_logistic
 from plumbline.models.network import Network, read_networks
-from plumbline.models.training import Schedule, TrainedNetwork, train_network
+from plumbline.models.training import SEED, Schedule, TrainedNetwork, train_network
 from plumbline.operators.cleaning import logged_fills, repair_values
-from plumbline.operators.decisions import PERCENT_GRID, READMISSION_COSTS, cheapest_threshold, cost_curve
+from plumbline.operators.decisions import PERCENT_GRID, READMISSION_COSTS, Costs, cheapest_threshold, cost_curve
 from plumbline.operators.evaluation import best_by_auc, score_report
 from plumbline.operators.groups import stack_tables
 from plumbline.operators.rebalancing import oversample_positives
 from plumbline.operators.scaling import Standardizer
 from plumbline.plans.hospital.records import (
-    FEATURES,
+    IDENTIFIERS,
     LABEL,
-    RULES,
     clean_records,
+    feature_names,
     hospital_audit_report,
     missing_before_and_after,
     parsed_records,
+    rules_for,
     split_records,
 )
 from plumbline.runtime import materialize, side_by_side
 from plumbline.sources.outputs import Outputs
 
-LAYER_SIZES = (len(FEATURES), 32, 16, 2)
-SCHEDULE = Schedule(
-    epochs=500, epochs_per_average=50, learning_rate=0.02, batch_size=256, weight_decay=0.01, stop_on_plateau=True
-)
+UNITS = (32, 16, 2)
+SCHEDULE = Schedule(epochs=500, report_every=50, step_size=0.5)
 
 
 @dataclass(frozen=True)
@@ -44,12 +44,13 @@ class Cohort:
     scaler: Standardizer
 
     @classmethod
-    def of(cls, clean: DataFrame) -> Cohort:
+    def of(cls, clean: DataFrame, exclude: Sequence[str] = IDENTIFIERS) -> Cohort:
         """Split and scale the records; raises if the training rows lack a class."""
-        records = split_records(clean.select("record_id", F.col(LABEL).alias("label"), *FEATURES))
+        names = feature_names(clean, exclude)
+        records = split_records(clean.withColumn("label", F.col(LABEL)))
         train = records.where("split = 'train'")
         scaler, _ = side_by_side(
-            clean.sparkSession, lambda: Standardizer.fit(train, FEATURES), lambda: ClassCounts.of(train).require_all()
+            clean.sparkSession, lambda: Standardizer.fit(train, names), lambda: ClassCounts.of(train).require_all()
         )
         scaled = records.select("record_id", "split", "label", scaler.features().alias("features"))
         return cls(materialize(scaled), scaler)
@@ -61,13 +62,13 @@ class Cohort:
             watched = rows.where("split = 'validation'").withColumn("copy_no", F.lit(0))
             rows = oversample_positives(rows.where("split = 'train'"), "label").unionByName(watched)
             ids.append("copy_no")
-        return train_network(rows, ids, Network.untrained(LAYER_SIZES, SCHEDULE.seed), SCHEDULE)
+        return train_network(rows, ids, Network.untrained([len(self.scaler.columns), *UNITS], SEED), SCHEDULE)
 
     def hidden_head(self, network: Network) -> tuple[DataFrame, LinearModel]:
         """The rows with the network's last ``hidden`` layer, and a logistic head fitted on it."""
         embedded = materialize(self.rows.withColumn("hidden", network.hidden("features")))
         train = embedded.where("split = 'train'").selectExpr("label", "hidden AS features")
-        return embedded, fit_logistic(train, tolerance=HEAD_TOLERANCE)
+        return embedded, fit_head(train)
 
 
 def readmission_logistic_fit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -76,50 +77,59 @@ def readmission_logistic_fit(spark: SparkSession, source: str, output: str | Non
     Side reports: ``model``, with whether the fit converged, and ``scaler``.
     """
     clean = clean_records(spark, source).rows
-    scaler = Standardizer.fit(clean, FEATURES)
+    scaler, counts = side_by_side(
+        spark,
+        lambda: Standardizer.fit(clean, feature_names(clean)),
+        lambda: ClassCounts.of(clean.select(F.col(LABEL).alias("label"))),
+    )
     records = clean.select("record_id", F.col(LABEL).alias("label"), scaler.features().alias("features"))
-    model = fit_logistic(records)
-    if output:
-        Outputs(spark, output).write(model=model.to_frame(spark), scaler=scaler.to_frame(spark))
-    weight = ClassCounts.of(records).weight().alias("weight")
-    return records.select("record_id", "label", weight, model.probability("features").alias("probability"))
+    model = fit_logistic(records, counts=counts)
+    Outputs(spark, output).write(model=model.to_frame(spark), scaler=scaler.to_frame(spark))
+    probability = model.probability("features").alias("probability")
+    return records.select("record_id", "label", counts.weight().alias("weight"), probability)
 
 
 def readmission_network_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The network's training and validation loss as it learns. Side reports: ``network`` and ``scaler``."""
     cohort = Cohort.of(clean_records(spark, source).rows)
     trained = cohort.network()
-    if output:
-        weights = trained.network.to_frame(spark, "plain")
-        Outputs(spark, output).write(network=weights, scaler=cohort.scaler.to_frame(spark))
+    Outputs(spark, output).write(network=trained.network.to_frame(spark, "plain"), scaler=cohort.scaler.to_frame(spark))
     return trained.history.select("epoch", "n_train", "n_validation", "train_loss", "validation_loss")
 
 
 def readmission_hidden_head(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every record embedded by the frozen network and scored by a logistic head on that embedding.
 
-    Side report: ``test_metrics``.
+    Side reports: ``test_metrics``, and the ``head`` with whether its fit converged.
     """
     cohort = Cohort.of(clean_records(spark, source).rows)
     embedded, head = cohort.hidden_head(cohort.network().network)
     scored = embedded.select("record_id", "split", "label", "hidden", head.probability("hidden").alias("score"))
-    if output:
-        Outputs(spark, output).write(test_metrics=score_report(scored.where("split = 'test'"), ["split"]))
+    metrics = score_report(scored.where("split = 'test'"), ["split"])
+    Outputs(spark, output).write(test_metrics=metrics, head=head.to_frame(spark))
     return scored.withColumnRenamed("score", "probability")
 
 
-def readmission_risk_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def readmission_risk_job(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    exclude: Sequence[str] = IDENTIFIERS,
+    miss_cost: int = READMISSION_COSTS.miss,
+    false_alarm_cost: int = READMISSION_COSTS.false_alarm,
+) -> DataFrame:
     """From dirty records to readmission probabilities and a follow-up flag at the cheapest threshold.
 
     A 'plain' and an oversampled, 'balanced' network compete by test AUC. ``test_metrics`` sets
     them beside a logistic model, a logistic head on the plain network's hidden layer, and never
-    following anyone up.
+    following anyone up. The features are all numeric columns but those to ``exclude``.
 
     Writes ``audit``, ``cleaning_log``, ``missing_values``, ``scaler``, ``networks``,
     ``loss_history``, ``test_metrics``, ``cost_curve`` and the returned ``risks``.
     """
     outputs, cleaned = Outputs(spark, output), clean_records(spark, source)
-    cohort = Cohort.of(cleaned.rows)
+    cohort = Cohort.of(cleaned.rows, exclude)
     plain, balanced, logistic, _ = side_by_side(
         spark,
         cohort.network,
@@ -144,7 +154,7 @@ def readmission_risk_job(spark: SparkSession, source: str, output: str | None =
     tested = scored.where("split = 'test'").unpivot("label", list(scores), "model", "score")
     written = outputs.write(
         test_metrics=lambda: score_report(tested, ["model"]),
-        cost_curve=cost_curve(tested, ["model"], READMISSION_COSTS, PERCENT_GRID),
+        cost_curve=cost_curve(tested, ["model"], Costs(miss_cost, false_alarm_cost), PERCENT_GRID),
         networks=plain.network.to_frame(spark, "plain").union(balanced.network.to_frame(spark, "balanced")),
         loss_history=stack_tables("model", {"plain": plain.history, "balanced": balanced.history}),
     )
@@ -164,7 +174,8 @@ def score_admissions(spark: SparkSession, source: str, *, model: str) -> DataFra
     """Risks and follow-up flags for later records, labelled or not, from the output folder of the risk job."""
     saved = Outputs(spark, model)
     chosen = saved.read("risks").select("model", "threshold").first()
-    records = repair_values(parsed_records(spark, source).distinct(), RULES, logged_fills(saved.read("cleaning_log")))
+    parsed = parsed_records(spark, source).distinct()
+    records = repair_values(parsed, rules_for(parsed), logged_fills(saved.read("cleaning_log")))
     features = Standardizer.from_frame(saved.read("scaler")).features()
     probability = read_networks(saved.read("networks"))[chosen.model].probabilities(features)[1]
     scored = records.select("record_id", probability.alias("probability"))

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.categories import has_label
 from plumbline.operators.cleaning import CleanedTable, CleaningRules, clean_table, coerce_numbers
+from plumbline.operators.features import numeric_columns
 from plumbline.operators.profiling import audit_table, describe, missing_profile, range_offenders
 from plumbline.operators.rebalancing import oversample_positives
 from plumbline.operators.splits import SEED, stratified_split
 from plumbline.sources.outputs import Outputs
 from plumbline.sources.schemas import HOSPITAL_RECORDS
-from plumbline.sources.tables import read_table
+from plumbline.sources.tables import read_table, read_with_further_numbers
 
 LABEL = "readmitted_30d"
 MEASURES = ("age", "bmi", "length_of_stay_days", "num_prev_admissions", "hba1c")
-FEATURES = (*MEASURES, "gender")
+IDENTIFIERS = ("record_id", "patient_id")
 CATEGORIES = ("department", "insurance_type", "gender")
 
 RULES = CleaningRules(
@@ -37,7 +41,7 @@ def hospital_audit_report(spark: SparkSession, source: str) -> DataFrame:
 def hospital_numeric_summary(spark: SparkSession, source: str) -> DataFrame:
     """Summary statistics of the raw numeric columns, with the first values that break each range."""
     records = parsed_records(spark, source)
-    summary = describe(records, [*MEASURES, LABEL])
+    summary = describe(records, [*rules_for(records).medians, LABEL])
     offenders = range_offenders(records, RULES.ranges, "record_id")
     return summary.join(offenders, "column_name", "left").selectExpr(
         *summary.columns, "coalesce(offenders, array()) AS offenders"
@@ -50,8 +54,7 @@ def hospital_clean_table(spark: SparkSession, source: str, output: str | None =
     Side reports: ``cleaning_log`` and ``missing_values``.
     """
     cleaned = clean_records(spark, source)
-    if output:
-        Outputs(spark, output).write(cleaning_log=cleaned.log, missing_values=missing_before_and_after(cleaned))
+    Outputs(spark, output).write(cleaning_log=cleaned.log, missing_values=missing_before_and_after(cleaned))
     return cleaned.rows
 
 
@@ -69,13 +72,24 @@ def hospital_stratified_split(spark: SparkSession, source: str, *, seed: int = S
 
 def hospital_oversample_minority(spark: SparkSession, source: str) -> DataFrame:
     """The clean records with enough whole copies of the readmitted ones to about level the classes."""
-    enlarged = oversample_positives(clean_records(spark, source).rows, LABEL)
-    return enlarged.select("record_id", "copy_no", *FEATURES, LABEL)
+    clean = clean_records(spark, source).rows
+    return oversample_positives(clean, LABEL).select("record_id", "copy_no", *feature_names(clean), LABEL)
 
 
 def clean_records(spark: SparkSession, source: str) -> CleanedTable:
     """The clean records together with how they were cleaned."""
-    return clean_table(read_table(spark, source, HOSPITAL_RECORDS), RULES)
+    records = read_with_further_numbers(spark, source, HOSPITAL_RECORDS)
+    return clean_table(records, rules_for(records))
+
+
+def rules_for(records: DataFrame) -> CleaningRules:
+    """The cleaning rules, under which any further numeric column is also filled with its median."""
+    return replace(RULES, medians=[*MEASURES, *numeric_columns(records, exclude=HOSPITAL_RECORDS.columns)])
+
+
+def feature_names(clean: DataFrame, exclude: Sequence[str] = IDENTIFIERS) -> list[str]:
+    """Every column that is numeric after cleaning, but for the label and those excluded."""
+    return numeric_columns(clean, exclude=[LABEL, *exclude])
 
 
 def split_records(records: DataFrame, seed: int = SEED) -> DataFrame:
@@ -92,4 +106,4 @@ def missing_before_and_after(cleaned: CleanedTable) -> DataFrame:
 
 def parsed_records(spark: SparkSession, source: str) -> DataFrame:
     """The raw records with ``bmi`` read as a number, and NaN as null."""
-    return coerce_numbers(read_table(spark, source, HOSPITAL_RECORDS), RULES.numeric_text)
+    return coerce_numbers(read_with_further_numbers(spark, source, HOSPITAL_RECORDS), RULES.numeric_text)

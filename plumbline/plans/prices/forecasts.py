@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.numbers import floor_share
 from plumbline.functions.windows import previous_values, relative_change, weighted_average_forecast
-from plumbline.models.linear import LinearModel, fit_ridge
+from plumbline.models.linear import LinearModel, fit_ridges
 from plumbline.operators.decisions import deployment_decision
 from plumbline.operators.evaluation import backtest_metrics
 from plumbline.operators.scaling import min_max_bounds, min_max_restore, min_max_scale
@@ -50,8 +48,7 @@ def price_training_sequences(spark: SparkSession, source: str, output: str | Non
     Side report: ``scaling_bounds``, which turn predictions back into prices.
     """
     sequences = _sequences(spark, source)
-    if output:
-        Outputs(spark, output).write(scaling_bounds=_scaling_bounds(sequences))
+    Outputs(spark, output).write(scaling_bounds=_scaling_bounds(sequences))
     return sequences.select("ticker", "trade_date", "history", "target", "split")
 
 
@@ -118,7 +115,7 @@ def _fit_change_model(rows: DataFrame) -> tuple[LinearModel, DataFrame]:
     spark, train = rows.sparkSession, rows.where("split = 'train'")
     candidates = {"no_change": LinearModel([0.0] * (HISTORY_BARS * len(CHANNEL_RANGES)), 0.0)}
     if not train.isEmpty():
-        fitted = side_by_side(spark, *(partial(fit_ridge, train, penalty) for penalty in RIDGE_PENALTIES))
+        fitted = fit_ridges(train, RIDGE_PENALTIES)
         candidates |= {f"ridge_{penalty:g}": model for penalty, model in zip(RIDGE_PENALTIES, fitted)}
     squared_errors = (F.avg((F.col("label") - model.predict("features")) ** 2) for model in candidates.values())
     measured = rows.where("split != 'test'").groupBy("split").agg(F.array(*squared_errors))

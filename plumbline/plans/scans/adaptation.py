@@ -3,89 +3,108 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.categories import map_values
-from plumbline.functions.columns import constant_array
 from plumbline.models.classes import ClassCounts
-from plumbline.models.network import Network
-from plumbline.models.training import Schedule, train_network
+from plumbline.models.linear import fit_softmax
+from plumbline.models.network import SIGMOID, Network
+from plumbline.models.training import SEED, Schedule, train_network
 from plumbline.operators.evaluation import recall_by_class, with_prediction
 from plumbline.operators.images import BRIGHTEST
-from plumbline.operators.scaling import element_statistics
+from plumbline.operators.rebalancing import repeat_rows
+from plumbline.operators.scaling import element_statistics, standardised_elements
 from plumbline.plans.scans.screening import split_scans
-from plumbline.plans.scans.supplied import CONDITIONS, POLICY, first_network, usable_pixels
-from plumbline.runtime import side_by_side
+from plumbline.plans.scans.supplied import CONDITIONS, POLICY, supplied_networks, usable_pixels
+from plumbline.runtime import materialize, side_by_side
 from plumbline.sources.outputs import Outputs
 from plumbline.sources.schemas import XRAY_SCANS
 from plumbline.sources.tables import read_table
 
-SCHEDULE = Schedule(epochs=60, epochs_per_average=10, learning_rate=0.02, batch_size=32, anneal=True, focal_gamma=2.0)
-# An unfrozen backbone layer learns more slowly than the head, so that it does not forget.
-BACKBONE_RATE = 0.1
+SCHEDULE = Schedule(epochs=60, report_every=60)
+# From the fewest retrained layers to the most.
+STRATEGIES = ("frozen", "fine_tuned", "scratch")
 
 
 def scan_fine_tune_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Test recall per condition of three ways to adapt the first network, and which is the safest.
+    """Test recall per condition of three ways to adapt each supplied network, and which is the safest for it.
 
-    'frozen' trains only the output layer, 'fine_tuned' also the layer below it at a lower rate,
-    and 'scratch' the same structure from random weights. All use the same split and a
-    class-balanced focal loss. The safest has the highest ``critical_recall``, that of the
-    contagious condition it misses most; then the highest ``macro_recall``; then the fewest
-    retrained layers. Side report: ``networks``.
+    'frozen' fits only a new output layer, 'fine_tuned' trains the top two layers on from their supplied
+    weights, and 'scratch' trains the same sizes from random ones. All use the same split and give the
+    classes about equal weight. The safest has the highest ``critical_recall``, that of the contagious
+    condition it misses most; then the highest ``macro_recall``; then the fewest retrained layers.
+    Side report: ``networks``, named ``<network>/<strategy>``.
     """
-    backbone = first_network(spark, source)
-    scans = read_table(spark, source, XRAY_SCANS).select("scan_id", "label", usable_pixels().alias("features"))
-    rows = split_scans(scans.where("features IS NOT NULL"))
-    labelled = rows.where("split = 'train'")
-    weight = ClassCounts.of(labelled, classes=CONDITIONS).weight()
-    class_no = map_values("label", {name: number for number, name in enumerate(CONDITIONS)})
-    train = labelled.withColumns({"weight": weight, "label": class_no})
-
-    strategies = {
-        "frozen": lambda: _retrain_top(backbone, train, [1.0]),
-        "fine_tuned": lambda: _retrain_top(backbone, train, [BACKBONE_RATE, 1.0]),
-        "scratch": lambda: _train_from_scratch(backbone.sizes, train),
-    }
-    networks = dict(zip(strategies, side_by_side(spark, *strategies.values())))
-    if output:
-        units = (network.to_frame(spark, name) for name, network in networks.items())
-        Outputs(spark, output).write(networks=reduce(DataFrame.union, units))
+    backbones = supplied_networks(spark, source)
+    scans = read_table(spark, source, XRAY_SCANS).select("scan_id", "label", usable_pixels().alias("pixels"))
+    rows = split_scans(scans.where("pixels IS NOT NULL"))
+    train = rows.where("split = 'train'")
+    shapes = {name: tuple(network.sizes) for name, network in backbones.items()}
+    steps = {sizes: partial(_from_scratch, sizes, train) for sizes in shapes.values()}
+    for name, network in backbones.items():
+        steps[name, "frozen"] = partial(_with_new_head, network, train)
+        steps[name, "fine_tuned"] = partial(_fine_tuned, network, train)
+    fitted = dict(zip(steps, side_by_side(spark, *steps.values())))
+    fitted |= {(name, "scratch"): fitted[sizes] for name, sizes in shapes.items()}
+    networks = {(name, strategy): fitted[name, strategy] for name in backbones for strategy in STRATEGIES}
+    units = (network.to_frame(spark, "/".join(names)) for names, network in networks.items())
+    Outputs(spark, output).write(networks=reduce(DataFrame.union, units).coalesce(1))
     return _compare(networks, rows.where("split = 'test'"))
 
 
-def _retrain_top(network: Network, train: DataFrame, top_rates: Sequence[float]) -> Network:
-    depth = len(network.layers)
-    schedule = replace(SCHEDULE, layer_rates=[*[0.0] * depth, *top_rates][-depth:])
-    return train_network(train, ["scan_id"], network, schedule, BRIGHTEST).network
+def _with_new_head(network: Network, train: DataFrame) -> Network:
+    head = fit_softmax(train.select("label", network.hidden("pixels", BRIGHTEST).alias("features")), CONDITIONS)
+    return Network([*network.layers[:-1], *head.layers], network.activations)
 
 
-def _train_from_scratch(sizes: Sequence[int], train: DataFrame) -> Network:
-    """All chests look much alike, so random weights learn next to nothing from unstandardised pixels."""
-    means, deviations = element_statistics(train, "features", sizes[0])
-    centres, spreads = constant_array(means, "double"), constant_array(deviations, "double")
-    standardised = F.transform("features", lambda pixel, at: (pixel - F.get(centres, at)) / F.get(spreads, at))
-    start = Network.untrained(sizes, SCHEDULE.seed)
-    trained = train_network(train.withColumn("features", standardised), ["scan_id"], start, SCHEDULE)
-    return trained.network.standardising(np.array(means) / BRIGHTEST, np.array(deviations) / BRIGHTEST)
+def _fine_tuned(network: Network, train: DataFrame) -> Network:
+    """The lower layers stay as they are. The top two start from their weights, with trainable sigmoid units."""
+    if len(network.layers) < 2:
+        return _with_new_head(network, train)
+    lower = Network(network.layers[:-1], network.activations[:-1])
+    inputs = materialize(train.select("scan_id", "label", lower.hidden("pixels", BRIGHTEST).alias("features")))
+    top = _trained(inputs, network.sizes[-3:], Network(network.layers[-2:], [SIGMOID]))
+    return Network([*network.layers[:-2], *top.layers], [*lower.activations, SIGMOID])
 
 
-def _compare(networks: Mapping[str, Network], test: DataFrame) -> DataFrame:
-    scored = test.withColumns({name: net.probabilities("features", BRIGHTEST) for name, net in networks.items()})
-    predictions = with_prediction(scored.unpivot("label", list(networks), "strategy", "probabilities"), CONDITIONS)
+def _from_scratch(sizes: Sequence[int], train: DataFrame) -> Network:
+    return _trained(train.selectExpr("scan_id", "label", f"transform(pixels, x -> x / {BRIGHTEST}) AS features"), sizes)
+
+
+def _trained(train: DataFrame, sizes: Sequence[int], start: Network | None = None) -> Network:
+    """Train on standardised features, with the rarer classes repeated; ``start`` and the result take plain ones."""
+    statistics = element_statistics(train, "features", sizes[0])
+    means, deviations = map(np.array, statistics)
+    counts = ClassCounts.of(train, classes=CONDITIONS).rows
+    prepared = train.withColumns(
+        {
+            "features": standardised_elements("features", *statistics),
+            "copies": map_values("label", {name: round(max(counts.values()) / n) for name, n in counts.items()}),
+            "label": map_values("label", {name: number for number, name in enumerate(CONDITIONS)}),
+            "split": F.lit("train"),
+        }
+    )
+    start = start.standardising(-means / deviations, 1 / deviations) if start else Network.untrained(sizes, SEED)
+    trained = train_network(repeat_rows(prepared, "copies"), ["scan_id", "copy_no"], start, SCHEDULE)
+    return trained.network.standardising(means, deviations)
+
+
+def _compare(networks: Mapping[tuple[str, str], Network], test: DataFrame) -> DataFrame:
+    cases = (F.struct(*map(F.lit, names), net.probabilities("pixels", BRIGHTEST)) for names, net in networks.items())
+    scored = test.select("label", F.inline(F.array(*cases)).alias("network", "strategy", "probabilities"))
     critical = ", ".join(f"'{name}'" for name in POLICY.always_review)
-    safest_first = f"ORDER BY critical_recall DESC, macro_recall DESC, find_in_set(strategy, '{','.join(networks)}')"
+    own = "OVER (PARTITION BY network, strategy)"
+    safest_first = f"ORDER BY critical_recall DESC, macro_recall DESC, find_in_set(strategy, '{','.join(STRATEGIES)}')"
     return (
-        recall_by_class(predictions, ["strategy"])
+        recall_by_class(with_prediction(scored, CONDITIONS), ["network", "strategy"])
         .selectExpr(
-            *("strategy", "label", "support", "n_correct", "recall"),
-            "round(avg(recall) OVER (PARTITION BY strategy), 12) AS macro_recall",
-            f"min(IF(label IN ({critical}), recall, NULL)) OVER (PARTITION BY strategy) AS critical_recall",
+            *("network", "strategy", "label", "support", "n_correct", "recall"),
+            f"round(avg(recall) {own}, 12) AS macro_recall",
+            f"min(IF(label IN ({critical}), recall, NULL)) {own} AS critical_recall",
         )
-        .selectExpr("*", f"rank() OVER ({safest_first}) = 1 AS is_safest")
+        .selectExpr("*", f"rank() OVER (PARTITION BY network {safest_first}) = 1 AS is_safest")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.categories import or_unknown
-from plumbline.models.linear import HEAD_TOLERANCE, fit_softmax
+from plumbline.models.linear import fit_softmax
 from plumbline.models.network import Network, read_networks
 from plumbline.operators.evaluation import classification_report, confusion_matrix, recall_by_class, with_prediction
 from plumbline.operators.images import BRIGHTEST, image_checks
@@ -39,7 +39,7 @@ def scan_screening_job(spark: SparkSession, source: str, output: str | None = No
     rows = split_scans(scans.where(usable_pixels().isNotNull()).select("scan_id", "hospital", "label", hidden))
     train = rows.where("split = 'train'")
     outputs.write(
-        head=lambda: fit_softmax(train, CONDITIONS, tolerance=HEAD_TOLERANCE).to_frame(spark, "head"),
+        head=lambda: fit_softmax(train, CONDITIONS).to_frame(spark, "head"),
         image_checks=lambda: image_checks(scans, "scan_id", PIXELS),
         subgroups=lambda: scan_subgroup_crosstab(spark, source),
     )

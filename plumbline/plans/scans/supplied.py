@@ -46,9 +46,8 @@ def scan_balanced_resample(
     """
     scans = read_table(spark, source, XRAY_SCANS)
     draws = balanced_draws(scans.select("scan_id", "label").distinct(), "scan_id", "label", CONDITIONS, seed)
-    if output:
-        drawn = scans.dropDuplicates(["scan_id"]).join(draws.select("scan_id", "copies"), "scan_id")
-        Outputs(spark, output).write(resampled=repeat_rows(drawn, "copies").drop("copies"))
+    drawn = scans.dropDuplicates(["scan_id"]).join(draws.select("scan_id", "copies"), "scan_id")
+    Outputs(spark, output).write(resampled=repeat_rows(drawn, "copies").drop("copies"))
     return draws
 
 
@@ -57,18 +56,17 @@ def scan_batch_score(spark: SparkSession, source: str, output: str | None = None
 
     Side reports: ``image_checks``, and ``unlabelled_predictions`` as CSV.
     """
-    predictions = _predictions(spark, source).where("probabilities IS NOT NULL")
-    if output:
-        predictions, outputs = materialize(predictions), Outputs(spark, output)
-        outputs.write(image_checks=image_checks(read_table(spark, source, XRAY_SCANS), "scan_id", PIXELS))
-        outputs.write_csv(unlabelled_predictions=unlabelled_predictions(predictions, ["network", "scan_id"]))
+    predictions = materialize(_predictions(spark, source).where("probabilities IS NOT NULL"))
+    outputs = Outputs(spark, output)
+    outputs.write(image_checks=image_checks(read_table(spark, source, XRAY_SCANS), "scan_id", PIXELS))
+    outputs.write_csv(unlabelled_predictions=unlabelled_predictions(predictions, ["network", "scan_id"]))
     return predictions.select("network", "scan_id", "probabilities", "predicted", "confidence")
 
 
 def scan_hidden_features(spark: SparkSession, source: str) -> DataFrame:
     """The last hidden layer of each network as an embedding of every usable scan."""
     scans = read_table(spark, source, XRAY_SCANS).select("scan_id", "pixels")
-    embedded = _per_network(scans, supplied_networks(spark, source), Network.hidden, "hidden")
+    embedded = per_network(scans, supplied_networks(spark, source), Network.hidden, "hidden")
     return embedded.where("hidden IS NOT NULL").select("network", "scan_id", "hidden")
 
 
@@ -76,7 +74,7 @@ def scan_confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Actual against predicted conditions for each network."""
     networks = supplied_networks(spark, source)
     judged = _judged(_predictions(spark, source, networks))
-    return confusion_matrix(judged, ["network"], CONDITIONS, _names(spark, networks))
+    return confusion_matrix(judged, ["network"], CONDITIONS, network_names(spark, networks))
 
 
 def scan_classification_report(spark: SparkSession, source: str) -> DataFrame:
@@ -133,10 +131,8 @@ def scan_triage_report(
     Side report: ``triage_report`` as CSV.
     """
     routed = triage(_predictions(spark, source), replace(POLICY, auto_from=auto_from, review_from=review_from))
-    report = routed.select("network", "scan_id", "predicted", "confidence", "tier", "overridden")
-    if output:
-        report = materialize(report)
-        Outputs(spark, output).write_csv(triage_report=report)
+    report = materialize(routed.select("network", "scan_id", "predicted", "confidence", "tier", "overridden"))
+    Outputs(spark, output).write_csv(triage_report=report)
     return report
 
 
@@ -144,7 +140,7 @@ def scan_triage_miss_risk(spark: SparkSession, source: str) -> DataFrame:
     """How much disease each triage tier would call normal, for each network."""
     networks = supplied_networks(spark, source)
     labelled = _predictions(spark, source, networks).where(has_label("label", CONDITIONS))
-    return miss_risk(triage(labelled, POLICY), ["network"], HEALTHY, _names(spark, networks))
+    return miss_risk(triage(labelled, POLICY), ["network"], HEALTHY, network_names(spark, networks))
 
 
 def supplied_networks(spark: SparkSession, source: str) -> dict[str, Network]:
@@ -175,7 +171,7 @@ def unlabelled_predictions(predictions: DataFrame, keys: Sequence[str]) -> DataF
     return unlabelled.select(*keys, "predicted", "confidence", *chances)
 
 
-def _per_network(
+def per_network(
     scans: DataFrame, networks: Mapping[str, Network], layer: Callable[[Network, Column, float], Column], name: str
 ) -> DataFrame:
     """One row per scan and network. Repeated scans are dropped after scoring, so no pixels are shuffled."""
@@ -188,7 +184,7 @@ def _per_network(
 
 def _predictions(spark: SparkSession, source: str, networks: Mapping[str, Network] | None = None) -> DataFrame:
     scans = read_table(spark, source, XRAY_SCANS)
-    scored = _per_network(scans, networks or supplied_networks(spark, source), Network.probabilities, "probabilities")
+    scored = per_network(scans, networks or supplied_networks(spark, source), Network.probabilities, "probabilities")
     return with_prediction(scored, CONDITIONS)
 
 
@@ -196,5 +192,6 @@ def _judged(predictions: DataFrame) -> DataFrame:
     return predictions.where(has_label("label", CONDITIONS) & F.isnotnull("probabilities"))
 
 
-def _names(spark: SparkSession, networks: Mapping[str, Network]) -> DataFrame:
+def network_names(spark: SparkSession, networks: Mapping[str, Network]) -> DataFrame:
+    """The networks as a table of groups that a report must list even if nothing was counted for them."""
     return small_frame(spark, [(name,) for name in networks], "network string")

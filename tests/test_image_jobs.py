@@ -6,9 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from plumbline.operators.images import upright
 from plumbline.plans import digits, scans
 from plumbline.plans.scans.screening import load_head
 from plumbline.plans.scans.supplied import CONDITIONS
+from plumbline.runtime import small_frame
 from plumbline.sources.outputs import Outputs
 from plumbline.sources.schemas import DIGIT_IMAGES, NETWORK_WEIGHTS, XRAY_SCANS
 from tests.support import auc, rows_of, write_table
@@ -26,6 +28,14 @@ def test_rejected_images_are_counted_by_reason(spark, tmp_path):
     assert dict(digits.digit_image_checks(spark, source).collect()) == expected
 
 
+def test_a_stroke_looks_the_same_wherever_and_however_slanted_it_is_drawn(spark):
+    images = np.zeros((3, 9, 9), int)
+    images[0, 2:7, 4] = images[1, range(5), range(1, 6)] = 255
+    rows = small_frame(spark, enumerate(images.reshape(3, -1).tolist()), "id int, pixels array<smallint>")
+    straight, slanted, blank = (pixels for _, pixels in rows_of(rows.select("id", upright("pixels", 9).alias("x"))))
+    assert np.allclose(straight, images[0].ravel() / 255) and np.allclose(slanted, straight) and not any(blank)
+
+
 def test_digits_are_recognised(spark, tables, tmp_path):
     predictions = digits.digit_recognition_job(spark, tables, str(tmp_path)).toPandas()
     chances, labelled = np.stack(predictions.probabilities), predictions.dropna(subset="label")
@@ -40,7 +50,7 @@ def test_digits_are_recognised(spark, tables, tmp_path):
 def test_a_head_on_digit_features_fits_its_training_posts(spark, small_tables, tmp_path):
     scored = digits.digit_to_text_transfer_job(spark, small_tables, str(tmp_path)).toPandas()
     train = scored[scored.split == "train"]
-    assert auc(train.label, train.probability) > 0.5
+    assert auc(train.label, train.probability) > 0.5 and pd.read_parquet(tmp_path / "head").converged.all()
     assert scored.predicted.eq(scored.probability >= 0.5).all()
     assert pd.read_parquet(tmp_path / "test_report").set_index("item").support["macro"] == len(scored) - len(train)
 
@@ -64,14 +74,16 @@ def test_screening_finds_every_condition_and_sends_contagious_ones_to_a_human(sp
 
 def test_fine_tuning_changes_only_the_unfrozen_layers_and_one_strategy_is_safest(spark, tables, tmp_path):
     recalls = scans.scan_fine_tune_comparison(spark, tables, str(tmp_path)).toPandas()
-    safest = recalls[recalls.is_safest]
-    assert len(recalls) == 15 and safest.strategy.nunique() == 1
-    assert set(safest.critical_recall) == {recalls.critical_recall.max()} and safest.macro_recall.min() >= 0.7
-    assert recalls.macro_recall.min() >= 0.5
     supplied = pd.read_parquet(f"{tables}/network_weights.parquet")
-    first = supplied[supplied.network == supplied.network.min()].drop(columns="network")
-    units = pd.read_parquet(tmp_path / "networks").merge(first, on=["layer_no", "unit_no"])
-    retrained = units[units.bias_x != units.bias_y].groupby("network").layer_no.agg(set)
+    assert set(recalls.network) == set(supplied.network) and recalls.macro_recall.min() >= 0.5
+    for _, own in recalls.groupby("network"):
+        safest = own[own.is_safest]
+        assert len(own) == 15 and safest.strategy.nunique() == 1
+        assert set(safest.critical_recall) == {own.critical_recall.max()} and safest.macro_recall.min() >= 0.7
+    adapted = pd.read_parquet(tmp_path / "networks")
+    adapted[["network", "strategy"]] = adapted.network.str.split("/", expand=True)
+    units = adapted.merge(supplied, on=["network", "layer_no", "unit_no"])
+    retrained = units[units.bias_x != units.bias_y].groupby("strategy").layer_no.agg(set)
     assert retrained.to_dict() == {"frozen": {3}, "fine_tuned": {2, 3}, "scratch": {1, 2, 3}}
 
 
@@ -91,7 +103,7 @@ def test_batch_scoring_accounts_for_every_scan(spark, awkward_tables, tmp_path):
 def test_a_network_for_other_images_is_refused(spark, tmp_path):
     write_table(tmp_path, XRAY_SCANS, [])
     with pytest.raises(ValueError, match=r"Network tiny has the sizes \[2, 1\]"):
-        scans.scan_batch_score(spark, write_table(tmp_path, NETWORK_WEIGHTS, [("tiny", 1, 0, 0.0, [1.0, 1.0])]))
+        scans.scan_batch_score(spark, write_table(tmp_path, NETWORK_WEIGHTS, [("tiny", 1, 0, 0.0, [1.0, 1.0], None)]))
 
 
 def test_saliency_maps_cover_every_pixel_of_right_and_wrong_scans(spark, awkward_tables):

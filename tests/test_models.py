@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from plumbline.models import shards, training
-from plumbline.models.linear import LinearModel, fit_logistic, fit_softmax
-from plumbline.models.network import Network, read_networks
+from plumbline.models.linear import LinearModel, fit_head, fit_logistic, fit_ridges, fit_softmax
+from plumbline.models.network import ACTIVATIONS, Network, read_networks
 from plumbline.models.training import Schedule, train_network
 from plumbline.models.trees import fit_forest
 from plumbline.runtime import small_frame
@@ -63,25 +61,38 @@ def test_a_forest_ranks_the_planted_signal_first_whatever_the_layout(spark):
     assert rankings[0] == rankings[1] and rankings[0][0][:2] == (1, "c")
 
 
-@pytest.mark.parametrize("gamma", [0.0, 2.0])
-def test_one_averaged_step_is_the_gradient_of_the_whole_table(spark, gamma):
-    start, weights = Network.untrained([3, 4, 2], seed=1), 1.0 + CROSSED
+def test_a_head_on_collinear_units_converges_to_the_optimum_of_their_span(spark):
+    units, labels = POINTS @ np.random.default_rng(1).normal(size=(3, 20)) + 5, (POINTS[:, 0] > 1).astype(int)
+    rows, whitened = examples(spark, units, labels), np.linalg.qr(POINTS - POINTS.mean(axis=0)).Q * 600**0.5
+    head = fit_head(rows)
+    found = [chance for _, chance in sorted(rows.select("id", head.probability("features")).collect())]
+    assert head.iterations < 100 and np.allclose(found, balanced_logistic_optimum(whitened, labels), atol=1e-6)
+
+
+def test_ridge_regressions_shrink_from_the_planted_line_towards_the_mean(spark):
+    rows = examples(spark, POINTS, CROSSED).withColumn("label", F.expr("2 * features[0] - features[2] + 3"))
+    free, halved = fit_ridges(rows.repartition(5, F.col("id") % 2), [0.0, 1.0])
+    assert np.allclose([*free.coefficients, free.intercept], [2, 0, -1, 3])
+    assert np.allclose(halved.coefficients, [1, 0, -0.5], atol=0.05)
+
+
+def test_the_first_step_follows_the_gradient_of_the_whole_table(spark, monkeypatch):
+    start = Network.untrained([3, 4, 2], seed=1)
 
     def loss(p):
-        scores = np.maximum(POINTS @ p[:12].reshape(3, 4) + p[12:16], 0) @ p[16:24].reshape(4, 2) + p[24:]
-        chance = np.exp(scores[np.arange(600), CROSSED]) / np.exp(scores).sum(axis=1)
-        return np.mean(-weights * (1 - chance) ** gamma * np.log(chance))
+        scores = 1 / (1 + np.exp(-POINTS @ p[:12].reshape(3, 4) - p[12:16])) @ p[16:24].reshape(4, 2) + p[24:]
+        return np.mean(np.log(np.exp(scores).sum(axis=1)) - scores[np.arange(600), CROSSED])
 
-    gradient = [(loss(flat(start) + nudge) - loss(flat(start) - nudge)) / 2e-6 for nudge in np.eye(26) * 1e-6]
-    rows = examples(spark, POINTS, CROSSED).withColumn("weight", F.col("label") + 1.0)
-    stepped = train_network(rows, ["id"], start, Schedule(1, 1, learning_rate=1.0, batch_size=600, focal_gamma=gamma))
-    assert np.allclose(flat(start) - flat(stepped.network), gradient, atol=1e-5)
+    gradient = np.array([loss(flat(start) + nudge) - loss(flat(start) - nudge) for nudge in np.eye(26) * 1e-6])
+    monkeypatch.setattr(training, "shard_count", lambda *_: 3)
+    step = flat(start) - flat(train_network(examples(spark, POINTS, CROSSED), ["id"], start, Schedule(1, 1)).network)
+    assert np.allclose(step / np.linalg.norm(step), gradient / np.linalg.norm(gradient), atol=1e-6)
 
 
 def test_a_network_learns_what_no_line_can_and_ignores_layout_and_validation_rows(spark):
     rows = examples(spark, POINTS, CROSSED).withColumn("split", F.expr("IF(id < 500, 'train', 'validation')"))
     tampered = rows.withColumn("label", F.expr("IF(id < 500, label, 1 - label)")).repartition(5)
-    start, schedule = Network.untrained([3, 16, 2], seed=1), Schedule(50, 20, learning_rate=0.1, batch_size=16)
+    start, schedule = Network.untrained([3, 16, 2], seed=1), Schedule(50, 20)
     trained, again = (train_network(table, ["id"], start, schedule) for table in (rows, tampered))
     history = trained.history.collect()
     assert [(row.epoch, row.n_train, row.n_validation) for row in history] == [(n, 500, 100) for n in (20, 40, 50)]
@@ -89,34 +100,20 @@ def test_a_network_learns_what_no_line_can_and_ignores_layout_and_validation_row
     assert np.array_equal(flat(trained.network), flat(again.network))
 
 
-def test_losing_the_cached_shards_does_not_change_the_network(spark, monkeypatch):
-    def lose_blocks_then_sum(parts, count):
-        context = spark.sparkContext._jsc
-        for rdd_id in context.getPersistentRDDs().keys():
-            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
-            lost.append(rdd_id)
-        return shards.sum_parts(parts, count)
-
-    rows, lost = examples(spark, POINTS, CROSSED), []
-    start, schedule = Network.untrained([3, 4, 2], seed=1), Schedule(3, 1, learning_rate=0.1)
-    undisturbed = train_network(rows, ["id"], start, schedule).network
-    monkeypatch.setattr(training, "sum_parts", lose_blocks_then_sum)
-    assert np.array_equal(flat(train_network(rows, ["id"], start, schedule).network), flat(undisturbed)) and lost
-
-
-def test_frozen_layers_stay_and_a_plateau_repeats_the_last_losses(spark):
-    rows, start = examples(spark, POINTS, CROSSED), Network.untrained([3, 4, 2], seed=1)
-    schedule = Schedule(2, 2, learning_rate=0.1, layer_rates=[0, 1])
-    moved = flat(train_network(rows, ["id"], start, schedule).network) != flat(start)
-    assert not moved[:16].any() and moved[16:].all()
-    idle = train_network(rows, ["id"], start, replace(schedule, epochs=400, layer_rates=[0, 0], stop_on_plateau=True))
-    assert idle.history.count() == 200 and idle.history.select("train_loss").distinct().count() == 1
+def test_one_and_64_partitions_give_the_same_probabilities(spark, monkeypatch):
+    points = np.random.default_rng(1).normal(size=(8300, 3))
+    rows, found = examples(spark, points, (points[:, 0] * points[:, 1] + points[:, 2] > 0).astype(int)), []
+    for partitions in (1, 64):
+        monkeypatch.setattr(training, "shard_count", lambda *_, count=partitions: count)
+        network = train_network(rows, ["id"], Network.untrained([3, 8, 2], seed=1), Schedule(20, 10)).network
+        found.append([chances for _, chances in sorted(rows.select("id", network.probabilities("features")).collect())])
+    assert np.allclose(*found, rtol=0, atol=1e-6)
 
 
-def test_partial_results_are_added_in_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(shards, "FAN_IN", 3)
-    parts = small_frame(spark, [(n, np.array([n, 1.0]).tobytes()) for n in range(20)], shards.PART_SCHEMA)
-    assert shards.sum_parts(parts, 20).tolist() == [190, 20]
+def test_after_convergence_the_last_losses_repeat(spark):
+    start, schedule = Network.untrained([3, 4, 2], seed=1), Schedule(400, 20, tolerance=0.5)
+    history = train_network(examples(spark, POINTS, CROSSED), ["id"], start, schedule).history
+    assert history.count() == 20 and history.select("train_loss").distinct().count() == 1
 
 
 def test_shards_stay_bounded_as_the_table_grows():
@@ -132,20 +129,22 @@ def test_equal_inputs_get_identical_outputs_and_null_gets_null(spark):
 def test_a_network_survives_its_table_and_a_broken_table_is_refused(spark):
     network = Network.untrained([3, 4, 2], seed=1)
     units = network.to_frame(spark, "n")
-    assert np.array_equal(flat(read_networks(units)["n"]), flat(network))
+    restored = read_networks(units)["n"]
+    assert np.array_equal(flat(restored), flat(network)) and restored.activations == network.activations
     with pytest.raises(ValueError, match="every unit of layer 2 needs 3 weights"):
         read_networks(units.where("NOT (layer_no = 1 AND unit_no = 3)"))
     with pytest.raises(ValueError, match="missing or repeated at layer 1"):
         read_networks(units.where("NOT (layer_no = 1 AND unit_no = 1)"))
 
 
-def test_saliency_is_the_input_times_the_gradient_of_the_winning_score(spark):
-    network = Network.untrained([3, 8, 5, 2], seed=2)
+@pytest.mark.parametrize("activation", ACTIVATIONS)
+def test_saliency_is_the_input_times_the_gradient_of_the_winning_score(spark, activation):
+    network = Network(Network.untrained([3, 8, 5, 2], seed=2).layers, [activation] * 2)
 
     def scores(points):
         for weights, biases in network.layers[:-1]:
-            points = np.maximum(points @ weights + biases, 0)
-        return points @ network.layers[-1][0]
+            points = ACTIVATIONS[activation](points @ weights + biases)
+        return points @ network.layers[-1][0] + network.layers[-1][1]
 
     winners = (np.arange(600), scores(POINTS).argmax(axis=1))
     expected = [(scores(POINTS * (1 + nudge)) - scores(POINTS))[winners] / 1e-7 for nudge in np.eye(3) * 1e-7]

@@ -10,7 +10,6 @@ import pytest
 
 from plumbline.models.network import read_networks
 from plumbline.plans import chats, hospital, sensors
-from plumbline.plans.hospital.records import FEATURES
 from plumbline.sources.schemas import CHAT_LOGS, SENSOR_READINGS
 from tests.support import auc, balanced_logistic_optimum, rows_of, write_table
 
@@ -25,7 +24,7 @@ def cheapest(thresholds, labels, scores, miss, false_alarm):
 
 def test_the_logistic_baseline_is_the_exact_optimum(spark, small_tables, tmp_path):
     clean = hospital.hospital_clean_table(spark, small_tables, str(tmp_path)).toPandas().sort_values("record_id")
-    features = clean[list(FEATURES)].to_numpy(float)
+    features = clean[["age", "bmi", "length_of_stay_days", "num_prev_admissions", "hba1c", "gender"]].to_numpy(float)
     expected = balanced_logistic_optimum(
         (features - features.mean(0)) / features.std(0), clean.readmitted_30d.to_numpy()
     )
