@@ -39,6 +39,12 @@ def tokens(text: ColumnLike) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0)
 
 
+def hashed_tokens(text: ColumnLike, buckets: int) -> Column:
+    """The text with every token replaced by the name of its hash bucket: a bounded vocabulary that drops no word."""
+    named = F.transform(tokens(text), lambda token: F.concat(F.lit("b"), F.pmod(F.xxhash64(token), F.lit(buckets))))
+    return F.array_join(named, " ")
+
+
 def symbol_counts(text: ColumnLike, symbols: str = GRID_SYMBOLS) -> Column:
     """How often each of the given ASCII symbols occurs."""
     size = F.octet_length(text)

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.models.shards import PART_SCHEMA, as_array_column, as_matrix, as_part, sum_parts
+from plumbline.models.shards import as_array_column, as_matrix
+from plumbline.models.sparse import SparseRows
 from plumbline.models.tfidf import Vocabulary
 from plumbline.runtime import materialize
 
 # Directions tracked beyond those asked for, which makes the leading ones converge faster.
 SPARE_DIRECTIONS = 32
+# The depth of the tree in which the tasks' products are added up.
+SUM_DEPTH = 3
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,11 +50,10 @@ class LatentSpace:
         if not vocabulary.terms:
             return cls(vocabulary, directions)
         matrix = materialize(vocabulary.weigh(documents, text).select("term_nos", "weights"))
-        parts = matrix.rdd.getNumPartitions()
         image = np.random.default_rng(seed).standard_normal((len(directions), dimensions + SPARE_DIRECTIONS))
         for _ in range(passes):
             basis = np.linalg.qr(image).Q
-            image = sum_parts(matrix.mapInArrow(partial(_times_gram, basis), PART_SCHEMA), parts).reshape(basis.shape)
+            image = _times_gram(matrix, np.ascontiguousarray(basis))
         energies, rotation = np.linalg.eigh(basis.T @ image)
         rank = min(dimensions, np.count_nonzero(energies > 1e-12 * energies[-1]))
         directions[:, :rank] = basis @ rotation[:, ::-1][:, :rank]
@@ -76,41 +76,20 @@ class LatentSpace:
         directions = self.directions
 
         def project(term_nos: pa.Array, weights: pa.Array) -> pa.Array:
-            return as_array_column(_SparseRows.of(term_nos, weights).times(directions))
+            return as_array_column(SparseRows.of(term_nos, weights).times(directions))
 
         embedding = F.arrow_udf(project, "array<double>")("term_nos", "weights")
         weighted = self.vocabulary.weigh(documents, text)
         return weighted.select(*documents.columns, F.size("term_nos").alias("n_terms"), embedding.alias("embedding"))
 
 
-@dataclass(frozen=True)
-class _SparseRows:
-    """A sparse matrix, row after row: how many entries each has, their columns and their values."""
+def _times_gram(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(basis.shape)
+        for batch in batches:
+            documents = SparseRows.of(batch["term_nos"], batch["weights"])
+            total += documents.transposed(len(basis)).times(documents.times(basis))
+        yield pa.record_batch({"product": [total.tobytes()]})
 
-    lengths: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, columns: pa.Array, values: pa.Array) -> _SparseRows:
-        return cls(np.asarray(columns.value_lengths()), np.asarray(columns.flatten()), np.asarray(values.flatten()))
-
-    def transposed(self, width: int) -> _SparseRows:
-        order = np.argsort(self.columns, kind="stable")
-        rows = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        return _SparseRows(np.bincount(self.columns, minlength=width), rows[order], self.values[order])
-
-    def times(self, dense: np.ndarray) -> np.ndarray:
-        product, ends = np.empty((len(self.lengths), dense.shape[1])), np.cumsum(self.lengths)
-        for row, (start, end) in enumerate(zip((ends - self.lengths).tolist(), ends.tolist())):
-            product[row] = self.values[start:end] @ dense[self.columns[start:end]]
-        return product
-
-
-def _times_gram(basis: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    basis = np.ascontiguousarray(basis)
-    total = np.zeros(basis.shape)
-    for batch in batches:
-        documents = _SparseRows.of(batch["term_nos"], batch["weights"])
-        total += documents.transposed(len(basis)).times(documents.times(basis))
-    yield as_part(TaskContext.get().partitionId(), total)
+    shares = matrix.mapInArrow(share, "product binary").rdd.map(lambda row: np.frombuffer(row.product))
+    return shares.treeReduce(np.add, SUM_DEPTH).reshape(basis.shape)

@@ -1,108 +1,66 @@
-"""Running a pretrained sentence encoder, supplied as an ONNX model, over a text column.
+"""Sentence embeddings from a supplied table of word-piece vectors, by joins and aggregates alone.
 
-Needs the optional packages ``onnxruntime`` and ``tokenizers`` on the executors.
+Each distinct word is split once, greedily into the longest known pieces (Wu et al., 2016). A text's
+embedding is the mean vector of all its pieces. The table of pieces may be of any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import ColumnLike
-from plumbline.models.shards import as_array_column
-from plumbline.sources.files import require_path
+from plumbline.runtime import broadcast_if_small
 
-# The model is broadcast to every executor, so it must not be larger than this.
-LARGEST_FILE_BYTES = 1 << 30
+UNKNOWN_PIECE = "[UNK]"
+CONTINUATION = "##"
 
 
-@dataclass(frozen=True)
-class SentenceEncoder:
-    """A tokenizer and a model that maps ``input_ids`` to one vector per token.
+def encode_texts(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``id``, ``n_tokens`` and ``embedding`` of each whole ``text``, whose words are parted by single spaces.
 
-    A text's embedding is the mean over all its tokens. One longer than ``window`` tokens is
-    encoded window by window instead of being cut off.
+    ``pieces`` has a ``piece`` and its ``vector``. A word that cannot be split counts as one unknown piece.
+    A text without words gives no row.
     """
-
-    files: Broadcast
-    window: int = 256
-    batch_size: int = 64
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, **settings: int) -> SentenceEncoder:
-        """Read ``tokenizer.json`` and ``model.onnx`` from a folder and send them to the executors."""
-        files = [_read_file(spark, f"{folder.rstrip('/')}/{name}") for name in ("tokenizer.json", "model.onnx")]
-        return cls(spark.sparkContext.broadcast(files), **settings)
-
-    def encode(self, text: ColumnLike) -> Column:
-        """The embedding as an array of floats; null for a text without tokens."""
-
-        def on_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            runner = _Runner(*self.files.value, self.window, self.batch_size)
-            return (runner.embed(texts.fill_null("").to_pylist()) for texts in batches)
-
-        return F.arrow_udf(on_partition, "array<float>")(text)
-
-
-class _Runner:
-    """The loaded model within one task."""
-
-    def __init__(self, tokenizer: bytes, model: bytes, window: int, batch_size: int):
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer.decode())
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        self.session = onnxruntime.InferenceSession(model, options)
-        self.room = window - self.tokenizer.num_special_tokens_to_add(False)
-        self.batch_size = batch_size
-
-    def embed(self, texts: Sequence[str]) -> pa.Array:
-        windows = [(row, ids) for row, text in enumerate(texts) for ids in self._windows(text)]
-        # Windows of similar length share a batch, so that little of it is padding.
-        windows.sort(key=lambda window: len(window[1]))
-        sums, counts = None, np.zeros(len(texts))
-        for at in range(0, len(windows), self.batch_size):
-            rows, ids = zip(*windows[at : at + self.batch_size])
-            pooled = self._summed_tokens(ids)
-            sums = np.zeros((len(texts), pooled.shape[1])) if sums is None else sums
-            np.add.at(sums, list(rows), pooled)
-            np.add.at(counts, list(rows), list(map(len, ids)))
-        if sums is None:
-            return pa.nulls(len(texts), pa.list_(pa.float32()))
-        means = sums[counts > 0] / counts[counts > 0, None]
-        return as_array_column(means.astype(np.float32), pa.array(counts > 0))
-
-    def _windows(self, text: str) -> list[list[int]]:
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        if not encoding.ids:
-            return []
-        encoding.truncate(self.room)
-        framed = self.tokenizer.post_process(encoding)
-        return [part.ids for part in (framed, *framed.overflowing)]
-
-    def _summed_tokens(self, windows: Sequence[Sequence[int]]) -> np.ndarray:
-        lengths = np.array([len(ids) for ids in windows])
-        mask = np.arange(lengths.max()) < lengths[:, None]
-        ids = np.zeros(mask.shape, np.int64)
-        ids[mask] = np.concatenate(windows)
-        offered = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
-        vectors = self.session.run(None, {wanted.name: offered[wanted.name] for wanted in self.session.get_inputs()})[0]
-        return (vectors * mask[:, :, None]).sum(axis=1, dtype=np.float64)
-
-
-def _read_file(spark: SparkSession, path: str) -> bytes:
-    file = spark.read.format("binaryFile").load(require_path(spark, path, "encoder file"))
-    found = file.where(F.col("length") <= LARGEST_FILE_BYTES).select("content").first()
-    if found is None:
-        raise ValueError(f"{path} is empty or larger than {LARGEST_FILE_BYTES} bytes.")
-    return bytes(found.content)
+    unknown = F.count_if(F.col("piece") == UNKNOWN_PIECE)
+    longest, width, n_unknown = pieces.agg(F.max(F.length("piece")), F.max(F.size("vector")), unknown).first()
+    if not n_unknown:
+        raise ValueError(f"The encoder has no piece {UNKNOWN_PIECE}.")
+    lookup = broadcast_if_small(pieces.select("piece", "vector"))
+    words = texts.select("id", F.explode(F.split("text", " ")).alias("word")).where("word != ''")
+    split = broadcast_if_small(split_words(words.select("word").distinct(), lookup, longest))
+    tokens = words.join(split, "word").select("id", F.explode("pieces").alias("piece")).join(lookup, "piece")
+    mean = F.array(*(F.avg(F.get("vector", place)) for place in range(width)))
+    return tokens.groupBy("id").agg(F.count("*").alias("n_tokens"), mean.alias("embedding"))
+
+
+def split_words(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
+    """Each distinct ``word`` with its ``pieces``, none of which is longer than ``longest``."""
+    candidates = (
+        words.selectExpr("word", "explode(sequence(1, length(word))) AS start")
+        .selectExpr("*", f"explode(sequence(1, least({longest}, length(word) - start + 1))) AS size")
+        .selectExpr("*", f"concat(IF(start = 1, '', '{CONTINUATION}'), substring(word, start, size)) AS piece")
+    )
+    steps = (
+        candidates.join(pieces, "piece", "left_semi")
+        .groupBy("word", "start")
+        .agg(F.max(F.struct("size", "piece")).alias("step"))
+        .groupBy("word")
+        .agg(F.map_from_entries(F.collect_list(F.struct("start", "step"))).alias("steps"))
+    )
+    return words.join(steps, "word", "left").select("word", _walk(F.length("word"), F.col("steps")).alias("pieces"))
+
+
+def _walk(length: Column, steps: Column) -> Column:
+    """Follow the longest piece from the start of the word; it is unknown unless that leads to its end."""
+
+    def advance(path: Column, start: Column) -> Column:
+        step = F.try_element_at(steps, start)
+        longer = F.array_append(path["pieces"], step["piece"])
+        taken = F.struct((start + step["size"]).alias("at"), longer.alias("pieces"))
+        return F.when(path["at"] == start, taken).otherwise(path)
+
+    def finish(path: Column) -> Column:
+        return F.when(path["at"] > length, path["pieces"]).otherwise(F.lit([UNKNOWN_PIECE]))
+
+    nothing = F.expr("named_struct('at', 1, 'pieces', CAST(array() AS array<string>))")
+    return F.aggregate(F.sequence(F.lit(1), length), nothing, advance, finish)

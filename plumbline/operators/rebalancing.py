@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from plumbline.functions.categories import has_label, map_values
 from plumbline.functions.numbers import seeded_hash, seeded_uniform
 from plumbline.models.classes import ClassCounts
+from plumbline.operators.matching import EUCLIDEAN, Search
 from plumbline.operators.ordering import with_position
-from plumbline.operators.similarity import EUCLIDEAN, Search, nearest
+from plumbline.operators.similarity import nearest
 from plumbline.operators.splits import SEED
-from plumbline.runtime import materialize, side_by_side
+from plumbline.runtime import materialize
 
 # Beyond this many copies of a row, the copying is spread over the cluster.
 COPIES_PER_TASK = 1_000
@@ -68,25 +69,23 @@ def synthetic_minority(vectors: DataFrame, neighbours: int = 5, seed: int = SEED
     """SMOTE (Chawla et al., 2002): the rows that make the smaller of two classes as large as the other.
 
     ``vectors`` has ``(id, label, vector)``. Each new ``vector`` lies at a random ``gap`` between
-    a random minority row and one of its exact nearest minority ``neighbours``.
+    a random minority row and one of its exact nearest minority ``neighbours``. These are
+    searched only for the rows that are drawn.
     """
     spark, rows = vectors.sparkSession, ClassCounts.of(vectors).rows
     (size, label), (majority_size, _) = sorted((rows.get(label, 0), label) for label in (0, 1))
     minority = materialize(vectors.where(F.col("label") == label).select("id", "vector"))
-    numbered, nearby = side_by_side(
-        spark,
-        lambda: with_position(minority.select("id"), [], ["id"]),
-        lambda: nearest(minority, minority, Search(neighbours, exclude_self=True, metric=EUCLIDEAN)),
-    )
     draws = spark.range(1, majority_size - size + 1 if size > 1 else 1).select(
         F.col("id").alias("synthetic_no"),
         (F.pmod(seeded_hash(seed, "id", F.lit("base")), max(size, 1)) + 1).alias("position"),
         (F.pmod(seeded_hash(seed, "id", F.lit("neighbour")), max(min(neighbours, size - 1), 1)) + 1).alias("rank"),
         seeded_uniform(seed, "id", F.lit("gap")).alias("gap"),
     )
+    drawn = materialize(draws.join(with_position(minority.select("id"), [], ["id"]), "position"))
+    bases = minority.join(drawn, "id", "left_semi")
+    nearby = nearest(bases, minority, Search(neighbours, exclude_self=True, metric=EUCLIDEAN))
     return (
-        draws.join(numbered, "position")
-        .join(nearby, ["id", "rank"])
+        drawn.join(nearby, ["id", "rank"])
         .join(minority.toDF("id", "base"), "id")
         .join(minority.toDF("match_id", "neighbour"), "match_id")
         .selectExpr(

@@ -5,41 +5,54 @@ Hits have ``(id, match_id, rank, similarity)``: the query, the document, and how
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import constant_array
 from plumbline.functions.text import lower_case
+from plumbline.models.sparse import SparseRows
 from plumbline.models.tfidf import Vocabulary
-from plumbline.operators.groups import stack_tables, top_per_group
-from plumbline.runtime import broadcast_if_small
+from plumbline.operators.groups import stack_tables
+from plumbline.operators.matching import MATCH_SCHEMA, TILE_VECTORS, Search, best_of
+from plumbline.runtime import materialize
 
 HITS_PER_QUERY = 5
+# The most term weights of queries that one task is given; they take 12 MB.
+WEIGHTS_PER_BLOCK = 1_000_000
+QUERIES_PER_PRODUCT = 64
 
 
 def keyword_search(
-    queries: DataFrame, corpus: DataFrame, count: int = HITS_PER_QUERY, terms: int = 10_000
+    queries: DataFrame,
+    corpus: DataFrame,
+    count: int = HITS_PER_QUERY,
+    terms: int = 10_000,
+    block_weights: int = WEIGHTS_PER_BLOCK,
 ) -> DataFrame:
     """Each query's best documents by the cosine of TF-IDF weights; both tables are ``(id, text)``.
 
-    The queries count as documents when the vocabulary is fitted. Only documents that share a
-    term with a query are scored; those with the lowest ids fill any ranks left free.
+    The queries count as documents when the vocabulary is fitted, and ties go to the lowest id. A task
+    scores its own documents against a block of queries, and only ``count`` hits per query leave it.
+    The documents are shuffled only if the queries hold more than ``block_weights`` terms in all.
     """
-    queries = queries.select("id", lower_case("text").alias("text"))
-    corpus = corpus.select(F.col("id").alias("match_id"), "text")
-    texts = corpus.select("text").unionByName(queries.select("text"))
-    vocabulary = Vocabulary.fit(texts, "text", terms, pairs=True, sublinear=False)
+    queries, corpus = queries.select("id", lower_case("text").alias("text")), corpus.select("id", "text")
+    vocabulary = Vocabulary.fit(corpus.union(queries), "text", terms, pairs=True, sublinear=False)
+    asked, documents = (vocabulary.weigh(side, "text").drop("text", "counts") for side in (queries, corpus))
+    asked = materialize(asked)
+    blocks = asked.agg(F.expr(f"coalesce(sum(size(weights) + 1), 0) div {block_weights} + 1")).first()[0]
+    if blocks > 1:
+        return best_of(_search_in_blocks(asked, blocks, documents, corpus.count(), count), Search(count))
+    few = asked.toArrow()
 
-    wanted = broadcast_if_small(vocabulary.term_rows(queries, "text").selectExpr("id", "term_no", "weight AS wanted"))
-    shared = vocabulary.term_rows(corpus, "text").join(wanted, "term_no")
-    lowest_ids = [row.match_id for row in corpus.select("match_id").orderBy("match_id").take(count)]
-    fillers = queries.select("id", F.explode(constant_array(lowest_ids, "bigint")), F.lit(0.0))
-    parts = shared.selectExpr("id", "match_id", "weight * wanted AS part").union(fillers)
-    scored = parts.groupBy("id", "match_id").agg(F.sum("part").alias("similarity"))
-    best_first = [F.rint(F.col("similarity") * 1e9).desc(), "match_id"]
-    return top_per_group(scored, ["id"], best_first, count).select("id", "match_id", "rank", "similarity")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _hits(few, batch, count)
+
+    found = documents.mapInArrow(search, MATCH_SCHEMA)
+    return best_of(found, Search(count))
 
 
 def compare_methods(hits: Mapping[str, DataFrame]) -> DataFrame:
@@ -53,3 +66,39 @@ def compare_methods(hits: Mapping[str, DataFrame]) -> DataFrame:
         "avg(similarity) OVER (PARTITION BY id, method) AS mean_similarity",
         "count(*) OVER (PARTITION BY id, match_id) > 1 AS in_both",
     )
+
+
+def _search_in_blocks(asked: DataFrame, blocks: int, documents: DataFrame, n_documents: int, count: int) -> DataFrame:
+    """Bring every block of queries together with every tile of documents."""
+    sizes = {"block": blocks, "tile": n_documents // TILE_VECTORS + 1}
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        copies = side.selectExpr("*", f"explode(sequence(0L, {sizes[other] - 1})) AS {other}")
+        return copies.selectExpr("*", f"pmod(xxhash64(id), {sizes[own]}) AS {own}", f"{own == 'block'} AS is_query")
+
+    def search(rows: pa.Table) -> pa.Table:
+        is_query = np.asarray(rows["is_query"])
+        block, tile = rows.filter(is_query), rows.filter(~is_query)
+        found = [hits for batch in tile.to_batches() for hits in _hits(block, batch, count)]
+        return pa.Table.from_batches(found) if found else pa.table({})
+
+    both = dealt(asked, "block", "tile").unionByName(dealt(documents, "tile", "block"))
+    return both.groupBy(*sizes).applyInArrow(search, MATCH_SCHEMA)
+
+
+def _hits(queries: pa.Table, documents: pa.RecordBatch, count: int) -> Iterator[pa.RecordBatch]:
+    documents = documents.sort_by("id")
+    corpus = SparseRows.of(documents["term_nos"], documents["weights"])
+    for some in queries.combine_chunks().to_batches(QUERIES_PER_PRODUCT):
+        wanted, places = SparseRows.of(some["term_nos"], some["weights"]), np.arange(len(some))
+        terms, columns = np.unique(wanted.columns, return_inverse=True)
+        weights = np.zeros((len(terms), len(some)))
+        weights[columns, wanted.rows] = wanted.values
+        similarities = corpus.with_columns(terms).times(weights)
+        rounded = np.rint(similarities * 1e9)
+        for rank in range(1, min(count, len(documents)) + 1):
+            best = rounded.argmax(axis=0)
+            rounded[best, places] = -1
+            ranks = np.full(len(some), rank, np.int32)
+            hits = [some["id"], documents["id"].take(best), ranks, similarities[best, places]]
+            yield pa.record_batch(hits, ["id", "match_id", "rank", "similarity"])

@@ -1,13 +1,13 @@
 """Social posts: text features, search and moderation."""
 
 from plumbline.plans.posts.corpus import (
-    encode_posts,
     post_char_grid,
     post_class_balance,
     post_clean_text,
     post_csv_round_trip,
     post_engagement_box,
     post_missing_values,
+    post_sentence_encode,
     post_svd_embeddings,
     post_tfidf_weights,
     post_top_categories,
@@ -20,6 +20,7 @@ from plumbline.plans.posts.moderation import (
     post_text_classifier,
     score_posts,
 )
+from plumbline.plans.posts.monitoring import post_segment_monitoring_job
 from plumbline.plans.posts.search import (
     post_keyword_search,
     post_latent_search,
@@ -29,7 +30,6 @@ from plumbline.plans.posts.search import (
 )
 
 __all__ = [
-    "encode_posts",
     "post_char_grid",
     "post_class_balance",
     "post_clean_text",
@@ -41,7 +41,9 @@ __all__ = [
     "post_moderation_job",
     "post_neighbours_approx",
     "post_search_job",
+    "post_segment_monitoring_job",
     "post_semantic_search",
+    "post_sentence_encode",
     "post_similarity_flag",
     "post_similarity_flag_approx",
     "post_svd_embeddings",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +13,14 @@ from plumbline.functions.categories import has_label
 from plumbline.functions.columns import evaluated_once
 from plumbline.functions.text import GRID_SYMBOLS, clean_text, symbol_counts
 from plumbline.models.latent_space import LatentSpace
-from plumbline.models.sentence_encoder import SentenceEncoder
+from plumbline.models.sentence_encoder import encode_texts
 from plumbline.models.text_classifier import fit_vocabulary
 from plumbline.operators.distributions import box_statistics
 from plumbline.operators.profiling import class_balance, missing_profile, top_categories
 from plumbline.runtime import spread
 from plumbline.sources.files import write_csv
 from plumbline.sources.outputs import Outputs
-from plumbline.sources.schemas import POST_VECTORS, SOCIAL_POSTS
+from plumbline.sources.schemas import ENCODER_TOKENS, POST_VECTORS, SOCIAL_POSTS
 from plumbline.sources.tables import read_table, require_rows
 
 LABEL_COLUMNS = ("hate_speech", "spam", "label")
@@ -72,8 +75,7 @@ def post_tfidf_weights(spark: SparkSession, source: str, output: str | None = No
     """
     posts = post_clean_text(spark, source)
     vocabulary = fit_vocabulary(posts.where(has_label("label")), "clean_text")
-    if output:
-        Outputs(spark, output).write(vocabulary=vocabulary.to_frame(spark))
+    Outputs(spark, output).write(vocabulary=vocabulary.to_frame(spark))
     return vocabulary.term_rows(posts, "clean_text").select("post_id", "term", "n", "weight")
 
 
@@ -89,21 +91,33 @@ def post_svd_embeddings(spark: SparkSession, source: str, output: str | None = N
     """
     posts = post_clean_text(spark, source)
     space = LatentSpace.fit(posts, "clean_text")
-    if output:
-        Outputs(spark, output).write(latent_space=space.to_frame(spark))
+    Outputs(spark, output).write(latent_space=space.to_frame(spark))
     return space.embed(posts, "clean_text").select("post_id", "n_terms", "embedding")
 
 
-def encode_posts(spark: SparkSession, source: str, *, encoder: str) -> DataFrame:
-    """The clean text of every post as encoded by the pretrained model in the folder ``encoder``."""
-    embedding = SentenceEncoder.load(spark, encoder).encode("clean_text")
-    return post_clean_text(spark, source).select("post_id", embedding.alias("embedding"))
+def post_sentence_encode(spark: SparkSession, source: str, *, encoder: str | None = None) -> DataFrame:
+    """The clean text of every post as the mean vector of its word pieces under a supplied encoder.
+
+    ``encoder`` is the path of the table of pieces if it does not lie beside the posts.
+    """
+    texts = post_clean_text(spark, source).selectExpr("post_id AS id", "clean_text AS text")
+    return encode_texts(texts, read_table(spark, encoder or source, ENCODER_TOKENS)).withColumnRenamed("id", "post_id")
+
+
+def read_posts(spark: SparkSession, source: str, text_column: str, label_column: str) -> DataFrame:
+    """The posts with the chosen columns as ``text`` and ``label``; raises if one of them is absent."""
+    chosen = {text_column: "string", label_column: "int"}
+    optional = {**SOCIAL_POSTS.defaults, "text": "NULL", "label": "NULL"}
+    defaults = {name: sql for name, sql in optional.items() if name not in chosen}
+    table = replace(SOCIAL_POSTS, columns={**SOCIAL_POSTS.columns, **chosen}, defaults=defaults)
+    posts = read_table(spark, source, table)
+    return posts.withColumns({"text": posts[text_column], "label": posts[label_column]})
 
 
-def clean_posts(posts: DataFrame) -> DataFrame:
-    """:func:`post_clean_text` of posts that have just been read."""
+def clean_posts(posts: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """:func:`post_clean_text` of posts that have just been read, ``also`` with some of their other columns."""
     cleaned = evaluated_once(clean_text("text")).alias("clean_text")
-    return spread(posts, "post_id").select("post_id", cleaned, "label").where("clean_text != ''")
+    return spread(posts, "post_id").select("post_id", cleaned, "label", *also).where("clean_text != ''")
 
 
 def with_char_grid(posts: DataFrame) -> DataFrame:

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.arrays import is_valid_vector
-from plumbline.functions.text import clean_text
+from plumbline.functions.text import clean_text, hashed_tokens
 from plumbline.models.latent_space import LatentSpace
+from plumbline.operators.hashing import nearest_by_hashing
+from plumbline.operators.matching import Search
 from plumbline.operators.moderation import SIMILARITY_THRESHOLD
 from plumbline.operators.retrieval import HITS_PER_QUERY, compare_methods, keyword_search
-from plumbline.operators.similarity import Search, nearest, nearest_by_hashing
+from plumbline.operators.similarity import nearest
 from plumbline.plans.posts.corpus import VECTOR_SIZE, clean_posts, load_posts, post_clean_text, read_vectors
 from plumbline.runtime import broadcast_if_small, materialize, side_by_side
 from plumbline.sources.outputs import Outputs
 from plumbline.sources.schemas import SEARCH_QUERIES
 from plumbline.sources.tables import read_table
 
+WORD_BUCKETS = 16_384
 _HIT_COLUMNS = ("id AS query_id", "rank", "match_id AS post_id", "similarity")
 
 
@@ -34,15 +37,23 @@ def post_semantic_search(
 
 
 def post_latent_search(
-    spark: SparkSession, source: str, *, count: int = HITS_PER_QUERY, minimum: float = SIMILARITY_THRESHOLD
+    spark: SparkSession,
+    source: str,
+    *,
+    count: int = HITS_PER_QUERY,
+    minimum: float = SIMILARITY_THRESHOLD,
+    buckets: int = WORD_BUCKETS,
 ) -> DataFrame:
-    """Like :func:`post_semantic_search` without an encoder, in a space learnt from the posts themselves."""
-    corpus = materialize(post_clean_text(spark, source))
-    queries = read_table(spark, source, SEARCH_QUERIES).select("query_id", clean_text("query_text").alias("clean_text"))
-    space = LatentSpace.fit(corpus, "clean_text")
-    probes = space.embed(queries, "clean_text").selectExpr("query_id AS id", "embedding AS vector")
-    targets = space.embed(corpus, "clean_text").selectExpr("post_id AS id", "embedding AS vector")
-    return nearest(probes, targets, Search(count, minimum), smaller="probes").selectExpr(*_HIT_COLUMNS)
+    """Like :func:`post_semantic_search` without an encoder, in a space learnt from the posts themselves.
+
+    Every word counts: words are hashed into ``buckets`` columns, so that the space has a fixed size.
+    """
+    posts, asked = post_clean_text(spark, source), read_table(spark, source, SEARCH_QUERIES)
+    corpus = materialize(posts.select("post_id", hashed_tokens("clean_text", buckets)).toDF("id", "words"))
+    queries = asked.select("query_id", hashed_tokens(clean_text("query_text"), buckets)).toDF("id", "words")
+    space = LatentSpace.fit(corpus, "words", terms=buckets)
+    probes, targets = (space.embed(side, "words").selectExpr("id", "embedding AS vector") for side in (queries, corpus))
+    return nearest(probes, targets, Search(count, minimum)).selectExpr(*_HIT_COLUMNS)
 
 
 def post_neighbours_approx(
@@ -87,4 +98,4 @@ def _by_keywords(queries: DataFrame, corpus: DataFrame, count: int) -> DataFrame
 
 def _by_meaning(queries: DataFrame, vectors: DataFrame, search: Search) -> DataFrame:
     probes = queries.selectExpr("query_id AS id", "embedding AS vector").where(is_valid_vector("vector", VECTOR_SIZE))
-    return nearest(probes, vectors, search, smaller="probes")
+    return nearest(probes, vectors, search)

@@ -6,11 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from plumbline.operators.hashing import DirectionHash, nearest_by_hashing
+from plumbline.operators.matching import EUCLIDEAN, Search
 from plumbline.operators.rebalancing import synthetic_minority
-from plumbline.operators.similarity import DirectionHash, Search, nearest, nearest_by_hashing
+from plumbline.operators.similarity import VectorIndex, nearest
 from plumbline.plans import posts
 from plumbline.runtime import small_frame
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def clustered(count, seed):
@@ -39,23 +41,39 @@ def brute_force(probes, targets, search):
 
 
 @pytest.mark.parametrize(
-    "route",
-    [{"smaller": "targets"}, {"smaller": "probes"}, {"broadcast_limit": 10, "tile_size": 40}],
-    ids=["broadcast targets", "broadcast probes", "tiles"],
+    ("n_probes", "limits"),
+    [(150, {}), (100, {}), *((150, {"broadcast_limit": 10, "tile_size": size}) for size in (40, 2))],
+    ids=["broadcast targets", "broadcast probes", "cells", "cells in tiles"],
 )
 @pytest.mark.parametrize("search", [Search(3), Search(5, minimum=0.75, exclude_self=True)], ids=["any", "close others"])
-def test_every_route_gives_the_exact_answer(spark, route, search):
+def test_every_route_gives_the_exact_answer(spark, n_probes, limits, search):
     targets = clustered(150, 1)
-    probes = targets if search.exclude_self else clustered(100, 2)
-    found = nearest(table(spark, probes), table(spark, targets), search, **route)
+    probes = targets[:n_probes] if search.exclude_self else clustered(n_probes, 2)
+    repeated = table(spark, targets).union(table(spark, targets[: 20 * bool(limits)]))
+    found = nearest(table(spark, probes), repeated, search, **limits)
     assert_same_rows(rows_of(found), brute_force(probes, targets, search))
 
 
-@pytest.mark.parametrize("smaller", ["probes", "targets"])
-def test_an_empty_side_gives_no_matches(spark, smaller):
+@pytest.mark.parametrize("search", [Search(1), Search(1, 0.75), Search(3, metric=EUCLIDEAN)])
+def test_most_cells_are_skipped_on_clustered_data_and_nothing_is_lost(spark, search):
+    random = np.random.default_rng(0)
+    centres = random.normal(size=(40, 16))
+    probes, targets = (table(spark, centres[np.arange(3000) % 40] + random.normal(0, 0.15, (3000, 16))) for _ in "ab")
+    index = VectorIndex(targets, search, broadcast_limit=10)
+    visits = index.visits(probes).selectExpr("explode(buckets) AS cell")
+    assert visits.count() < 0.1 * 3000 * visits.distinct().count()
+    assert_same_rows(rows_of(index.nearest(probes)), rows_of(nearest(probes, targets, search)))
+
+
+def test_a_few_probes_never_shuffle_the_targets(spark):
+    targets = small_frame(spark, enumerate(clustered(500, 1).tolist()), "id bigint, vector array<float>")
+    plan = physical_plan(nearest(table(spark, clustered(5, 2)), targets, Search(1), broadcast_limit=100))
+    assert "Exchange" not in plan.split("MapInArrow")[1]
+
+
+def test_an_empty_side_gives_no_matches(spark):
     some, none = table(spark, clustered(5, 1)), table(spark, np.empty((0, 16)))
-    assert nearest(some, none, Search(1), smaller=smaller).count() == 0
-    assert nearest(none, some, Search(1), smaller=smaller).count() == 0
+    assert nearest(some, none, Search(1)).count() == nearest(none, some, Search(1)).count() == 0
 
 
 def test_hashing_without_targets_gives_no_matches(spark):

@@ -5,16 +5,16 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
-from tokenizers import Tokenizer, models, pre_tokenizers, processors
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from plumbline.models.latent_space import LatentSpace
-from plumbline.models.sentence_encoder import SentenceEncoder
+from plumbline.models.sentence_encoder import encode_texts
+from plumbline.operators.retrieval import keyword_search
 from plumbline.plans import posts
 from plumbline.runtime import small_frame
 from plumbline.sources.outputs import Outputs
 from plumbline.sources.schemas import SEARCH_QUERIES, SOCIAL_POSTS
-from tests.onnx_lookup import lookup_model
-from tests.support import assert_same_rows, auc, balanced_logistic_optimum, rows_of, write_table
+from tests.support import assert_same_rows, auc, balanced_logistic_optimum, physical_plan, rows_of, write_table
 
 
 def texts(spark, values):
@@ -58,20 +58,35 @@ def test_positions_beyond_the_rank_are_zero(spark, corpus, terms, rank):
     assert not embeddings[:, rank:].any() and np.allclose(np.linalg.norm(embeddings, axis=1), np.sign(terms))
 
 
-def test_the_encoder_pools_all_tokens_of_a_long_text(spark, tmp_path):
-    words = ["[UNK]", "[CLS]", "ka", "lo"]
-    tokenizer = Tokenizer(models.WordLevel({word: number for number, word in enumerate(words)}, "[UNK]"))
-    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    tokenizer.post_processor = processors.TemplateProcessing(single="[CLS] $A", special_tokens=[("[CLS]", 1)])
-    tokenizer.enable_truncation(3)
-    tokenizer.save(str(tmp_path / "tokenizer.json"))
-    with pytest.raises(FileNotFoundError, match="model.onnx"):
-        SentenceEncoder.load(spark, str(tmp_path))
-    (tmp_path / "model.onnx").write_bytes(lookup_model(np.eye(4)))
-    encoder = SentenceEncoder.load(spark, str(tmp_path), window=4, batch_size=2)
-    encoded = texts(spark, ["ka", "ka " * 6 + "lo", "", None]).select("id", encoder.encode("text").alias("embedding"))
-    expected = [(0, [0.0, 0.5, 0.5, 0.0]), (1, [0.0, 0.3, 0.6, 0.1]), (2, None), (3, None)]
-    assert_same_rows(rows_of(encoded), expected, tolerance=1e-6)
+def test_posts_are_encoded_as_a_standard_word_piece_tokenizer_would(spark, tables):
+    pieces = pd.read_parquet(f"{tables}/encoder_tokens.parquet")
+    vocabulary = {piece: row for row, piece in enumerate(pieces.piece)}
+    tokenizer = Tokenizer(models.WordPiece(vocabulary, unk_token="[UNK]", max_input_chars_per_word=10**6))
+    tokenizer.pre_tokenizer, vectors = pre_tokenizers.WhitespaceSplit(), np.stack(pieces.vector).astype(float)
+    ids = {post: tokenizer.encode(text).ids for post, text, _ in posts.post_clean_text(spark, tables).collect()}
+    expected = [(post, len(own), vectors[own].mean(axis=0).tolist()) for post, own in ids.items()]
+    assert_same_rows(rows_of(posts.post_sentence_encode(spark, tables)), expected)
+
+
+def test_a_word_that_the_longest_pieces_cannot_finish_is_unknown(spark):
+    vocabulary = zip(["[UNK]", "ka", "kal", "##lo", "##a"], np.eye(5).tolist())
+    pieces = small_frame(spark, vocabulary, "piece string, vector array<float>")
+    assert rows_of(encode_texts(texts(spark, ["kalo zz", "kalaa ka", "", None]), pieces)) == [
+        (0, 2, [1, 0, 0, 0, 0]),
+        (1, 4, [0, 0.25, 0.25, 0, 0.5]),
+    ]
+    with pytest.raises(ValueError, match="no piece"):
+        encode_texts(texts(spark, []), pieces.where("piece != '[UNK]'"))
+
+
+def test_keyword_hits_are_cut_in_each_task_and_blocks_of_queries_change_nothing(spark):
+    random, words = np.random.default_rng(0), ["ka", "lo", "mi", "nu", "po", "ra"]
+    queries, corpus = (texts(spark, [" ".join(random.choice(words, n % 7)) for n in range(size)]) for size in (70, 200))
+    found = keyword_search(queries, corpus)
+    before_any_shuffle = physical_plan(found).split("- Exchange ")[-1]
+    assert "5, Partial" in before_any_shuffle and "MapInArrow" in before_any_shuffle and found.count() == 70 * 5
+    assert_same_rows(rows_of(keyword_search(queries, corpus, block_weights=40)), rows_of(found))
+    assert keyword_search(queries, corpus.limit(0), block_weights=40).isEmpty()
 
 
 def test_moderation_catches_harmful_posts_in_two_exact_stages(spark, tables, tmp_path):
@@ -111,3 +126,10 @@ def test_a_query_is_found_in_the_space_of_the_posts(spark, tmp_path):
     write_table(tmp_path, SOCIAL_POSTS, [(number, text, *[None] * 6) for number, text in enumerate(corpus)])
     source = write_table(tmp_path, SEARCH_QUERIES, [(7, "NU, PO", None), (8, "unknown", None), (9, None, None)])
     assert_same_rows(rows_of(posts.post_latent_search(spark, source)), [(7, 1, 1, 1.0), (7, 2, 3, 1.0)])
+
+
+def test_latent_search_drops_no_word_however_few_its_columns(spark, tmp_path):
+    corpus = [*(f"w{n} w{n}" for n in range(30)), "rarest"]
+    write_table(tmp_path, SOCIAL_POSTS, [(number, text, *[None] * 6) for number, text in enumerate(corpus)])
+    found = posts.post_latent_search(spark, write_table(tmp_path, SEARCH_QUERIES, [(1, "rarest", None)]), buckets=20)
+    assert (30,) in rows_of(found, "post_id")
