@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plumbline.operators.sequences import with_repaired_time
-from plumbline.plans.chats.contacts import customer_features, is_usable_contact
+from plumbline.plans.chats.contacts import channel_tallies, features_from_tallies, is_usable_contact
+from plumbline.runtime import cached
 from plumbline.sources.schemas import CHAT_LOGS
 from plumbline.streaming.job import StreamJob
-from plumbline.streaming.sinks import UpsertTable
+from plumbline.streaming.sinks import UpsertTable, key_bucket
 
 
 class ChatFeatureStream(StreamJob):
@@ -23,19 +24,27 @@ class ChatFeatureStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.features = UpsertTable(spark, self.path("features"), ["customer_id"])
+        self.tallies = UpsertTable(spark, self.path("tallies"), ["customer_id", "channel"], key_bucket("customer_id"))
+        self.features = UpsertTable(spark, self.path("features"), ["customer_id"], key_bucket("customer_id"))
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         timed = with_repaired_time(rows, "ts_text")
-        features = customer_features(timed.where(is_usable_contact()))
+        tallies = channel_tallies(timed.where(is_usable_contact()))
         return {
-            "features": features.writeStream.outputMode("update").foreachBatch(self.features.upsert),
+            "features": tallies.writeStream.outputMode("update").foreachBatch(self.process),
             "rejected": self.set_aside(timed.where(~is_usable_contact()).select(*rows.columns)),
         }
 
     def result(self) -> DataFrame:
         return self.features.read()
 
+    def process(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the tallies that one batch changed, and bring their customers' features up to date."""
+        with cached(changed):
+            self.tallies.upsert(changed, batch_id)
+            current = self.tallies.before(batch_id + 1, changed.select("customer_id"))
+            self.features.upsert(features_from_tallies(changed if current is None else current), batch_id)
+
     def rejection_counts(self) -> DataFrame:
         """How many contacts were set aside for each ``reason``."""
         reason = F.expr("IF(customer_id IS NULL, 'no_customer', 'unreadable_time') AS reason")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from plumbline.functions.categories import has_label
 from plumbline.functions.text import clean_text
 from plumbline.models.text_classifier import TextClassifier
-from plumbline.operators.moderation import moderate
+from plumbline.operators.moderation import Matcher, harmful_matcher, moderate
 from plumbline.plans.posts.corpus import post_clean_text, read_vectors
 from plumbline.plans.posts.moderation import harmful_vectors
 from plumbline.runtime import cached
@@ -53,11 +55,15 @@ class PostModerationStream(StreamJob):
             # Ids grow with time, so their range spares reading most of the vector table.
             lowest, highest = scored.agg(F.min("post_id"), F.max("post_id")).first()
             vectors = read_vectors(self.spark, self.tables).where(F.col("id").between(lowest, highest))
-            staged = moderate(scored.drop("text"), "post_id", vectors, self.model.read("known_harmful"))
+            staged = moderate(scored.drop("text"), "post_id", vectors, self._match)
             decided = self.decisions.append(staged.withColumnRenamed("score", "probability"), batch_id)
             flagged = decided.where("stage != 'cleared'").join(scored.select("post_id", "text"), "post_id")
             self.review_queue.append(flagged, batch_id)
 
+    @cached_property
+    def _match(self) -> Matcher:
+        return harmful_matcher(self.model.read("known_harmful"))
+
     def _fit_once(self) -> None:
         # The known vectors are written last, so they mark a complete model.
         if not exists(self.spark, self.model.path("known_harmful/_SUCCESS")):

@@ -13,7 +13,7 @@ from plumbline.operators.triage import triage
 from plumbline.plans.scans.supplied import CONDITIONS, POLICY, first_network, usable_pixels
 from plumbline.sources.schemas import XRAY_SCANS
 from plumbline.streaming.job import StreamJob
-from plumbline.streaming.sinks import AppendTable, UpsertTable
+from plumbline.streaming.sinks import AppendTable, UpsertTable, key_bucket
 
 SUMS = {
     "n_scans": "1L",
@@ -36,7 +36,7 @@ class ScanTriageStream(StreamJob):
         super().__init__(spark, folder)
         self.network = first_network(spark, tables)
         self.triaged = AppendTable(spark, self.path("worklists"))
-        self.sizes = UpsertTable(spark, self.path("sizes"), ["hospital", "tier"])
+        self.sizes = UpsertTable(spark, self.path("sizes"), ["hospital", "tier"], key_bucket("hospital"))
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         probabilities = self.network.probabilities(usable_pixels(), BRIGHTEST).alias("probabilities")
@@ -56,6 +56,6 @@ class ScanTriageStream(StreamJob):
         """Store one batch of new scans, and add them to the sizes as they were before it."""
         added = self.triaged.append(batch.sortWithinPartitions("tier"), batch_id)
         parts = added.selectExpr(*self.sizes.keys, *(f"{sql} AS {name}" for name, sql in SUMS.items()))
-        if (earlier := self.sizes.before(batch_id)) is not None:
+        if (earlier := self.sizes.before(batch_id, added.select(*self.sizes.keys))) is not None:
             parts = parts.unionByName(earlier)
         self.sizes.upsert(parts.groupBy(*self.sizes.keys).agg(*(F.sum(name).alias(name) for name in SUMS)), batch_id)

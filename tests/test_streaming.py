@@ -10,14 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from plumbline.plans import chats, posts, scans, sensors
-from plumbline.plans.sensors.readings import FEATURES
+from plumbline.plans.sensors.readings import WINDOWS
 from plumbline.runtime import small_frame
-from plumbline.sources.schemas import POST_VECTORS, SENSOR_READINGS, SOCIAL_POSTS
+from plumbline.sources.files import matching_paths
+from plumbline.sources.schemas import CHANNELS, POST_VECTORS, SENSOR_READINGS, SOCIAL_POSTS
+from plumbline.streaming import sinks
 from plumbline.streaming.chats import ChatFeatureStream
 from plumbline.streaming.posts import PostModerationStream
 from plumbline.streaming.sales import DailySalesStream
 from plumbline.streaming.scans import ScanTriageStream
-from plumbline.streaming.sensors import SensorAlertStream, SensorDedupStream, SensorFeatureStream
+from plumbline.streaming.sensors import SensorAlertStream, SensorDedupStream, SensorFailureStream, SensorFeatureStream
 from plumbline.streaming.sinks import UpsertTable
 from tests.support import assert_same_rows, rows_of, write_table
 
@@ -61,15 +63,40 @@ def reading(number, hours, value, machine=1):
     return number, machine, time, value, 1.0, 2.0, 3.0, 0
 
 
-def test_upserts_survive_snapshots_and_repeated_batches(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+def test_upserts_survive_merges_and_repeated_batches(spark, tmp_path):
+    def restarted():
+        return UpsertTable(spark, str(tmp_path), ["key"], "0", merge_at=2)
+
+    def keyed(keys, value=0):
+        return small_frame(spark, [(key, value) for key in keys], "key string, value int")
+
     with pytest.raises(FileNotFoundError):
-        table.read()
+        restarted().read()
     for batch_id, keys in [(0, "ab"), (1, "bc"), (1, "bc"), (2, ""), (3, "d"), (4, "a")]:
-        table.upsert(small_frame(spark, [(key, batch_id) for key in keys], "key string, value int"), batch_id)
+        restarted().upsert(keyed(keys, batch_id), batch_id)
+    table, wanted = restarted(), keyed("abd").select("key")
     assert rows_of(table.read()) == [("a", 4), ("b", 1), ("c", 1), ("d", 3)]
-    assert rows_of(table.before(3)) == [("a", 0), ("b", 1), ("c", 1)] and table.before(0) is None
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch_id=3", "batch_id=4"}
+    assert rows_of(table.before(3, wanted)) == [("a", 0), ("b", 1)] and table.before(0, wanted) is None
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"batch_id=4"}
+    assert [path.split("/")[-1] for path in table.superseded()] == ["batch_id=0"]
+
+
+def test_a_batch_lists_and_reads_only_the_partitions_it_touches(spark, tmp_path, monkeypatch):
+    def listing(session, pattern):
+        listed.extend(paths := matching_paths(session, pattern))
+        return paths
+
+    monkeypatch.setattr(sinks, "matching_paths", listing)
+    table, expected = UpsertTable(spark, str(tmp_path), ["day", "key"], "day", merge_at=3), {}
+    for batch_id in range(42):
+        changed = {(0, batch_id % 5): batch_id, (1 + batch_id // 4, batch_id): batch_id}
+        rows, listed = small_frame(spark, [(*key, x) for key, x in changed.items()], "day int, key int, value int"), []
+        table.upsert(rows, batch_id)
+        expected |= changed
+        assert {path.split("/")[-3] for path in listed} <= {f"part={day}" for day, _ in changed} and len(listed) <= 12
+    assert rows_of(table.read()) == sorted((*key, value) for key, value in expected.items())
+    assert {path.split("/")[-4] for path in table.before(42, rows.select("day")).inputFiles()} == {"part=0", "part=11"}
+    assert len(list(tmp_path.glob("rows/part=0/batch_id=*"))) <= 7
 
 
 def test_late_postings_update_their_day(spark, tmp_path):
@@ -96,11 +123,24 @@ def test_live_features_equal_the_batch_features_across_a_crash(spark, tmp_path):
     feed.deliver(accepted[:2], accepted[2:30])
     job = feed.deliver(rejected + accepted[30:], crash_first=True)
     batch = sensors.sensor_window_features(spark, write_table(tmp_path, SENSOR_READINGS, accepted))
-    expected = [(time, features) for time, *features in rows_of(batch, "ts", *FEATURES)]
+    expected = [(time, features) for time, *features in rows_of(batch, "ts", *WINDOWS.names(CHANNELS))]
     assert_same_rows(rows_of(job.result(), "ts", "features"), expected)
     assert dict(job.rejection_counts().collect()) == {"repeated": 1, "late": 1, "incomplete": 2}
 
 
+def test_failure_alerts_keep_their_first_model_and_equal_batch_scoring_across_a_crash(spark, tmp_path):
+    failing = [int(hour % 10 > 7) for hour in range(150)]
+    hours = [(*reading(hour, hour, 70.0 + hour % 7 + 30 * y)[:-1], y) for hour, y in enumerate(failing)]
+    tables = write_table(tmp_path / "tables", SENSOR_READINGS, hours)
+    feed = Feed(spark, tmp_path, SensorFailureStream, tables=tables)
+    feed.deliver([(*row[:-1], None) for row in hours[:40]])
+    expected = rows_of(sensors.score_readings(spark, tables, model=str(tmp_path / "store/model")).drop("label"))
+    write_table(tmp_path / "tables", SENSOR_READINGS, [])
+    job = feed.deliver([*hours[40:], reading(999, 3, 1.0)], crash_first=True)
+    assert_same_rows(rows_of(job.result().drop("reading_id")), expected)
+    assert [row[-1] for row in expected[120:]] == [bool(row[-1]) for row in hours[120:]]
+
+
 def test_late_readings_change_and_withdraw_alerts(spark, tmp_path):
     def alerts(job):
         return [((start - MIDNIGHT) // timedelta(hours=1), *rest) for _, start, *rest in rows_of(job.result())]
