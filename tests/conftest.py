@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from plumbline.session import build_session
@@ -10,9 +12,10 @@ from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """One session for all tests. Its zone has daylight saving time, on which no result may depend."""
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "8g",
@@ -47,6 +50,14 @@ def small_tables():
     return data_folder("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_tables():
+    """Supplied tables with many nulls, repeated rows and repeated keys, where they lie beside the others."""
+    if not Path(folder := data_folder("odd")).is_dir():
+        pytest.skip("There are no odd tables in TEST_DATA_DIR.")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(spark, tmp_path_factory):
     """Made-up tables that are dense with edge cases."""

@@ -7,8 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
+from plumbline.models.arima import Arima
+from plumbline.operators.forecasting import holdout_fits
 from plumbline.operators.ordering import with_position
 from plumbline.plans import chats, sales, scans, scores, sensors
+from plumbline.plans.sales.series import daily_series, packed_sales
 from plumbline.runtime import broadcast_if_small, materialize, shared_folder, side_by_side, spread
 from tests.support import physical_plan, rows_of
 
@@ -47,6 +50,11 @@ def test_only_a_table_of_checked_size_is_marked_for_broadcast(spark):
     assert ["broadcast" in plan for plan in plans] == [True, False]
 
 
+def test_a_few_rows_of_huge_texts_are_not_marked_for_broadcast(spark):
+    texts = spark.range(40).selectExpr("repeat('x', 1000000 + int(id)) AS text")
+    assert "broadcast" not in broadcast_if_small(texts)._jdf.queryExecution().analyzed().toString()
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert "Exchange" not in physical_plan(spread(spark.range(0, 100, 1, 64), "id"))
     assert "Exchange" in physical_plan(spread(spark.range(0, 100, 1, 1), "id"))
@@ -63,11 +71,12 @@ def test_a_failing_step_fails_the_steps_beside_it(spark):
         (sales.order_revenue_backtest, 2),
         (sales.sales_seasonal_decompose, 2),
         (sales.sales_autocorrelation, 2),
-        (sales.sales_sarima_forecast, 2),
-        (sensors.sensor_window_features, 3),
+        (lambda *source: holdout_fits(packed_sales(daily_series(*source)), {"arima": Arima((1, 1, 1))}), 2),
+        (sensors.sensor_clean_hourly, 4),
+        (sensors.sensor_window_features, 4),
         (sensors.sensor_profile_approx, 1),
         (scores.score_fleet_cost_curve, 2),
-        (scans.scan_batch_score, 1),
+        (scans.scan_hidden_features, 1),
     ],
 )
 def test_steps_reuse_each_others_partitioning(spark, small_tables, query, shuffles):
@@ -84,5 +93,5 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_tables):
 
 
 def test_pixels_are_scored_once_and_never_shuffled(spark, small_tables):
-    after_shuffle, before_shuffle = physical_plan(scans.scan_batch_score(spark, small_tables)).split("- Exchange ")
+    after_shuffle, before_shuffle = physical_plan(scans.scan_hidden_features(spark, small_tables)).split("- Exchange ")
     assert "pixels" not in after_shuffle and before_shuffle.count("ArrowEvalPython") == 1
