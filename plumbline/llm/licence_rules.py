@@ -68,7 +68,8 @@ def _version(number: str) -> str:
     """The pattern of a version as notices write it; a licence without a version has none."""
     major, _, minor = number.partition(".")
     digits = rf"{major}(?:\.0)?" if minor == "0" else rf"{major}\.{minor}"
-    return number and rf"(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?{digits}(?!\.)"
+    publisher = "(?: as published by the free software foundation)?(?: either)?"
+    return number and rf"{publisher} ?(?:version |v ?)?{digits}(?!\.)"
 
 
 def _named_licences() -> list[tuple[str, str, str]]:
@@ -110,7 +111,7 @@ SENTENCES: dict[str, str] = {
     **{f"under_{licence}": rf"{_GRANT}{name}\b" for licence, _, name in _named_licences()},
 }
 # Each known sentence holds one of these, so other texts and sentences need not be normalised.
-TRIGGERS = ("licen", "permission", "redistribution", "software", "reserved", "domain", "under", "governed", "spdx", "mpl")
+TRIGGERS = tuple("licen permission redistribution software reserved domain under governed spdx mpl".split())
 
 # In order of precedence. A rule uses up its sentences, so a longer notice hides the shorter one within
 # it, and a reservation of rights that opens an open licence does not count on its own.

@@ -170,8 +170,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         "mask long, bucket long, a long",
     )
     masks = F.array(*(F.lit(part.mask).cast("long") for part in planner.costs))
-    index = values.withColumn("mask", F.explode(masks)).selectExpr("mask", "fingerprint & mask AS bucket", "fingerprint AS b")
-    return probes.join(index, ["mask", "bucket"]).where(f"a > b AND bit_count(a ^ b) <= {max_distance}").select("a", "b")
+    index = values.toDF("b").withColumn("mask", F.explode(masks)).withColumn("bucket", F.expr("b & mask"))
+    candidates = probes.join(index, ["mask", "bucket"])
+    return candidates.where(f"a > b AND bit_count(a ^ b) <= {max_distance}").select("a", "b")
 
 
 def _bit_correlation(fingerprints: DataFrame) -> tuple[int, np.ndarray]:

@@ -69,7 +69,9 @@ def document_toxicity(spark: SparkSession, source: str, *, threshold: float = to
     return toxicity.score_toxicity(docs, chain, threshold=threshold)
 
 
-def document_quality(spark: SparkSession, source: str, *, min_probability: float = quality.MIN_PROBABILITY) -> DataFrame:
+def document_quality(
+    spark: SparkSession, source: str, *, min_probability: float = quality.MIN_PROBABILITY
+) -> DataFrame:
     """Text statistics of every document, and whether the rules' weighted votes keep it."""
     assessed, _ = quality.assess_quality(read_table(spark, source, DOCUMENTS), min_probability=min_probability)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -116,4 +118,5 @@ def _spans_of(*kinds: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")

@@ -101,7 +101,9 @@ class ClassifierChain:
     links: dict[str, Link]
 
     @classmethod
-    def fit(cls, examples: DataFrame, categories: Sequence[str], *, max_examples: int = MAX_EXAMPLES) -> ClassifierChain:
+    def fit(
+        cls, examples: DataFrame, categories: Sequence[str], *, max_examples: int = MAX_EXAMPLES
+    ) -> ClassifierChain:
         """Fit on ``text`` and a 0/1 column per category.
 
         At most ``max_examples`` whole texts are used, balanced on the last category. Any other label than

@@ -43,7 +43,8 @@ def test_a_huge_conversation_continues_in_parts_and_loses_no_turn(spark, many_sl
     for part, start in enumerate(range(0, 500, 64)):
         messages = said[start : start + 64]
         for me in {speaker for speaker, _ in messages}:
-            text = "".join(f"[[{'assistant' if who == me else f'user name={who}'}\n{what}]]\n" for who, what in messages)
+            roles = {who: f"user name={who}" for who, _ in messages} | {me: "assistant"}
+            text = "".join(f"[[{roles[who]}\n{what}]]\n" for who, what in messages)
             expected[5, part, me] = text, [f"{what}]]" for who, what in messages if who == me]
     rows = [(5, 1000 * turn - 7, *message) for turn, message in enumerate(said)]
     assert rotated(spark, rows, template=template, max_turns=64) == expected

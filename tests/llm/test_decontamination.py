@@ -38,7 +38,11 @@ def benchmark(spark, rows):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.integers(-1, 1), max_size=25), st.lists(st.sampled_from([-1, 0, 1, 0, 1, None]), max_size=30), st.integers(1, 4))
+@given(
+    pattern=st.lists(st.integers(-1, 1), max_size=25),
+    text=st.lists(st.sampled_from([-1, 0, 1, 0, 1, None]), max_size=30),
+    min_match=st.integers(1, 4),
+)
 def test_karp_rabin_finds_the_tiles_of_the_plain_greedy_search(pattern, text, min_match):
     assert greedy_tiles(pattern, text, min_match) == naive_tiles(pattern, text, min_match)
 
@@ -54,7 +58,8 @@ def test_the_seed_join_loses_no_pair(spark, min_match, min_coverage):
             tiles = sorted(naive_tiles(question.split(), re.findall(r"\w+", text or ""), min_match))
             if (coverage := sum(tile[2] for tile in tiles) / len(question.split())) >= min_coverage:
                 expected.append((doc, item, coverage, tiles))
-    found = find_overlaps(documents(spark, rows), benchmark(spark, items), min_match=min_match, min_coverage=min_coverage)
+    docs = documents(spark, rows)
+    found = find_overlaps(docs, benchmark(spark, items), min_match=min_match, min_coverage=min_coverage)
     assert expected
     assert_same_rows(rows_of(found, "key.doc_id", "item_id", "coverage", "tiles"), expected)
 
@@ -74,7 +79,8 @@ def test_reordered_restyled_and_buried_items_are_caught(spark):
     docs = documents(spark, rows + ODD_ROWS)
     items = benchmark(spark, [(8, item), (7, item.lower()), (None, None), (9, ""), (10, "one")])
     flags = flag_contaminated(docs, items)
-    assert rows_of(flags.where("contaminated")) == [*((doc, True, 1, 7, 1.0) for doc in (1, 2, 3)), (None, True, 1, 7, 0.5)]
+    wholly = [(doc, True, 1, 7, 1.0) for doc in (1, 2, 3)]
+    assert rows_of(flags.where("contaminated")) == [*wholly, (None, True, 1, 7, 0.5)]
     assert set(rows_of(flags.where("NOT contaminated"), "n_items", "item_id", "coverage")) == {(0, None, 0.0)}
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns

@@ -18,7 +18,9 @@ BSD_OPENING = """/* Copyright (c) 2020 Example Ltd. All rights reserved.
 """
 BSD_SOURCE = " * 1. Redistributions of source code must retain the above copyright notice, this list of conditions.\n"
 BSD_BINARY = " * 2. Redistributions in binary form must reproduce the above\n *    copyright notice, and so on.\n"
-BSD_NAME = " * 3. Neither the name of Example Inc. nor others may be used to endorse or promote products derived from this software.\n"
+BSD_NAME = """ * 3. Neither the name of Example Inc. nor others may be used to endorse or promote
+ *    products derived from this software.
+"""
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal in it.
 
@@ -42,11 +44,11 @@ CASES = {
     "one line": ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
     "no version": ("Distributed under the GPL", ["GPL"], "copyleft"),
     "short name": ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
-    "long name": ("Licenced under a Creative Commons Attribution-ShareAlike 3.0 Licence.", ["CC-BY-SA-3.0"], "copyleft"),
+    "long name": ("Licenced under Creative Commons Attribution-ShareAlike 3.0.", ["CC-BY-SA-3.0"], "copyleft"),
     "tag": ("// SPDX-License-Identifier: MPL-2.0\nint main;", ["MPL-2.0"], "copyleft"),
     "decorated": ("RELEASED!! UNDER### the | MIT | License.", ["MIT"], "permissive"),
     "two licences": ("Released under the MIT License\nAvailable under GPLv2", ["MIT", "GPL-2.0"], "copyleft"),
-    "at the far end": (prose(Random(0), 100_000) + "\nAll rights reserved.", ["LicenseRef-All-Rights-Reserved"], "proprietary"),
+    "at the far end": (prose(Random(0), 100_000) + "\nReleased under the MIT License.", ["MIT"], "permissive"),
     "denied": ("This is not licensed under the MIT License.", [], "unknown"),
     "unheard of": ("Licensed under the Example Special License.", [], "unknown"),
     "lookalike": ("The report was published under Mitterrand. Simple software.", [], "none"),

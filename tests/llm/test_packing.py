@@ -73,7 +73,8 @@ def test_the_sequences_give_back_every_document(spark, file, by_word):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         expected += [(doc, start // 64, ids[start : start + 64]) for start in range(0, len(ids), 64)]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
-    assert gapless_loads(rows_of(packed, "sequence_id", "offset", "length")) == one_by_one([len(e[2]) for e in expected], 64)
+    loads = gapless_loads(rows_of(packed, "sequence_id", "offset", "length"))
+    assert loads == one_by_one([len(ids) for *_, ids in expected], 64)
     assert packed.where("start != 64 * piece").isEmpty()
 
 

@@ -25,7 +25,8 @@ def plain_counts(text):
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
     repeated = {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)}
-    return len(words), len("".join(words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    symbols = re.findall(r"[#*$%&|<>]", text)
+    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
 
 
 def test_statistics_equal_a_plain_count(spark):

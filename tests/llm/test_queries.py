@@ -45,7 +45,8 @@ def test_repeated_passages(spark, small_tables):
 
 
 def test_every_quoted_benchmark_item_is_flagged(spark, tables):
-    docs, items = beside_documents(queries.benchmark_contamination, spark, tables), pd.read_parquet(f"{tables}/benchmark.parquet")
+    docs = beside_documents(queries.benchmark_contamination, spark, tables)
+    items = pd.read_parquet(f"{tables}/benchmark.parquet")
     quotes = docs.text.map(lambda text: any(item in text for item in items.text))
     assert quotes.any() and docs.contaminated[quotes].all() and docs.contaminated[~quotes].mean() < 0.02
 
@@ -57,8 +58,10 @@ def test_held_out_languages(spark, tables):
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
-    rows = [(doc, prose(Random(doc), 9), "held" if zlib.crc32(b"%d" % doc) % 4 == 2 else "xa", None, None) for doc in range(40)]
-    assert set(rows_of(queries.document_languages(spark, write_table(tmp_path, DOCUMENTS, rows)), "lang_pred")) == {("xa",)}
+    labels = ["held" if zlib.crc32(b"%d" % doc) % 4 == 2 else "xa" for doc in range(40)]
+    rows = [(doc, prose(Random(doc), 9), label, None, None) for doc, label in enumerate(labels)]
+    identified = queries.document_languages(spark, write_table(tmp_path, DOCUMENTS, rows))
+    assert set(rows_of(identified, "lang_pred")) == {("xa",)}
 
 
 def test_licence_lines_are_recognised(spark, tables):
@@ -85,14 +88,15 @@ def test_packed_pieces_carry_checksums_and_waste_little(spark, small_tables):
     pieces, docs = queries.packed_pieces(spark, small_tables), pd.read_parquet(f"{small_tables}/documents.parquet")
     encoded = Tokenizer.from_file(default_tokenizer()).encode_batch(docs.text.tolist(), add_special_tokens=False)
     ids = {doc: np.array([*tokens.ids, 0], "<u4") for doc, tokens in zip(docs.doc_id, encoded)}
-    expected = [(doc, at, zlib.crc32(own[at : at + 2048])) for doc, own in ids.items() for at in range(0, len(own), 2048)]
+    expected = [(doc, at, zlib.crc32(ids[doc][at : at + 2048])) for doc in ids for at in range(0, len(ids[doc]), 2048)]
     assert rows_of(pieces, "doc_id", "start", "ids_crc32") == sorted(expected)
     loads = gapless_loads(rows_of(pieces, "sequence_id", "offset", "length"))
     assert max(loads) == 2048 and len(loads) <= sum(loads) / 2048 + 2
 
 
 def test_every_spoken_turn_is_trained_on_once(spark, small_tables):
-    views, turns = queries.chat_perspectives(spark, small_tables).toPandas(), pd.read_parquet(f"{small_tables}/conversations.parquet")
+    views = queries.chat_perspectives(spark, small_tables).toPandas()
+    turns = pd.read_parquet(f"{small_tables}/conversations.parquet")
     assert views.loss_mask.map(len).sum() == turns.role.ne("system").sum()
 
 
@@ -116,7 +120,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     item, texts = prose(random, 30), [prose(random, 80, language) for language in ("xa", "xb") * 15]
     # The password is made up for the test.
     planted = ["12345", texts[0], f"{prose(random, 50)} {item}", f"{prose(random, 50)} password: hunter22"]
-    rows = [(doc, text, ("xa", "xb")[doc % 2] if doc < 30 else None, "s", len(text)) for doc, text in enumerate(texts + planted)]
+    labels = ["xa", "xb"] * 15 + [None] * len(planted)
+    rows = [(doc, text, labels[doc], "s", len(text)) for doc, text in enumerate(texts + planted)]
     write_table(tmp_path, BENCHMARK, [(1, item)])
     pieces = corpus_pipeline.run(spark, write_table(tmp_path, DOCUMENTS, rows), str(tmp_path / "out"))
     stages = [pd.read_parquet(tmp_path / "out" / name) for name, _ in corpus_pipeline.STAGES]

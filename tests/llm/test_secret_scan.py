@@ -73,9 +73,10 @@ def test_unseen_keys_are_found_without_a_keyword_and_harmless_tokens_are_not(sca
 
 def test_supplied_credentials_teach_a_format_that_the_corpus_does_not_label(spark):
     random = Random(2)
-    examples = [("service", service_key(random)) for _ in range(100)] + [(None, "x"), ("service", None), ("service", "")]
+    examples = [("service", token) for token in (None, "", *(service_key(random) for _ in range(100)))]
+    credentials = small_frame(spark, [*examples, (None, "x")], "kind string, token string")
     docs = documents(spark, [(1, f"{prose(random, 200_000)} {service_key(random)}"), *ODD_ROWS])
-    taught, untaught = (SecretScanner.fit(docs, given) for given in (small_frame(spark, examples, "kind string, token string"), None))
+    taught, untaught = SecretScanner.fit(docs, credentials), SecretScanner.fit(docs)
     assert rows_of(scan_secrets(docs, taught).where("size(spans) > 0"), "doc_id", "spans.kind") == [(1, ["inferred"])]
     assert rows_of(scan_secrets(docs, untaught), "spans") == [([],)] * (1 + len(ODD_ROWS))
 

@@ -56,8 +56,9 @@ def test_groups_equal_brute_force(spark):
         rows.append((doc, " ".join(words)))
     prints = [plain_fingerprint(text) for _, text in rows]
     groups = plain_groups(prints, [(a, b) for a in prints for b in prints if (a ^ b).bit_count() <= 2])
+    numbered = [(doc, own) for (doc, _), own in zip(rows, prints) if doc is not None]
     expected = [
-        (doc, own, min((d for (d, _), other in zip(rows, prints) if other in groups[own] and d is not None), default=None))
+        (doc, own, min((other for other, its in numbered if its in groups[own]), default=None))
         for (doc, _), own in zip(rows, prints)
     ]
     found = rows_of(near_duplicate_groups(documents(spark, rows)), "doc_id", "fingerprint", "component_id")
@@ -87,7 +88,8 @@ def test_unequal_thresholds_avoid_crowded_buckets(spark):
 def test_the_allocation_is_the_cheapest_that_is_complete():
     costs = np.random.default_rng(0).random((3, 4, 50)).cumsum(axis=1)
     thresholds, total = allocate_thresholds(list(costs))
-    options = [sum(costs[part, t + 1] for part, t in enumerate(ts)) for ts in product(range(-1, 3), repeat=3) if sum(ts) == 0]
+    complete = [option for option in product(range(-1, 3), repeat=3) if sum(option) == 0]
+    options = [sum(costs[part, threshold + 1] for part, threshold in enumerate(option)) for option in complete]
     assert np.allclose(total, np.min(options, axis=0)) and not thresholds.sum(axis=0).any()
     assert np.allclose(np.take_along_axis(costs, thresholds[:, None] + 1, axis=1).sum(axis=(0, 1)), total)
 

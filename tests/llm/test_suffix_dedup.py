@@ -44,7 +44,8 @@ def patchwork(seed, count):
         parts = []
         for source in random.choices(sources, k=random.randint(0, 5)):
             start = random.randrange(len(source))
-            parts += [source[start : start + random.choice([15, 16, 48, 49, 50, 51, 200])], prose(random, random.randint(0, 9))]
+            parts.append(source[start : start + random.choice([15, 16, 48, 49, 50, 51, 200])])
+            parts.append(prose(random, random.randint(0, 9)))
         yield doc, "".join(parts)
 
 

@@ -32,7 +32,8 @@ def chain(spark):
 
 
 def test_every_category_is_right_on_unseen_texts(spark, chain):
-    unseen = [*examples(1, 200), (200, prose(Random(0), 200_000) + " ZURF", 1, 0, 1), (201, prose(Random(0), 200_000), 0, 0, 0)]
+    long_text = prose(Random(0), 200_000)
+    unseen = [*examples(1, 200), (200, f"{long_text} ZURF", 1, 0, 1), (201, long_text, 0, 0, 0)]
     scored = rows_of(score_toxicity(documents(spark, [row[:2] for row in unseen]), chain))
     assert [tuple(round(chance) for chance in row[2:]) for row in scored] == [row[2:] for row in unseen]
     assert [row[1] for row in scored] == [bool(row[-1]) for row in unseen]
@@ -47,7 +48,8 @@ def test_an_out_of_fold_prediction_never_sees_its_own_label():
     rows = list(examples(0, 200))
     texts, labels = WordSets.of(pa.array([row[1] for row in rows])), np.array([row[2] for row in rows])
     folds, nothing = np.arange(200) % 4, np.empty((200, 0))
-    honest, tampered = (out_of_fold(texts, nothing, y, folds) for y in (labels, np.where(folds == 0, 1 - labels, labels)))
+    honest = out_of_fold(texts, nothing, labels, folds)
+    tampered = out_of_fold(texts, nothing, np.where(folds == 0, 1 - labels, labels), folds)
     assert np.array_equal(honest[folds == 0], tampered[folds == 0]) and not np.allclose(honest, tampered)
 
 
@@ -63,7 +65,8 @@ def test_one_overall_label_also_teaches_words_that_are_no_seeds(spark):
     labels = with_clashes(small_frame(spark, verdicts, "doc_id long, toxic int"))
     chain = fit_on_overall_label(docs, labels, seed_words={"rude": ["zurf"], "absent": ["nowhere"]}, max_examples=300)
     scored = rows_of(score_toxicity(documents(spark, enumerate(["kalo zurf", "kalo vexbrand", "kalo"])), chain))
-    assert [(flag, round(rude), absent) for _, flag, rude, absent, _ in scored] == [(True, 1, 0), (True, 0, 0), (False, 0, 0)]
+    verdicts = [(is_toxic, round(rude), absent) for _, is_toxic, rude, absent, _ in scored]
+    assert verdicts == [(True, 1, 0), (True, 0, 0), (False, 0, 0)]
 
 
 def test_without_labels_nothing_is_toxic(spark):
