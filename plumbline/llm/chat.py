@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import evaluated_once
 from plumbline.operators.ordering import with_position
+from plumbline.runtime import broadcast_if_small
 
 MAX_TURNS = 512
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
@@ -57,11 +58,8 @@ def rotate_perspectives(
         "turn",
         F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.concat(template.defused(F.coalesce("text", F.lit(""))), F.lit(template.closing)).alias("body"),
-    ).distinct()
-    numbered = with_position(messages, ["conv_id"], [F.asc_nulls_last("turn"), "speaker", "body"])
-    parts = numbered.groupBy("conv_id", F.expr(f"(position - 1) DIV {max_turns} AS part")).agg(
-        F.sort_array(F.collect_list(F.struct("position", "speaker", "body"))).alias("messages")
     )
+    parts = _parts(messages, max_turns)
     participants = F.array_remove(F.array_distinct("messages.speaker"), SYSTEM)
 
     def framed(message: Column) -> Column:
@@ -81,6 +79,17 @@ def rotate_perspectives(
     )
 
 
+def _parts(messages: DataFrame, max_turns: int) -> DataFrame:
+    """``conv_id``, ``part`` and its ordered ``messages``. Only the turns of long conversations need to be ranked."""
+    counts = messages.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ones = broadcast_if_small(counts.where(F.col("count") > max_turns).select("long_id"))
+    short, long = (messages.join(long_ones, F.expr("conv_id <=> long_id"), how) for how in ("left_anti", "left_semi"))
+    ranked = with_position(long.distinct(), ["conv_id"], [F.asc_nulls_last("turn"), "speaker", "body"])
+    numbered = ranked.select(*messages.columns, F.expr(f"(position - 1) DIV {max_turns} AS part"))
+    in_order = F.sort_array(F.collect_set(F.struct(F.isnull("turn").alias("unnumbered"), "turn", "speaker", "body")))
+    return numbered.union(short.withColumn("part", F.lit(0))).groupBy("conv_id", "part").agg(in_order.alias("messages"))
+
+
 def _own_spans(framed: Column) -> Column:
     def advance(state: Column, message: Column) -> Column:
         start = state["length"] + F.length(message["header"])
