@@ -153,7 +153,7 @@ def test_the_command_line_runs_a_stream_of_csv_files(command_line, spark, tmp_pa
 
 
 def test_the_help_lists_every_command():
-    usage = cli.build_parser().format_help()
+    usage = cli.build_parser(cli.QUERIES | cli.STREAMS).format_help()
     assert all(name in usage for name in [*cli.QUERIES, *cli.STREAMS])
 
 
