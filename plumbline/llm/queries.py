@@ -14,12 +14,14 @@ from plumbline.sources.tables import read_table
 
 __all__ = [
     "repeated_passages",
+    "trimmed_documents",
     "benchmark_contamination",
     "document_languages",
     "document_licences",
     "document_toxicity",
     "document_quality",
     "packed_pieces",
+    "training_sequences",
     "chat_perspectives",
     "document_secrets",
     "near_duplicates",
@@ -28,7 +30,7 @@ __all__ = [
 
 def repeated_passages(spark: SparkSession, source: str, *, min_length: int = suffix_dedup.MIN_LENGTH) -> DataFrame:
     """Per document, the bytes that repeat a passage of an earlier one, and a digest of what is left."""
-    return suffix_dedup.remove_repeats(read_documents(spark, source), min_length=min_length).select(
+    return trimmed_documents(spark, source, min_length=min_length).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -37,6 +39,11 @@ def repeated_passages(spark: SparkSession, source: str, *, min_length: int = suf
     )
 
 
+def trimmed_documents(spark: SparkSession, source: str, *, min_length: int = suffix_dedup.MIN_LENGTH) -> DataFrame:
+    """The bytes of every document that repeat no passage of an earlier one, and the spans that were cut."""
+    return suffix_dedup.remove_repeats(read_documents(spark, source), min_length=min_length)
+
+
 def benchmark_contamination(
     spark: SparkSession,
     source: str,
@@ -83,6 +90,15 @@ def packed_pieces(spark: SparkSession, source: str, *, capacity: int = packing.S
     return packing_manifest(read_documents(spark, source), capacity)
 
 
+def training_sequences(
+    spark: SparkSession, source: str, *, capacity: int = packing.SEQUENCE_LENGTH, tokenizer: str | None = None
+) -> DataFrame:
+    """The packed sequences with their token ids, under the default tokenizer or the one in that file."""
+    docs = read_documents(spark, source)
+    pieces = token_pieces(docs, tokenizer or default_tokenizer(), capacity, by_word=not tokenizer)
+    return packing.assemble_sequences(packing.pack_pieces(pieces, capacity))
+
+
 def packing_manifest(docs: DataFrame, capacity: int = packing.SEQUENCE_LENGTH) -> DataFrame:
     """The packed pieces under the default tokenizer, each with a checksum in place of its ids."""
     pieces = token_pieces(docs, default_tokenizer(), capacity, by_word=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.runtime import fresh_folder
+from plumbline.sources.files import remove_own_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows can be megabytes wide, so the size of a row group is checked early and kept small.
@@ -29,8 +30,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_own_folder(self._spark, self._folder)
 
     def store(self, df: DataFrame) -> DataFrame:
         """Write a table, let Spark drop the shuffle files that led to it, and return the written copy."""

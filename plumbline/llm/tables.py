@@ -13,10 +13,13 @@ DOCUMENTS = Table(
     "documents",
     {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
     defaults={"lang": "NULL", "source": "NULL", "n_chars": "length(text)"},
+    free_text=True,
 )
-BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
+BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"}, free_text=True)
 TOXICITY_LABELS = Table("labels", {"doc_id": "bigint", "toxic": "int"})
-CONVERSATIONS = Table("conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"})
+CONVERSATIONS = Table(
+    "conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}, free_text=True
+)
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:

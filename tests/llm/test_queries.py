@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import runpy
 import subprocess
 import sys
 import zlib
@@ -14,6 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from plumbline import cli
 from plumbline.llm import queries
 from plumbline.llm.ftrl import Ftrl
 from plumbline.llm.secret_scan import pattern_spans
@@ -143,3 +145,20 @@ def test_a_shared_model_loads_where_the_package_is_not_installed(spark, tmp_path
     shared = share(Ftrl(epochs=7))
     program = "import pickle, sys; assert pickle.load(open(sys.argv[1], 'rb')).epochs == 7"
     subprocess.run([sys.executable, "-I", "-c", program, shared._path], cwd=tmp_path, check=True)
+
+
+def test_the_command_line_writes_training_sequences(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    options = ["--input", small_tables, "--output", str(tmp_path), "--capacity", "512"]
+    monkeypatch.setattr(sys, "argv", ["plumbline.llm", "training_sequences", *options])
+    runpy.run_module("plumbline.llm")
+    sequences = pd.read_parquet(tmp_path / "training_sequences")
+    assert sequences.n_tokens.max() == 512 and sequences.ids.map(len).equals(4 * sequences.n_tokens)
+
+
+@pytest.mark.parametrize("name", queries.__all__)
+def test_on_the_odd_tables(spark, odd_tables, name):
+    result = getattr(queries, name)(spark, odd_tables).toArrow()
+    assert len(result)
+    if "doc_id" in result.column_names:
+        assert set(result["doc_id"].to_pylist()) == set(pd.read_parquet(f"{odd_tables}/documents.parquet").doc_id)
