@@ -19,16 +19,18 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.arrays import binary_column, byte_view, dense_ranks, row_slices, sort_groups, whole
 from plumbline.llm.scratch import Scratch
-from plumbline.runtime import small_frame
+from plumbline.runtime import small_frame, task_slots
 
-BLOCK_BYTES = 1 << 21
+# Blocks and key ranges of these sizes are sorted within the processor's cache.
+BLOCK_BYTES = 1 << 20
+KEYS_PER_RANGE = 1 << 19
 LAST_ID = np.iinfo(np.int64).max
 # The two halves of a key, and a value that travels with it.
 ENTRY = np.dtype([("first", "<u8"), ("second", "<u8"), ("value", "<i8")])
 RUNS = "block long, key_range long, first binary, second binary, value binary"
 ANSWERS = "block long, key_range long, answers binary, n_nonzero long"
 # The sample that places the range bounds. It decides how even the ranges are, never a result.
-SAMPLES_PER_RANGE, MAX_SAMPLES, MAX_SAMPLE_BLOCKS = 64, 1 << 21, 1024
+SAMPLES_PER_BLOCK, MAX_SAMPLES, MAX_SAMPLE_BLOCKS = 64, 1 << 21, 1024
 
 
 class Block:
@@ -125,19 +127,22 @@ class TextBlocks:
         return self.table.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(visit, schema)
 
     def _range_bounds(self, entries_of: BlockEntries) -> np.ndarray:
-        """The keys that part as many ranges as there are blocks, so a range holds about a block's keys."""
+        """The keys that part the ranges, from a sample of blocks that also tells how many keys to expect."""
         if self.count <= 1:
             return np.empty(0, ENTRY)
-        quota = min(SAMPLES_PER_RANGE * self.count, MAX_SAMPLES) // len(self.sample)
+        quota = min(SAMPLES_PER_BLOCK * self.count, MAX_SAMPLES) // len(self.sample)
 
         def draw(block, answers):
             found = entries_of(block, answers)
-            return pa.table({"entries": [found[:: len(found) // quota + 1].tobytes()]})
+            return pa.table({"n_keys": [len(found)], "entries": [found[:: len(found) // quota + 1].tobytes()]})
 
         chosen = F.col("block").isin(self.sample)
         some = replace(self, table=self.table.where(chosen), answers=tuple(df.where(chosen) for df in self.answers))
-        drawn = np.sort(byte_view(some.apply(draw, "entries binary").toArrow()["entries"])[0].view(ENTRY))
-        bounds = drawn[:: len(drawn) // self.count + 1][1:]
+        drawn = some.apply(draw, "n_keys long, entries binary").toArrow()
+        n_keys = int(drawn["n_keys"].to_numpy().mean() * self.count)
+        n_ranges = max(n_keys // KEYS_PER_RANGE, min(task_slots(self.table.sparkSession), self.count))
+        keys = np.sort(byte_view(drawn["entries"])[0].view(ENTRY))
+        bounds = keys[:: len(keys) // n_ranges + 1][1:]
         return entries(bounds["first"], bounds["second"], np.full(len(bounds), -LAST_ID - 1))
 
 
