@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +12,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from plumbline.llm.arrays import binary_column, list_column, offsets_of, ranges, row_slices
+from plumbline.llm.tasks import share
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 WORDS_PER_CALL = 500
+# The words whose ids a worker remembers from batch to batch; they take about 30 MB.
+REMEMBERED_WORDS = 800_000
+BYTES_PER_LOOKUP = 1 << 23
 
 
 def default_tokenizer() -> str:
@@ -35,44 +40,74 @@ def token_pieces(
     32-bit numbers. A null or empty text gives the end id alone. Every input row is tokenised, whether its
     id is null or repeated, and other columns are ignored.
 
-    ``by_word`` encodes each distinct word of a batch once, which is about three times as fast. It gives the
-    same ids only for a tokenizer that drops white space and merges nothing across it.
+    ``by_word`` encodes each distinct word once, which is several times as fast. It gives the same
+    ids only for a tokenizer that drops white space and merges nothing across it.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    encode = _encode_words if by_word else _encode_texts
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = share((_WordEncoder if by_word else _Encoder)(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
         for batch in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(definition.value)
-            for part, ids, offsets in encode(tokenizer, batch["text"]):
+            doc_ids = batch["doc_id"]
+            for ids, offsets in encoder.value.encode(batch["text"]):
                 ended = np.insert(ids.astype("<u4"), offsets[1:], end_id)
-                yield _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, max_length)
+                yield _pieces(doc_ids, ended, np.diff(offsets) + 1, max_length)
+                doc_ids = doc_ids[len(offsets) - 1 :]
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(cut, PIECES)
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    for part in row_slices(texts):
-        ids = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, int) for text in texts[part].to_pylist()]
-        yield part, np.concatenate(ids), offsets_of(np.fromiter(map(len, ids), int))
-
-
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    split = pc.ascii_split_whitespace(texts)
-    words, word_offsets = split.flatten().dictionary_encode(), offsets_of(split.value_lengths().to_numpy())
-    ids, lengths = [], []
-    for start in range(0, len(words.dictionary), WORDS_PER_CALL):
-        some = words.dictionary[start : start + WORDS_PER_CALL].to_pylist()
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.uint32))
-        lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-    ids_by_word = list_column(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
-    for part in row_slices(texts):
-        bounds = word_offsets[part.start : part.stop + 1]
-        spelt = ids_by_word.take(words.indices[bounds[0] : bounds[-1]])
-        yield part, spelt.flatten().to_numpy(), spelt.offsets.to_numpy()[bounds - bounds[0]].astype(np.int64)
+class _Encoder:
+    """A tokenizer that each worker builds once from its definition."""
+
+    def __init__(self, definition: str):
+        self._definition = definition
+        self._built: Tokenizer | None = None
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one slice of the texts after another: their ids end to end, and the offsets of the rows."""
+        for part in row_slices(texts):
+            ids = [np.array(self._tokens(text).ids, np.uint32) for text in texts[part].to_pylist()]
+            yield np.concatenate(ids), offsets_of(np.fromiter(map(len, ids), int))
+
+    def _tokens(self, text: str) -> Encoding:
+        self._built = self._built or Tokenizer.from_str(self._definition)
+        return self._built.encode(text, add_special_tokens=False)
+
+
+class _WordEncoder(_Encoder):
+    """Encodes only the words that it has not met before, and looks up the others."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for lot in row_slices(texts, BYTES_PER_LOOKUP):
+            split = pc.ascii_split_whitespace(texts[lot])
+            words, word_offsets = split.flatten().dictionary_encode(), offsets_of(split.value_lengths().to_numpy())
+            ids_by_word = self._ids_of(words.dictionary.cast(pa.string()))
+            for part in row_slices(texts[lot]):
+                bounds = word_offsets[part.start : part.stop + 1]
+                spelt = ids_by_word.take(words.indices[bounds[0] : bounds[-1]])
+                yield spelt.flatten().to_numpy(), spelt.offsets.to_numpy()[bounds - bounds[0]].astype(np.int64)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        lots = (new[start : start + WORDS_PER_CALL].to_pylist() for start in range(0, len(new), WORDS_PER_CALL))
+        words, ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *map(self._spell, lots)])
+        self._words, self._ids = words[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+        return ids.take(places)
+
+    def _spell(self, words: list[str]) -> pa.Array:
+        tokens = self._tokens(" ".join(words))
+        word_starts = offsets_of(np.fromiter(map(len, words), int) + 1)
+        token_starts = np.fromiter(map(itemgetter(0), tokens.offsets), int)
+        return list_column(np.array(tokens.ids, np.uint32), np.searchsorted(token_starts, word_starts))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, doc_lengths: np.ndarray, max_length: int) -> pa.RecordBatch:

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from plumbline.llm import tokens
 from plumbline.llm.best_fit import plan_best_fit
 from plumbline.llm.packing import assemble_sequences, pack_pieces
 from plumbline.llm.tokens import default_tokenizer, token_pieces
@@ -57,6 +60,23 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
     assert len(plan_best_fit(counts, 2048)) < 20_000
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    definition = Path(default_tokenizer()).read_text(encoding="utf-8")
+    return tokens._Encoder(definition), tokens._WordEncoder(definition)
+
+
+# White space, combining marks, and characters that normalisation or lower-casing splits, joins or reorders.
+TRICKY = " \t\n\x1c\x85\xa0\u2000'sa1.İΣ\u0301\u0323\u0344\u0958\u0f73\u1100\u1161\u11a8\u212b\ufb2c\U0001d160"
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text(TRICKY) | st.text(), min_size=1, max_size=4))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
+    whole, by_word = ([list(part) for found in one.encode(pa.array(texts)) for part in found] for one in encoders)
+    assert by_word == whole
+
+
 @pytest.mark.parametrize(("file", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_sequences_give_back_every_document(spark, file, by_word):
     random, path = Random(0), os.path.join(os.environ["TOKENIZER_DIR"], file)
