@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.runtime import broadcast_if_small
+from plumbline.operators.groups import Lookup
 
 UNKNOWN_PIECE = "[UNK]"
 CONTINUATION = "##"
@@ -25,23 +25,23 @@ def encode_texts(texts: DataFrame, pieces: DataFrame) -> DataFrame:
     longest, width, n_unknown = pieces.agg(F.max(F.length("piece")), F.max(F.size("vector")), unknown).first()
     if not n_unknown:
         raise ValueError(f"The encoder has no piece {UNKNOWN_PIECE}.")
-    lookup = broadcast_if_small(pieces.select("piece", "vector"))
+    known = Lookup(pieces.select("piece", "vector"))
     words = texts.select("id", F.explode(F.split("text", " ")).alias("word")).where("word != ''")
-    split = broadcast_if_small(split_words(words.select("word").distinct(), lookup, longest))
-    tokens = words.join(split, "word").select("id", F.explode("pieces").alias("piece")).join(lookup, "piece")
+    split = Lookup(split_words(words.select("word").distinct(), known, longest)).join(words, ["word"])
+    tokens = known.join(split.select("id", F.explode("pieces").alias("piece")), ["piece"])
     mean = F.array(*(F.avg(F.get("vector", place)) for place in range(width)))
     return tokens.groupBy("id").agg(F.count("*").alias("n_tokens"), mean.alias("embedding"))
 
 
-def split_words(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """Each distinct ``word`` with its ``pieces``, none of which is longer than ``longest``."""
+def split_words(words: DataFrame, known: Lookup, longest: int) -> DataFrame:
+    """Each distinct ``word`` with its ``pieces``; no ``known`` piece is longer than ``longest``."""
     candidates = (
         words.selectExpr("word", "explode(sequence(1, length(word))) AS start")
         .selectExpr("*", f"explode(sequence(1, least({longest}, length(word) - start + 1))) AS size")
         .selectExpr("*", f"concat(IF(start = 1, '', '{CONTINUATION}'), substring(word, start, size)) AS piece")
     )
     steps = (
-        candidates.join(pieces, "piece", "left_semi")
+        known.join(candidates, ["piece"], "left_semi")
         .groupBy("word", "start")
         .agg(F.max(F.struct("size", "piece")).alias("step"))
         .groupBy("word")

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import ColumnLike, constant_array, quoted
+from plumbline.runtime import is_small, materialize
+
+SALTS = 4_096
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,6 +24,25 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(renames), condition, how).drop(*renames.values())
 
 
+class Lookup:
+    """A table that is computed once, for joins in which one key may hold a large share of the other side's rows."""
+
+    def __init__(self, table: DataFrame):
+        self.table = materialize(table)
+        self._is_small = is_small(self.table)
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Like :func:`join_groups`. A small table is broadcast; otherwise the rows of each key are salted.
+
+        The table's rows are then repeated only for the salts that their key really has.
+        """
+        if self._is_small:
+            return join_groups(rows, F.broadcast(self.table), keys, how)
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(SALTS)))
+        needed = join_groups(salted.select(*keys, "_salt").distinct(), self.table, keys)
+        return join_groups(salted, needed, [*keys, "_salt"], how).drop("_salt")
+
+
 def stack_tables(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Several tables as one, led by a column ``name`` that tells them apart; absent columns are null."""
     named = (table.select(F.lit(value).alias(name), "*") for value, table in tables.items())

@@ -28,9 +28,14 @@ def present_values(df: DataFrame) -> dict[str, Column]:
 
 def missing_profile(df: DataFrame) -> DataFrame:
     """Per column: its type, the row count, and how many values, and what percent, are missing."""
-    counted = df.agg(
-        F.count("*").alias("n_rows"), F.array(*map(F.count, present_values(df).values())).alias("present")
-    )
+    return _missing_by_column(df.agg(*_presence_counts(df)), df)
+
+
+def _presence_counts(df: DataFrame) -> list[Column]:
+    return [F.count("*").alias("n_rows"), F.array(*map(F.count, present_values(df).values())).alias("present")]
+
+
+def _missing_by_column(counted: DataFrame, df: DataFrame) -> DataFrame:
     names, types = zip(*df.dtypes)
     return (
         counted.select("n_rows", F.posexplode("present"))
@@ -57,8 +62,15 @@ def outside(name: str, ranges: Ranges) -> Column:
 
 def range_violations(df: DataFrame, ranges: Ranges) -> DataFrame:
     """Per rule: how many values ``n`` lie outside the range. A missing value breaks no rule."""
+    return _violations_by_rule(df.agg(*_violation_counts(df, ranges)), ranges)
+
+
+def _violation_counts(df: DataFrame, ranges: Ranges) -> list[Column]:
     require_columns(df, ranges)
-    counted = df.agg(*(F.count_if(outside(name, ranges)).alias(name) for name in ranges))
+    return [F.count_if(outside(name, ranges)).alias(name) for name in ranges]
+
+
+def _violations_by_rule(counted: DataFrame, ranges: Ranges) -> DataFrame:
     return counted.unpivot([], list(ranges), "column_name", "n")
 
 
@@ -178,11 +190,13 @@ def audit_table(df: DataFrame, ranges: Ranges, categories: Sequence[str], label:
     classes = counts.where(F.col("column_name") == label)
     labelled = classes.groupBy("column_name").agg(F.sum("n").alias("labelled"))
     class_pct = round_quotient(F.col("n") * 100, "labelled", 1)
+    totals = materialize(df.agg(*_presence_counts(df), *_violation_counts(df, ranges)))
+    missing = _missing_by_column(totals, df)
     findings = {
-        "rows": df.agg(F.count("*").alias("n")),
+        "rows": missing.select(F.max("n_rows").alias("n")),
         "duplicates": duplicate_count(df),
-        "missing": missing_profile(df).selectExpr("column_name", "n_missing AS n", "pct_missing AS pct"),
-        "out_of_range": range_violations(df, ranges),
+        "missing": missing.selectExpr("column_name", "n_missing AS n", "pct_missing AS pct"),
+        "out_of_range": _violations_by_rule(totals, ranges),
         "distinct": with_empty_cells(distinct, [], {"column_name": categories}),
         "category": spellings,
         "class": classes.join(F.broadcast(labelled), "column_name").withColumn("pct", class_pct),

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import ColumnLike, as_column, evaluated_once
 from plumbline.functions.text import trim_white_space
 from plumbline.functions.times import date_form, parse_time
-from plumbline.operators.groups import join_groups, top_per_group
+from plumbline.operators.groups import Lookup, top_per_group
 from plumbline.operators.ordering import with_position
-from plumbline.runtime import broadcast_if_small
 
 
 def with_repaired_time(log: DataFrame, text: str, time: str = "ts") -> DataFrame:
@@ -41,10 +40,9 @@ def first_seen_codes(events: DataFrame, columns: Sequence[str], order: Sequence[
 
 def with_codes(events: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_code`` and ``<column>_codes``, their number; null for a value without a code."""
-    lookup = broadcast_if_small(codes)
     for name in columns:
-        own = lookup.where(F.col("column_name") == name).select("value", "code", "n_codes")
-        events = join_groups(events, own.toDF(name, f"{name}_code", f"{name}_codes"), [name], "left")
+        own = codes.where(F.col("column_name") == name).select("value", "code", "n_codes")
+        events = Lookup(own.toDF(name, f"{name}_code", f"{name}_codes")).join(events, [name], "left")
     return events
 
 

@@ -13,10 +13,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.types import StructType
 
 BROADCAST_ROW_LIMIT = 200_000
-BROADCAST_TEXT_BYTES = 32 << 20
+BROADCAST_BYTES = 32 << 20
 MAX_STEPS_AT_ONCE = 16
 PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
@@ -57,15 +57,21 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute a narrow lookup table once and mark it for broadcast if its rows and its text are few enough.
+    """Compute a narrow lookup table once and mark it for broadcast if it :func:`is_small`.
 
     A larger table is returned unmarked and takes a shuffle join, whose hot keys adaptive
     execution splits.
     """
     table = materialize(df)
-    texts = (table[field.name] for field in table.schema if isinstance(field.dataType, StringType | BinaryType))
-    rows, *text_bytes = table.agg(F.count("*"), *(F.zeroifnull(F.sum(F.octet_length(text))) for text in texts)).first()
-    return F.broadcast(table) if rows <= row_limit and sum(text_bytes) <= BROADCAST_TEXT_BYTES else table
+    return F.broadcast(table) if is_small(table, row_limit) else table
+
+
+def is_small(table: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether a stored table may be broadcast, by its rows and the size of its texts and arrays."""
+    sizes = [F.octet_length(table[name]) for name, kind in table.dtypes if kind in ("string", "binary")]
+    sizes += [8 * F.array_size(table[name]).cast("bigint") for name, kind in table.dtypes if kind.startswith("array")]
+    rows, *totals = table.agg(F.count("*"), *(F.zeroifnull(F.sum(size)) for size in sizes)).first()
+    return rows <= row_limit and sum(totals) <= BROADCAST_BYTES
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from plumbline.operators import cleaning, distributions, evaluation, ordering, profiling, telemetry
+from plumbline.operators import cleaning, distributions, evaluation, groups, ordering, profiling, telemetry
 from plumbline.operators.diagnostics import seasonal_decomposition
 from plumbline.operators.preview import repeatable_sample
 from plumbline.operators.rebalancing import balanced_draws, oversample_positives
@@ -18,7 +18,7 @@ from plumbline.operators.scaling import Standardizer
 from plumbline.operators.series import fill_grid
 from plumbline.operators.splits import ordered_split, stratified_split
 from plumbline.runtime import small_frame
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -200,3 +200,13 @@ def test_balanced_draws_level_the_classes_repeatably(spark):
 def test_a_sample_is_the_same_whatever_the_layout(spark):
     samples = [rows_of(repeatable_sample(spark.range(0, 500, 1, parts), "id", 8)) for parts in (1, 6)]
     assert samples[0] == samples[1] and len(samples[0]) == 8
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_salts_the_hot_key_and_joins_alike(spark, monkeypatch, how):
+    rows = spark.range(900).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    table = small_frame(spark, [(0, "a"), (0, "b"), (4, "c"), (None, "d"), (-1, "e")], "key long, value string")
+    broadcast = groups.Lookup(table).join(rows, ["key"], how)
+    monkeypatch.setattr(groups, "is_small", lambda _: False)
+    salted = groups.Lookup(table).join(rows, ["key"], how)
+    assert rows_of(salted) == rows_of(broadcast) and "_salt" in physical_plan(salted)
