@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import evaluated_once
+from plumbline.operators.groups import Lookup
 from plumbline.operators.ordering import with_position
-from plumbline.runtime import broadcast_if_small
 
 MAX_TURNS = 512
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
@@ -81,9 +81,8 @@ def rotate_perspectives(
 
 def _parts(messages: DataFrame, max_turns: int) -> DataFrame:
     """``conv_id``, ``part`` and its ordered ``messages``. Only the turns of long conversations need to be ranked."""
-    counts = messages.groupBy(F.col("conv_id").alias("long_id")).count()
-    long_ones = broadcast_if_small(counts.where(F.col("count") > max_turns).select("long_id"))
-    short, long = (messages.join(long_ones, F.expr("conv_id <=> long_id"), how) for how in ("left_anti", "left_semi"))
+    long_ones = Lookup(messages.groupBy("conv_id").count().where(F.col("count") > max_turns))
+    short, long = (long_ones.join(messages, ["conv_id"], how) for how in ("left_anti", "left_semi"))
     ranked = with_position(long.distinct(), ["conv_id"], [F.asc_nulls_last("turn"), "speaker", "body"])
     numbered = ranked.select(*messages.columns, F.expr(f"(position - 1) DIV {max_turns} AS part"))
     in_order = F.sort_array(F.collect_set(F.struct(F.isnull("turn").alias("unnumbered"), "turn", "speaker", "body")))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.operators.groups import Lookup
 from plumbline.runtime import materialize
 
 LINKS_PER_TASK = 500_000
@@ -31,14 +32,14 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         ranks = [F.xxhash64(end, F.lit(pass_no)).alias(f"rank_{end}") for end in "ab"]
         shares = links.select("*", *ranks).repartition(-(-remaining // links_per_task))
         met = shares.mapInArrow(_local_leaders, "node long, root long, rank long")
-        leaders = materialize(met.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
-        passes.append(leaders)
-        ends = [leaders.toDF(end, f"root_{end}") for end in "ab"]
-        moved = links.join(ends[0], "a").join(ends[1], "b").where("root_a != root_b")
-        links = materialize(moved.selectExpr("least(root_a, root_b) AS a", "greatest(root_a, root_b) AS b").distinct())
+        leaders = Lookup(met.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
+        passes.append(leaders.table)
+        half_moved = leaders.join(links.toDF("node", "other"), ["node"]).selectExpr("other AS node", "root AS other")
+        moved = leaders.join(half_moved, ["node"]).where("root != other")
+        links = materialize(moved.selectExpr("least(root, other) AS a", "greatest(root, other) AS b").distinct())
     roots = passes.pop() if passes else links.toDF("node", "root")
-    for leaders in reversed(passes):
-        onward = leaders.join(roots.toDF("root", "final"), "root", "left")
+    for earlier in reversed(passes):
+        onward = Lookup(roots.toDF("root", "final")).join(earlier, ["root"], "left")
         roots = onward.select("node", F.coalesce("final", "root").alias("root"))
     return roots
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from plumbline.llm.arrays import list_column, mix, offsets_of, ranges, row_slices, word_hashes
 from plumbline.llm.tables import row_key, rows_except
 from plumbline.llm.tiling import greedy_tiles
-from plumbline.runtime import broadcast_if_small, materialize
+from plumbline.operators.groups import Lookup
+from plumbline.runtime import materialize
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5
@@ -39,13 +40,13 @@ def find_overlaps(
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1.")
-    items = materialize(_items(benchmark, min_match))
-    item_seeds = materialize(_item_seeds(items, min_match, min_coverage))
-    hits = materialize(_document_seeds(docs, _seed_filter(item_seeds), min_match))
-    probes = broadcast_if_small(item_seeds.where("is_probe").select("seed", "item"))
-    candidates = hits.join(probes, "seed").select("key", "item").distinct()
+    items = Lookup(_items(benchmark, min_match))
+    seeds = Lookup(_item_seeds(items.table, min_match, min_coverage))
+    hits = materialize(_document_seeds(docs, _seed_filter(seeds.table), min_match))
+    probes = Lookup(seeds.table.where("is_probe").select("seed", "item"))
+    candidates = probes.join(hits.select("key", "seed"), ["seed"]).select("key", "item").distinct()
     shared = (
-        candidates.join(item_seeds, "item")
+        seeds.join(candidates, ["item"])
         .join(hits, ["key", "seed"])
         .groupBy("key", "item")
         .agg(F.collect_list(F.struct("item_start", "doc_starts")).alias("shared"))
@@ -56,7 +57,7 @@ def find_overlaps(
         tiles = [_tiles(*pair, min_match) for pair in zip(words.to_pylist(), seeds.to_pylist())]
         return pa.array(tiles, pa.list_(pa.struct(dict.fromkeys(("item_start", "doc_start", "length"), pa.int32()))))
 
-    tiled = shared.join(items, "item").withColumn("tiles", tile.asNondeterministic()("words", "shared"))
+    tiled = items.join(shared, ["item"]).withColumn("tiles", tile.asNondeterministic()("words", "shared"))
     coverage = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length) / F.size("words")
     return tiled.select("key", "item_id", coverage.alias("coverage"), "tiles").where(F.col("coverage") >= min_coverage)
 
@@ -122,7 +123,7 @@ def _item_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFr
     such a phrase does not pair every document that has it with every item.
     """
     placed = items.select("item", F.posexplode("seeds").alias("item_start", "seed"))
-    counted = placed.join(placed.groupBy("seed").agg(F.count("*").alias("uses")), "seed")
+    counted = Lookup(placed.groupBy("seed").agg(F.count("*").alias("uses"))).join(placed, ["seed"])
     uses_by_word = f"""transform(sequence(1, size(uses) + {min_match - 1}), word ->
         array_max(slice(uses, greatest(word - {min_match - 1}, 1), least(word, {min_match}))))"""
     bars = (

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.best_fit import Placement, plan_best_fit
+from plumbline.operators.groups import Lookup
 from plumbline.operators.ordering import with_position
-from plumbline.runtime import broadcast_if_small, materialize, small_frame
+from plumbline.runtime import materialize, small_frame
 
 SEQUENCE_LENGTH = 2048
 
@@ -30,10 +31,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}.")
     schema = ", ".join(f"{name} long" for name in Placement._fields)
-    plan = broadcast_if_small(small_frame(pieces.sparkSession, plan_best_fit(counts, capacity), schema))
+    plan = Lookup(small_frame(pieces.sparkSession, plan_best_fit(counts, capacity), schema))
     placed = (
-        with_position(rows, ["length"], ["row"])
-        .join(plan, "length")
+        plan.join(with_position(rows, ["length"], ["row"]), ["length"])
         .withColumn("place", F.col("position") - 1 - F.col("first_rank"))
         .where("place >= 0 AND place < per_bin * n_bins")
     )

@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 from plumbline.llm.components import connected_components
 from plumbline.llm.pigeonhole import BITS, bit_matrix, hamming_links
 from plumbline.llm.tables import row_key, rows_among, rows_except
+from plumbline.operators.groups import Lookup
 from plumbline.runtime import materialize
 
 SHINGLE_WORDS = 3
@@ -72,13 +73,15 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     prints = fingerprint(docs["text"], shingle_words).alias("fingerprint")
     rows = materialize(docs.select(row_key(docs).alias("key"), prints))
     precedence = F.struct(F.isnull("key.doc_id").alias("unnumbered"), "key")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
+    summary = F.min(precedence).alias("first"), F.count("*").alias("copies")
+    distinct = materialize(rows.groupBy("fingerprint").agg(*summary))
     roots = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "root")
     linked = materialize(distinct.join(roots, "fingerprint"))
-    firsts = linked.groupBy("root").agg(F.min("first").alias("first_linked"))
-    keepers = distinct.join(linked.drop("first").join(firsts, "root"), "fingerprint", "left")
+    firsts = Lookup(linked.groupBy("root").agg(F.min("first").alias("first_linked")))
+    keepers = distinct.join(firsts.join(linked.select("fingerprint", "root"), ["root"]), "fingerprint", "left")
     keeper = F.coalesce("first_linked", "first")["key"].alias("keeper")
-    return rows.join(materialize(keepers.select("fingerprint", keeper)), "fingerprint")
+    grouped = Lookup(keepers.where("copies > 1 OR root IS NOT NULL").select("fingerprint", keeper))
+    return grouped.join(rows, ["fingerprint"], "left").withColumn("keeper", F.coalesce("keeper", "key"))
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:

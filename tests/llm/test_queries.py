@@ -22,6 +22,7 @@ from plumbline.llm.secret_scan import pattern_spans
 from plumbline.llm.tables import BENCHMARK, DOCUMENTS
 from plumbline.llm.tasks import share
 from plumbline.llm.tokens import default_tokenizer
+from plumbline.operators import groups
 from plumbline.sources.outputs import Outputs
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.llm.test_packing import gapless_loads
@@ -162,3 +163,10 @@ def test_on_the_odd_tables(spark, odd_tables, name):
     assert len(result)
     if "doc_id" in result.column_names:
         assert set(result["doc_id"].to_pylist()) == set(pd.read_parquet(f"{odd_tables}/documents.parquet").doc_id)
+
+
+@pytest.mark.parametrize("name", ["benchmark_contamination", "near_duplicates", "packed_pieces", "chat_perspectives"])
+def test_results_are_the_same_when_no_table_is_small_enough_to_broadcast(spark, small_tables, monkeypatch, name):
+    expected = rows_of(getattr(queries, name)(spark, small_tables))
+    monkeypatch.setattr(groups, "is_small", lambda _: False)
+    assert rows_of(getattr(queries, name)(spark, small_tables)) == expected
