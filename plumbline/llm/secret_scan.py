@@ -174,11 +174,12 @@ def scan_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
-    """Every row with all its columns, its secrets replaced in ``text``, and ``n_chars`` updated if present."""
-    redacted = docs.withColumn("text", scanner.redacted(docs["text"]))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Every row with all its columns and its secrets replaced in ``text``; any ``n_chars`` follows a changed text."""
+    redacted = scanner.redacted(docs["text"])
+    changes = {"text": redacted}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.when(redacted != docs["text"], F.length(redacted)).otherwise(docs["n_chars"])
+    return docs.withColumns(changes)
 
 
 def _best_fit(formats: list[Format], shape: str) -> float:

@@ -85,11 +85,9 @@ def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(spark, sc
     text = f"😀 token=xy{'ab12' * 8}z, then {service_key(Random(3))}!"
     docs = documents(spark, [(doc, text, -1) for doc, text in [(1, text), *ODD_ROWS]], "n_chars long")
     redacted = redact_secrets(docs, scanner)
-    expected = [(1, "😀 token=<SECRET>, then <SECRET>!"), *ODD_ROWS]
+    expected = [(1, "😀 token=<SECRET>, then <SECRET>!", 32), *((*row, -1) for row in ODD_ROWS)]
     assert redacted.columns == docs.columns and physical_plan(redacted).count("redact_all(") == 1
-    assert_same_rows(
-        rows_of(redacted, "doc_id", "text", "n_chars"), [(d, t, -1 if t is None else len(t)) for d, t in expected]
-    )
+    assert_same_rows(rows_of(redacted, "doc_id", "text", "n_chars"), expected)
 
 
 def test_an_empty_table(spark):
