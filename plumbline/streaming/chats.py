@@ -38,9 +38,9 @@ class ChatFeatureStream(StreamJob):
     def result(self) -> DataFrame:
         return self.features.read()
 
-    def process(self, changed: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store the tallies that one batch changed, and bring their customers' features up to date."""
-        with cached(changed):
+        with cached(batch.repartition("customer_id")) as changed:
             self.tallies.upsert(changed, batch_id)
             current = self.tallies.before(batch_id + 1, changed.select("customer_id"))
             self.features.upsert(features_from_tallies(changed if current is None else current), batch_id)
