@@ -14,6 +14,7 @@ from plumbline.llm.queries import packing_manifest
 from plumbline.llm.secret_scan import SecretScanner, redact_secrets
 from plumbline.llm.simhash import drop_near_duplicates
 from plumbline.llm.tables import BENCHMARK, read_documents
+from plumbline.llm.tasks import in_small_batches
 from plumbline.sources.outputs import Outputs
 from plumbline.sources.tables import read_table
 
@@ -23,27 +24,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row without a ``lang`` is judged like any other. Null texts and texts without a letter go.
     """
-    return keep_identified(docs, LanguageModel.fit(docs))
+    return keep_identified(docs, LanguageModel.fit(in_small_batches(docs)))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of near duplicates, once even if it is repeated."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(in_small_batches(docs))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that cover half or more of an item of the benchmark; null texts stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, BENCHMARK))
+    return drop_contaminated(in_small_batches(docs), read_table(spark, sf_dir, BENCHMARK))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by a placeholder. All rows stay, and a null text stays null."""
-    return redact_secrets(docs, SecretScanner.fit(docs))
+    return redact_secrets(docs, SecretScanner.fit(in_small_batches(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row, null text as empty, and give each piece its place in a training sequence."""
-    return packing_manifest(docs)
+    return packing_manifest(in_small_batches(docs))
 
 
 STAGES = [

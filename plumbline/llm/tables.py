@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.llm.tasks import in_small_batches
 from plumbline.runtime import broadcast_if_small, spread
 from plumbline.sources.schemas import Table
 from plumbline.sources.tables import read_table
@@ -24,7 +25,7 @@ CONVERSATIONS = Table(
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
     """The documents, in enough partitions to keep every core busy."""
-    return spread(read_table(spark, source, DOCUMENTS), "doc_id")
+    return in_small_batches(spread(read_table(spark, source, DOCUMENTS), "doc_id"))
 
 
 def row_key(docs: DataFrame) -> Column:

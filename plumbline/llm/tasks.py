@@ -1,4 +1,4 @@
-"""Getting models to the tasks."""
+"""Getting models and texts to the tasks."""
 
 from __future__ import annotations
 
@@ -6,7 +6,20 @@ import pickle
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The table itself. Its session is set to hand Python 8 MB at a time, unless it has a setting of its own.
+
+    Spark's default suits narrow rows. A batch of texts that large is held several times over outside the heap.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return docs
 
 
 def share(model: Any) -> Broadcast:

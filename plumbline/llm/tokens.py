@@ -23,7 +23,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 WORDS_PER_CALL = 500
 # The words whose ids a worker remembers from batch to batch; they take about 30 MB.
 REMEMBERED_WORDS = 800_000
-BYTES_PER_LOOKUP = 1 << 23
+BYTES_PER_LOOKUP = 10 << 20
 
 
 def default_tokenizer() -> str:
