@@ -152,7 +152,7 @@ def test_the_command_line_writes_training_sequences(spark, small_tables, tmp_pat
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     options = ["--input", small_tables, "--output", str(tmp_path), "--capacity", "512"]
     monkeypatch.setattr(sys, "argv", ["plumbline.llm", "training_sequences", *options])
-    runpy.run_module("plumbline.llm")
+    runpy.run_module("plumbline.llm", run_name="__main__")
     sequences = pd.read_parquet(tmp_path / "training_sequences")
     assert sequences.n_tokens.max() == 512 and sequences.ids.map(len).equals(4 * sequences.n_tokens)
 
