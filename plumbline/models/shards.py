@@ -10,12 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VALUES_PER_SHARD = 1_000_000
+VALUES_PER_SHARD = 1_500_000
 
 
-def shard_count(rows: int, width: int) -> int:
+def shard_count(rows: int, width: int, per_shard: int = VALUES_PER_SHARD) -> int:
     """How many shards hold ``rows`` of ``width`` values. It does not depend on the cluster."""
-    return max(1, math.ceil(rows * width / VALUES_PER_SHARD))
+    return max(1, math.ceil(rows * width / per_shard))
 
 
 def sharded(df: DataFrame, ids: Sequence[str], shards: int) -> DataFrame:

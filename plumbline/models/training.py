@@ -25,6 +25,8 @@ from plumbline.runtime import materialize
 
 SEED = 42
 BLOCK_SIZES = range(128, 15, -1)
+# Rows times weights: enough work to be worth a task in every step.
+PRODUCTS_PER_TASK = 60_000_000
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,7 @@ def _in_blocks(train: DataFrame, ids: Sequence[str], sizes: Sequence[int]) -> tu
     if not count:
         raise ValueError("There are no training rows.")
     size = min(BLOCK_SIZES, key=lambda size: -count % size / size)
-    shards = shard_count(count, sum(sizes))
+    shards = shard_count(count, sum(inputs * units for inputs, units in pairwise(sizes)), PRODUCTS_PER_TASK)
     dealt = numbered.repartitionById(shards, F.expr(f"int((position - 1) div {size} % {shards})"))
     vectors = dealt.sortWithinPartitions("position").select("label", array_to_vector(dealt.features).alias("features"))
     return materialize(vectors), size

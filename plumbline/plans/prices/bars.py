@@ -74,8 +74,12 @@ def price_indicators(spark: SparkSession, source: str) -> DataFrame:
 
 def price_return_moments(spark: SparkSession, source: str) -> DataFrame:
     """Mean, skewness and excess kurtosis of each ticker's daily returns."""
-    summary = moments(_daily_returns(spark, source), TICKER, "daily_return")
-    return summary.withColumnsRenamed({"n": "n_returns", "mean": "mean_return"})
+    return return_moments(_daily_returns(spark, source))
+
+
+def return_moments(returns: DataFrame) -> DataFrame:
+    """:func:`price_return_moments` of any table with a ``daily_return`` per ticker and date."""
+    return moments(returns, TICKER, "daily_return").withColumnsRenamed({"n": "n_returns", "mean": "mean_return"})
 
 
 def price_return_histogram(spark: SparkSession, source: str, *, bins: int = 60) -> DataFrame:

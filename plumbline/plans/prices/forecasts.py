@@ -17,7 +17,7 @@ from plumbline.plans.prices.bars import (
     by_date,
     price_indicators,
     price_integrity_checks,
-    price_return_moments,
+    return_moments,
     validated_bars,
 )
 from plumbline.runtime import materialize, side_by_side, small_frame
@@ -69,14 +69,14 @@ def price_forecast_job(spark: SparkSession, source: str, output: str | None = No
 
 
 def _describe(spark: SparkSession, source: str, outputs: Outputs) -> None:
-    checks = outputs.write(
-        integrity=lambda: price_integrity_checks(spark, source),
-        indicators=lambda: price_indicators(spark, source),
-        return_moments=lambda: price_return_moments(spark, source),
-    )["integrity"]
-    unusable = checks.where(f"NOT passed OR n_bars <= {HISTORY_BARS}")
-    reason = "IF(passed, 'too_short', 'failed_checks') AS reason"
-    outputs.write(set_aside=unusable.selectExpr("ticker", "n_bars", reason))
+    written = outputs.write(
+        integrity=lambda: price_integrity_checks(spark, source), indicators=lambda: price_indicators(spark, source)
+    )
+    unusable = written["integrity"].where(f"NOT passed OR n_bars <= {HISTORY_BARS}")
+    outputs.write(
+        set_aside=unusable.selectExpr("ticker", "n_bars", "IF(passed, 'too_short', 'failed_checks') AS reason"),
+        return_moments=return_moments(written["indicators"]),
+    )
 
 
 def _forecast(spark: SparkSession, source: str, outputs: Outputs) -> DataFrame:

@@ -116,6 +116,11 @@ def test_the_lowest_reading_id_wins_even_when_it_comes_last(spark, tmp_path):
     assert rows_of(job.rejected(), "reading_id") == [(6,)]
 
 
+def test_a_stream_keeps_the_channels_that_it_is_told(spark, tmp_path):
+    feed = Feed(spark, tmp_path, SensorDedupStream, channels=["sensor_load"])
+    assert feed.deliver([(1, 1, MIDNIGHT, 7.0, 0)]).result().first().sensor_load == 7.0
+
+
 def test_live_features_equal_the_batch_features_across_a_crash(spark, tmp_path):
     accepted = [reading(hour * 10, hour, float(hour**2 % 23)) for hour in range(70)]
     rejected = [reading(291, 29, 1.0), reading(292, 3, 1.0), reading(293, 99, None), reading(294, None, 1.0)]
