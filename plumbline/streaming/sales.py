@@ -22,7 +22,7 @@ class DailySalesStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = UpsertTable(spark, self.path("totals"), [*STORE, DATE], f"12 * year({DATE}) + month({DATE})")
+        self.totals = UpsertTable(spark, self.path("totals"), [*STORE, DATE], f"4 * year({DATE}) + quarter({DATE})")
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         totals = daily_totals(rows, STORE, DATE, "amount").withColumnRenamed("amount", "sales")
