@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.arrays import dense_ranks, list_column, offsets_of, ranges, sort_groups, true_runs
@@ -43,18 +43,11 @@ def remove_repeats(docs: DataFrame, *, min_length: int = MIN_LENGTH, block_bytes
         raise ValueError(f"min_length must be at least {2 * FIRST_PREFIX}.")
     texts = docs.select(row_key(docs).alias("key"), F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
     spans = _removed_spans(texts, min_length, block_bytes)
-    gaps = """zip_with(array_prepend(spans.end, 0), array_append(spans.start, length(bytes)),
-                       (start, end) -> substring(bytes, start + 1, end - start))"""
-    return (
-        texts.join(spans.hint("shuffle_hash"), "key", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
-        .select(
-            "key.doc_id",
-            F.length("bytes").cast("long").alias("n_bytes"),
-            "spans",
-            # Casting bytes to a string and back copies them as they are, valid UTF-8 or not.
-            F.array_join(F.expr(gaps).cast("array<string>"), "").cast("binary").alias("kept"),
-        )
+    return texts.join(spans.hint("shuffle_hash"), "key", "left").select(
+        "key.doc_id",
+        F.length("bytes").cast("long").alias("n_bytes"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        _without_spans(F.col("bytes"), F.col("spans")).alias("kept"),
     )
 
 
@@ -176,3 +169,18 @@ def _merged(repeats: DataFrame) -> DataFrame:
 
     stretches = F.sort_array(F.collect_set(F.struct("start", "end")))
     return repeats.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(merge(stretches).alias("spans"))
+
+
+def _without_spans(data: Column, spans: Column) -> Column:
+    """The bytes between the spans. Spark's ``substring`` would copy the whole text for each of them."""
+
+    def between(text: bytes, cuts: list[dict]) -> bytes:
+        starts, ends = [0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), len(text)]
+        return b"".join(text[start:end] for start, end in zip(starts, ends))
+
+    @F.arrow_udf("binary")
+    def cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        kept = (own and between(text.as_py(), own) for text, own in zip(texts, cuts.to_pylist()))
+        return pa.array(kept, pa.binary())
+
+    return F.coalesce(cut_out(F.when(spans.isNotNull(), data), spans), data)

@@ -12,6 +12,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -19,6 +20,8 @@ from plumbline import cli
 from plumbline.llm import queries
 from plumbline.llm.ftrl import Ftrl
 from plumbline.llm.secret_scan import pattern_spans
+from plumbline.llm.simhash import near_duplicate_groups
+from plumbline.llm.suffix_dedup import remove_repeats
 from plumbline.llm.tables import BENCHMARK, DOCUMENTS
 from plumbline.llm.tasks import share
 from plumbline.llm.tokens import default_tokenizer
@@ -170,3 +173,14 @@ def test_results_are_the_same_when_no_table_is_small_enough_to_broadcast(spark,
     expected = rows_of(getattr(queries, name)(spark, small_tables))
     monkeypatch.setattr(groups, "is_small", lambda _: False)
     assert rows_of(getattr(queries, name)(spark, small_tables)) == expected
+
+
+@pytest.mark.parametrize("operator", [remove_repeats, near_duplicate_groups, queries.packing_manifest])
+def test_results_are_the_same_when_tasks_are_lost_and_run_again(spark, small_tables, operator):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet").repartition(3)
+    assert rows_of(operator(docs.mapInArrow(fail_once, docs.schema))) == rows_of(operator(docs))
