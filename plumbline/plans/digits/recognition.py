@@ -29,7 +29,8 @@ from plumbline.sources.tables import read_table
 SIDE = 28
 DIGITS = tuple(range(10))
 LAYER_SIZES = (SIDE * SIDE, 128, len(DIGITS))
-SCHEDULE = Schedule(epochs=45, report_every=15)
+# Beyond this the network only learns the wrong labels by heart, and the validation loss rises.
+SCHEDULE = Schedule(epochs=20, report_every=10)
 
 
 def digit_image_prepare(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
