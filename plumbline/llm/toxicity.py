@@ -156,10 +156,10 @@ def fit_on_overall_label(
     seed_words: Mapping[str, Sequence[str]] = SEED_WORDS,
     max_examples: int = MAX_EXAMPLES,
 ) -> ClassifierChain:
-    """Fit a chain where reviewers only said whether a ``doc_id`` is ``toxic``.
+    """Fit a chain where annotators only said whether a ``doc_id`` is ``toxic``.
 
     A toxic text is in a category if it holds one of that category's seed words. The chain ends with the
-    reviewers' own label, so it also learns abuse that no seed word names. At most ``max_examples``
+    annotators' own label, so it also learns abuse that no seed word names. At most ``max_examples``
     labelled documents are read. Of conflicting labels toxic wins, and a null id labels nothing.
     """
     verdicts = labels.where(F.col(OVERALL).isin(0, 1)).groupBy("doc_id").agg(F.max(OVERALL).alias(OVERALL))
