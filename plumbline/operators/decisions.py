@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +14,10 @@ from plumbline.functions.numbers import round_quotient, wide
 from plumbline.operators.distributions import percentiles
 from plumbline.operators.evaluation import DEFAULT_THRESHOLD, as_outcomes
 from plumbline.operators.features import feature_array
-from plumbline.operators.groups import join_groups, top_per_group, with_empty_cells
+from plumbline.operators.groups import join_groups, stack_tables, top_per_group, with_empty_cells
 from plumbline.operators.ordering import with_running_sums
 from plumbline.operators.series import WHOLE_SERIES, over_series
+from plumbline.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,13 @@ class Grid:
         """SQL for the threshold of a step."""
         return f"({self.start} + {self.stride} * ({step})) / {self.scale}"
 
+    @property
+    def step_reached(self) -> str:
+        """SQL for the highest step whose threshold ``score`` reaches; -1 below the first."""
+        unbounded = f"int(rint((score * {self.scale} - {self.start}) / {self.stride}))"
+        nearest = f"least({self.steps - 1}, greatest(0, {unbounded}))"
+        return f"{nearest} - int(score < {self.threshold(nearest)})"
+
 
 FAILURE_COSTS = Costs(miss=10_000, false_alarm=500)
 READMISSION_COSTS = Costs(miss=10, false_alarm=1)
@@ -72,11 +80,12 @@ def threshold_sweep(scored: DataFrame, keys: Sequence[str], grid: Grid) -> DataF
     Each score is put in the cell of the highest threshold it reaches, so the table is read once
     and only one row per group and threshold is shuffled.
     """
-    nearest = f"least({grid.steps - 1}, greatest(0, int(rint((score * {grid.scale} - {grid.start}) / {grid.stride}))))"
+    return _sweep(as_outcomes(scored, keys), keys, grid)
+
+
+def _sweep(outcomes: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
     cells = (
-        as_outcomes(scored, keys)
-        .selectExpr("*", f"{nearest} AS _nearest")
-        .groupBy(*keys, F.expr(f"IF(score >= {grid.threshold('_nearest')}, _nearest, _nearest - 1) AS step"))
+        outcomes.groupBy(*keys, F.expr(f"{grid.step_reached} AS step"))
         .agg(
             F.sum("positives").alias("positives"),
             F.sum("negatives").alias("negatives"),
@@ -105,10 +114,23 @@ def threshold_sweep(scored: DataFrame, keys: Sequence[str], grid: Grid) -> DataF
 
 def cost_curve(scored: DataFrame, keys: Sequence[str], costs: Costs, grid: Grid) -> DataFrame:
     """The cost at every threshold and its saving against 0.5; the lowest cheapest ``is_best``."""
+    return _priced(threshold_sweep(scored, keys, grid), keys, costs)
+
+
+def cost_curves(scored: DataFrame, keys: Sequence[str], presets: Mapping[str, tuple[Costs, Grid]]) -> DataFrame:
+    """The :func:`cost_curve` of each ``preset`` from one scan: scores that no threshold parts are counted together."""
+    cells = [*(grid.step_reached for _, grid in presets.values()), f"score >= {DEFAULT_THRESHOLD}D"]
+    sums = (F.sum(name).alias(name) for name in ("positives", "negatives"))
+    counted = as_outcomes(scored, keys).groupBy(*keys, *map(F.expr, cells)).agg(F.min("score").alias("score"), *sums)
+    outcomes = materialize(counted.select(*keys, "score", "positives", "negatives"))
+    curves = {name: _priced(_sweep(outcomes, keys, grid), keys, costs) for name, (costs, grid) in presets.items()}
+    return stack_tables("preset", curves)
+
+
+def _priced(sweep: DataFrame, keys: Sequence[str], costs: Costs) -> DataFrame:
     cheapest_first = Window.partitionBy(*keys).orderBy("cost", "step")
     return (
-        threshold_sweep(scored, keys, grid)
-        .withColumns({"cost": costs.of(), "_default": costs.of("default_fn", "default_fp")})
+        sweep.withColumns({"cost": costs.of(), "_default": costs.of("default_fn", "default_fp")})
         .select(
             *keys,
             *("step", "threshold", "fn", "fp", "cost"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from plumbline.functions.categories import has_label, or_unknown
 from plumbline.operators import decisions, evaluation
 from plumbline.operators.decisions import CHURN_COSTS, FAILURE_COSTS, FINE_GRID, PERCENT_GRID, READMISSION_COSTS
-from plumbline.operators.groups import stack_tables
 from plumbline.runtime import broadcast_if_small
 from plumbline.sources.schemas import SCORED_CASES
 from plumbline.sources.tables import read_table
@@ -39,9 +38,7 @@ def score_model_leaderboard(spark: SparkSession, source: str) -> DataFrame:
 
 def score_optimal_threshold(spark: SparkSession, source: str) -> DataFrame:
     """Each model's cost at every threshold under the readmission and the churn cost settings."""
-    cases = _with_outcome(spark, source)
-    curves = {preset: decisions.cost_curve(cases, MODEL, *setting) for preset, setting in THRESHOLD_PRESETS.items()}
-    both = stack_tables("preset", curves)
+    both = decisions.cost_curves(_with_outcome(spark, source), MODEL, THRESHOLD_PRESETS)
     return both.select(*MODEL, *both.drop(*MODEL).columns)
 
 
