@@ -10,10 +10,11 @@ DRAWS = 2**52
 
 
 def balanced_sample(df: DataFrame, label: str, identity: Column, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows with a label, in random order and as evenly shared among the labels as can be.
+    """At most ``max_rows`` distinct rows with a label, in random order and evenly shared among the labels.
 
-    A row is drawn by the hash of ``identity``, so the sample does not depend on partitioning. What a
-    rare label leaves of its share goes to the others.
+    A row is drawn by the hash of ``identity``, so the sample does not depend on partitioning. Copies are
+    thus drawn together, and count once lest they crowd out the rest. What a rare label leaves of its share
+    goes to the others.
     """
     labelled = df.where(F.col(label).isNotNull())
     counts = labelled.groupBy(label).count().orderBy("count", label).take(MAX_CLASSES + 1)
@@ -27,4 +28,4 @@ def balanced_sample(df: DataFrame, label: str, identity: Column, max_rows: int)
         rates += [F.lit(value), F.lit(share / count)]
         left -= share
     drawn = F.pmod(F.xxhash64(identity), F.lit(DRAWS)) / DRAWS < F.create_map(*rates)[F.col(label)]
-    return labelled.where(drawn).orderBy(F.xxhash64(identity, F.lit("order")), *df.columns).limit(max_rows)
+    return labelled.where(drawn).distinct().orderBy(F.xxhash64(identity, F.lit("order")), *df.columns).limit(max_rows)

@@ -97,3 +97,11 @@ def test_a_sample_is_bounded_and_gives_rare_labels_their_share(spark):
     rows = spark.range(10_000).withColumn("label", F.expr("CASE WHEN id < 20 THEN 0 WHEN id < 1000 THEN 1 ELSE 2 END"))
     counts = dict(balanced_sample(rows, "label", F.col("id"), 420).groupBy("label").count().collect())
     assert sum(counts.values()) <= 420 and counts[0] >= 17 and 160 < counts[1] < 240 and 160 < counts[2] < 240
+
+
+def test_a_large_group_of_copies_does_not_crowd_out_a_sample(spark):
+    rows = spark.range(2_000).withColumn("label", F.lit(0))
+    first_drawn = balanced_sample(rows, "label", F.col("id"), 100).first()
+    copies = spark.range(1_000).select(F.lit(first_drawn.id).cast("long"), F.lit(0))
+    sample = rows_of(balanced_sample(rows.union(copies), "label", F.col("id"), 150))
+    assert len(set(sample)) == len(sample) > 75
