@@ -18,6 +18,9 @@ from plumbline.runtime import task_slots
 
 UNDETERMINED = "und"
 MIN_CONFIDENCE = 0.5
+MIN_FAMILIAR = 0.5
+# The rarest letters in a language's examples, up to this share of them all, are strays from other scripts.
+STRAY_SHARE = 0.01
 MAX_EXAMPLES = 5_000
 # One example in so many is held back from the fit, to calibrate on.
 CALIBRATION_STRIDE = 5
@@ -29,13 +32,17 @@ GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row for each of ``features``, the n-grams that the penalty left a weight."""
+    """``weights`` has a row for each of ``features``, the n-grams that the penalty left a weight.
+
+    ``alphabet`` holds the features of the letters that the languages are written in.
+    """
 
     languages: list[str]
     idf: np.ndarray
     features: np.ndarray
     weights: np.ndarray
     temperature: float
+    alphabet: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, *, max_examples: int = MAX_EXAMPLES, learner: Ftrl = Ftrl()) -> LanguageModel:
@@ -56,40 +63,49 @@ class LanguageModel:
         logits = np.array([row.values @ weights[row.features] for row in held_back], float)
         temperature = fit_temperature(logits, np.array([row.label for row in held_back]))
         in_use = weights.any(axis=1)
-        return cls(languages, idf, np.flatnonzero(seen)[in_use], weights[in_use], temperature)
+        return cls(languages, idf, np.flatnonzero(seen)[in_use], weights[in_use], temperature, _alphabet(examples))
 
     def identify(self, text: Column) -> Column:
-        """A struct of the likeliest ``lang`` of the whole text and its calibrated probability, ``score``.
+        """A struct of the likeliest ``lang`` of the whole text, its calibrated ``score``, and ``familiar``.
+
+        The score is a probability among the learned languages. ``familiar``, the share of the text's letters
+        that are in the alphabet, tells whether the text can be in any of them.
 
         Null, a text without a letter, and any text under a model that had nothing to learn from give
         ``und`` with score 0. Of equally likely languages the first in alphabetical order wins.
         """
         shared = share(self)
 
-        @F.arrow_udf("struct<lang: string, score: double>")
+        @F.arrow_udf("struct<lang: string, score: double, familiar: double>")
         def predict(texts: pa.Array) -> pa.Array:
             model = shared.value
             if not model.languages:
-                return pa.array([{"lang": UNDETERMINED, "score": 0.0}] * len(texts))
-            chances = softmax(model.logits(texts) / model.temperature)
+                return pa.array([{"lang": UNDETERMINED, "score": 0.0, "familiar": 0.0}] * len(texts))
+            logits, familiar = model.evidence(texts)
+            chances = softmax(logits / model.temperature)
             best = pa.array(model.languages).take(chances.argmax(axis=1))
-            return pa.StructArray.from_arrays([best, chances.max(axis=1)], ["lang", "score"])
+            return pa.StructArray.from_arrays([best, chances.max(axis=1), familiar], ["lang", "score", "familiar"])
 
-        unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("familiar"))
         return F.when(_has_letter(text), predict(text)).otherwise(unknown)
 
-    def logits(self, texts: pa.Array) -> np.ndarray:
-        """The uncalibrated scores, texts by languages."""
+    def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The uncalibrated scores, texts by languages, and the share of each text's letters in the alphabet."""
         row_of_feature = np.full(N_FEATURES, len(self.features), np.int32)
         row_of_feature[self.features] = np.arange(len(self.features))
         by_language = np.pad(self.weights, ((0, 1), (0, 0))).T.copy()
-        logits = np.zeros((len(texts), len(self.languages)))
+        logits, familiar = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for part in row_slices(texts):
-            rows, features, values = _tfidf(texts[part], self.idf)
+            rows, features, counts = _gram_counts(texts[part])
+            values = _tfidf(rows, features, counts, self.idf)
             places = row_of_feature[features]
             for language, weights in enumerate(by_language):
                 logits[part, language] = np.bincount(rows, values * weights[places], part.stop - part.start)
-        return logits
+            letters = np.flatnonzero(_is_letter(features))
+            known = letters[np.isin(features[letters], self.alphabet)]
+            n_known, n_letters = (np.bincount(rows[at], counts[at], part.stop - part.start) for at in (known, letters))
+            familiar[part] = n_known / np.maximum(n_letters, 1)
+        return logits, familiar
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -103,12 +119,20 @@ def keep_identified(
     model: LanguageModel,
     *,
     min_confidence: float = MIN_CONFIDENCE,
+    min_familiar: float = MIN_FAMILIAR,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, with all their columns, that are in one of ``languages`` (default: any learned) with confidence."""
+    """The rows, with all their columns, that are in one of ``languages`` (default: any learned) with confidence.
+
+    Texts without a letter go, as do those with less than ``min_familiar`` of their letters in the model's
+    alphabet. A model that had nothing to learn from rejects only the former, unless ``languages`` are asked for.
+    """
+    if not model.languages and languages is None:
+        return docs.where(_has_letter(docs["text"]))
     verdict = model.identify(docs["text"])
     wanted = model.languages if languages is None else languages
-    return docs.where(verdict["lang"].isin(*wanted) & (verdict["score"] >= min_confidence))
+    confident = (verdict["score"] >= min_confidence) & (verdict["familiar"] >= min_familiar)
+    return docs.where(verdict["lang"].isin(*wanted) & confident)
 
 
 def _has_letter(text: Column) -> Column:
@@ -133,11 +157,25 @@ def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _tfidf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, feature and value of every n-gram, with logarithmic counts and rows of unit length."""
-    rows, features, counts = _gram_counts(texts)
+def _is_letter(features: np.ndarray) -> np.ndarray:
+    """Single characters fill the first range of features, in which the blank is zero."""
+    return (features > 0) & (features < 1 << GRAM_BITS)
+
+
+def _alphabet(examples: list[Example]) -> np.ndarray:
+    usual = np.empty(0, np.int64)
+    for label in {row.label for row in examples}:
+        used = np.concatenate([row.features[_is_letter(row.features)] for row in examples if row.label == label])
+        letters, uses = np.unique(used, return_counts=True)
+        rarest_first = np.argsort(uses, stable=True)
+        usual = np.union1d(usual, letters[rarest_first][uses[rarest_first].cumsum() > STRAY_SHARE * len(used)])
+    return usual
+
+
+def _tfidf(rows: np.ndarray, features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The value of every counted n-gram, with logarithmic counts and rows of unit length."""
     values = (1 + np.log(counts, dtype=np.float32)) * idf[features]
-    return rows, features, values / np.sqrt(np.bincount(rows, values**2), dtype=np.float32)[rows]
+    return values / np.sqrt(np.bincount(rows, values**2), dtype=np.float32)[rows]
 
 
 def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
@@ -163,7 +201,8 @@ def _examples(sample: DataFrame, idf: np.ndarray) -> tuple[list[str], list[Examp
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_slices(batch["text"]):
-                rows, features, values = _tfidf(batch["text"][part], shared_idf.value)
+                rows, features, counts = _gram_counts(batch["text"][part])
+                values = _tfidf(rows, features, counts, shared_idf.value)
                 order, offsets = np.argsort(rows, stable=True), offsets_of(np.bincount(rows))
                 vectors = [list_column(column[order], offsets) for column in (features.astype(np.int32), values)]
                 yield pa.record_batch([*batch[part].columns[:2], *vectors], ["draw", "lang", "features", "values"])

@@ -54,6 +54,23 @@ def test_the_filter_keeps_confident_rows_with_all_columns(spark, model):
     assert rows_of(keep_identified(docs, model, languages=["xc"], min_confidence=0.6), "doc_id") == [(4,), (5,)]
 
 
+@pytest.mark.parametrize("counts", [(200, 0, 0), (200, 40, 0)])
+def test_the_filter_rejects_a_script_that_the_examples_only_quote(spark, counts):
+    random = Random(3)
+    quoting = (999, f"{prose(random, 40)} {prose(random, 8, 'xc')}", "xa")
+    model = LanguageModel.fit(documents(spark, [*labelled(0, counts), quoting], "lang string"))
+    docs = documents(spark, [(1, prose(random, 40)), (2, prose(random, 40, "xc")), quoting[:2]])
+    assert rows_of(keep_identified(docs, model), "doc_id") == [(1,), (999,)]
+    assert physical_plan(keep_identified(docs, model)).count("predict(") == 1
+
+
+def test_without_any_label_the_filter_keeps_every_text_with_a_letter(spark):
+    docs = documents(spark, [(*row, None) for row in ODD_ROWS], "lang string")
+    model = LanguageModel.fit(docs)
+    assert rows_of(keep_identified(docs, model), "doc_id") == [(9005,), (9005,), (9006,), (9006,), (None,)]
+    assert keep_identified(docs, model, languages=["xa"]).isEmpty()
+
+
 def test_the_fit_does_not_depend_on_partitioning(spark, model):
     again = LanguageModel.fit(documents(spark, TRAINING[::-1], "lang string").repartition(5), max_examples=100)
     assert np.allclose(again.weights, model.weights) and again.temperature == pytest.approx(model.temperature)
