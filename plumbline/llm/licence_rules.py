@@ -30,6 +30,9 @@ _GRANT = (
     r" under (?:the terms of )?(?:the |an? )?|governed by (?:the |an? )|spdx license identifier |^license )"
 )
 
+# A further licence named straight after the last match, as in "MIT OR Apache-2.0".
+_FURTHER = r"\G(?: license| only| or later)* (?:and or|and|or) (?:under )?(?:the )?"
+
 # SPDX identifier, category, and the pattern of the licence's name.
 _NAMED = [
     ("MIT", "permissive", r"mit"),
@@ -108,7 +111,7 @@ SENTENCES: dict[str, str] = {
     "as_is": r"software is provided (?:by [a-z ]{1,60} )?as is",
     "public_domain": r"(?:released into|dedicated to|placed in) the public domain",
     "rights_reserved": r"all rights reserved",
-    **{f"under_{licence}": rf"{_GRANT}{name}\b" for licence, _, name in _named_licences()},
+    **{f"under_{licence}": rf"(?:{_GRANT}|{_FURTHER}){name}\b" for licence, _, name in _named_licences()},
 }
 # Each known sentence holds one of these, so other texts and sentences need not be normalised.
 TRIGGERS = tuple("licen permission redistribution software reserved domain under governed spdx mpl".split())

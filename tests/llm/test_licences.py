@@ -48,6 +48,9 @@ CASES = {
     "tag": ("// SPDX-License-Identifier: MPL-2.0\nint main;", ["MPL-2.0"], "copyleft"),
     "decorated": ("RELEASED!! UNDER### the | MIT | License.", ["MIT"], "permissive"),
     "two licences": ("Released under the MIT License\nAvailable under GPLv2", ["MIT", "GPL-2.0"], "copyleft"),
+    "expression": ("SPDX-License-Identifier: (GPL-2.0-only OR ISC) AND MIT", ["MIT", "ISC", "GPL-2.0"], "copyleft"),
+    "dual": ("Licensed under the MIT license and under CC BY-NC 4.0.", ["MIT", "CC-BY-NC-4.0"], "restricted"),
+    "name in passing": ("Released under the ISC license by Example Ltd and MIT.", ["ISC"], "permissive"),
     "at the far end": (prose(Random(0), 100_000) + "\nReleased under the MIT License.", ["MIT"], "permissive"),
     "denied": ("This is not licensed under the MIT License.", [], "unknown"),
     "unheard of": ("Licensed under the Example Special License.", [], "unknown"),
