@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import chat, decontamination, packing, quality, secret_scan, simhash, suffix_dedup, toxicity
+from plumbline.llm.credential_formats import example_credentials
 from plumbline.llm.language import LanguageModel, identify_languages
 from plumbline.llm.licences import scan_licences
 from plumbline.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, TOXICITY_LABELS, read_documents
@@ -113,8 +114,8 @@ def chat_perspectives(spark: SparkSession, source: str, *, max_turns: int = chat
 def document_secrets(spark: SparkSession, source: str, *, min_odds: float = secret_scan.MIN_ODDS) -> DataFrame:
     """Per document, the count and a digest of the fixed patterns' matches, and all spans of secrets."""
     docs = read_documents(spark, source)
-    scanned = secret_scan.scan_secrets(docs, secret_scan.SecretScanner.fit(docs, min_odds=min_odds))
-    return scanned.select(
+    scanner = secret_scan.SecretScanner.fit(docs, example_credentials(spark), min_odds=min_odds)
+    return secret_scan.scan_secrets(docs, scanner).select(
         "doc_id",
         *(F.size(_spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
         F.sha2(_listed(_spans_of(*secret_scan.PATTERNS)), 256).alias("base_sha256"),

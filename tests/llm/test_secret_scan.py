@@ -10,6 +10,7 @@ from random import Random
 import pytest
 
 from plumbline.llm.automata import Automaton
+from plumbline.llm.credential_formats import LAYOUTS, example_credentials, example_token
 from plumbline.llm.secret_scan import SecretScanner, pattern_spans, redact_secrets, scan_secrets
 from plumbline.runtime import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -81,6 +82,17 @@ def test_supplied_credentials_teach_a_format_that_the_corpus_does_not_label(spar
     assert rows_of(scan_secrets(docs, untaught), "spans") == [([],)] * (1 + len(ODD_ROWS))
 
 
+def test_common_layouts_are_found_in_a_corpus_that_labels_no_secret(spark):
+    random = Random(4)
+    docs = documents(spark, [(doc, prose(random, 50)) for doc in range(20)])
+    scanner = SecretScanner.fit(docs, example_credentials(spark))
+    for layout in (*LAYOUTS.values(), "npm_{base62:36}"):
+        keys = [example_token(layout, random) for _ in range(100)]
+        assert sum(scanner.find(f"use {key} here") == [("inferred", 4, 4 + len(key))] for key in keys) >= 98
+    names = ["AbstractWidgetFactoryProvider", "MAX_CONNECTIONS_PER_HOST", "src/main/java/org/example/Main"]
+    assert not scanner.find(" ".join([*names, *(token for _ in range(200) for token in harmless_tokens(random))]))
+
+
 def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(spark, scanner):
     text = f"😀 token=xy{'ab12' * 8}z, then {service_key(Random(3))}!"
     docs = documents(spark, [(doc, text, -1) for doc, text in [(1, text), *ODD_ROWS]], "n_chars long")
