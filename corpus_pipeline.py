@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.llm.credential_formats import example_credentials
 from plumbline.llm.decontamination import drop_contaminated
 from plumbline.llm.language import LanguageModel, keep_identified
 from plumbline.llm.queries import packing_manifest
@@ -22,7 +23,8 @@ from plumbline.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts that are more likely than not in one of the languages learned from the rows with a ``lang``.
 
-    A row without a ``lang`` is judged like any other. Null texts and texts without a letter go.
+    A row without a ``lang`` is judged like any other. Null texts, texts without a letter and texts mostly in
+    another script go. If no row has a ``lang``, every text with a letter stays.
     """
     return keep_identified(docs, LanguageModel.fit(in_small_batches(docs)))
 
@@ -39,7 +41,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by a placeholder. All rows stay, and a null text stays null."""
-    return redact_secrets(docs, SecretScanner.fit(in_small_batches(docs)))
+    return redact_secrets(docs, SecretScanner.fit(in_small_batches(docs), example_credentials(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
