@@ -26,6 +26,8 @@ MAX_EXAMPLES = 12_000
 FOLDS = 5
 # A model keeps at most so many words: those most strongly tied to its category.
 MAX_WORDS = 400
+# A word is beyond doubt if its evidence is this many times what chance reaches in the vocabulary.
+BEYOND_DOUBT = 100
 L2_PENALTY = 0.1
 NEWTON_STEPS, NEWTON_TOLERANCE = 50, 1e-6
 
@@ -74,20 +76,18 @@ class Link:
 
     @classmethod
     def fit(cls, texts: WordSets, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray) -> Link:
-        """Choose words and fit their weights by Newton's method, both from the ``used`` rows only."""
-        words = _telling_words(texts, labels, used)
+        """Choose words and fit their weights, both from the ``used`` rows only.
+
+        The penalty draws the weights of the words beyond doubt towards their mean instead of zero. So one
+        that was only ever seen beside other abuse still counts when it stands alone.
+        """
+        words, sure = _telling_words(texts, labels, used)
         design, targets = _design(texts, words, earlier)[used], labels[used]
-        weights = np.zeros(design.shape[1])
         if not targets.any():
-            return cls(words, np.append(weights[:-1], -np.inf))
-        for _ in range(NEWTON_STEPS):
-            chances = _logistic(design @ weights)
-            curvature = (design.T * (chances * (1 - chances))) @ design + L2_PENALTY * np.eye(len(weights))
-            step = np.linalg.solve(curvature, design.T @ (chances - targets) + L2_PENALTY * weights)
-            weights -= step
-            if np.abs(step).max() < NEWTON_TOLERANCE:
-                break
-        return cls(words, weights)
+            return cls(words, np.append(np.zeros(design.shape[1] - 1), -np.inf))
+        penalty = L2_PENALTY * np.eye(design.shape[1])
+        penalty[np.ix_(sure, sure)] -= L2_PENALTY / (len(sure) + 1)
+        return cls(words, fit_weights(design, targets, penalty))
 
     def predict(self, texts: WordSets, earlier: np.ndarray) -> np.ndarray:
         """The probability of the category for each text, given those of the earlier categories."""
@@ -140,6 +140,28 @@ class ClassifierChain:
         return chances
 
 
+def fit_weights(design: np.ndarray, targets: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Logistic regression under a quadratic penalty, by Newton's method.
+
+    A step is halved until it lowers the loss: on nearly separable classes full steps overshoot and diverge.
+    """
+
+    def loss(weights: np.ndarray) -> float:
+        return np.logaddexp(0, (1 - 2 * targets) * (design @ weights)).sum() + weights @ penalty @ weights / 2
+
+    weights = np.zeros(design.shape[1])
+    for _ in range(NEWTON_STEPS):
+        chances, before = _logistic(design @ weights), loss(weights)
+        curvature = (design.T * (chances * (1 - chances))) @ design + penalty
+        step = np.linalg.solve(curvature, design.T @ (chances - targets) + penalty @ weights)
+        while np.abs(step).max() >= NEWTON_TOLERANCE and loss(weights - step) > before:
+            step /= 2
+        weights -= step
+        if np.abs(step).max() < NEWTON_TOLERANCE:
+            break
+    return weights
+
+
 def out_of_fold(texts: WordSets, earlier: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
     """Each row's probability by a model fitted without the row's fold. A label of -1 is unknown."""
     chances = np.empty(texts.size)
@@ -203,8 +225,8 @@ def _gather(sample: DataFrame, categories: Sequence[str]) -> tuple[WordSets, np.
     return WordSets(len(held), vocabulary, rows, words), folds, targets
 
 
-def _telling_words(texts: WordSets, labels: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """The words that are more common in positive rows than chance explains in a vocabulary of this size."""
+def _telling_words(texts: WordSets, labels: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words more common in positive rows than chance explains, and the places of those beyond doubt."""
     sides = [used & (labels == label) for label in (1, 0)]
     totals = np.array([[side.sum()] for side in sides])
     holding = np.array([np.bincount(texts.words[side[texts.rows]], minlength=len(texts.vocabulary)) for side in sides])
@@ -214,8 +236,9 @@ def _telling_words(texts: WordSets, labels: np.ndarray, used: np.ndarray) -> np.
     ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
     log_likelihood_ratio = (observed * np.log(ratios)).sum(axis=(0, 1))
     strongest = np.argsort(-log_likelihood_ratio, stable=True)[:MAX_WORDS]
-    significant = strongest[log_likelihood_ratio[strongest] > np.log(len(leaning) + 1)]
-    return texts.vocabulary[np.sort(leaning[significant])]
+    beyond_chance = log_likelihood_ratio - np.log(len(leaning) + 1)
+    significant = np.sort(strongest[beyond_chance[strongest] > 0])
+    return texts.vocabulary[leaning[significant]], np.flatnonzero(beyond_chance[significant] > np.log(BEYOND_DOUBT))
 
 
 def _design(texts: WordSets, words: np.ndarray, earlier: np.ndarray) -> np.ndarray:

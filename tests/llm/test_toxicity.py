@@ -8,7 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from plumbline.llm.toxicity import ClassifierChain, WordSets, fit_on_overall_label, out_of_fold, score_toxicity
+from plumbline.llm.toxicity import (
+    ClassifierChain,
+    Link,
+    WordSets,
+    fit_on_overall_label,
+    fit_weights,
+    out_of_fold,
+    score_toxicity,
+)
 from plumbline.runtime import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.support import rows_of
@@ -53,6 +61,26 @@ def test_an_out_of_fold_prediction_never_sees_its_own_label():
     assert np.array_equal(honest[folds == 0], tampered[folds == 0]) and not np.allclose(honest, tampered)
 
 
+def test_a_word_seen_only_beside_other_abuse_counts_on_its_own():
+    random, insults = Random(0), [f"zurf{number}" for number in range(10)]
+    abuse = [*insults * 10, *(f"{insult} grobnik" for insult in insults)]
+    texts = WordSets.of(pa.array([f"{prose(random, 30)} {words}" for words in abuse + [""] * 900]))
+    labels = (np.arange(texts.size) < len(abuse)).astype(int)
+    link = Link.fit(texts, np.empty((texts.size, 0)), labels, labels >= 0)
+    assert link.predict(WordSets.of(pa.array(["kalo grobnik", "kalo"])), np.empty((2, 0))).round().tolist() == [1, 0]
+
+
+def test_the_fit_converges_on_separable_rows_where_full_newton_steps_overshoot():
+    penalty = np.eye(5) / 1_000
+    for seed in range(200):
+        random = np.random.default_rng(seed)
+        design = random.standard_cauchy((30, 5))
+        targets = (design @ random.normal(size=5) > 0).astype(int)
+        weights = fit_weights(design, targets, penalty)
+        chances = (1 + np.tanh(design @ weights / 2)) / 2
+        assert np.abs(design.T @ (chances - targets) + penalty @ weights).max() < 1e-4
+
+
 def test_odd_rows_are_harmless(spark, chain):
     assert rows_of(score_toxicity(documents(spark, ODD_ROWS), chain), "is_toxic") == [(False,)] * len(ODD_ROWS)
     assert score_toxicity(documents(spark, []), chain).isEmpty()
