@@ -33,7 +33,11 @@ PATTERNS = {
 }
 INFERRED, ORDINARY = "inferred", "ordinary"
 KINDS = (*PATTERNS, INFERRED)
-CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+# A candidate is a long run of these characters, with any Base64 padding. Access keys and hex lie within such runs.
+TOKEN_CHARACTER, MIN_TOKEN_LENGTH = "[A-Za-z0-9+/_-]", 16
+CANDIDATE = re.compile(f"{TOKEN_CHARACTER}{{{MIN_TOKEN_LENGTH},}}={{0,2}}")
+TOKEN_MASK = b"".join(b"x" if re.match(TOKEN_CHARACTER, chr(byte)) else b" " for byte in range(256))
+MASKED_RUN = re.compile(b"x" * MIN_TOKEN_LENGTH + b"x*")
 # The symbol for each class of characters. Any other character stands for itself.
 CHARACTER_CLASSES = {
     "9": string.digits,
@@ -82,10 +86,12 @@ class Format:
 
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost non-overlapping matches of each fixed pattern that are long enough, by start and kind."""
+    runs, assigning = _long_runs(text), [(0, len(text))] if ":" in text or "=" in text else []
     spans = [
         Span(kind, *match.span(match.lastindex))
         for kind, (pattern, min_length) in PATTERNS.items()
-        for match in re.finditer(pattern, text)
+        for region in (assigning if kind == "assign" else runs)
+        for match in re.compile(pattern).finditer(text, *region)
         if len(match[match.lastindex]) >= min_length
     ]
     return sorted(spans, key=lambda span: span.start)
@@ -186,10 +192,16 @@ def _best_fit(formats: list[Format], shape: str) -> float:
     return max((form.log_likelihood(shape) for form in formats), default=-math.inf)
 
 
+def _long_runs(text: str) -> list[tuple[int, int]]:
+    """Where the long runs of token characters lie. Masked to a byte per code point, they are a fast literal search."""
+    return [run.span() for run in MASKED_RUN.finditer(text.encode("ascii", "replace").translate(TOKEN_MASK))]
+
+
 def _candidates(text: str, taken: list[Span]) -> Iterator[re.Match[str]]:
     """The long tokens that overlap none of the spans, which are ordered by start."""
     starts, reach = [span.start for span in taken], [0, *accumulate((span.end for span in taken), max)]
-    return (match for match in re.finditer(CANDIDATE, text) if reach[bisect_left(starts, match.end())] <= match.start())
+    tokens = (CANDIDATE.match(text, start) for start, _ in _long_runs(text))
+    return (match for match in tokens if reach[bisect_left(starts, match.end())] <= match.start())
 
 
 def _labelled_tokens(text: str) -> Iterator[tuple[str, str]]:

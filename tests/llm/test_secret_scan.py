@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+import re
 import string
 from itertools import product
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from plumbline.llm.automata import Automaton
 from plumbline.llm.credential_formats import LAYOUTS, example_credentials, example_token
-from plumbline.llm.secret_scan import SecretScanner, pattern_spans, redact_secrets, scan_secrets
+from plumbline.llm.secret_scan import PATTERNS, SecretScanner, pattern_spans, redact_secrets, scan_secrets
 from plumbline.runtime import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -55,6 +58,14 @@ def test_the_fixed_patterns(text, spans):
     assert pattern_spans(text) == spans
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(["AKIA", "AKIAZZZZZZ99", "0f" * 6, "Token", "token=", *" :=_.'é😀\nx"]), min_size=20))
+def test_searching_only_the_long_runs_loses_no_match(parts):
+    text = "".join(parts)
+    found = [(kind, *m.span(m.lastindex)) for kind in PATTERNS for m in re.finditer(PATTERNS[kind][0], text)]
+    assert sorted(pattern_spans(text)) == sorted(span for span in found if span[2] - span[1] >= PATTERNS[span[0]][1])
+
+
 def test_state_merging_recovers_a_planted_grammar():
     random = Random(0)
     automaton = Automaton.infer(["x" + "ab" * int(random.expovariate(math.log(2))) for _ in range(3000)], 3, 0.001)
