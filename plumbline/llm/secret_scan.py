@@ -84,11 +84,14 @@ class Format:
         return found if found >= self.floor * len(shape) else -math.inf
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """The leftmost non-overlapping matches of each fixed pattern that are long enough, by start and kind."""
+def pattern_spans(text: str, *, whole_matches: bool = False) -> list[Span]:
+    """The leftmost non-overlapping matches of each fixed pattern whose secret is long enough, by start and kind.
+
+    A span covers the secret alone. With ``whole_matches``, that of an assignment starts at its keyword.
+    """
     runs, assigning = _long_runs(text), [(0, len(text))] if ":" in text or "=" in text else []
     spans = [
-        Span(kind, *match.span(match.lastindex))
+        Span(kind, *match.span(0 if whole_matches else match.lastindex))
         for kind, (pattern, min_length) in PATTERNS.items()
         for region in (assigning if kind == "assign" else runs)
         for match in re.compile(pattern).finditer(text, *region)
@@ -145,18 +148,21 @@ class SecretScanner:
         shape = token.translate(SHAPES)
         return _best_fit(self.formats, shape) - self.ordinary.log_likelihood(shape)
 
-    def find(self, text: str) -> list[Span]:
+    def find(self, text: str, *, whole_matches: bool = False) -> list[Span]:
         """The spans of the fixed patterns and the inferred ones beside them, by start and kind."""
         fixed, bar = pattern_spans(text), math.log(self.min_odds)
         inferred = [Span(INFERRED, *m.span()) for m in _candidates(text, fixed) if self.log_odds(m[0]) >= bar]
+        if whole_matches and fixed:
+            fixed = pattern_spans(text, whole_matches=True)
         return sorted(fixed + inferred, key=lambda span: span.start)
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, *, whole_matches: bool = False) -> Column:
         """:meth:`find` for a column; null has no spans."""
 
         @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
         def find_all(texts: pa.Array) -> pa.Array:
-            return pa.array([self.find(text or "") for text in texts.to_pylist()], pa.list_(SPAN_TYPE))
+            found = [self.find(text or "", whole_matches=whole_matches) for text in texts.to_pylist()]
+            return pa.array(found, pa.list_(SPAN_TYPE))
 
         return find_all(text)
 
@@ -171,12 +177,13 @@ class SecretScanner:
         return redact_all(text)
 
 
-def scan_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
+def scan_secrets(docs: DataFrame, scanner: SecretScanner, *, whole_matches: bool = False) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``spans`` of its whole text, none if that is null or empty.
 
-    Null and repeated ids pass through, and other columns are ignored.
+    Null and repeated ids pass through, and other columns are ignored. With ``whole_matches``, the span of an
+    assignment starts at its keyword.
     """
-    return docs.select("doc_id", scanner.spans(docs["text"]).alias("spans"))
+    return docs.select("doc_id", scanner.spans(docs["text"], whole_matches=whole_matches).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:

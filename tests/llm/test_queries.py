@@ -109,12 +109,24 @@ def test_every_spoken_turn_is_trained_on_once(spark, small_tables):
 def test_secret_digests(spark, tables):
     docs = beside_documents(queries.document_secrets, spark, tables)
     for doc in docs.itertuples():
-        listed = [f"{kind}:{start}:{end}" for kind, start, end in pattern_spans(doc.text)]
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in pattern_spans(doc.text, whole_matches=True)]
         assert doc.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert doc.n_assign + doc.n_access + doc.n_hex == len(listed) and set(listed) <= set(doc.spans.split(","))
     assert docs.n_assign.any() and docs.text[docs.n_inferred > 0].str.contains("(?i)token").all()
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        ("😀 PassWord : 'abc.12' token=short", (1, 0, 0), "assign:2:20"),
+        (f"apikey={'0' * 24} secret:AKIA{'Z' * 16}", (2, 1, 1), "assign:0:31,hex:7:31,assign:32:59,access:39:59"),
+        (None, (0, 0, 0), ""),
+    ]
+    source = write_table(tmp_path, DOCUMENTS, [(doc, case[0], None, None, None) for doc, case in enumerate(cases)])
+    found = [tuple(row[1:6]) for row in sorted(queries.document_secrets(spark, source).collect())]
+    assert found == [(*counts, sha256(spans.encode()).hexdigest(), spans) for _, counts, spans in cases]
+
+
 def test_fingerprints_are_written_in_hexadecimal(spark, small_tables):
     docs = beside_documents(queries.near_duplicates, spark, small_tables)
     assert docs.fingerprint.tolist() == [f"{plain_fingerprint(text):016x}" for text in docs.text]
