@@ -50,6 +50,17 @@ class Network:
         """The number of inputs, then of units in each layer."""
         return [len(self.layers[0][0]), *(len(biases) for _, biases in self.layers)]
 
+    @property
+    def weights(self) -> np.ndarray:
+        """The weights and then the biases of each layer, in one vector."""
+        return np.concatenate([part.ravel() for layer in self.layers for part in layer])
+
+    def with_weights(self, weights: np.ndarray) -> Network:
+        """A network of the same shape with other :attr:`weights`."""
+        ends = np.cumsum([(inputs + 1) * units for inputs, units in pairwise(self.sizes)])
+        blocks = [block.reshape(-1, units) for block, units in zip(np.split(weights, ends[:-1]), self.sizes[1:])]
+        return Network([(block[:-1], block[-1]) for block in blocks], self.activations)
+
     def to_frame(self, spark: SparkSession, name: str) -> DataFrame:
         """One row per unit, in the layout that :func:`read_networks` reads."""
         units = [

@@ -1,4 +1,4 @@
-"""Training a dense network with MLlib's multilayer perceptron.
+"""Training a dense network with MLlib's multilayer perceptron, or by the same descent on packed rows.
 
 Every step uses the gradient summed over all training rows, so the number of partitions changes
 nothing but the order in which that sum is rounded.
@@ -6,11 +6,11 @@ nothing but the order in which that sum is rounded.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 
-import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.arrays import argmax
+from plumbline.models.descent import descend, packed_rows
 from plumbline.models.network import SIGMOID, Network
 from plumbline.models.shards import shard_count
 from plumbline.operators.ordering import with_position
@@ -81,39 +82,48 @@ def train_network(rows: DataFrame, ids: Sequence[str], start: Network, schedule:
     """
     if set(start.activations) - {SIGMOID}:
         raise ValueError("Only sigmoid layers can be trained.")
-    blocks, block_size = _in_blocks(rows.where("split = 'train'").select(*ids, "label", "features"), ids, start.sizes)
-    estimator = MultilayerPerceptronClassifier(layers=start.sizes, blockSize=block_size, tol=schedule.tolerance)
-    if schedule.step_size:
-        estimator.setSolver("gd").setStepSize(schedule.step_size)
-    network, by_epoch, converged = start, {}, False
+    train = rows.where("split = 'train'").select(*ids, "label", "features")
+    if not (count := train.count()):
+        raise ValueError("There are no training rows.")
+    shards = shard_count(count, sum(inputs * units for inputs, units in pairwise(start.sizes)), PRODUCTS_PER_TASK)
+    # MLlib starts a step sooner, but takes several times as long for each row.
+    if schedule.step_size and shards > 1:
+        with packed_rows(train, shards) as packed:
+            by_epoch = _follow(schedule, start, partial(descend, packed, count, schedule.step_size, schedule.tolerance))
+    else:
+        by_epoch = _follow(schedule, start, partial(_fit_perceptron, *_in_blocks(train, ids, count, shards), schedule))
+    return TrainedNetwork(by_epoch, rows.where("split IN ('train', 'validation')"))
+
+
+def _follow(
+    schedule: Schedule, network: Network, advance: Callable[[Network, int], tuple[Network, bool]]
+) -> dict[int, Network]:
+    """The network at each reported epoch. ``advance`` takes some steps and tells whether it has converged."""
+    by_epoch, converged = {}, False
     for done, epoch in pairwise([*range(0, schedule.epochs, schedule.report_every), schedule.epochs]):
         if not converged:
-            weights = np.concatenate([part.ravel() for layer in network.layers for part in layer])
-            model = estimator.setMaxIter(epoch - done).setInitialWeights(Vectors.dense(weights)).fit(blocks)
-            network = _unflattened(model.weights.toArray(), start)
-            converged = model.summary().totalIterations < epoch - done
+            network, converged = advance(network, epoch - done)
         by_epoch[epoch] = network
-    return TrainedNetwork(by_epoch, rows.where("split IN ('train', 'validation')"))
+    return by_epoch
 
 
-def _in_blocks(train: DataFrame, ids: Sequence[str], sizes: Sequence[int]) -> tuple[DataFrame, int]:
+def _fit_perceptron(
+    blocks: DataFrame, block_size: int, schedule: Schedule, network: Network, steps: int
+) -> tuple[Network, bool]:
+    estimator = MultilayerPerceptronClassifier(layers=network.sizes, blockSize=block_size, tol=schedule.tolerance)
+    if schedule.step_size:
+        estimator.setSolver("gd").setStepSize(schedule.step_size)
+    model = estimator.setMaxIter(steps).setInitialWeights(Vectors.dense(network.weights)).fit(blocks)
+    return network.with_weights(model.weights.toArray()), model.summary().totalIterations < steps
+
+
+def _in_blocks(train: DataFrame, ids: Sequence[str], count: int, shards: int) -> tuple[DataFrame, int]:
     """The rows in partitions that hold whole blocks, and the size of a block.
 
     MLlib averages over blocks of rows, so the rows of a short block at the end of a partition would count
     for more. Dealing out whole blocks leaves one short block at most, and the size makes that one nearly full.
     """
-    numbered = with_position(train, [], ids)
-    count = numbered.count()
-    if not count:
-        raise ValueError("There are no training rows.")
     size = min(BLOCK_SIZES, key=lambda size: -count % size / size)
-    shards = shard_count(count, sum(inputs * units for inputs, units in pairwise(sizes)), PRODUCTS_PER_TASK)
-    dealt = numbered.repartitionById(shards, F.expr(f"int((position - 1) div {size} % {shards})"))
+    dealt = with_position(train, [], ids).repartitionById(shards, F.expr(f"int((position - 1) div {size} % {shards})"))
     vectors = dealt.sortWithinPartitions("position").select("label", array_to_vector(dealt.features).alias("features"))
     return materialize(vectors), size
-
-
-def _unflattened(weights: np.ndarray, like: Network) -> Network:
-    ends = np.cumsum([(inputs + 1) * units for inputs, units in pairwise(like.sizes)])
-    blocks = [block.reshape(-1, units) for block, units in zip(np.split(weights, ends[:-1]), like.sizes[1:])]
-    return Network([(block[:-1], block[-1]) for block in blocks], like.activations)
