@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.models import shards, training
+from plumbline.models.forest import fit_forest
 from plumbline.models.linear import LinearModel, fit_head, fit_logistic, fit_ridges, fit_softmax
 from plumbline.models.network import ACTIVATIONS, Network, read_networks
 from plumbline.models.training import Schedule, train_network
-from plumbline.models.trees import fit_forest
 from plumbline.runtime import small_frame
 from tests.support import balanced_logistic_optimum, rows_of
 
