@@ -65,6 +65,14 @@ def test_most_cells_are_skipped_on_clustered_data_and_nothing_is_lost(spark, sea
     assert_same_rows(rows_of(index.nearest(probes)), rows_of(nearest(probes, targets, search)))
 
 
+@pytest.mark.parametrize("search", [Search(1, 0.4)])
+def test_probes_without_clusters_are_not_copied_to_every_cell(spark, search):
+    probes, targets = (table(spark, side) for side in np.random.default_rng(0).normal(size=(2, 400, 64)))
+    index = VectorIndex(targets, search, broadcast_limit=10, tile_size=150)
+    assert index.visits(probes).selectExpr("explode(buckets)").count() == 400
+    assert_same_rows(rows_of(index.nearest(probes)), rows_of(nearest(probes, targets, search)))
+
+
 def test_a_few_probes_never_shuffle_the_targets(spark):
     targets = small_frame(spark, enumerate(clustered(500, 1).tolist()), "id bigint, vector array<float>")
     plan = physical_plan(nearest(table(spark, clustered(5, 2)), targets, Search(1), broadcast_limit=100))
