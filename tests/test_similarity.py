@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from plumbline.models.shards import as_array_column
+from plumbline.operators import matching
 from plumbline.operators.hashing import DirectionHash, nearest_by_hashing
-from plumbline.operators.matching import EUCLIDEAN, Search
+from plumbline.operators.matching import EUCLIDEAN, Search, TargetBlock
 from plumbline.operators.rebalancing import synthetic_minority
 from plumbline.operators.similarity import VectorIndex, nearest
 from plumbline.plans import posts
@@ -28,6 +31,10 @@ def table(spark, vectors):
     return small_frame(spark, enumerate(vectors.tolist()), "id bigint, vector array<float>").repartition(3)
 
 
+def block(vectors):
+    return pa.table({"id": np.arange(len(vectors)), "vector": as_array_column(vectors.astype(np.float32))})
+
+
 def brute_force(probes, targets, search):
     lengths = np.outer(np.linalg.norm(probes, axis=1), np.linalg.norm(targets, axis=1))
     for probe, cosines in enumerate(probes @ targets.T / np.maximum(lengths, 1e-300)):
@@ -65,7 +72,7 @@ def test_most_cells_are_skipped_on_clustered_data_and_nothing_is_lost(spark, sea
     assert_same_rows(rows_of(index.nearest(probes)), rows_of(nearest(probes, targets, search)))
 
 
-@pytest.mark.parametrize("search", [Search(1, 0.4)])
+@pytest.mark.parametrize("search", [Search(1, 0.4), Search(1)])
 def test_probes_without_clusters_are_not_copied_to_every_cell(spark, search):
     probes, targets = (table(spark, side) for side in np.random.default_rng(0).normal(size=(2, 400, 64)))
     index = VectorIndex(targets, search, broadcast_limit=10, tile_size=150)
@@ -73,6 +80,18 @@ def test_probes_without_clusters_are_not_copied_to_every_cell(spark, search):
     assert_same_rows(rows_of(index.nearest(probes)), rows_of(nearest(probes, targets, search)))
 
 
+@pytest.mark.parametrize("search", [Search(1), Search(5, 0.75, True), Search(5, exclude_self=True, metric=EUCLIDEAN)])
+def test_a_shortlist_loses_no_match_among_near_ties_zeros_and_extreme_lengths(monkeypatch, search):
+    vectors = clustered(5_003, 1)
+    vectors[2::6] = vectors[2] + np.random.default_rng(0).normal(0, 3e-4, vectors[2::6].shape)
+    vectors[4], vectors[10], vectors[128:256] = vectors[4] * 1e30, vectors[10] * 1e-30, 0
+    shortlisted = TargetBlock(block(vectors), search).matches(block(vectors[:400]))
+    monkeypatch.setattr(matching, "SHORTLIST_FROM", len(vectors))
+    compared = TargetBlock(block(vectors), search).matches(block(vectors[:400]))
+    order = [("id", "ascending"), ("rank", "ascending")]
+    assert shortlisted.sort_by(order).equals(compared.sort_by(order))
+
+
 def test_a_few_probes_never_shuffle_the_targets(spark):
     targets = small_frame(spark, enumerate(clustered(500, 1).tolist()), "id bigint, vector array<float>")
     plan = physical_plan(nearest(table(spark, clustered(5, 2)), targets, Search(1), broadcast_limit=100))
