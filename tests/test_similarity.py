@@ -72,7 +72,7 @@ def test_most_cells_are_skipped_on_clustered_data_and_nothing_is_lost(spark, sea
     assert_same_rows(rows_of(index.nearest(probes)), rows_of(nearest(probes, targets, search)))
 
 
-@pytest.mark.parametrize("search", [Search(1, 0.4), Search(1)])
+@pytest.mark.parametrize("search", [Search(1, 0.4), Search(1), Search(5, exclude_self=True, metric=EUCLIDEAN)])
 def test_probes_without_clusters_are_not_copied_to_every_cell(spark, search):
     probes, targets = (table(spark, side) for side in np.random.default_rng(0).normal(size=(2, 400, 64)))
     index = VectorIndex(targets, search, broadcast_limit=10, tile_size=150)
