@@ -16,14 +16,15 @@ from plumbline.operators.matching import (
     TILE_VECTORS,
     Search,
     best_of,
+    search_among,
     search_buckets,
     unit_length,
     without_surplus_copies,
 )
 from plumbline.runtime import materialize, side_by_side
 
-# The number of targets that a hash bucket is planned to hold.
-BUCKET_VECTORS = 1_024
+# The number of targets that a hash bucket is planned to hold. Larger buckets need fewer tables, and so fewer copies.
+BUCKET_VECTORS = 8_192
 # With fewer hash tables, recall would depend too much on the luck of the directions drawn.
 FEWEST_TABLES = 8
 
@@ -41,18 +42,23 @@ def nearest_by_hashing(
     """An approximate cosine search that compares only vectors which share a hash bucket.
 
     A pair at ``search.minimum`` meets with probability ``recall``, and closer pairs more often.
-    Every returned similarity is exact. A crowded bucket is cut into tiles, never capped.
+    Every returned similarity is exact. A crowded bucket is cut into tiles, never capped. A table that
+    is searched against itself is shuffled once per hash table, not once for each side.
     """
     if search.metric is not COSINE or not 0 < search.minimum < 1:
         raise ValueError("Hashing needs the cosine metric and a minimum similarity between 0 and 1.")
-    targets = materialize(without_surplus_copies(targets, search))
-    hashing = DirectionHash.planned(targets.count() / bucket_size, search.minimum, recall, seed)
+    distinct = materialize(without_surplus_copies(targets, search))
+    hashing = DirectionHash.planned(distinct.count() / bucket_size, search.minimum, recall, seed)
 
-    def hashed(side: DataFrame) -> DataFrame:
+    def hashed(side: DataFrame, *roles: str) -> DataFrame:
         directed = side.where("array_min(vector) != 0 OR array_max(vector) != 0")
-        return materialize(directed.select("id", "vector", hashing.buckets("vector").alias("buckets")))
+        return materialize(directed.select("id", "vector", *roles, hashing.buckets("vector").alias("buckets")))
 
-    sides = side_by_side(probes.sparkSession, lambda: hashed(probes), lambda: hashed(targets))
+    if probes is targets:
+        marked = probes.select("id", "vector").join(distinct.selectExpr("id", "true AS is_target"), "id", "left")
+        rows = hashed(marked.fillna({"is_target": False}), "is_target").withColumn("is_probe", F.lit(True))
+        return best_of(search_among(rows, search, tile_size), search)
+    sides = side_by_side(probes.sparkSession, lambda: hashed(probes), lambda: hashed(distinct))
     return best_of(search_buckets(*sides, search, tile_size), search)
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from plumbline.models.shards import as_array_column
+from plumbline.operators import hashing as hashed_search
 from plumbline.operators import matching
 from plumbline.operators.hashing import DirectionHash, nearest_by_hashing
 from plumbline.operators.matching import EUCLIDEAN, Search, TargetBlock
@@ -120,6 +121,19 @@ def test_hashing_finds_most_neighbours_and_crowded_buckets_lose_none(spark):
     assert all(a != b and similarity == pytest.approx(units[a] @ units[b]) for a, b, _, similarity in found)
 
 
+def test_a_table_searched_against_itself_travels_once_and_gives_the_same_rows(spark, monkeypatch):
+    rows, search, sent = table(spark, clustered(200, 1)), Search(5, minimum=0.75, exclude_self=True), []
+
+    def counting(vectors, *settings):
+        sent.append(vectors.count())
+        return matching.search_among(vectors, *settings)
+
+    apart = rows_of(nearest_by_hashing(rows, rows.select("*"), search, tile_size=25))
+    monkeypatch.setattr(hashed_search, "search_among", counting)
+    assert rows_of(nearest_by_hashing(rows, rows, search, tile_size=25)) == apart
+    assert sent == [clustered(200, 1).any(axis=1).sum()]
+
+
 @pytest.mark.parametrize("buckets", [10, 5_000])
 def test_pairs_at_the_threshold_meet_as_often_as_planned(spark, buckets):
     bases = np.linalg.qr(np.random.default_rng(5).normal(size=(1000, 64, 2))).Q
