@@ -21,7 +21,7 @@ from plumbline.streaming.sales import DailySalesStream
 from plumbline.streaming.scans import ScanTriageStream
 from plumbline.streaming.sensors import SensorAlertStream, SensorDedupStream, SensorFailureStream, SensorFeatureStream
 from plumbline.streaming.sinks import UpsertTable
-from tests.support import assert_same_rows, rows_of, write_table
+from tests.support import assert_same_rows, physical_plan, rows_of, write_table
 
 MIDNIGHT = datetime(2023, 3, 12)
 
@@ -133,6 +133,17 @@ def test_live_features_equal_the_batch_features_across_a_crash(spark, tmp_path):
     assert dict(job.rejection_counts().collect()) == {"repeated": 1, "late": 1, "incomplete": 2}
 
 
+def test_a_batch_is_not_shuffled_again_for_its_rejections_and_histories(spark, tmp_path):
+    job, stored = SensorFeatureStream(spark, str(tmp_path)), {}
+    job.emit = lambda *_: None
+    job.rejections.append = lambda rows, _: stored.update(rejections=rows)
+    job.histories.upsert = lambda rows, _: stored.update(histories=rows)
+    batch = small_frame(spark, [reading(hour, hour, 1.0) for hour in range(30)], SENSOR_READINGS.ddl)
+    job.process(batch.drop("machine_status"), 0)
+    assert [physical_plan(rows).count("Exchange ") for rows in stored.values()] == [1, 1]
+    assert sorted(row.reading_id for row in stored["histories"].first().history) == list(range(6, 30))
+
+
 def test_failure_alerts_keep_their_first_model_and_equal_batch_scoring_across_a_crash(spark, tmp_path):
     failing = [int(hour % 10 > 7) for hour in range(150)]
     hours = [(*reading(hour, hour, 70.0 + hour % 7 + 30 * y)[:-1], y) for hour, y in enumerate(failing)]
