@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from plumbline.operators import cleaning, distributions, evaluation, groups, ordering, profiling, telemetry
+from plumbline.operators import cleaning, distributions, evaluation, groups, ordering, profiling, series, telemetry
 from plumbline.operators.diagnostics import seasonal_decomposition
 from plumbline.operators.preview import repeatable_sample
 from plumbline.operators.rebalancing import balanced_draws, oversample_positives
@@ -79,6 +79,15 @@ def test_gaps_are_filled_as_each_column_asks(spark):
     ]
 
 
+def test_only_rows_with_something_to_fill_carry_their_neighbours_into_the_blocks(spark, monkeypatch):
+    points = [(0, step, None if step == 3 else float(step)) for step in range(10) if step != 7]
+    table, dealt = small_frame(spark, points, "key int, step int, x double"), []
+    monkeypatch.setattr(series, "deal_by", lambda rows, keys: dealt.append(rows) or rows.repartition(*keys))
+    filled = fill_grid(table, ["key"], "step", interpolate=["x"], overlap=0)
+    assert rows_of(filled, "step", "x") == [(step, step) for step in range(10)]
+    assert rows_of(dealt[-1].dropna("all", subset=["_before_0", "_after_0"]), "step") == [(3,), (6,)]
+
+
 def test_a_very_long_gap_is_filled_whole(spark):
     table = small_frame(spark, [(0, 0, 0.0), (0, 25_000, 25_000.0)], "key int, step int, x double")
     filled = fill_grid(table, ["key"], "step", interpolate=["x"])
