@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -93,6 +95,17 @@ def test_a_shortlist_loses_no_match_among_near_ties_zeros_and_extreme_lengths(mo
     assert shortlisted.sort_by(order).equals(compared.sort_by(order))
 
 
+def test_a_task_needs_less_than_four_times_the_memory_of_its_targets():
+    vectors = np.random.default_rng(0).normal(size=(40_000, 64))
+    targets, probes = block(vectors), block(vectors[:300])
+    tracemalloc.start()
+    try:
+        TargetBlock(targets, Search(1, 0.75)).matches(probes)
+        assert tracemalloc.get_traced_memory()[1] < 4 * targets.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_few_probes_never_shuffle_the_targets(spark):
     targets = small_frame(spark, enumerate(clustered(500, 1).tolist()), "id bigint, vector array<float>")
     plan = physical_plan(nearest(table(spark, clustered(5, 2)), targets, Search(1), broadcast_limit=100))
