@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,9 @@ from plumbline.operators.forecasting import holdout_fits
 from plumbline.operators.ordering import with_position
 from plumbline.plans import chats, sales, scans, scores, sensors
 from plumbline.plans.sales.series import daily_series, packed_sales
-from plumbline.runtime import broadcast_if_small, materialize, shared_folder, side_by_side, spread
+from plumbline.plans.sensors.failures import TrainingSet
+from plumbline.plans.sensors.readings import fleet_of
+from plumbline.runtime import broadcast_if_small, materialize, materialize_columns, shared_folder, side_by_side, spread
 from tests.support import physical_plan, rows_of
 
 
@@ -20,6 +23,10 @@ def cluster_session(settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
 
+def checkpoint_files(spark):
+    return set(Path(shared_folder(spark)).glob("*/rdd-*/part-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -95,3 +102,23 @@ def test_top_rows_are_cut_before_the_shuffle(spark, small_tables):
 def test_pixels_are_scored_once_and_never_shuffled(spark, small_tables):
     after_shuffle, before_shuffle = physical_plan(scans.scan_hidden_features(spark, small_tables)).split("- Exchange ")
     assert "pixels" not in after_shuffle and before_shuffle.count("ArrowEvalPython") == 1
+
+
+def test_stored_sensor_features_take_less_than_three_bytes_a_value(spark):
+    # The readings are made up for the test.
+    readings = spark.range(8_000).selectExpr(
+        "id AS reading_id",
+        "1L AS machine_id",
+        "timestampadd(HOUR, id, TIMESTAMP_NTZ '2024-01-01') AS ts",
+        "round(70 + randn(1), 2) AS sensor_00",
+        "int(id % 2) AS machine_status",
+    )
+    before = checkpoint_files(spark)
+    rows = TrainingSet.build(*fleet_of(readings)).rows
+    assert sum(file.stat().st_size for file in checkpoint_files(spark) - before) < 8_000 * len(rows.columns) * 3
+    assert rows.count() == 8_000
+
+
+def test_storing_by_column_keeps_values_partitions_and_order(spark):
+    rows = spark.range(0, 50, 1, 4).where("id > 15").selectExpr("id", "nullif(id % 3, 0) / 7 AS x", "string(id) AS s")
+    assert materialize_columns(rows).rdd.glom().collect() == rows.rdd.glom().collect()
