@@ -195,3 +195,12 @@ def test_synthesis_needs_two_minority_rows_and_a_difference(spark, minority, mad
 def test_original_and_synthetic_posts_are_level(spark, small_tables, tmp_path):
     posts.post_synthetic_minority(spark, small_tables, str(tmp_path))
     assert pd.read_parquet(tmp_path / "balanced_training_set").label.mean() == 0.5
+
+
+def test_without_clusters_the_matches_to_merge_do_not_grow_with_the_targets(spark):
+    vectors, search = np.random.default_rng(0).normal(size=(240, 64)), Search(3, exclude_self=True, metric=EUCLIDEAN)
+    probes = table(spark, vectors[:30])
+    for targets in (table(spark, vectors[:60]), table(spark, vectors)):
+        found = matching.search_all(probes, targets, search, tile_size=30)
+        assert found.count() == 30 * search.count * matching.TARGET_SHARES
+        assert rows_of(matching.best_of(found, search)) == rows_of(nearest(probes, targets, search))
