@@ -20,7 +20,7 @@ from plumbline.models.shards import as_matrix, sharded
 from plumbline.runtime import materialize
 
 # The rows that go through the network together; their activations should fit the processor's cache.
-ROWS_PER_PRODUCT = 2_048
+ROWS_PER_PRODUCT = 1_000
 
 
 @contextmanager
@@ -63,37 +63,50 @@ def descend(
 
 
 def _summed_gradient(layers: Sequence[Layer], shards: Iterable[tuple[bytes, bytes, bytes]]) -> Iterator[np.ndarray]:
-    totals = [np.zeros((len(weights) + 1, len(biases))) for weights, biases in layers]
-    narrow = [(weights.astype(np.float32), biases.astype(np.float32)[:, None]) for weights, biases in layers]
+    """The gradient over some shards, in the order of :attr:`Network.weights`.
+
+    A sigmoid is ``(1 + tanh(sum / 2)) / 2``. The halves, the shift and the biases are folded into the weights once,
+    so that a row costs one product and one ``tanh`` per layer; the same linear map takes the gradient back.
+    """
+    folds = [_fold(len(weights), n > 0, n < len(layers) - 1) for n, (weights, _) in enumerate(layers)]
+    folded = [(fold @ np.vstack(layer)).astype(np.float32) for fold, layer in zip(folds, layers)]
+    totals, values = [np.zeros(weights.shape) for weights in folded], []
     for labels, copies, features in shards:
         labels, copies = np.frombuffer(labels, np.int32), np.frombuffer(copies, np.float32)
         features = np.frombuffer(features, np.float32).reshape(len(labels), -1)
         for first in range(0, len(labels), ROWS_PER_PRODUCT):
             rows = slice(first, first + ROWS_PER_PRODUCT)
-            _add_gradient(totals, narrow, features[rows].T, labels[rows], copies[rows])
-    yield np.concatenate([total.ravel() for total in totals])
+            if not values or values[0].shape[1] != len(labels[rows]):
+                values = [np.ones((len(weights), len(labels[rows])), np.float32) for weights in folded]
+            values[0][:-1] = features[rows].T
+            _add_gradient(totals, folded, values, labels[rows], copies[rows])
+    yield np.concatenate([(fold.T @ total).ravel() for fold, total in zip(folds, totals)])
+
+
+def _fold(inputs: int, reads_hidden: bool, is_hidden: bool) -> np.ndarray:
+    """The matrix that turns a sigmoid network's layer, with its biases as the last row, into a tanh network's."""
+    fold = np.eye(inputs + 1)
+    if reads_hidden:
+        fold[:-1] /= 2
+        fold[-1, :-1] = 0.5
+    return fold / 2 if is_hidden else fold
 
 
 def _add_gradient(
-    totals: list[np.ndarray], layers: Sequence[Layer], inputs: np.ndarray, labels: np.ndarray, copies: np.ndarray
+    totals: list[np.ndarray], layers: list[np.ndarray], values: list[np.ndarray], labels: np.ndarray, copies: np.ndarray
 ) -> None:
-    """Add the gradient of some rows, each a column of ``inputs``. The last row of a total is for the biases."""
-    values, ones = [inputs], np.ones(len(labels), np.float32)
-    with np.errstate(over="ignore"):
-        for weights, biases in layers[:-1]:
-            units = -weights.T @ values[-1]
-            units -= biases
-            np.exp(units, out=units)
-            units += 1
-            values.append(np.divide(1, units, out=units))
-    weights, biases = layers[-1]
-    scores = weights.T @ values[-1] + biases
+    """Add a tanh network's gradient for some rows.
+
+    ``values`` has room for what each layer reads: a column per row, ending in a 1. The first holds the inputs.
+    """
+    for weights, below, above in zip(layers, values, values[1:]):
+        units = np.matmul(weights.T, below, out=above[:-1])
+        np.tanh(units, out=units)
+    scores = layers[-1].T @ values[-1]
     raised = np.exp(scores - scores.max(axis=0))
-    errors = (raised / raised.sum(axis=0) - (labels == np.arange(len(scores))[:, None])) * copies
-    for total, (weights, _), below in reversed(list(zip(totals, layers, values))):
-        total[:-1] += below @ errors.T
-        total[-1] += errors @ ones
-        if below is not inputs:
-            errors = weights @ errors
-            errors *= below
-            errors *= np.subtract(1, below, out=below)
+    errors = (raised / raised.sum(axis=0) - (labels == np.arange(len(scores), dtype=np.int32)[:, None])) * copies
+    for total, weights, below in reversed(list(zip(totals, layers, values))):
+        total += below @ errors.T
+        if below is not values[0]:
+            errors, units = weights[:-1] @ errors, below[:-1]
+            errors *= np.subtract(1, np.square(units, out=units), out=units)

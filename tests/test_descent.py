@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from plumbline.models import training
-from plumbline.models.network import Network
+from plumbline.models import descent, training
+from plumbline.models.network import Network, softmax
 from plumbline.models.training import Schedule, train_network
 from tests.test_models import CROSSED, POINTS, examples, flat
 
@@ -22,3 +22,22 @@ def test_a_table_of_several_shards_takes_the_perceptrons_steps_on_packed_rows(sp
     found = train_network(rows.repartition(3), ["id"], start, schedule).by_epoch
     assert list(found) == [6, 12]
     assert all(np.allclose(flat(found[epoch]), flat(expected[epoch]), rtol=0, atol=1e-6) for epoch in found)
+
+
+@pytest.mark.parametrize("sizes", [[3, 2], [3, 5, 3], [3, 8, 4, 2]])
+def test_the_folded_gradient_is_the_slope_of_the_sigmoid_networks_loss(monkeypatch, sizes):
+    random, network, count = np.random.default_rng(0), Network.untrained(sizes, seed=1), descent.ROWS_PER_PRODUCT + 7
+    labels, copies = random.integers(0, sizes[-1], count, np.int32), random.integers(1, 4, count).astype(np.float32)
+    features = random.normal(size=(count, 3)).astype(np.float32)
+
+    def loss(weights):
+        chances = softmax(network.with_weights(weights)._values(features)[-1])
+        return -copies @ np.log(chances[np.arange(count), labels])
+
+    nudges = 1e-5 * np.eye(len(network.weights))
+    slopes = [(loss(network.weights + nudge) - loss(network.weights - nudge)) / 2e-5 for nudge in nudges]
+    raised, exp = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda values, **where: raised.append(values.size) or exp(values, **where))
+    (found,) = descent._summed_gradient(network.layers, [(labels.tobytes(), copies.tobytes(), features.tobytes())])
+    assert np.allclose(found, slopes, rtol=0, atol=1e-6 * count)
+    assert sum(raised) == count * sizes[-1]
