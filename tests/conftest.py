@@ -38,6 +38,14 @@ def many_slices(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def tiny_batches(spark):
+    """Hand rows to Python a few at a time, so that even small groups span several batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 @pytest.fixture(scope="session")
 def tables():
     """Supplied tables that are large enough to assess models on."""

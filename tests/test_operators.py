@@ -113,6 +113,23 @@ def test_features_do_not_change_at_block_edges(spark):
     assert_same_rows(rows_of(blocked, "ts", "features"), rows_of(whole, "ts", "features"))
 
 
+def test_features_equal_sparks_windows_to_the_bit_without_a_sliding_frame(spark, tiny_batches):
+    layout, frames = telemetry.Layout("key", "ts", "id", ["x"], "label"), telemetry.FeatureWindows()
+    table = spark.range(300).selectExpr(
+        "nullif(int(sqrt(id) / 3), 2) AS key", "id AS ts", "IF(id % 11 = 0 OR id div 30 = 6, NULL, 70 * sin(id)) AS x"
+    )
+    along = "OVER (PARTITION BY key ORDER BY ts"
+    short, long = f"{along} ROWS 5 PRECEDING)", f"{along} ROWS 23 PRECEDING)"
+    formulas = [
+        *("x", f"avg(x) {short}", f"coalesce(stddev_samp(x) {short}, 0)", f"sum(x) {long} / count(*) {long}"),
+        f"coalesce(x - lag(x) {along}), 0)",
+        *(f"coalesce(lag(x, {lag}) {along}), first(x) {along}))" for lag in frames.lags),
+    ]
+    featured = telemetry.reading_features(table, layout, frames)
+    assert rows_of(featured, "ts", "features") == rows_of(table.selectExpr("ts", f"array({', '.join(formulas)})"))
+    assert "RowFrame, -" not in physical_plan(featured)
+
+
 def test_a_machine_with_a_reading_from_1970_is_spread_over_tasks_and_keeps_its_features(spark):
     layout, frames = telemetry.Layout("key", "ts", "id", ["x"], "label"), telemetry.FeatureWindows()
     hours = [0, *range(464_592, 464_692)]
