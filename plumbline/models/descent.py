@@ -20,7 +20,8 @@ from plumbline.models.shards import as_matrix, sharded
 from plumbline.runtime import materialize
 
 # The rows that go through the network together; their activations should fit the processor's cache.
-ROWS_PER_PRODUCT = 1_000
+# As a multiple of 16, it gives each unit whole cache lines, so that no vector instruction straddles two.
+ROWS_PER_PRODUCT = 1_872
 
 
 @contextmanager
@@ -41,7 +42,8 @@ def packed_rows(train: DataFrame, shards: int) -> Iterator[RDD]:
     stored = materialize(dealt.mapInArrow(pack, "labels binary, copies binary, features binary"))
     packed = stored.coalesce(train.sparkSession.sparkContext.defaultParallelism).rdd.map(tuple)
     try:
-        yield packed.persist(StorageLevel.MEMORY_AND_DISK)
+        # A serialised level would have every step decompress all rows again.
+        yield packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     finally:
         packed.unpersist()
 
@@ -70,16 +72,17 @@ def _summed_gradient(layers: Sequence[Layer], shards: Iterable[tuple[bytes, byte
     """
     folds = [_fold(len(weights), n > 0, n < len(layers) - 1) for n, (weights, _) in enumerate(layers)]
     folded = [(fold @ np.vstack(layer)).astype(np.float32) for fold, layer in zip(folds, layers)]
-    totals, values = [np.zeros(weights.shape) for weights in folded], []
+    totals, classes = [np.zeros(weights.shape) for weights in folded], np.arange(folded[-1].shape[1], dtype=np.int32)
+    usual = _room(folded, ROWS_PER_PRODUCT)
     for labels, copies, features in shards:
         labels, copies = np.frombuffer(labels, np.int32), np.frombuffer(copies, np.float32)
         features = np.frombuffer(features, np.float32).reshape(len(labels), -1)
+        targets = (labels == classes[:, None]).astype(np.float32)
         for first in range(0, len(labels), ROWS_PER_PRODUCT):
-            rows = slice(first, first + ROWS_PER_PRODUCT)
-            if not values or values[0].shape[1] != len(labels[rows]):
-                values = [np.ones((len(weights), len(labels[rows])), np.float32) for weights in folded]
+            rows, left = slice(first, first + ROWS_PER_PRODUCT), len(labels) - first
+            values, errors = usual if left >= ROWS_PER_PRODUCT else _room(folded, left)
             values[0][:-1] = features[rows].T
-            _add_gradient(totals, folded, values, labels[rows], copies[rows])
+            _add_gradient(totals, folded, values, errors, targets[:, rows], copies[rows])
     yield np.concatenate([(fold.T @ total).ravel() for fold, total in zip(folds, totals)])
 
 
@@ -92,21 +95,38 @@ def _fold(inputs: int, reads_hidden: bool, is_hidden: bool) -> np.ndarray:
     return fold / 2 if is_hidden else fold
 
 
+def _room(layers: list[np.ndarray], rows: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Per layer, a column per row for what it reads, which ends in a 1, and for the errors of its units."""
+
+    def ones(lines: int) -> np.ndarray:
+        # Unlike NumPy's, Arrow's memory starts at a cache line.
+        matrix = np.frombuffer(pa.allocate_buffer(4 * lines * rows), np.float32).reshape(lines, rows)
+        matrix.fill(1)
+        return matrix
+
+    return [ones(weights.shape[0]) for weights in layers], [ones(weights.shape[1]) for weights in layers]
+
+
 def _add_gradient(
-    totals: list[np.ndarray], layers: list[np.ndarray], values: list[np.ndarray], labels: np.ndarray, copies: np.ndarray
+    totals: list[np.ndarray],
+    layers: list[np.ndarray],
+    values: list[np.ndarray],
+    errors: list[np.ndarray],
+    targets: np.ndarray,
+    copies: np.ndarray,
 ) -> None:
-    """Add a tanh network's gradient for some rows.
-
-    ``values`` has room for what each layer reads: a column per row, ending in a 1. The first holds the inputs.
-    """
+    """Add a tanh network's gradient for some rows in their :func:`_room`, whose first ``values`` are the inputs."""
     for weights, below, above in zip(layers, values, values[1:]):
         units = np.matmul(weights.T, below, out=above[:-1])
         np.tanh(units, out=units)
-    scores = layers[-1].T @ values[-1]
-    raised = np.exp(scores - scores.max(axis=0))
-    errors = (raised / raised.sum(axis=0) - (labels == np.arange(len(scores), dtype=np.int32)[:, None])) * copies
-    for total, weights, below in reversed(list(zip(totals, layers, values))):
-        total += below @ errors.T
-        if below is not values[0]:
-            errors, units = weights[:-1] @ errors, below[:-1]
-            errors *= np.subtract(1, np.square(units, out=units), out=units)
+    scores = np.matmul(layers[-1].T, values[-1], out=errors[-1])
+    scores -= scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=0)
+    scores -= targets
+    scores *= copies
+    for number in reversed(range(len(layers))):
+        totals[number] += values[number] @ errors[number].T
+        if number:
+            passed, units = np.matmul(layers[number][:-1], errors[number], out=errors[number - 1]), values[number][:-1]
+            passed *= np.subtract(1, np.square(units, out=units), out=units)

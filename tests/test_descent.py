@@ -41,3 +41,17 @@ def test_the_folded_gradient_is_the_slope_of_the_sigmoid_networks_loss(monkeypat
     (found,) = descent._summed_gradient(network.layers, [(labels.tobytes(), copies.tobytes(), features.tobytes())])
     assert np.allclose(found, slopes, rtol=0, atol=1e-6 * count)
     assert sum(raised) == count * sizes[-1]
+
+
+def test_packed_rows_are_not_decompressed_in_every_step(spark):
+    with descent.packed_rows(examples(spark, POINTS, CROSSED), 2) as packed:
+        assert packed.getStorageLevel().deserialized and packed.getStorageLevel().useDisk
+
+
+def test_all_full_products_of_a_task_share_memory_that_starts_at_cache_lines(monkeypatch):
+    count, seen, tanh = 2 * descent.ROWS_PER_PRODUCT + 7, [], np.tanh
+    shard = np.zeros(count, np.int32), np.ones(count, np.float32), np.ones((count, 3), np.float32)
+    monkeypatch.setattr(np, "tanh", lambda units, **where: seen.append(units) or tanh(units, **where))
+    list(descent._summed_gradient(Network.untrained([3, 5, 2], seed=1).layers, [tuple(map(bytes, shard))] * 2))
+    starts = {unit.ctypes.data for units in seen for unit in units if len(unit) > 7}
+    assert len(starts) == 5 and all(start % 64 == 0 for start in starts)
