@@ -122,3 +122,19 @@ def test_stored_sensor_features_take_less_than_three_bytes_a_value(spark):
 def test_storing_by_column_keeps_values_partitions_and_order(spark):
     rows = spark.range(0, 50, 1, 4).where("id > 15").selectExpr("id", "nullif(id % 3, 0) / 7 AS x", "string(id) AS s")
     assert materialize_columns(rows).rdd.glom().collect() == rows.rdd.glom().collect()
+
+
+def test_reading_one_split_unpacks_only_its_rows(spark, tiny_batches):
+    # The readings are made up for the test.
+    readings = spark.range(50).selectExpr(
+        "id AS reading_id",
+        "1L AS machine_id",
+        "timestampadd(HOUR, id, TIMESTAMP_NTZ '2024-01-01') AS ts",
+        "70 + sin(id) AS sensor_00",
+        "int(id % 2) AS machine_status",
+    )
+    data = TrainingSet.build(*fleet_of(readings))
+    everything = data.scaled().collect()
+    for split, expected in (("train", everything[:40]), ("test", everything[40:])):
+        assert "Filter" not in physical_plan(data.scaled(split))
+        assert data.scaled(split).collect() == expected != []
